@@ -116,7 +116,7 @@ def dominant_users(tables: Tables, min_share: float = 0.005) -> DataFrame:
 
 def hobby_market(tables: Tables) -> DataFrame:
     """Per hobby: how many existing users have it, and how they rate it in others."""
-    owned = tables["nutzer_hobby"].withColumn("owned", F.lit(True))
+    owned = tables["nutzer_hobby"].distinct().withColumn("owned", F.lit(True))
     links = owned.join(valid_ratings(tables), ["nutzer_id", "hobby_id"], "full")
     rating = F.col("praeferenz")
     counts = {

@@ -47,8 +47,9 @@ def similar_users(own_hobbies: DataFrame, count: int = 3, max_enumerated: int =
 def _hobby_sets(own_hobbies: DataFrame) -> DataFrame:
     """(nutzer_id, hobbies), each set with its rarest hobby first. A set is no larger than the hobby catalogue."""
     counted = lookup(own_hobbies, own_hobbies.groupBy("hobby_id").count(), "hobby_id")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "hobby_id")))["hobby_id"]
-    return counted.groupBy("nutzer_id").agg(rarest_first.alias("hobbies")).where(F.size("hobbies") >= MIN_HOBBIES)
+    rarest_first = F.sort_array(F.collect_set(F.struct("count", "hobby_id")))["hobby_id"]
+    users = counted.groupBy("nutzer_id").agg(rarest_first.alias("hobbies"), F.count("*").alias("links"))
+    return users.where(F.col("links") >= MIN_HOBBIES).drop("links")
 
 
 def _through_subsets(sets: DataFrame, enough: int) -> DataFrame:

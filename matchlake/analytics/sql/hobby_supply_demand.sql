@@ -1,5 +1,5 @@
 WITH owned AS (
-    SELECT * FROM nutzer_hobby WHERE nutzer_id IN (SELECT id FROM nutzer)
+    SELECT DISTINCT * FROM nutzer_hobby WHERE nutzer_id IN (SELECT id FROM nutzer)
 ), rated AS (
     SELECT * FROM nutzer_hobby_praeferenz WHERE nutzer_id IN (SELECT id FROM nutzer) AND praeferenz BETWEEN -100 AND 100
 )

@@ -1,5 +1,5 @@
 WITH seekers AS (
-    SELECT id, plz, ort, geschlecht_id, interesse FROM nutzer JOIN interessiert_an ON nutzer_id = id
+    SELECT DISTINCT id, plz, ort, geschlecht_id, interesse FROM nutzer JOIN interessiert_an ON nutzer_id = id
 ), pairs AS (
     SELECT a.id AS one, b.id AS other
     FROM seekers a
@@ -8,7 +8,7 @@ WITH seekers AS (
 ), scores AS (
     SELECT one, other, coalesce(sum(praeferenz), 0)::BIGINT AS score
     FROM pairs
-    LEFT JOIN nutzer_hobby h ON h.nutzer_id = other
+    LEFT JOIN (SELECT DISTINCT * FROM nutzer_hobby) h ON h.nutzer_id = other
     LEFT JOIN nutzer_hobby_praeferenz p ON p.nutzer_id = one AND p.hobby_id = h.hobby_id AND praeferenz BETWEEN -100 AND 100
     GROUP BY ALL
 )

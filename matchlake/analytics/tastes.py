@@ -17,7 +17,7 @@ def valid_ratings(tables: Tables) -> DataFrame:
 def with_tastes(users: DataFrame, tables: Tables) -> DataFrame:
     """Add the arrays ``interests`` (gender ids), ``hobbies`` (hobby ids) and ``ratings`` (hobby_id, praeferenz).
 
-    A user links to a gender or hobby at most once, so the arrays are bounded by the catalogues, not by the data.
+    The arrays are sets, so they are bounded by the gender and hobby catalogues, not by the data.
     """
     links = {
         "interests": tables["interessiert_an"].select("nutzer_id", "interesse"),
@@ -25,5 +25,5 @@ def with_tastes(users: DataFrame, tables: Tables) -> DataFrame:
         "ratings": valid_ratings(tables).select("nutzer_id", F.struct("hobby_id", "praeferenz")),
     }
     stacked = union_all((rows.toDF("id", name) for name, rows in links.items()), fill_missing=True)
-    tastes = stacked.groupBy("id").agg(*(F.collect_list(name).alias(name) for name in links))
+    tastes = stacked.groupBy("id").agg(*(F.collect_set(name).alias(name) for name in links))
     return users.join(tastes, "id", "left").withColumns({name: F.coalesce(name, F.array()) for name in links})

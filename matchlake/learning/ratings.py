@@ -57,6 +57,7 @@ def predict_ratings(rows: DataFrame, own_hobbies: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame, own_hobbies: DataFrame) -> DataFrame:
     """``owned`` says if the user has the hobby. ``main_hobby``, their most widespread one, stands for their taste."""
+    own_hobbies = own_hobbies.distinct()
     counted = lookup(own_hobbies, own_hobbies.groupBy("hobby_id").count(), "hobby_id")
     main = counted.groupBy("nutzer_id").agg(F.max_by("hobby_id", F.struct("count", "hobby_id")).alias("main_hobby"))
     marked = rows.join(own_hobbies.withColumn("owned", F.lit(True)), ["nutzer_id", "hobby_id"], "left")

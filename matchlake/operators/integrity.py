@@ -5,11 +5,14 @@ Every function checks those model tables that the given mapping holds. Rows are
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.concurrency import run_together
 from matchlake.functions.contact import email_key
 from matchlake.functions.rules import any_of, exceeds, names_where, row_key
 from matchlake.model import Table, Tables, UniqueKey, declared, referrers
@@ -64,17 +67,16 @@ def long_texts(tables: Tables) -> DataFrame:
 
 def rows_sharing(rows: DataFrame, key: UniqueKey) -> DataFrame:
     """(id, first_id, group_size) for each row that shares ``key`` with another."""
-    parts = {f"_key_{column}": email_key(column) if key.as_email else F.col(column) for column in key.columns}
-    keyed = rows.where(key.where or "true").withColumns(parts).select("id", *parts).dropna(subset=list(parts))
-    groups = keyed.groupBy(*parts).agg(F.min("id").alias("first_id"), F.count("*").alias("group_size"))
-    return lookup(keyed, groups.where("group_size > 1"), list(parts), "inner").drop(*parts)
+    return lookup(_key_values(rows, key), _shared_values(rows, key), key.columns, "inner").drop(*key.columns)
 
 
-def duplicate_keys(tables: Tables) -> DataFrame:
-    """(table_name, rule, row_key, first_row_key, group_size) for each row that shares a unique key.
+def repeated_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """The primary keys that more than one row has, each with its ``group_size``."""
+    return rows.groupBy(*table.primary_key).agg(F.count("*").alias("group_size")).where("group_size > 1")
 
-    Rows that share their primary key have the same ``row_key`` and are listed once.
-    """
+
+def duplicate_keys(tables: Tables) -> DataFrame:
+    """(table_name, rule, row_key, first_row_key, group_size) for each row that shares a unique key."""
 
     def finding(table: Table, rule: str, first: Column) -> list[Column | str]:
         return [*_identity(table), F.lit(rule).alias("rule"), first.alias("first_row_key"), "group_size"]
@@ -82,8 +84,8 @@ def duplicate_keys(tables: Tables) -> DataFrame:
     findings = []
     for table in declared(tables):
         rows = tables[table.name]
-        sizes = rows.dropna(subset=table.primary_key).groupBy(*table.primary_key).agg(F.count("*").alias("group_size"))
-        findings.append(sizes.where("group_size > 1").select(finding(table, "primary_key", row_key(table.primary_key))))
+        repeated = lookup(rows, repeated_primary_keys(rows, table), table.primary_key, "inner")
+        findings.append(repeated.select(finding(table, "primary_key", row_key(table.primary_key))))
         for key in table.unique_keys:
             findings.append(rows_sharing(rows, key).select(finding(table, key.rule, row_key(["first_id"]))))
     return union_all(findings).select("table_name", "rule", "row_key", "first_row_key", "group_size")
@@ -119,6 +121,41 @@ def violations(tables: Tables) -> DataFrame:
     return union_all(finding.select("table_name", "rule", "row_key") for finding in findings)
 
 
+def count_violations(spark: SparkSession, tables: Tables) -> dict[str, int]:
+    """The number of offending rows per broken ``<table>.<rule>``.
+
+    Unlike ``violations``, this never joins back to the rows, so each key is shuffled once, already counted.
+    """
+
+    def of_table(table: Table) -> dict[str, int]:
+        rows, faults = tables[table.name], row_faults(table)
+        groups = {"primary_key": repeated_primary_keys(rows, table)}
+        for key in table.unique_keys:
+            groups[key.rule] = _shared_values(rows, key)
+        for key in table.foreign_keys:
+            ids = rows.groupBy(F.col(key.column).alias("id")).agg(F.count("*").alias("group_size")).dropna()
+            groups[f"dangling:{key.column}"] = ids.join(tables[key.parent], "id", "left_anti")
+        findings = [
+            rows.where(any_of(faults.values())).select(F.explode(names_where(faults)), F.lit(1)),
+            *(found.select(F.lit(rule), "group_size") for rule, found in groups.items()),
+        ]
+        totals = union_all(found.toDF("rule", "offenders") for found in findings).groupBy("rule").sum("offenders")
+        return {f"{table.name}.{rule}": count for rule, count in totals.collect()}
+
+    counts = run_together(spark, [partial(of_table, table) for table in declared(tables)])
+    return dict(ChainMap(*counts))
+
+
+def _key_values(rows: DataFrame, key: UniqueKey) -> DataFrame:
+    values = [email_key(column).alias(column) if key.as_email else column for column in key.columns]
+    return rows.where(key.where or "true").select("id", *values).dropna(subset=key.columns)
+
+
+def _shared_values(rows: DataFrame, key: UniqueKey) -> DataFrame:
+    groups = _key_values(rows, key).groupBy(*key.columns)
+    return groups.agg(F.min("id").alias("first_id"), F.count("*").alias("group_size")).where("group_size > 1")
+
+
 def _identity(table: Table) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), row_key(table.primary_key).alias("row_key")]
 

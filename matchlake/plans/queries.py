@@ -34,7 +34,7 @@ def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.current()
     after = profiles.load_profiles(data.source("profile_sheet"), store, CUTOVER, QUARANTINE)
 
-    interests = with_parent(after["interessiert_an"], after["geschlecht"], "interesse")
+    interests = with_parent(after["interessiert_an"].distinct(), after["geschlecht"], "interesse")
     ratings = with_parent(after["nutzer_hobby_praeferenz"], after["hobby"], "hobby_id")
     counts = {
         "interest_count": interests.selectExpr("nutzer_id", "1"),
@@ -52,8 +52,9 @@ def merge_interest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.current()
     options = ProfileOptions(ratings=False)
     after = profiles.load_profiles(data.source("profile_sheet"), store, CUTOVER, QUARANTINE, options)
-    links = with_label(marked_new(before, after, INTERESTS), after["geschlecht"], "interesse", "label", "inner")
-    return with_email(links, after["nutzer"], "nutzer_id").select("email", "label", "is_new")
+    links = marked_new(before, after, INTERESTS).distinct()
+    labelled = with_label(links, after["geschlecht"], "interesse", "label", "inner")
+    return with_email(labelled, after["nutzer"], "nutzer_id").select("email", "label", "is_new")
 
 
 def merge_hobby_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

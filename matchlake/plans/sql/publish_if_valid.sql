@@ -16,8 +16,14 @@ WITH genders AS (
     UNION ALL SELECT 'hobby', id IN (FROM hobbies), 0 FROM hobby
     UNION ALL SELECT 'nutzer', id IN (FROM users), (geschlecht_id IS NOT NULL AND geschlecht_id NOT IN (FROM genders))::INT
     FROM nutzer
-    UNION ALL SELECT 'interessiert_an', nutzer_id IN (FROM users) AND interesse IN (FROM genders), 0 FROM interessiert_an
-    UNION ALL SELECT 'nutzer_hobby', nutzer_id IN (FROM users) AND hobby_id IN (FROM hobbies), 0 FROM nutzer_hobby
+    UNION ALL SELECT 'interessiert_an',
+        nutzer_id IN (FROM users) AND interesse IN (FROM genders)
+        AND row_number() OVER (PARTITION BY nutzer_id, interesse) = 1, 0
+    FROM interessiert_an
+    UNION ALL SELECT 'nutzer_hobby',
+        nutzer_id IN (FROM users) AND hobby_id IN (FROM hobbies)
+        AND row_number() OVER (PARTITION BY nutzer_id, hobby_id) = 1, 0
+    FROM nutzer_hobby
     UNION ALL SELECT 'nutzer_hobby_praeferenz',
         nutzer_id IN (FROM users) AND hobby_id IN (FROM hobbies) AND (praeferenz BETWEEN -100 AND 100) IS TRUE, 0
     FROM nutzer_hobby_praeferenz

@@ -1,8 +1,8 @@
-WITH before_and_after AS (${load_hobbies}), directory AS (
+WITH hobby_users AS (${load_hobbies}), directory AS (
     SELECT email_key, id FROM (${user_directory})
     UNION ALL
-    SELECT email, (SELECT min(id) FROM (SELECT id FROM nutzer UNION SELECT 0)) - 1000000000 - row_number() OVER (ORDER BY email)
-    FROM (SELECT email FROM (${load_profiles}) WHERE is_new UNION SELECT email FROM before_and_after WHERE is_new)
+    SELECT email, (1::BIGINT << 62) + row_number() OVER (ORDER BY email)
+    FROM (SELECT email FROM (${load_profiles}) WHERE is_new UNION SELECT email FROM hobby_users WHERE is_new)
 ), stored_likes AS (FROM likes), stored_messages AS (FROM messages), added AS (
     SELECT * FROM (${judged_elements}) WHERE fate = 'newly_stored'
 ), new_labels AS (
@@ -17,8 +17,9 @@ WITH before_and_after AS (${load_hobbies}), directory AS (
     SELECT 'interessiert_an', count(*), (SELECT count(*) FROM (${merge_interest_links}) WHERE is_new), 0
     FROM interessiert_an
     UNION ALL
-    SELECT 'nutzer_hobby', count(*), (SELECT coalesce(sum(hobby_count), 0)::BIGINT FROM before_and_after)
-        - count(*) FILTER (nutzer_id IN (SELECT id FROM nutzer) AND hobby_id IN (SELECT id FROM hobby)), 0
+    SELECT 'nutzer_hobby', count(*), (SELECT coalesce(sum(hobby_count), 0)::BIGINT FROM hobby_users)
+        - count(DISTINCT (nutzer_id, hobby_id))
+        FILTER (nutzer_id IN (SELECT id FROM nutzer) AND hobby_id IN (SELECT id FROM hobby)), 0
     FROM nutzer_hobby
     UNION ALL
     SELECT 'nutzer_hobby_praeferenz', count(*), (SELECT count(*) FROM (${merge_hobby_ratings}) WHERE is_new), 0

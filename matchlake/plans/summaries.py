@@ -16,7 +16,7 @@ from matchlake.plans.profiles import PROFILE_FIELDS
 
 def marked_new(before: Tables, after: Tables, table: Table) -> DataFrame:
     """A table's rows after a load, with ``is_new`` for those whose key it did not hold before."""
-    known = before[table.name].select(*table.primary_key, F.lit(False).alias("is_new"))
+    known = before[table.name].select(*table.primary_key).distinct().withColumn("is_new", F.lit(False))
     return after[table.name].join(known, list(table.primary_key), "left").fillna(True, "is_new")
 
 
@@ -39,9 +39,9 @@ def user_overview(tables: Tables) -> DataFrame:
 def hobby_lists(tables: Tables) -> DataFrame:
     """(id, hobby_count, hobbies) per user with hobbies. A list is never longer than the hobby table."""
     named = with_label(tables[OWN_HOBBIES.name], tables[HOBBIES.name], "hobby_id", "hobby_name", "inner")
+    names = F.sort_array(F.collect_set("hobby_name"))
     return named.groupBy(F.col("nutzer_id").alias("id")).agg(
-        F.count("*").alias("hobby_count"),
-        F.array_join(F.sort_array(F.collect_list("hobby_name")), "|").alias("hobbies"),
+        F.size(names).cast("bigint").alias("hobby_count"), F.array_join(names, "|").alias("hobbies")
     )
 
 

@@ -78,7 +78,7 @@ def hobby_counts(tables: Tables) -> DataFrame:
 
 def own_hobby_ratings(tables: Tables, pattern: str) -> DataFrame:
     """The matching users' own hobbies, each with the same user's rating of it, if there is one."""
-    owned = with_email(tables["nutzer_hobby"], matching_users(tables, pattern), "nutzer_id")
+    owned = with_email(tables["nutzer_hobby"], matching_users(tables, pattern), "nutzer_id").distinct()
     rated = owned.join(tables["nutzer_hobby_praeferenz"], ["nutzer_id", "hobby_id"], "left")
     named = with_label(rated, tables["hobby"], "hobby_id", "hobby_name", "inner")
     return named.select("email", "hobby_name", "praeferenz")

@@ -15,7 +15,7 @@ from matchlake.sources.requests import REQUEST_SCHEMA
 from matchlake.sources.sheet import SHEET_SCHEMA
 from matchlake.storage import files
 from matchlake.storage.scratch import scratch_folder
-from matchlake.storage.store import Store
+from matchlake.storage.store import Snapshot, Store
 
 SCHEMAS = {
     "profile_sheet": SHEET_SCHEMA,
@@ -62,12 +62,16 @@ class DataFolder(Mapping[str, DataFrame]):
         """The names of the model tables that the folder holds."""
         return [name for name in self if name in MODEL]
 
+    def adopt_into(self, store: Store, *names: str) -> Snapshot:
+        """Make the named tables part of a store, without copying them."""
+        draft = store.begin()
+        for name in names:
+            draft.adopt(name, [self.path(name)])
+        return draft.commit("adopt")
+
     def sandbox(self, *names: str) -> Store:
         """A new store in scratch space that starts with the named tables, so a job can run without changing them."""
         store = Store(self.spark, scratch_folder(self.spark, "sandbox"))
         if names:
-            draft = store.begin()
-            for name in names:
-                draft.adopt(name, [self.path(name)])
-            draft.commit("adopt")
+            self.adopt_into(store, *names)
         return store

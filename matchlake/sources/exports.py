@@ -26,6 +26,12 @@ class Source:
     path: str
     format: str = "parquet"
 
+    @classmethod
+    def parse(cls, text: str) -> Source:
+        """A source written as ``<path>`` or ``<format>=<path>``."""
+        name, separator, path = text.partition("=")
+        return cls(path, name) if separator and name.isalpha() else cls(text)
+
 
 def read_profiles(spark: SparkSession, source: Source) -> Export:
     """The profile sheet, from ``parquet``, ``xlsx`` or ``csv``."""

@@ -10,6 +10,7 @@ the output of a job that failed or is still running. Appending adds a folder and
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from matchlake.storage import files
 
 Progress = Mapping[str, int | str]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -128,6 +131,7 @@ class Store:
             files.create_text(self.spark, self._version_file(snapshot.version), content)
         except FileExistsError as error:
             raise ConcurrentCommit(f"version {snapshot.version} of {self.root} exists already") from error
+        logger.info("%s committed version %d of %s", job, snapshot.version, self.root)
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
@@ -183,11 +187,11 @@ class Draft(Mapping[str, DataFrame]):
         """Add rows to a report, such as a quarantine. Their ``version`` column tells the runs apart."""
         self.append(name, rows.withColumn("version", F.lit(self.version)))
 
-    def adopt(self, name: str, folders: Sequence[str], schema: str | None = None) -> None:
-        """Make existing Parquet folders the content of a dataset, without copying or ever changing them."""
+    def adopt(self, name: str, folders: Sequence[str]) -> None:
+        """Make existing Parquet folders the content of a model table, without copying or ever changing them."""
         self._added.pop(name, None)
         absolute = tuple(files.qualified(self.spark, folder) for folder in folders)
-        self._kept[name] = Dataset(schema or MODEL[name].schema, absolute)
+        self._kept[name] = Dataset(MODEL[name].schema, absolute)
 
     def commit(self, job: str, audit: Callable[[Snapshot], None] | None = None) -> Snapshot:
         """Write all changes and show them to readers at once.

@@ -20,10 +20,10 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
-def writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that saves its progress, and runs every ``interval`` or else until it has caught up."""
+def writer(stream: DataFrame, target: Store, job: str, interval: str | None) -> DataStreamWriter:
+    """A writer that saves its progress with the target, and runs every ``interval`` or else until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", f"{target.root}/streams/{job}").trigger(**trigger)
 
 
 def commit_batches(
@@ -42,4 +42,4 @@ def commit_batches(
             draft.progress[mark] = number
             draft.commit(job)
 
-    return writer(stream, f"{target.root}/streams/{job}", interval).foreachBatch(commit).start()
+    return writer(stream, target, job, interval).foreachBatch(commit).start()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from matchlake.analytics.likes import likes_by_pair
 from matchlake.functions.times import micros, micros_between
 from matchlake.model import LIKES
 from matchlake.operators.keys import PAIR
+from matchlake.storage.store import Store
 from matchlake.streaming.batches import writer
 
 RETURN_PERIOD = timedelta(days=7)
@@ -19,9 +20,9 @@ MATCH_SCHEMA = "nutzer_id_1 bigint, nutzer_id_2 bigint, first_at timestamp, matc
 
 
 def announce_matches(
-    likes: DataFrame, folder: str, period: timedelta = RETURN_PERIOD, interval: str | None = None
+    likes: DataFrame, target: Store, period: timedelta = RETURN_PERIOD, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``folder``, exactly once, each pair whose likes for each other are at most ``period`` apart.
+    """Append to ``announced_matches``, exactly once, each pair whose two likes are at most ``period`` apart.
 
     Either like may arrive however late, so all likes stay in the state store. Beyond what executors hold in
     memory, use Spark's RocksDB state store.
@@ -30,9 +31,9 @@ def announce_matches(
     times = ("like_1.zeitstempel", "like_2.zeitstempel")
     pairs = likes_by_pair(dated).select(*PAIR, F.least(*times).alias("first_at"), F.greatest(*times).alias("matched_at"))
     in_time = pairs.where(micros_between("first_at", "matched_at") <= micros(period))
-    return writer(in_time, f"{folder}/progress", interval).format("parquet").start(f"{folder}/matches")
+    return writer(in_time, target, "announce_matches", interval).format("parquet").start(f"{target.root}/matches")
 
 
-def announced_matches(spark: SparkSession, folder: str) -> DataFrame:
+def announced_matches(target: Store) -> DataFrame:
     """All matches announced so far."""
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{folder}/matches")
+    return target.spark.read.schema(MATCH_SCHEMA).parquet(f"{target.root}/matches")
