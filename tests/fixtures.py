@@ -1,0 +1,58 @@
+"""Fixtures shared by all tests."""
+
+from __future__ import annotations
+
+import os
+from itertools import count
+from pathlib import Path
+
+import pytest
+
+from matchlake.session import get_session
+from matchlake.sources.data_folder import DataFolder
+from matchlake.storage.store import Store
+from tests.odd_rows import ODD_TABLES
+from tests.support import write_folder
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session whose time zone is not UTC, so that any dependence on it shows."""
+    session = get_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def folders(spark, tmp_path_factory):
+    """Data folders by name: two generated sizes, hand-made odd rows, and no rows at all."""
+    generated = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(generated / "sf0.001"),
+        "medium": str(generated / "sf0.01"),
+        "odd": write_folder(tmp_path_factory.mktemp("odd"), **ODD_TABLES),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def make_data(spark, tmp_path):
+    """A function from rows per table to a new data folder."""
+    numbers = count()
+    return lambda **tables: DataFolder(spark, write_folder(tmp_path / f"data-{next(numbers)}", **tables))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
