@@ -4,8 +4,8 @@ The weights are those of Fellegi and Sunter, "A Theory for Record Linkage" (1969
 Records that share an e-mail show how often one person's records agree on each field, and a value's frequency
 shows how often strangers would. Agreement on a rare value so counts for much, and on a placeholder for nothing.
 
-No pairs are compared. Each record lists the combinations of its values that would prove a match even if all
-other fields differed, and the records that share such a combination are linked.
+No pairs are compared. A combination of a record's values is conclusive if agreeing on it proves a match even
+though all the record's other values differ. The records that share a conclusive combination are linked.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def link_identities(inputs: Tables, min_probability: float = 0.9) -> DataFrame:
 
     consistency = agreement.where("field <> 'mailbox'").groupBy("person").agg(F.avg("rate").alias("rate"))
     shared = consistency.where(F.col("rate") < MIN_AGREEMENT_OF_OWN_EMAIL).select(F.col("person").alias("email"))
-    own_emails = lookup(records, shared, "email", "left_anti").select("id", F.concat(F.lit("email:"), "email"))
+    own_emails = lookup(records.dropna(subset="email"), shared, "email", "left_anti").select("id", F.xxhash64("email"))
 
     people = connected_components(star_edges(materialize(proofs.union(own_emails))))
     return records.join(people, "id", "left").selectExpr(
@@ -98,7 +98,7 @@ def _agreement_rates(agreement: DataFrame) -> dict[str, float]:
 
 
 def _proofs(records: DataFrame, rates: Mapping[str, float], min_probability: float) -> DataFrame:
-    """(id, key) for each combination of a record's values whose log odds of a match are high enough."""
+    """(id, key) for each combination of a record's values that is conclusive for it or for another record."""
     total = max(records.count(), 1)
     cells = records.unpivot("id", list(FIELDS), "field", "value").dropna()
     counted = lookup(cells, cells.groupBy("field", "value").count(), ["field", "value"])
@@ -107,11 +107,15 @@ def _proofs(records: DataFrame, rates: Mapping[str, float], min_probability: flo
         *(F.max(F.when(F.col("field") == field, rarity)).alias(f"{field}_rarity") for field in FIELDS)
     )
 
-    def proof(fields: tuple[str, ...]) -> str:
-        behaviour = sum(math.log(rate if field in fields else 1 - rate) for field, rate in rates.items())
-        needed = math.log(min_probability / (1 - min_probability)) + math.log(total) - behaviour
-        key = ", ".join(f"'{field}', {field}" for field in fields)
-        return f"if({' + '.join(f'{field}_rarity' for field in fields)} >= {needed}, concat_ws(':', {key}), NULL)"
+    needed = math.log(min_probability / (1 - min_probability)) + math.log(total)
 
-    keys = f"explode(array({', '.join(proof(fields) for fields in COMBINATIONS)})) AS key"
-    return records.join(rarities, "id").selectExpr("id", keys).dropna()
+    def combination(fields: tuple[str, ...]) -> str:
+        support = " + ".join(f"{field}_rarity + {math.log(rates[field])}D" for field in fields)
+        doubts = [f"nvl2({field}, {math.log(1 - rates[field])}D, 0)" for field in FIELDS if field not in fields]
+        key = f"xxhash64('{'+'.join(fields)}', {', '.join(fields)})"
+        return f"{key}, {support}, {' + '.join(['0D', *doubts])}"
+
+    stacked = f"stack({len(COMBINATIONS)}, {', '.join(map(combination, COMBINATIONS))}) AS (key, support, doubt)"
+    weighed = records.join(rarities, "id").selectExpr("id", stacked).where(F.col("support") >= needed)
+    keys = materialize(weighed.select("id", "key", (F.col("support") + F.col("doubt") >= needed).alias("conclusive")))
+    return lookup(keys.drop("conclusive"), keys.where("conclusive").select("key").distinct(), "key", "left_semi")

@@ -41,11 +41,12 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"items":['), "doc_json", F.lit(f',{{"{_END_MARK}":true}}]}}'))
     parsed = evaluate_once(lines, "_envelope", F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
-    readable = F.isnull("_envelope._corrupt_record") & F.get("_envelope.items", 1)[_END_MARK]
+    complete = F.isnull("_envelope._corrupt_record") & F.get("_envelope.items", 1)[_END_MARK]
+    content = F.when(complete, F.get("_envelope.items", 0))
     return parsed.select(
         *(column for column in lines.columns if column != "doc_json"),
-        F.when(readable, F.get("_envelope.items", 0)).alias("doc"),
-        F.when(readable, None).otherwise(F.col("doc_json")).alias("unreadable_json"),
+        content.alias("doc"),
+        F.when(content.isNull(), F.col("doc_json")).alias("unreadable_json"),
     )
 
 

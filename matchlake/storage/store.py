@@ -201,7 +201,7 @@ class Draft(Mapping[str, DataFrame]):
         writes = [partial(self._store.write, name, rows, self.version) for name, rows in self._added.items()]
         datasets = dict(self._kept)
         for (name, rows), folder in zip(self._added.items(), run_together(self.spark, writes), strict=True):
-            schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
+            schema = MODEL[name].schema if name in MODEL else ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes)
             earlier = datasets[name].folders if name in datasets else ()
             datasets[name] = Dataset(schema, (*earlier, folder))
         snapshot = Snapshot(self.spark, self.version, datasets, {**self.progress, job: self.version})
