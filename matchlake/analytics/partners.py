@@ -8,6 +8,8 @@ can be negative, so no candidate can be ruled out unseen; the result is exact.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,19 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.tastes import with_tastes
-from matchlake.model import Tables
+from matchlake.model import MAX_RATING, Tables
 from matchlake.operators.joins import lookup
 from matchlake.operators.windows import top_per_group
 from matchlake.storage.scratch import materialize
 
-# Two blocks of this size need about 50 MB for their scores.
-BLOCK_SIZE = 2_048
+BLOCK_SIZE = 8_192
+# Scoring this many seekers against a full block takes some tens of MB.
+SEEKERS_PER_STEP = 256
 
 _SIDE = ("plz", "ort", "gender", "wanted")
 _MIRROR = {"gender": "wanted", "wanted": "gender", "block": "other_block", "other_block": "block"}
 _TILE = (*_SIDE, "block", "other_block")
 _SCORES = ("nutzer_id", "candidate_id", "own_score", "their_score")
-_RULED_OUT = np.iinfo(np.int32).min
+
+
+class _Entries(NamedTuple):
+    """The entries of a list column, in row order. A list of plain ids has weights of 1."""
+
+    person: np.ndarray
+    item: np.ndarray
+    weight: np.ndarray
 
 
 def suggest_partners(tables: Tables, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -59,7 +69,7 @@ def suggest_partners(tables: Tables, count: int = 5, block_size: int = BLOCK_SIZ
 def _members(tables: Tables, block_size: int) -> DataFrame:
     """One row per user and wanted gender whose mirrored side exists, with ``block`` and ``other_blocks``."""
     users = tables["nutzer"].select("id", "plz", "ort", F.col("geschlecht_id").alias("gender")).dropna()
-    members = with_tastes(users, tables).withColumn("wanted", F.explode("interests")).drop("interests")
+    members = materialize(with_tastes(users, tables).withColumn("wanted", F.explode("interests")).drop("interests"))
     sides = members.groupBy(*_SIDE).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     markets = sides.join(_mirrored(sides).withColumnRenamed("blocks", "other_blocks"), list(_SIDE))
     placed = lookup(members, markets, _SIDE, "inner")
@@ -73,37 +83,57 @@ def _mirrored(rows: DataFrame) -> DataFrame:
 
 def _best_candidates(seekers: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     """Each seeker's best candidates. These come sorted by id, so the first of equal totals is the right one."""
-    seeker_ids, candidate_ids = seekers["id"].to_numpy(), candidates["id"].to_numpy()
-    own, theirs = _rating_sums(seekers, candidates), _rating_sums(candidates, seekers).T
-    totals = own + theirs
-    for rows, ids in ((np.arange(len(seekers)), seeker_ids), _entries(seekers["liked"])):
-        present = np.isin(ids, candidate_ids)
-        totals[rows[present], np.searchsorted(candidate_ids, ids[present])] = _RULED_OUT
-
-    picks = [np.empty((2, 0), np.int64)]
-    for _ in range(min(count, len(candidates))):
-        rows = np.flatnonzero(totals.max(axis=1) > _RULED_OUT)
-        columns = totals.argmax(axis=1)[rows]
-        totals[rows, columns] = _RULED_OUT
-        picks.append(np.stack([rows, columns]))
-    rows, columns = np.concatenate(picks, axis=1)
-    scores = (seeker_ids[rows], candidate_ids[columns], own[rows, columns], theirs[rows, columns])
-    return pa.table([values.astype(np.int64) for values in scores], names=_SCORES)
-
-
-def _rating_sums(raters: pa.Table, owners: pa.Table) -> np.ndarray:
-    """For each rater and owner, the sum of the rater's ratings of the owner's hobbies."""
-    rater, rated = _entries(raters["ratings"], "hobby_id")
-    _, rating = _entries(raters["ratings"], "praeferenz")
-    owner, owned = _entries(owners["hobbies"])
-    sums = np.zeros((len(raters), len(owners)), np.int32)
-    for hobby in np.intersect1d(rated, owned):
-        sums[np.ix_(rater[rated == hobby], owner[owned == hobby])] += rating[rated == hobby, None]
+    candidate_ids = candidates["id"].to_numpy()
+    hobbies, ratings = _entries(candidates["hobbies"]), _entries(candidates["ratings"])
+    finalists = [np.empty((len(_SCORES), 0), np.int64)]
+    for start in range(0, len(seekers) if len(candidates) else 0, SEEKERS_PER_STEP):
+        step = seekers.slice(start, SEEKERS_PER_STEP)
+        ids, rows, shape = step["id"].to_numpy(), np.arange(len(step)), (len(step), len(candidates))
+        own = _hobby_products(_entries(step["ratings"]), hobbies, shape)
+        theirs = _hobby_products(_entries(step["hobbies"]), ratings, shape)
+        totals = own + theirs
+
+        ruled_out = np.iinfo(totals.dtype).min
+        for people, others in ((rows, ids), _entries(step["liked"])[:2]):
+            columns, present = _find(others, candidate_ids)
+            totals[people[present], columns] = ruled_out
+        for _ in range(count):
+            best = totals.argmax(axis=1)
+            scores = np.stack([ids, candidate_ids[best], own[rows, best], theirs[rows, best]])
+            finalists.append(scores[:, totals[rows, best] > ruled_out])
+            totals[rows, best] = ruled_out
+    return pa.table(list(np.hstack(finalists)), names=_SCORES)
+
+
+def _entries(lists: pa.ChunkedArray) -> _Entries:
+    lists = lists.combine_chunks()
+    people, values = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+    if pa.types.is_struct(values.type):
+        return _Entries(people, *(field.to_numpy() for field in values.flatten()))
+    return _Entries(people, values.to_numpy(), np.ones(len(values)))
+
+
+def _hobby_products(left: _Entries, right: _Entries, shape: tuple[int, int]) -> np.ndarray:
+    """For each person on the left and each on the right, the summed products of their weights for the same hobby."""
+    places = np.arange(len(left.person)) - np.searchsorted(left.person, left.person)
+    longest = places.max(initial=-1) + 1
+    # The narrowest integers in which two such sums can be added: the work is bound by memory traffic.
+    integers = np.min_scalar_type(-2 * MAX_RATING * (longest + 1))
+
+    hobbies, hobby_of_entry = np.unique(left.item, return_inverse=True)
+    right_by_hobby = np.zeros((len(hobbies), shape[1]), integers)
+    hobby_rows, present = _find(right.item, hobbies)
+    right_by_hobby[hobby_rows, right.person[present]] = right.weight[present]
+
+    sums, weights = np.zeros(shape, integers), left.weight.astype(integers)
+    for place in range(longest):
+        entries = places == place
+        sums[left.person[entries]] += right_by_hobby[hobby_of_entry[entries]] * weights[entries, None]
     return sums
 
 
-def _entries(lists: pa.ChunkedArray, field: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the value, or one field of it, of every entry of a list column."""
-    lists = lists.combine_chunks()
-    values = lists.flatten()
-    return pc.list_parent_indices(lists).to_numpy(), (values.field(field) if field else values).to_numpy()
+def _find(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of those ``values`` that ``ascending`` holds, and a mask of which these are."""
+    positions = np.searchsorted(ascending, values)
+    present = positions < np.searchsorted(ascending, values, side="right")
+    return positions[present], present

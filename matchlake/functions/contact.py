@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.text import NOT_SPACE, SPACE, comma_piece, empty_to_null, fold
+from matchlake.functions.text import SPACES, comma_piece, empty_to_null, fold
 
 # A street on one line, then the last word, which counts as the house number whether or not it is numeric.
-STREET_AND_NUMBER = rf"^([^\n]*{NOT_SPACE}){SPACE}+({NOT_SPACE}+)\z"
+STREET_AND_NUMBER = rf"^([^\n]*[^{SPACES}])[{SPACES}]++([^{SPACES}]++)\z"
 # Four or five decimal digits of any script.
 POSTAL_CODE = r"^\p{Nd}{4,5}\z"
 

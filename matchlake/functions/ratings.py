@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.text import NOT_SPACE, SPACE, strip
+from matchlake.functions.text import SPACES
 
 
 def hobby_ratings(cell: Column | str, signed: bool = False) -> Column:
@@ -14,14 +14,7 @@ def hobby_ratings(cell: Column | str, signed: bool = False) -> Column:
     Tokens of another form are dropped, and so are negative weights unless ``signed`` is set. A weight
     that does not fit an int or uses digits of another script is null, so that validation can refuse it.
     """
-    sign = "-?" if signed else ""
-    pattern = rf"^([^\n]*{NOT_SPACE}){SPACE}*%({sign}\p{{Nd}}+)%\z"
-
-    def rating(token: Column) -> Column:
-        return F.struct(
-            F.regexp_extract(token, pattern, 1).alias("hobby_name"),
-            F.regexp_extract(token, pattern, 2).try_cast("int").alias("weight"),
-        )
-
-    tokens = F.transform(F.split(F.coalesce(cell, F.lit("")), ";"), strip)
-    return F.transform(F.filter(tokens, lambda token: token.rlike(pattern)), rating)
+    gap, name, digits = f"[{SPACES}]*+", rf"[^;\n]*[^;{SPACES}]", r"-?\p{Nd}++" if signed else r"\p{Nd}++"
+    token = F.lit(rf"(?:\A|;){gap}({name}){gap}%({digits})%{gap}(?=;|\z)")
+    names, weights = (F.regexp_extract_all(F.coalesce(cell, F.lit("")), token, group) for group in (1, 2))
+    return F.arrays_zip(names, weights).try_cast("array<struct<hobby_name: string, weight: int>>")

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus the separators U+001C to U+001F. Spark's own trim knows only the plain space.
-WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
-SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
+# For use in a character class: Unicode White_Space plus the separators U+001C to U+001F.
+SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end. Spark's own ``trim`` knows only the plain space."""
+    return F.regexp_extract(text, f"(?s)[^{SPACES}](?:.*[^{SPACES}])?", 0)
+
+
+def has_content(text: Column | str) -> Column:
+    """True if the text holds anything but white space."""
+    return F.rlike(text, F.lit(f"[^{SPACES}]"))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -28,7 +31,7 @@ def tidy(text: Column | str) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Null for text that holds only white space. Any other text stays as it is, padding included."""
-    return F.when(strip(text) != "", text)
+    return F.when(has_content(text), text)
 
 
 def fold(text: Column | str) -> Column:

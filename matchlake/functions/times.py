@@ -15,7 +15,6 @@ SECONDS_PER_DAY = 86_400
 GERMAN_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})\z"
 # An ISO date, optionally followed by a time, a fraction of a second and a zone.
 ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?\z"
-ISO_ZONE = r"(Z|[+-]\d\d:\d\d)\z"
 
 
 def german_date(text: Column) -> Column:
@@ -28,7 +27,8 @@ def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
     ``other_formats`` are Spark datetime patterns without a zone, such as ``dd.MM.yyyy HH:mm``.
     """
-    missing_end = F.when(F.length(text) == len("yyyy-MM-dd"), "T00:00:00Z").when(text.rlike(ISO_ZONE), "")
+    has_zone = text.endswith("Z") | F.substring(text, -len("+HH:mm"), 1).isin("+", "-")
+    missing_end = F.when(F.length(text) == len("yyyy-MM-dd"), "T00:00:00Z").when(has_zone, "")
     iso = F.when(text.rlike(ISO_TIME), F.concat(text, missing_end.otherwise("Z")).try_cast("timestamp"))
     others = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{form} X")) for form in other_formats]
     return F.coalesce(iso, *others)

@@ -12,26 +12,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.contact import phone_digits, real_phone
-from matchlake.functions.text import empty_to_null, fold
+from matchlake.functions.rules import any_of
+from matchlake.functions.text import empty_to_null
 from matchlake.model import Tables
 from matchlake.operators.graph import connected_components, star_edges
-from matchlake.operators.ids import number_rows
 from matchlake.operators.joins import lookup
 from matchlake.sources.people import person_records
-from matchlake.storage.scratch import materialize
+from matchlake.storage.scratch import materialize, scratch_table
 
 # A household shares the other fields, so a combination needs one of these.
 PERSONAL_FIELDS = ("mailbox", "vorname", "geburtsdatum")
 FIELDS = (*PERSONAL_FIELDS, "nachname", "telefonnummer", "address")
-COMBINATIONS = [
-    fields for size in (2, 3) for fields in combinations(FIELDS, size) if not set(fields).isdisjoint(PERSONAL_FIELDS)
-]
 # Accented letters, and the plain ones that people type for them.
 ACCENTED, PLAIN = "àáâäçèéêëìíîïñòóôöùúûü", "aaaaceeeeiiiinoooouuuu"
 # An e-mail whose records agree less often than this is shared by several people.
@@ -39,32 +35,29 @@ MIN_AGREEMENT_OF_OWN_EMAIL = 0.25
 
 
 def link_identities(inputs: Tables, min_probability: float = 0.9) -> DataFrame:
-    """(source, record_id, email, person_id, person_records) for every readable record.
+    """(source, record_id, email, person_id) for every readable record. ``person_id`` is repeatable but arbitrary.
 
     ``min_probability`` is how certain a combination must make a match in order to link two records.
     """
-    records = number_rows(_comparable(person_records(inputs)), ["source", "record_id"])
+    records = scratch_table(_comparable(person_records(inputs)))
     agreement = materialize(_agreement_within_people(records))
-    proofs = _proofs(records, _agreement_rates(agreement), min_probability)
-
-    consistency = agreement.where("field <> 'mailbox'").groupBy("person").agg(F.avg("rate").alias("rate"))
-    shared = consistency.where(F.col("rate") < MIN_AGREEMENT_OF_OWN_EMAIL).select(F.col("person").alias("email"))
-    own_emails = lookup(records.dropna(subset="email"), shared, "email", "left_anti").select("id", F.xxhash64("email"))
+    total = max(records.count(), 1)
+    nodes = materialize(_with_rarities(_with_node_ids(records, agreement), total))
 
-    people = connected_components(star_edges(materialize(proofs.union(own_emails))))
-    return records.join(people, "id", "left").selectExpr(
-        "source", "record_id", "email", "coalesce(component, id) AS person_id", "coalesce(size, 1) AS person_records"
-    )
+    # Before any evidence, the odds that two records are one person are about one to the number of records.
+    needed = math.log(total * min_probability / (1 - min_probability))
+    keys = _weighed_combinations(nodes, _agreement_rates(agreement), needed)
+    people = lookup(nodes, connected_components(star_edges(keys, having="bool_or(conclusive)")), "id")
+    return people.selectExpr("source", "record_id", "email", "coalesce(component, id) AS person_id")
 
 
 def _comparable(records: DataFrame) -> DataFrame:
     """The fields as text that is free of the differences which typing and keyboards cause."""
-    mailbox = F.get(F.split("email", r"@|\(at\)"), 0)
     return records.select(
         "source",
         "record_id",
         "email",
-        _skeleton(mailbox).alias("mailbox"),
+        _skeleton(F.get(F.split("email", r"@|\(at\)"), 0)).alias("mailbox"),
         _skeleton("vorname").alias("vorname"),
         _skeleton("nachname").alias("nachname"),
         F.col("geburtsdatum").cast("string").alias("geburtsdatum"),
@@ -74,7 +67,8 @@ def _comparable(records: DataFrame) -> DataFrame:
 
 
 def _skeleton(text: Column | str) -> Column:
-    plain = F.translate(F.replace(fold(text), F.lit("ß"), F.lit("ss")), ACCENTED, PLAIN)
+    """Only letters and digits, in lower case, with "ü", "ue" and "u" made equal."""
+    plain = F.translate(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), ACCENTED, PLAIN)
     return empty_to_null(F.regexp_replace(plain, r"(?<=[aou])e|[^\p{L}\p{N}]", ""))
 
 
@@ -86,7 +80,7 @@ def _agreement_within_people(records: DataFrame) -> DataFrame:
     named = records.withColumn("name_and_date", F.concat("vorname", "geburtsdatum", "nachname"))
     cells = named.unpivot(["email", "name_and_date"], list(FIELDS), "field", "value")
     values = cells.selectExpr("if(field = 'mailbox', name_and_date, email) AS person", "field", "value").dropna()
-    counts = values.groupBy("person", "field", "value").agg(F.count("*").cast("double").alias("n"))
+    counts = values.groupBy("person", "field", F.xxhash64("value")).agg(F.count("*").cast("double").alias("n"))
     rate = F.expr("try_divide(sum(n * (n - 1)), sum(n) * (sum(n) - 1)) AS rate")
     return counts.groupBy("person", "field").agg(rate).dropna()
 
@@ -97,25 +91,41 @@ def _agreement_rates(agreement: DataFrame) -> dict[str, float]:
     return dict.fromkeys(FIELDS, 0.5) | dict(rates.collect())
 
 
-def _proofs(records: DataFrame, rates: Mapping[str, float], min_probability: float) -> DataFrame:
-    """(id, key) for each combination of a record's values that is conclusive for it or for another record."""
-    total = max(records.count(), 1)
-    cells = records.unpivot("id", list(FIELDS), "field", "value").dropna()
-    counted = lookup(cells, cells.groupBy("field", "value").count(), ["field", "value"])
-    rarity = F.log(total / F.col("count"))
-    rarities = counted.groupBy("id").agg(
-        *(F.max(F.when(F.col("field") == field, rarity)).alias(f"{field}_rarity") for field in FIELDS)
-    )
+def _with_node_ids(records: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Add ``id``, which all records of one person's own e-mail share. Any other record has one to itself."""
+    consistency = agreement.where("field <> 'mailbox'").groupBy("person").agg(F.avg("rate").alias("low_rate"))
+    marked = lookup(records, consistency.where(F.col("low_rate") < MIN_AGREEMENT_OF_OWN_EMAIL), {"email": "person"})
+    node = "if(email IS NOT NULL AND low_rate IS NULL, xxhash64(email), xxhash64(source, record_id))"
+    return marked.withColumn("id", F.expr(node)).drop("low_rate")
 
-    needed = math.log(min_probability / (1 - min_probability)) + math.log(total)
 
-    def combination(fields: tuple[str, ...]) -> str:
-        support = " + ".join(f"{field}_rarity + {math.log(rates[field])}D" for field in fields)
-        doubts = [f"nvl2({field}, {math.log(1 - rates[field])}D, 0)" for field in FIELDS if field not in fields]
-        key = f"xxhash64('{'+'.join(fields)}', {', '.join(fields)})"
-        return f"{key}, {support}, {' + '.join(['0D', *doubts])}"
+def _with_rarities(nodes: DataFrame, total: int) -> DataFrame:
+    """Add ``<field>_rarity``: the negative logarithm of the share of records that have the same value.
 
-    stacked = f"stack({len(COMBINATIONS)}, {', '.join(map(combination, COMBINATIONS))}) AS (key, support, doubt)"
-    weighed = records.join(rarities, "id").selectExpr("id", stacked).where(F.col("support") >= needed)
-    keys = materialize(weighed.select("id", "key", (F.col("support") + F.col("doubt") >= needed).alias("conclusive")))
-    return lookup(keys.drop("conclusive"), keys.where("conclusive").select("key").distinct(), "key", "left_semi")
+    It is null for a value that no other node has, because such a value can link nothing.
+    """
+    record = ["source", "record_id"]
+    cells = nodes.unpivot([*record, "id"], list(FIELDS), "field", "value").dropna()
+    cells = cells.withColumn("value", F.xxhash64("field", "value"))
+    values = cells.groupBy("value").agg(
+        F.log(total / F.count("*")).alias("rarity"), F.expr("min(id) < max(id) AS shared")
+    )
+    rarities = (
+        lookup(cells, values.where("shared"), "value", "inner")
+        .groupBy(*record)
+        .agg(*(F.expr(f"max(if(field = '{field}', rarity, NULL)) AS {field}_rarity") for field in FIELDS))
+    )
+    return nodes.join(rarities, record, "left")
+
+
+def _weighed_combinations(nodes: DataFrame, rates: Mapping[str, float], needed: float) -> DataFrame:
+    """(id, key, conclusive) for each combination of a record's values whose log odds could reach ``needed``."""
+    chosen = {field: F.expr(f"bit_get(choice, {bit}) = 1") for bit, field in enumerate(FIELDS)}
+    support = sum(F.when(chosen[f], F.col(f"{f}_rarity") + math.log(rates[f])).otherwise(0) for f in FIELDS)
+    doubt = sum(F.when(~chosen[f] & F.isnotnull(f), math.log(1 - rates[f])).otherwise(0) for f in FIELDS)
+    key = F.xxhash64("choice", *(F.when(chosen[field], F.col(field)) for field in FIELDS))
+    return (
+        nodes.withColumn("choice", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(FIELDS) - 1))))
+        .where(any_of(chosen[field] for field in PERSONAL_FIELDS) & (support >= needed))
+        .select("id", key.alias("key"), (support + doubt >= needed).alias("conclusive"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlake.analytics.tastes import valid_ratings
 from matchlake.learning.evaluation import Evaluation
 from matchlake.model import MAX_RATING, MIN_RATING, Tables
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.storage.scratch import materialize
 
 # Each effect's grouping columns, with the number of imaginary neutral ratings that shrink it.
@@ -32,7 +32,7 @@ def evaluate_ratings(tables: Tables) -> Evaluation:
     ratings = valid_ratings(tables).withColumnRenamed("praeferenz", "actual")
     rows = ratings.withColumn("known", F.when(fold != 0, F.col("actual")))
 
-    predicted = predict_ratings(rows, tables["nutzer_hobby"]).where("known IS NULL")
+    predicted = materialize(predict_ratings(rows, tables["nutzer_hobby"]).where("known IS NULL"))
     means = rows.groupBy("hobby_id").agg(F.avg("known").alias("hobby_mean"))
     baseline = F.coalesce("hobby_mean", _overall_mean(rows))
     errors = (
@@ -48,9 +48,9 @@ def predict_ratings(rows: DataFrame, own_hobbies: DataFrame) -> DataFrame:
     fitted = materialize(_with_features(rows, own_hobbies).withColumn("predicted", _overall_mean(rows)))
     for group, prior_weight in EFFECTS:
         effect = F.sum(F.col("known") - F.col("predicted")) / (F.count("known") + prior_weight)
-        effects = fitted.groupBy(*group).agg(effect.alias("effect"))
-        improved = lookup(fitted, effects, group).withColumn("predicted", F.col("predicted") + F.zeroifnull("effect"))
-        fitted = materialize(improved.drop("effect"))
+        effects = broadcast_if_small(materialize(fitted.groupBy(*group).agg(effect.alias("effect"))))
+        improved = F.col("predicted") + F.zeroifnull("effect")
+        fitted = lookup(fitted, effects, group).withColumn("predicted", improved).drop("effect")
     bounded = F.least(F.greatest("predicted", F.lit(MIN_RATING)), F.lit(MAX_RATING))
     return fitted.select(*rows.columns, bounded.alias("predicted"))
 

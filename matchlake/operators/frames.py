@@ -32,4 +32,13 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies an ordinary column's expression into each filter that uses it. It does not move
     filters through a generator, so the value is passed through one that yields exactly one row.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out to all cores if it has too few splits to keep them busy with parsing.
+
+    A scan with more splits than cores is returned as it is, so large input is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -18,13 +18,14 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS ({one}, {other})")
 
 
-def star_edges(keyed: DataFrame) -> DataFrame:
+def star_edges(keyed: DataFrame, having: str = "true") -> DataFrame:
     """Edges that connect all ids sharing a non-null key, from rows of (id, key).
 
-    Each id is tied to its key's smallest id. That takes one edge per row instead of one per pair.
+    Each id is tied to its key's smallest id. That takes one edge per row instead of one per pair. A key
+    connects nothing unless its rows meet the SQL aggregate condition ``having``.
     """
-    smallest = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    tied = lookup(keyed, smallest.where("first_id < last_id"), "key", "inner")
+    keys = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.expr(f"min(id) < max(id) AND {having} AS links"))
+    tied = lookup(keyed, keys.where("links"), "key", "inner")
     return tied.where("id <> first_id").select("id", "first_id")
 
 

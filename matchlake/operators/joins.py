@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.frames import union_all
 
-# At up to 64 bytes per row, a broadcast of this many rows stays near 30 MB.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def lookup(
@@ -56,9 +55,27 @@ def with_totals(parents: DataFrame, amounts: Mapping[str, DataFrame]) -> DataFra
     return parents.join(totals, "id", "left").fillna(0, list(amounts))
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a materialized frame of a few fixed-width columns for broadcast if its row count allows it.
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a materialized frame without nested columns, and mark it for broadcast if it is small enough.
 
-    The large side of the join is then only scanned. A larger frame is left to a shuffle join.
+    Spark takes a checkpoint to be as large as the tables it came from, and would shuffle the other side of
+    the join before finding out. A frame that is too large is left to that shuffle.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    return F.broadcast(table) if _bytes_of(table) <= max_bytes else table
+
+
+def prefilter(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, during the scan, the stored rows that cannot match the materialized ``keys``.
+
+    A small batch then meets a huge table without that table being shuffled. If the keys are too many to
+    broadcast, the step keeps all rows.
+    """
+    if _bytes_of(keys) > max_bytes:
+        return lambda stored: stored
+    return lambda stored: stored.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def _bytes_of(table: DataFrame) -> int:
+    texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed = 8 * (len(table.columns) + 1)
+    return table.selectExpr(f"sum({' + '.join([*texts, str(fixed)])})").first()[0] or 0

@@ -12,7 +12,7 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.text import strip
+from matchlake.functions.text import has_content, strip
 from matchlake.model import Tables
 from matchlake.operators.frames import literal_frame, union_all
 from matchlake.storage.scratch import materialize
@@ -46,8 +46,8 @@ def column_figures(tables: Tables) -> DataFrame:
 def text_figures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: its gaps, padding, variety and greatest length, and the cells that pack several values."""
     values = _cells(rows, columns).groupBy("column_name", "value").agg(F.sum("cells").alias("cells"))
-    filled = strip("value") != ""
-    pieces = F.array_size(F.filter(F.split("value", LIST_SEPARATORS), lambda piece: strip(piece) != ""))
+    filled = has_content("value")
+    pieces = F.array_size(F.filter(F.split("value", LIST_SEPARATORS), has_content))
     return values.groupBy("column_name").agg(
         F.sum("cells").alias("row_count"),
         _cells_where(F.isnull("value")).alias("null_cells"),

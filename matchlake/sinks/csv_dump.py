@@ -26,7 +26,7 @@ CSV_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 # A file with line breaks inside its fields is read by one task, so none should grow very large.
-MAX_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 500_000
 
 
 def write_dump(spark: SparkSession, tables: Tables, folder: str) -> None:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.model import MODEL
+from matchlake.operators.frames import spread
 from matchlake.sources.activity import ACTIVITY_SCHEMA
 from matchlake.sources.exports import Source
 from matchlake.sources.hobby_xml import HOBBY_XML_SCHEMA
@@ -17,10 +18,9 @@ from matchlake.storage import files
 from matchlake.storage.scratch import scratch_folder
 from matchlake.storage.store import Snapshot, Store
 
+EXPORT_SCHEMAS = {"profile_sheet": SHEET_SCHEMA, "hobby_xml": HOBBY_XML_SCHEMA, "activity_docs": ACTIVITY_SCHEMA}
 SCHEMAS = {
-    "profile_sheet": SHEET_SCHEMA,
-    "hobby_xml": HOBBY_XML_SCHEMA,
-    "activity_docs": ACTIVITY_SCHEMA,
+    **EXPORT_SCHEMAS,
     "account_requests": REQUEST_SCHEMA,
     **{name: table.schema for name, table in MODEL.items()},
 }
@@ -34,7 +34,8 @@ class DataFolder(Mapping[str, DataFrame]):
         self.root = str(root)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return spread(rows) if name in EXPORT_SCHEMAS else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._names

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from matchlake.operators.frames import spread
 from matchlake.operators.ids import number_rows
 from matchlake.sources.activity import ACTIVITY_SCHEMA, read_json_lines
 from matchlake.sources.file_scan import Export
@@ -37,7 +38,7 @@ def read_profiles(spark: SparkSession, source: Source) -> Export:
     """The profile sheet, from ``parquet``, ``xlsx`` or ``csv``."""
     match source.format:
         case "parquet":
-            return Export(spark.read.schema(SHEET_SCHEMA).parquet(source.path))
+            return _table(spark, source, SHEET_SCHEMA)
         case "xlsx":
             return _in_order(read_workbooks(spark, source.path), "workbook", "sheet_row")
         case "csv":
@@ -49,7 +50,7 @@ def read_hobbies(spark: SparkSession, source: Source) -> Export:
     """The hobby records, from ``parquet`` or ``xml``."""
     match source.format:
         case "parquet":
-            return Export(spark.read.schema(HOBBY_XML_SCHEMA).parquet(source.path))
+            return _table(spark, source, HOBBY_XML_SCHEMA)
         case "xml":
             return _in_order(read_xml_files(spark, source.path), "file_name", "record_no")
     raise ValueError(f"hobbies cannot be read from {source.format!r}")
@@ -59,11 +60,15 @@ def read_activity(spark: SparkSession, source: Source) -> Export:
     """The user documents, from ``parquet`` or ``jsonl``."""
     match source.format:
         case "parquet":
-            return Export(spark.read.schema(ACTIVITY_SCHEMA).parquet(source.path))
+            return _table(spark, source, ACTIVITY_SCHEMA)
         case "jsonl":
             return Export(read_json_lines(spark, source.path))
     raise ValueError(f"activity cannot be read from {source.format!r}")
 
 
+def _table(spark: SparkSession, source: Source, schema: str) -> Export:
+    return Export(spread(spark.read.schema(schema).parquet(source.path)))
+
+
 def _in_order(export: Export, *order: str) -> Export:
     return Export(number_rows(export.records, order, "seq"), export.refused_files)

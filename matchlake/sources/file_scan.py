@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.storage.scratch import materialize
 
 ROWS_PER_BATCH = 10_000
@@ -54,8 +54,9 @@ def decode_files(spark: SparkSession, folder: str, pattern: str, decode: Decoder
     contents = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     ddl = "file_name string, place bigint, " + ", ".join(f"{column} string" for column, _ in texts)
     decoded = materialize(contents.select(scanned_file_name(), "content").mapInArrow(decode_batches, ddl))
-    refused = decoded.where("reason IS NOT NULL").select("file_name", "reason")
-    return Export(lookup(decoded.drop("reason"), refused, "file_name", "left_anti"), refused)
+    refused = materialize(decoded.where("reason IS NOT NULL").select("file_name", "reason"))
+    names = broadcast_if_small(refused.select("file_name"))
+    return Export(lookup(decoded.drop("reason"), names, "file_name", "left_anti"), refused)
 
 
 def scanned_file_name() -> Column:

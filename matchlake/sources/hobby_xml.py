@@ -23,10 +23,12 @@ _USER = f"struct<email: {_TEXTS}, name: {_TEXTS}, hobbies: array<struct<hobby: {
 _ENVELOPE = "matchlake-envelope"
 _ENVELOPE_SCHEMA = f"user array<{_USER}>, _corrupt_record string"
 
-_CDATA = r"(?s)(<!\[CDATA\[.*?]]>)"
+_CDATA = r"(<!\[CDATA\[.*?]]>)"
 _REMARK = r"<!--(?>.*?--)>|<\?.*?\?>"
 _TAG_NAME = r"(?:user|email|name|hobbies|hobby)(?=[\s/>])"
 _TAG_IN_OTHER_CASE = rf"(</?)(?!{_TAG_NAME})((?i){_TAG_NAME})"
+# The look-ahead passes quickly over plain text and lower-case tags.
+_IRREGULAR_MARKUP = f"(?s)(?=</?[a-z]*+[!?A-Z])(?:{_CDATA}|{_REMARK}|{_TAG_IN_OTHER_CASE})"
 _ONLY_USER = r"(?s)\A\s*<user(?=[\s/>])(?:[^<]*/|.*</user\s*)>\s*\z"
 
 
@@ -66,7 +68,7 @@ def _parse(xml: Column) -> Column:
     It matches tags in any case, so those in the wrong case are made unknown by doubling their name. It
     stops reading where the root ends, so the record is put inside an envelope.
     """
-    plain = F.regexp_replace(xml, f"{_CDATA}|{_REMARK}|{_TAG_IN_OTHER_CASE}", "$1$2$3$3")
+    plain = F.regexp_replace(xml, _IRREGULAR_MARKUP, "$1$2$3$3")
     wrapped = F.concat(F.lit(f"<{_ENVELOPE}>"), F.regexp_extract(plain, _ONLY_USER, 0), F.lit(f"</{_ENVELOPE}>"))
     return F.from_xml(wrapped, _ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.rules import names_where
 from matchlake.functions.text import blank_to_null
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.sources.file_scan import Export, scanned_file_name
 from matchlake.sources.sheet import CELLS, HEADERS, MISSING_COLUMNS, REQUIRED_CELLS
 from matchlake.storage.scratch import materialize
@@ -34,9 +34,10 @@ def read_sheet_exports(spark: SparkSession, folder: str, separator: str = ",", m
     reason = F.when(F.get("header", max_columns).isNotNull(), f"more than {max_columns} columns").when(
         F.size(missing) > 0, F.concat(F.lit(MISSING_COLUMNS), F.array_join(missing, ", "))
     )
-    layouts = headers.withColumns({cell: _position(cell) for cell in CELLS}).withColumn("reason", reason)
+    located = headers.withColumns({cell: _position(cell) for cell in CELLS})
+    layouts = materialize(located.withColumn("reason", reason).drop("header"))
 
-    aligned = lookup(records, layouts.where("reason IS NULL").drop("header"), "file_name", "inner")
+    aligned = lookup(records, broadcast_if_small(layouts.where("reason IS NULL")), "file_name", "inner")
     rows = aligned.where("place > header_place").select(
         F.col("file_name").alias("workbook"),
         F.expr("place - header_place + 1").alias("sheet_row"),

@@ -8,10 +8,8 @@ from __future__ import annotations
 from pathlib import Path
 from string import Template
 
-from matchlake.functions.text import WHITE_SPACE
-
 _LIBRARY = Path(__file__).parent
-_WHITE_SPACE_SQL = "concat(" + ", ".join(f"chr({ord(character)})" for character in WHITE_SPACE) + ")"
+_WHITE_SPACE_SQL = "concat(" + ", ".join(f"chr({code})" for code in range(0x3001) if chr(code).isspace()) + ")"
 
 
 def sql_names(*other_roots: Path) -> dict[str, Path]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.model import USERS, Tables
+from matchlake.operators.frames import spread
 from matchlake.operators.merge import stamped
 from matchlake.plans.activity import stage_activity
 from matchlake.plans.profiles import PROFILE_FIELDS
@@ -39,7 +40,7 @@ def load_activity(documents: DataFrame, target: Store, interval: str | None = No
     """Run the activity load on each batch. Of two equal likes or messages, the one in the earlier batch wins."""
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        stage_activity(draft, batch, OnViolation.QUARANTINE)
+        stage_activity(draft, spread(batch), OnViolation.QUARANTINE)
 
     return commit_batches(documents, target, "stream_activity", stage, interval)
 
@@ -59,7 +60,7 @@ def erase_users(requests: DataFrame, target: Store, interval: str | None = None)
 
 
 def _stage_profiles(draft: Draft, batch: DataFrame) -> None:
-    rows = admit(draft, screen_sheet(batch), SHEET_QUARANTINE, OnViolation.QUARANTINE)
+    rows = admit(draft, screen_sheet(spread(batch)), SHEET_QUARANTINE, OnViolation.QUARANTINE)
     profiles = rows.select(
         "email",
         *(stamped(name, "seq").alias(name) for name in PROFILE_FIELDS),
@@ -67,7 +68,7 @@ def _stage_profiles(draft: Draft, batch: DataFrame) -> None:
         F.col("seq").alias("last_seq"),
     )
     if PROFILES.name in draft:
-        profiles = profiles.unionByName(PROFILES.read(draft, matching=rows.select("email").distinct()))
+        profiles = profiles.unionByName(PROFILES.read(draft, matching=rows.select("email")))
     merged = profiles.groupBy("email").agg(
         *(F.max(name).alias(name) for name in (*PROFILE_FIELDS, "last_seq")), F.sum("rows_merged").alias("rows_merged")
     )

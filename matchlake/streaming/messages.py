@@ -99,7 +99,7 @@ def _stage_sessions(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
     if SESSIONS.name not in draft:
         SESSIONS.stage(draft, _join_close_spans(spans, gap))
         return
-    earlier = materialize(SESSIONS.read(draft, matching=spans.select(*PAIR).distinct()))
+    earlier = materialize(SESSIONS.read(draft, matching=spans.select(*PAIR)))
     sessions = materialize(_join_close_spans(spans.unionByName(earlier), gap))
     changed = not_stored(sessions, earlier, [*SESSIONS.key, "message_count"])
     SESSIONS.stage(draft, changed, removed_keys=not_stored(earlier, sessions, SESSIONS.key))

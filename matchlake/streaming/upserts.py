@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from matchlake.model import Tables
 from matchlake.operators.frames import union_all
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.storage.scratch import materialize
 from matchlake.storage.store import Draft
 
 
@@ -28,7 +29,8 @@ class UpsertTable:
         """The current rows. ``matching`` restricts them by some of the key columns, before they are shuffled."""
         changes = tables[self.name]
         if matching is not None:
-            changes = lookup(changes, matching, matching.columns, "left_semi")
+            wanted = broadcast_if_small(materialize(matching.distinct()))
+            changes = lookup(changes, wanted, wanted.columns, "left_semi")
         values = [column for column in changes.columns if column not in (*self.key, "version")]
         latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "version").alias("latest"))
         return latest.select(*self.key, "latest.*").where("NOT removed").drop("removed")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from matchlake.functions import contact, genders, ratings, text, times
 from tests.support import at, frame, rows
 
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
+
 
 def applied(spark, function, inputs, data_type="string"):
     """What ``function`` makes of each input, in order. Structs come back as tuples."""
@@ -110,6 +112,6 @@ def test_calendar_functions_use_utc(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(text.WHITE_SPACE + "aÄßΣİ@.🙂​"), min_size=30))
+@given(st.lists(st.text(WHITE_SPACE + "aÄßΣİ@.🙂​"), min_size=30))
 def test_email_keys_agree_with_python(spark, emails):
     assert applied(spark, contact.email_key, emails) == [email.strip().lower() or None for email in emails]

@@ -2,7 +2,7 @@
 
 import random
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -91,9 +91,9 @@ def test_identities_survive_typos_new_names_and_moves_but_households_stay_apart(
         documents.append(document(person, email))
 
     data = make_data(nutzer=users, profile_sheet=sheet, hobby_xml=xml, activity_docs=documents)
-    assignments = set(rows(identities.link_identities(data), "record_id", "person_id", "person_records"))
-    assert len(assignments) == len({person for _, person, _ in assignments}) == 300
-    assert {size for *_, size in assignments} == {4}
+    assignments = Counter(rows(identities.link_identities(data), "record_id", "person_id"))
+    assert len(assignments) == len({person for _, person in assignments}) == 300
+    assert set(assignments.values()) == {4}
 
 
 def test_spam_and_harassment_outrank_a_busy_but_welcome_user(make_data):

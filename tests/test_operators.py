@@ -70,10 +70,10 @@ def test_lookup_matches_nulls_only_on_request(spark):
     assert rows(joins.lookup(left, right, "key", match_nulls=True)) == [(None, 7), (1, 8)]
 
 
-@pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
-def test_only_a_counted_small_frame_is_broadcast(spark, max_rows, broadcast):
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(160, True), (159, False)])
+def test_only_a_frame_measured_as_small_is_broadcast(spark, max_bytes, broadcast):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = joins.lookup(spark.range(100), joins.broadcast_if_small(spark.range(10), max_rows), "id", "inner")
+        joined = joins.lookup(spark.range(100), joins.broadcast_if_small(spark.range(10), max_bytes), "id", "inner")
         assert ("Broadcast" in final_plan(joined)) is broadcast
 
 
