@@ -78,7 +78,8 @@ def bursts(messages: DataFrame, min_receivers: int, window: timedelta = BURST_WI
     """
     spans = materialize(_spans_in_reach(exchanges(messages), window))
     busy = spans.groupBy("sender").count().where(F.col("count") >= min_receivers)
-    steps = lookup(spans, busy, "sender", "left_semi").selectExpr("sender", "stack(2, enters, 1, leaves, -1) AS (at, step)")
+    suspects = lookup(spans, busy, "sender", "left_semi")
+    steps = suspects.selectExpr("sender", "stack(2, enters, 1, leaves, -1) AS (at, step)")
     changes = materialize(steps.groupBy("sender", "at").agg(F.sum("step").alias("step")))
     reach = with_running_total(changes, ["sender"], ["at"], F.col("step"), "reach")
     return (

@@ -78,4 +78,6 @@ def _through_rare_hobbies(sets: DataFrame, max_enumerated: int) -> DataFrame:
     probes = sets.where(size > max_enumerated * MIN_SIMILARITY).select("hobbies", "members", F.explode(rarer))
     large = probes.where(size > max_enumerated).toDF("large", "large_members", "col")
     paired = lookup(probes, large, "col", "inner").where(size >= F.size("large") * MIN_SIMILARITY)
-    return paired.selectExpr("stack(2, hobbies, large, large_members, large, hobbies, members) AS (hobbies, other, members)")
+    return paired.selectExpr(
+        "stack(2, hobbies, large, large_members, large, hobbies, members) AS (hobbies, other, members)"
+    )

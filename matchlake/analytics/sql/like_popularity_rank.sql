@@ -1,7 +1,8 @@
 WITH RECURSIVE edges AS (
     SELECT liker_id AS giver, liked_nutzer_id AS receiver, count(*) OVER (PARTITION BY liker_id) AS degree
     FROM likes
-    WHERE liker_id <> liked_nutzer_id AND liker_id IN (SELECT id FROM nutzer) AND liked_nutzer_id IN (SELECT id FROM nutzer)
+    WHERE liker_id <> liked_nutzer_id AND liker_id IN (SELECT id FROM nutzer)
+        AND liked_nutzer_id IN (SELECT id FROM nutzer)
 ), size AS (
     SELECT count(*)::DOUBLE AS n FROM nutzer
 ), scores (iteration, id, score) AS (

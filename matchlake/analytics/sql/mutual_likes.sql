@@ -3,7 +3,8 @@ SELECT
     b.liker_id AS nutzer_id_2,
     a.zustand AS zustand_1,
     b.zustand AS zustand_2,
-    CASE WHEN a.zeitstempel >= b.zeitstempel THEN a.zeitstempel WHEN a.zeitstempel < b.zeitstempel THEN b.zeitstempel END
+    CASE WHEN a.zeitstempel >= b.zeitstempel THEN a.zeitstempel
+        WHEN a.zeitstempel < b.zeitstempel THEN b.zeitstempel END
         AS matched_at,
     abs(epoch_us(a.zeitstempel) - epoch_us(b.zeitstempel)) // 1000000 AS wait_seconds,
     CASE WHEN a.zeitstempel < b.zeitstempel THEN a.liker_id WHEN a.zeitstempel > b.zeitstempel THEN b.liker_id END

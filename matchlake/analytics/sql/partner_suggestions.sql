@@ -3,13 +3,15 @@ WITH seekers AS (
 ), pairs AS (
     SELECT a.id AS one, b.id AS other
     FROM seekers a
-    JOIN seekers b ON a.plz = b.plz AND a.ort = b.ort AND a.interesse = b.geschlecht_id AND b.interesse = a.geschlecht_id
+    JOIN seekers b ON a.plz = b.plz AND a.ort = b.ort AND a.interesse = b.geschlecht_id
+        AND b.interesse = a.geschlecht_id
     WHERE a.id <> b.id
 ), scores AS (
     SELECT one, other, coalesce(sum(praeferenz), 0)::BIGINT AS score
     FROM pairs
     LEFT JOIN (SELECT DISTINCT * FROM nutzer_hobby) h ON h.nutzer_id = other
-    LEFT JOIN nutzer_hobby_praeferenz p ON p.nutzer_id = one AND p.hobby_id = h.hobby_id AND praeferenz BETWEEN -100 AND 100
+    LEFT JOIN nutzer_hobby_praeferenz p ON p.nutzer_id = one AND p.hobby_id = h.hobby_id AND praeferenz BETWEEN -100
+        AND 100
     GROUP BY ALL
 )
 SELECT

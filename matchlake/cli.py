@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.catalog import ready_made_queries
 from matchlake.errors import RulesBroken
+from matchlake.operators.differences import differences
 from matchlake.operators.integrity import violations
 from matchlake.plans import activity, friendships, hobbies, maintenance, migration, pictures, profiles, publishing
+from matchlake.plans.accounts import merge_duplicate_accounts
 from matchlake.plans.screening import OnViolation
 from matchlake.privacy import access, erasure, rectification
 from matchlake.reports.verification import verify
@@ -49,6 +51,7 @@ ARGUMENTS = {
     "data_dir": {"help": "a folder of <table>.parquet tables"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "url": {"help": "a JDBC URL"},
+    "version": {"type": int, "help": "a version of the store"},
     "datasets": {"nargs": "+", "help": "names of tables or reports"},
     "job": {"choices": list(STREAMS)},
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -191,6 +194,19 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         raise RulesBroken("check failed", {f"{table}.{rule}": count for table, rule, count in broken})
 
 
+@_command("merge-accounts", "store")
+def _merge_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Fold accounts that share an e-mail into the first of them."""
+    merge_duplicate_accounts(Store(spark, args.store))
+
+
+@_command("diff", "store", "version", "output")
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Write as Parquet the keys of all rows that differ between an earlier version and the current one."""
+    store = Store(spark, args.store)
+    differences(store.at(args.version), store.current()).write.parquet(args.output)
+
+
 @_command("repair", "store")
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Quarantine the rows that break a rule."""

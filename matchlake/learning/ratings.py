@@ -38,7 +38,7 @@ def evaluate_ratings(tables: Tables) -> Evaluation:
     errors = (
         lookup(predicted, means, "hobby_id")
         .withColumn("baseline", baseline)
-        .agg(_root_mean_square_error("predicted").alias("rmse"), _root_mean_square_error("baseline").alias("baseline_rmse"))
+        .agg(_rmse("predicted").alias("rmse"), _rmse("baseline").alias("baseline_rmse"))
     )
     return Evaluation(predicted.select("nutzer_id", "hobby_id", "actual", "predicted"), errors.first().asDict())
 
@@ -68,5 +68,5 @@ def _overall_mean(rows: DataFrame) -> Column:
     return rows.agg(F.zeroifnull(F.avg("known"))).scalar()
 
 
-def _root_mean_square_error(prediction: str) -> Column:
+def _rmse(prediction: str) -> Column:
     return F.sqrt(F.avg((F.col(prediction) - F.col("actual")) ** 2))

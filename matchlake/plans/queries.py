@@ -13,10 +13,21 @@ from matchlake.errors import PublicationRefused
 from matchlake.functions.genders import GENDER_SYNONYMS
 from matchlake.functions.rules import any_of
 from matchlake.model import GENDERS, HOBBIES, INTERESTS, RATINGS, USERS
+from matchlake.operators.differences import differences
 from matchlake.operators.frames import union_all
 from matchlake.operators.joins import with_parent, with_totals
 from matchlake.operators.keys import label_directory, with_email, with_label
-from matchlake.plans import activity, friendships, hobbies, maintenance, pictures, profiles, publishing, screening
+from matchlake.plans import (
+    accounts,
+    activity,
+    friendships,
+    hobbies,
+    maintenance,
+    pictures,
+    profiles,
+    publishing,
+    screening,
+)
 from matchlake.plans.migration import Sources, apply_loads, migrate
 from matchlake.plans.profiles import PROFILE_FIELDS, ProfileOptions
 from matchlake.plans.screening import OnViolation
@@ -187,6 +198,18 @@ def rerun_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(spark, names, states)
 
 
+def load_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the three loads would add to the stored tables or change in them."""
+    data = DataFolder(spark, data_dir)
+    return differences(data, apply_loads(Sources.of(data), data.sandbox(*data.stored_names()), CUTOVER, QUARANTINE))
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each row of the accounts that are folded into an earlier one with the same e-mail."""
+    data = DataFolder(spark, data_dir)
+    return accounts.merge_duplicate_accounts(data.sandbox(*data.stored_names()))[accounts.MERGE_LOG].drop("version")
+
+
 def publish_if_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the stored tables for publication, repair them, publish them, and account for each table's rows."""
     data = DataFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH sheet AS (${accepted_sheet_rows}), mentions AS (
-    SELECT 'geschlecht' AS dimension, unnest([geschlecht, interest_1, interest_2]) AS label, NULL::BIGINT AS id FROM sheet
+    SELECT 'geschlecht' AS dimension, unnest([geschlecht, interest_1, interest_2]) AS label, NULL::BIGINT AS id
+    FROM sheet
     UNION ALL SELECT 'hobby', hobby_name, NULL FROM (${parse_hobby_ratings}) JOIN sheet USING (seq)
     UNION ALL SELECT 'hobby', unnest(hobbies), NULL FROM (${accepted_hobby_records})
     UNION ALL SELECT 'geschlecht', geschlechtsidentitaet, id FROM geschlecht

@@ -25,5 +25,6 @@ SELECT *, CASE
 END AS fate
 FROM resolved r
 WINDOW same_key AS (
-    PARTITION BY outcome, kind, from_id, to_id, conversation_id, if(kind = 'message', zeitstempel, NULL) ORDER BY seq, pos
+    PARTITION BY outcome, kind, from_id, to_id, conversation_id, if(kind = 'message', zeitstempel, NULL)
+    ORDER BY seq, pos
 )

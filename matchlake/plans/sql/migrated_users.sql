@@ -1,6 +1,7 @@
 -- The sheet's users get the first ids, then those known only from the XML, each in e-mail order.
 WITH renamed AS (
-    SELECT email, arg_max(nachname, seq) AS nachname, arg_max(vorname, seq) AS vorname, flatten(list(hobbies)) AS hobbies
+    SELECT email, arg_max(nachname, seq) AS nachname, arg_max(vorname, seq) AS vorname,
+        flatten(list(hobbies)) AS hobbies
     FROM (${accepted_hobby_records})
     GROUP BY email
 )

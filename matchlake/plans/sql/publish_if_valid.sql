@@ -14,7 +14,8 @@ WITH genders AS (
 ), fates (table_name, kept, cleared) AS (
     SELECT 'geschlecht', id IN (FROM genders), 0 FROM geschlecht
     UNION ALL SELECT 'hobby', id IN (FROM hobbies), 0 FROM hobby
-    UNION ALL SELECT 'nutzer', id IN (FROM users), (geschlecht_id IS NOT NULL AND geschlecht_id NOT IN (FROM genders))::INT
+    UNION ALL SELECT 'nutzer', id IN (FROM users),
+        (geschlecht_id IS NOT NULL AND geschlecht_id NOT IN (FROM genders))::INT
     FROM nutzer
     UNION ALL SELECT 'interessiert_an',
         nutzer_id IN (FROM users) AND interesse IN (FROM genders)

@@ -31,5 +31,6 @@ WITH hobby_users AS (${load_hobbies}), directory AS (
         (SELECT count(*) FROM added WHERE kind = 'message' AND (zeitstempel IS NULL OR conversation_id IS NULL))
     FROM messages
 )
-SELECT table_name, rows_before, rows_before + by_first AS rows_after_first, rows_after_first + by_second AS rows_after_second
+SELECT table_name, rows_before, rows_before + by_first AS rows_after_first,
+    rows_after_first + by_second AS rows_after_second
 FROM growth

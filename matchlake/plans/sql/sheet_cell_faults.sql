@@ -5,4 +5,5 @@ UNION ALL
 SELECT seq, 'too_long' FROM sheet
 WHERE length(email) > 320
     OR length(telefonnummer) > 30
-    OR list_max([length(x) FOR x IN [nachname, vorname, strasse, hausnummer, ort, geschlecht, interest_1, interest_2]]) > 100
+    OR list_max([length(x) FOR x IN [nachname, vorname, strasse, hausnummer, ort, geschlecht, interest_1,
+        interest_2]]) > 100

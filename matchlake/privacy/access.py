@@ -68,7 +68,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(tables: Tables, requests: DataFrame, max_part_bytes: int) -> DataFrame:
-    labelled = with_label(subjects(tables[USERS.name], requests, "export"), tables["geschlecht"], "geschlecht_id", "geschlecht")
+    asked = subjects(tables[USERS.name], requests, "export")
+    labelled = with_label(asked, tables["geschlecht"], "geschlecht_id", "geschlecht")
     people = materialize(labelled.select("id", "email_key", F.struct(*USERS.columns, "geschlecht").alias("user")))
     entries = materialize(union_all(_entries(tables, requests, people), fill_missing=True))
     lists = [column for column in entries.columns if column != "subject"]

@@ -24,8 +24,12 @@ def scan_exports(exports: Tables, requests: DataFrame, reports: Store) -> Snapsh
     erased = broadcast_if_small(materialize(requesters(requests, "erase").select("email_key", "request_id")))
     mentions = lookup(_mentions(exports), erased, "email_key").drop("email_key")
     findings = materialize(mentions.where("request_id IS NOT NULL OR NOT readable"))
-    residue = findings.where("readable").groupBy("source", "seq", "role", "request_id").agg(F.count("*").alias("mentions"))
-    return reports.save("scan_exports", residue=residue, unsearched=findings.where("NOT readable").select("source", "seq"))
+    hits = findings.where("readable").groupBy("source", "seq", "role", "request_id")
+    return reports.save(
+        "scan_exports",
+        residue=hits.agg(F.count("*").alias("mentions")),
+        unsearched=findings.where("NOT readable").select("source", "seq"),
+    )
 
 
 def _mentions(exports: Tables) -> DataFrame:
@@ -34,7 +38,8 @@ def _mentions(exports: Tables) -> DataFrame:
     def named(source: str, records: DataFrame, readable: Column, **roles: Column | str) -> DataFrame:
         lists = F.create_map(*(part for role, emails in roles.items() for part in (F.lit(role), emails)))
         by_role = records.select("seq", readable.alias("readable"), F.explode(lists).alias("role", "emails"))
-        return by_role.select(F.lit(source).alias("source"), "seq", "readable", "role", F.explode("emails").alias("email"))
+        emails = by_role.select("seq", "readable", "role", F.explode("emails").alias("email"))
+        return emails.withColumn("source", F.lit(source))
 
     mentions = [
         named("profile_sheet", exports["profile_sheet"], F.lit(True), owner=F.array("email")),

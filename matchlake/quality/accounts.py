@@ -19,9 +19,9 @@ from matchlake.sources.requests import deliveries_of, once_each
 
 def surplus_profile_pictures(requests: DataFrame) -> DataFrame:
     """The e-mails under which more than one profile picture was submitted."""
-    pictures = once_each(as_pictures(requests).select("request_id", email_key("email").alias("email"), "ist_profilbild"))
+    pictures = once_each(as_pictures(requests).select("request_id", "email", "ist_profilbild"))
     is_profile = F.col("ist_profilbild")
-    people = pictures.groupBy("email").agg(
+    people = pictures.groupBy(email_key("email").alias("email")).agg(
         F.count_if(is_profile).alias("profile_pictures"),
         F.count_if(~is_profile).alias("other_pictures"),
         F.min(F.when(is_profile, F.col("request_id"))).alias("first_request_id"),

@@ -97,6 +97,20 @@ def audit_dependencies(rows: DataFrame, columns: Sequence[str]) -> DependencyAud
     return DependencyAudit(summary, groups.where(violating))
 
 
+def extract_lookup(rows: DataFrame, determinant: str, dependent: str) -> DataFrame:
+    """The table into which a dependency would be moved to reach third normal form.
+
+    Each determinant value gets its most frequent dependent value, the smaller one in a tie. ``deviating_rows``
+    have another, and need correcting first.
+    """
+    counts = rows.select(determinant, dependent).dropna().groupBy(determinant, dependent).count()
+    return counts.groupBy(determinant).agg(
+        F.min_by(dependent, F.struct(-F.col("count"), dependent)).alias(dependent),
+        F.max("count").alias("agreeing_rows"),
+        (F.sum("count") - F.max("count")).alias("deviating_rows"),
+    )
+
+
 def _as_text(rows: DataFrame, column: str) -> str:
     """SQL for a column as text, such that different values stay different."""
     forms = {"timestamp": "string(unix_micros({}))", "binary": "hex({})"}

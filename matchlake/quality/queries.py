@@ -39,6 +39,11 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.broken_checks(data).unionByName(pending)
 
 
+def list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row that keeps the tables from being published, once per rule that it breaks."""
+    return integrity.violations(DataFolder(spark, data_dir))
+
+
 def check_profile_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who submitted more than one profile picture."""
     return accounts.surplus_profile_pictures(DataFolder(spark, data_dir)["account_requests"])
@@ -52,6 +57,11 @@ def dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.summary
 
 
+def postal_code_towns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The town of each postal code, as a table of its own, with the number of users who name another."""
+    return profiling.extract_lookup(DataFolder(spark, data_dir)["nutzer"], "plz", "ort")
+
+
 def audit_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, variety, lengths and packed lists in each column of the raw sheet."""
     return profiling.text_figures(DataFolder(spark, data_dir)["profile_sheet"], CELLS)

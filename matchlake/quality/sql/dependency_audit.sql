@@ -9,7 +9,8 @@ WITH names AS (
     FROM cells a JOIN cells b USING (row_key)
     GROUP BY a.column_name, b.column_name, a.value, b.value
 ), by_value AS (
-    SELECT determinant, dependent, value, sum(n) AS size, count(*) AS variants, max(n) AS most FROM together GROUP BY ALL
+    SELECT determinant, dependent, value, sum(n) AS size, count(*) AS variants, max(n) AS most
+    FROM together GROUP BY ALL
 )
 SELECT
     a.name AS determinant,

@@ -13,4 +13,5 @@ WITH RECURSIVE keys AS (
     UNION
     SELECT r.id, b.id FROM reached r JOIN keys a ON a.id = r.other JOIN keys b USING (value)
 )
-SELECT id AS nutzer_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY id HAVING cluster_size > 1
+SELECT id AS nutzer_id, min(other) AS cluster_id, count(*) AS cluster_size
+FROM reached GROUP BY id HAVING cluster_size > 1

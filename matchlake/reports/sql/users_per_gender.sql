@@ -1,3 +1,4 @@
-SELECT (SELECT geschlechtsidentitaet FROM geschlecht WHERE id = geschlecht_id) AS geschlechtsidentitaet, count(*) AS user_count
+SELECT (SELECT geschlechtsidentitaet FROM geschlecht WHERE id = geschlecht_id) AS geschlechtsidentitaet,
+    count(*) AS user_count
 FROM nutzer
 GROUP BY 1

@@ -1,9 +1,11 @@
 WITH pieces AS (
-    SELECT seq, [nullif(trim(piece, ${white_space}), '') FOR piece IN string_split(address, ',')] AS piece FROM profile_sheet
+    SELECT seq, [nullif(trim(piece, ${white_space}), '') FOR piece IN string_split(address, ',')] AS piece
+    FROM profile_sheet
 ), words AS (
     SELECT *, regexp_extract(piece[1], '[^' || ${white_space} || ']+\z') AS last_word FROM pieces
 ), streets AS (
-    SELECT *, nullif(trim(left(piece[1], length(piece[1]) - length(last_word)), ${white_space}), '') AS street FROM words
+    SELECT *, nullif(trim(left(piece[1], length(piece[1]) - length(last_word)), ${white_space}), '') AS street
+    FROM words
 )
 SELECT
     seq,

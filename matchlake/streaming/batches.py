@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.sources.data_folder import SCHEMAS
 from matchlake.storage.store import Draft, Store
@@ -20,18 +20,13 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
-def writer(stream: DataFrame, target: Store, job: str, interval: str | None) -> DataStreamWriter:
-    """A writer that saves its progress with the target, and runs every ``interval`` or else until it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{target.root}/streams/{job}").trigger(**trigger)
-
-
 def commit_batches(
     stream: DataFrame, target: Store, job: str, stage: Callable[[Draft, DataFrame], None], interval: str | None
 ) -> StreamingQuery:
     """Let ``stage`` turn each batch into changes, and commit these together with the batch's number.
 
     After a crash Spark hands over its last batch again. If the store has that number already, it is skipped.
+    The query runs a batch every ``interval``, or without one until it has caught up.
     """
     mark = f"{job} batch"
 
@@ -41,5 +36,14 @@ def commit_batches(
             stage(draft, batch)
             draft.progress[mark] = number
             draft.commit(job)
-
-    return writer(stream, target, job, interval).foreachBatch(commit).start()
+        else:
+            # The batch still has to be computed, so that a stateful operator saves its state.
+            batch.write.format("noop").mode("append").save()
+
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{target.root}/streams/{job}")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .foreachBatch(commit)
+        .start()
+    )

@@ -8,32 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.analytics.likes import likes_by_pair
 from matchlake.functions.times import micros, micros_between
-from matchlake.model import LIKES
-from matchlake.operators.keys import PAIR
-from matchlake.storage.store import Store
-from matchlake.streaming.batches import writer
-
+from matchlake.operators.joins import prefilter
+from matchlake.operators.keys import PAIR, unordered_pair
+from matchlake.operators.merge import not_stored
+from matchlake.storage.scratch import materialize
+from matchlake.storage.store import Draft, Store
+from matchlake.streaming.batches import commit_batches
+
+MATCHES = "matches"
 RETURN_PERIOD = timedelta(days=7)
-MATCH_SCHEMA = "nutzer_id_1 bigint, nutzer_id_2 bigint, first_at timestamp, matched_at timestamp"
 
 
 def announce_matches(
     likes: DataFrame, target: Store, period: timedelta = RETURN_PERIOD, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``announced_matches``, exactly once, each pair whose two likes are at most ``period`` apart.
+    """Append to the dataset ``MATCHES``, exactly once, each pair whose two likes are at most ``period`` apart.
 
-    Either like may arrive however late, so all likes stay in the state store. Beyond what executors hold in
-    memory, use Spark's RocksDB state store.
+    Either like may arrive however late, so the state store keeps two times per pair for good. Beyond what
+    executors hold in memory, use Spark's RocksDB state store.
     """
-    dated = likes.where("zeitstempel IS NOT NULL").dropDuplicates(list(LIKES.primary_key))
-    times = ("like_1.zeitstempel", "like_2.zeitstempel")
-    pairs = likes_by_pair(dated).select(*PAIR, F.least(*times).alias("first_at"), F.greatest(*times).alias("matched_at"))
-    in_time = pairs.where(micros_between("first_at", "matched_at") <= micros(period))
-    return writer(in_time, target, "announce_matches", interval).format("parquet").start(f"{target.root}/matches")
-
-
-def announced_matches(target: Store) -> DataFrame:
-    """All matches announced so far."""
-    return target.spark.read.schema(MATCH_SCHEMA).parquet(f"{target.root}/matches")
+    time, by_first = F.col("zeitstempel"), F.col("liker_id") < F.col("liked_nutzer_id")
+    pairs = (
+        likes.where("liker_id <> liked_nutzer_id AND zeitstempel IS NOT NULL")
+        .groupBy(*unordered_pair("liker_id", "liked_nutzer_id"))
+        .agg(F.min(F.when(by_first, time)).alias("time_1"), F.min(F.when(~by_first, time)).alias("time_2"))
+    )
+    in_time = pairs.where(F.abs(micros_between("time_1", "time_2")) <= micros(period)).select(
+        *PAIR, F.least("time_1", "time_2").alias("first_at"), F.greatest("time_1", "time_2").alias("matched_at")
+    )
+    return commit_batches(in_time, target, "announce_matches", _stage_new_matches, interval)
+
+
+def _stage_new_matches(draft: Draft, batch: DataFrame) -> None:
+    """A like that is delivered again brings its pair up again, so those announced already are left out."""
+    found = materialize(batch)
+    if MATCHES in draft:
+        found = not_stored(found, draft[MATCHES].transform(prefilter(found.select(*PAIR))), PAIR)
+    draft.append(MATCHES, found.hint("rebalance"))

@@ -32,14 +32,14 @@ USERS = [
     user(7, "LONG@x.test", geschlecht_id=7, strasse='a "b", \\N', ort="", hausnummer=" 07 "),
     user(8, "gone@x.test", geschlecht_id=2, created_at=None, updated_at=None, **TOWN),
     user(9, " ", geburtsdatum=date(1600, 1, 1)),
-    user(10, " "),
+    user(10, "\u00a0"),
     user(11, "JÖRDIS@other.test", geschlecht_id=2, **TOWN),
     user(12, "leap@x.test", geschlecht_id=1, **TOWN),
 ]
 
 SHEET = [
-    sheet_row(-2, " JÖRG@X.TEST ", name="Neu  , , Dr.", phone="+49 (0) 12-3, ４５", hobbies="Yoga %10%; yoga %007%"),
-    sheet_row(1, "jörg@x.test", address="Am Alten Weg 12a, ０１０６７, Halle, Saale", gender=" W ", interest="MW"),
+    sheet_row(-2, " JÖRG@X.TEST\u2003", name="Neu  , , Dr.", phone="+49 (0) 12-3, ４５", hobbies="Yoga %10%; yoga %007%"),
+    sheet_row(1, "jörg@x.test", address="Am Alten Weg\u00a012a, ０１０６７, Halle, Saale", gender=" W ", interest="MW"),
     sheet_row(2, "new@x.test", name="Solo", address="Weg 12 a, 01234 Ort", hobbies="a %1% b %2%;c%0%;;d %-5%; d %5%"),
     sheet_row(3, "NEW@x.test", name=", Kim", birthdate="7.3.1990", hobbies="c %90%; %5%; e % 5%; f\ng %1%; h\n%2%"),
     sheet_row(4, "new@x.test", birthdate="31.02.1990", address="a\nb 1,123,", gender="none", interest="m, w"),
@@ -53,7 +53,9 @@ SHEET = [
     sheet_row(12, "phone@x.test", phone="1" * 31),
     sheet_row(13, "label@x.test", interest=LONG),
     sheet_row(14, None),
-    sheet_row(21, "new@x.test", name='Früher "so", a\\b', address=" \r\n", workbook="_0 ä/b+c%20.xlsx", phone="_x000D_ & <1>"),
+    sheet_row(
+        21, "new@x.test", name='Früher "so", a\\b', address=" \r\n", workbook="_0 ä/b+c%20.xlsx", phone="_x000D_ & <1>"
+    ),
     sheet_row(22, "cr@x.test", name="a\r\nb, c\rd", address="#1\x01", workbook="_0 ä/b+c%20.xlsx"),
     sheet_row(23, "third@x.test", workbook="a.xlsx.old"),
     sheet_row(24, None, workbook="A.xlsx"),
@@ -63,11 +65,19 @@ XML = [
     xml_record(1, " KIM@x.test ", "Xml", ["a", "", "a", " b ", "Tee &amp; <![CDATA[<K>]]>", LONG]),
     xml_record(2, "kim@x.test", ", Kimi", ["Yoga", "y&#111;ga", "c", "d"]),
     xml_record(3, "kim@other.test", "Nur, Xml"),
-    xml_record(4, " ", "Ohne, Mail", ["lost"]),
+    xml_record(4, "\u00a0", "Ohne, Mail", ["lost"]),
     xml_record(5, "xmllong@x.test", hobbies=[LONG]),
     xml_record(6, "@x.test"),
-    (7, "0.xml", "<user><hobby>outside</hobby><!-- <email>no</email> --><email>new@x.test</email><email>b</email></user>"),
-    (8, "0.xml", "<user><name>Früher, Name</name><hobbies/><hobbies><hobby>z</hobby></hobbies><email>kim@x.test</email></user>"),
+    (
+        7,
+        "0.xml",
+        "<user><hobby>outside</hobby><!-- <email>no</email> --><email>new@x.test</email><email>b</email></user>",
+    ),
+    (
+        8,
+        "0.xml",
+        "<user><name>Früher, Name</name><hobbies/><hobbies><hobby>z</hobby></hobbies><email>kim@x.test</email></user>",
+    ),
     (9, "b.xml", "<user><email>gone@x.test</email><hobb"),
     (10, "b.xml", None),
     (11, "a.xml", "<user/>"),
@@ -135,7 +145,9 @@ REQUESTS = [
     request(14, "picture", "kim@x.test", picture_bytes=b"\x00\xff", is_profile=False),
     request(15, "picture", None, picture_link="a", is_profile=True),
     request(20, "rectify", "kim@x.test", later(days=1), correction={"nachname": " Neuer ", "geschlecht": "unknown"}),
-    request(21, "rectify", "kim@x.test", None, correction={"nachname": "Älter", "ort": "Wien", "geschlecht": " divers"}),
+    request(
+        21, "rectify", "kim@x.test", None, correction={"nachname": "Älter", "ort": "Wien", "geschlecht": " divers"}
+    ),
     request(22, "rectify", "kim@x.test", later(days=2), correction={"vorname": "Nie", "plz": "1" * 11}),
     request(23, "rectify", "jörg@x.test"),
     request(24, "rectify", "ghost@x.test", correction={"ort": "Wien"}),

@@ -53,7 +53,9 @@ def like(target: str | None, status: str | None = "pending", time: str | None =
     return {"liked_email": target, "status": status, "timestamp": time}
 
 
-def message(target: str | None, text: str | None, time: str | None = "2024-03-01 07:00:00", number: int | None = 1) -> dict:
+def message(
+    target: str | None, text: str | None, time: str | None = "2024-03-01 07:00:00", number: int | None = 1
+) -> dict:
     return {"receiver_email": target, "message": text, "timestamp": time, "conversation_id": number}
 
 

@@ -22,7 +22,9 @@ def test_partners_in_a_town_of_many_blocks(make_data):
         return [(person, choice) for person in people for choice in chance.sample(choices, chance.randint(0, most))]
 
     data = make_data(
-        nutzer=[user(p, plz="1", ort="big" if p < 110 else "small", geschlecht_id=chance.randint(1, 2)) for p in people],
+        nutzer=[
+            user(p, plz="1", ort="big" if p < 110 else "small", geschlecht_id=chance.randint(1, 2)) for p in people
+        ],
         interessiert_an=some(range(1, 4), 3),
         nutzer_hobby=some(range(6), 3),
         nutzer_hobby_praeferenz=[(*link, chance.choice([None, -101, -50, 0, 50, 100])) for link in some(range(6), 4)],
@@ -36,7 +38,11 @@ def test_friend_suggestions_are_exact_around_hubs(spark, hub_degree, hubs_per_us
     chance = random.Random(4)
     people = range(150)
     pairs = [
-        *((hub, other) for hub, size in ((70, 120), (3, 60), (140, 40), (9, 20)) for other in chance.sample(people, size)),
+        *(
+            (hub, other)
+            for hub, size in ((70, 120), (3, 60), (140, 40), (9, 20))
+            for other in chance.sample(people, size)
+        ),
         *(chance.sample(people, 2) for _ in range(120)),
         *((149, other) for other in range(30)),
     ]
@@ -124,9 +130,13 @@ def test_dominant_users_stand_out_among_far_more_ids_than_the_sketch_holds(spark
 
 
 def test_samples_are_repeatable_even_and_complete_for_small_groups(spark):
-    users = spark.range(6_003).selectExpr("id", "string(id) AS email", "if(id < 6000, id DIV 20, NULL) AS geschlecht_id")
+    users = spark.range(6_003).selectExpr(
+        "id", "string(id) AS email", "if(id < 6000, id DIV 20, NULL) AS geschlecht_id"
+    )
     drawn = sample_per_gender(users, 5, seed=1)
-    assert rows(sample_per_gender(users.repartition(7), 5, seed=1)) == rows(drawn) != rows(sample_per_gender(users, 5, seed=2))
+    assert rows(sample_per_gender(users.repartition(7), 5, seed=1)) == rows(drawn) != rows(
+        sample_per_gender(users, 5, seed=2)
+    )
     assert rows(drawn, "geschlecht_id", "draw_no", "group_size") == [
         *((None, number, 3) for number in (1, 2, 3)),
         *((group, number, 20) for group in range(300) for number in range(1, 6)),

@@ -28,8 +28,8 @@ def _plain(value):
 
 
 CASES = {
-    text.blank_to_null: {"": None, " \t \x1f": None, " a ": " a ", "​": "​", None: None},
-    contact.email_key: {" JÖRG..K@Example.TEST\t": "jörg..k@example.test", "Ö@x": "ö@x", " ": None},
+    text.blank_to_null: {"": None, " \t\u00a0\x1f": None, " a ": " a ", "\u200b": "\u200b", None: None},
+    contact.email_key: {" JÖRG..K@Example.TEST\t": "jörg..k@example.test", "O\u0308@x": "o\u0308@x", "\u2003": None},
     contact.phone_digits: {"+49 (0) 12-3, 45": "49012345", "０8": "０8", "keine": None, "²": None, None: None},
     contact.name_parts: {
         "Berger  , Kim, Dr.": ("Berger", "Kim"),
@@ -38,7 +38,7 @@ CASES = {
         None: (None, None),
     },
     contact.address_parts: {
-        "Am Alten  Weg 12a, 01067, Dresden": ("Am Alten  Weg", "12a", "01067", "Dresden"),
+        "Am Alten  Weg\u00a012a, 01067, Dresden": ("Am Alten  Weg", "12a", "01067", "Dresden"),
         "Marktplatz, 123, Halle, Saale": ("Marktplatz", None, None, "Halle"),
         "Am Markt, 1010, Wien": ("Am", "Markt", "1010", "Wien"),
         "Weg 12 a, 01067 Dresden": ("Weg 12", "a", None, None),
@@ -50,7 +50,9 @@ CASES = {
         "07.03.1990": date(1990, 3, 7),
         "7.3.1990": date(1990, 3, 7),
         "29.02.2000": date(2000, 2, 29),
-        **dict.fromkeys(["29.02.1900", "07.03.90", "1990-03-07", " 07.03.1990", "07.03.1990\n", "1.1.0000", "７.3.1990"]),
+        **dict.fromkeys(
+            ["29.02.1900", "07.03.90", "1990-03-07", " 07.03.1990", "07.03.1990\n", "1.1.0000", "７.3.1990"]
+        ),
     },
     genders.gender_label: {
         " M ": "männlich",
@@ -91,19 +93,28 @@ def test_signed_ratings_accept_one_minus_sign(spark):
 
 
 def test_synonyms_can_be_replaced(spark):
-    labels = applied(spark, lambda cell: genders.gender_label(cell, {"nonbinary": ["nicht binär"]}), ["Nicht binär", "m"])
+    labels = applied(
+        spark, lambda cell: genders.gender_label(cell, {"nonbinary": ["nicht binär"]}), ["Nicht binär", "m"]
+    )
     assert labels == ["nonbinary", "m"]
 
 
 def test_further_time_formats_are_read_as_utc(spark):
-    parsed = applied(spark, lambda cell: times.parse_time(cell, ["d.M.yyyy HH:mm"]), ["1.3.2024 07:00", "2024-03-02", "x"])
+    parsed = applied(
+        spark, lambda cell: times.parse_time(cell, ["d.M.yyyy HH:mm"]), ["1.3.2024 07:00", "2024-03-02", "x"]
+    )
     assert parsed == [at("2024-03-01 07:00"), at("2024-03-02"), None]
 
 
 def test_calendar_functions_use_utc(spark):
     def calendar(time):
         slot = times.time_slot(time, timedelta(hours=1))
-        return [times.utc_day(time), times.utc_month(time), times.add_calendar_months(time, 12), F.timestamp_micros(slot)]
+        return [
+            times.utc_day(time),
+            times.utc_month(time),
+            times.add_calendar_months(time, 12),
+            F.timestamp_micros(slot),
+        ]
 
     assert applied(spark, calendar, [at("2024-02-29 03:10"), at("1969-12-31 23:59:59.5")], "timestamp") == [
         (date(2024, 2, 29), date(2024, 2, 1), at("2025-02-28 03:10"), at("2024-02-29 03:00")),
@@ -112,6 +123,6 @@ def test_calendar_functions_use_utc(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(WHITE_SPACE + "aÄßΣİ@.🙂​"), min_size=30))
+@given(st.lists(st.text(WHITE_SPACE + "aÄßΣİ@.🙂\u200b"), min_size=30))
 def test_email_keys_agree_with_python(spark, emails):
     assert applied(spark, contact.email_key, emails) == [email.strip().lower() or None for email in emails]

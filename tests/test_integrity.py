@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import PublicationRefused
 from matchlake.model import MODEL
+from matchlake.operators.differences import differences
 from matchlake.operators.integrity import count_violations, violations
-from matchlake.plans import maintenance, publishing
+from matchlake.plans import accounts, maintenance, publishing
 from tests.support import NOW, rows, user, values
 
 VALID = {
@@ -94,6 +95,28 @@ def test_repair_keeps_every_row_in_a_table_or_its_quarantine(broken):
     ]
 
 
+def test_merged_accounts_hand_over_their_rows(make_data):
+    data = make_data(
+        nutzer=[user(1, "a@x", ort="Wien"), user(2), user(3, "A@x", ort="Graz", plz="8010"), user(4, "a@x ", plz="1")],
+        likes=[(1, 2, "kept"), (3, 2, "lost"), (2, 4, "later"), (2, 3, "moved"), (3, 1, "self")],
+        freundschaften=[(2, 3), (3, 4)],
+        messages=[(1, 4, 3)],
+    )
+    after = accounts.merge_duplicate_accounts(data.sandbox(*data.stored_names()))
+    publishing.require_valid(after)
+    assert rows(after["nutzer"], "id", "ort", "plz") == [(1, "Wien", "8010"), (2, None, None)]
+    assert rows(after["likes"]) == [(1, 2, "kept", None), (2, 1, "moved", None)]
+    assert rows(differences(data, after).where("table_name <> 'likes'")) == [
+        ("freundschaften", "1:2", "added", None),
+        ("freundschaften", "2:3", "removed", None),
+        ("freundschaften", "3:4", "removed", None),
+        ("messages", "1", "changed", "receiving_nutzer_id, sending_nutzer_id"),
+        ("nutzer", "1", "changed", "plz"),
+        ("nutzer", "3", "removed", None),
+        ("nutzer", "4", "removed", None),
+    ]
+
+
 def test_retiring_values_cascades_once(make_data):
     store = make_data(**VALID).sandbox(*MODEL)
     for _ in range(2):

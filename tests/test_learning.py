@@ -46,7 +46,9 @@ def test_acceptance_ranks_later_likes_without_seeing_their_answers(data):
     assert evaluation.metrics["area_under_roc"] == pytest.approx(area, abs=0.005)
 
     blanked = F.expr("if(zeitstempel >= '2025-01-01T00:00:00Z' AND zustand = 'accepted', 'declined', zustand)")
-    altered = acceptance.evaluate_acceptance({**data, "likes": data["likes"].withColumn("zustand", blanked)}, TRAIN_UNTIL)
+    altered = acceptance.evaluate_acceptance(
+        {**data, "likes": data["likes"].withColumn("zustand", blanked)}, TRAIN_UNTIL
+    )
     assert predictions(altered) == pytest.approx(predictions(evaluation), abs=1e-6)
     assert altered.metrics["area_under_roc"] is None
 
@@ -85,7 +87,11 @@ def test_identities_survive_typos_new_names_and_moves_but_households_stay_apart(
         changed = person % 20
         typed = {2: email.upper(), 4: email.replace("@", "(at)"), 6: f"{word()}@y.test", 8: "nobody@x.test", 12: None}
         name = f"{word() if changed == 4 else surname}, {first_name}"
-        cells = {"name": name, "birthdate": f"{born:%d.%m.%Y}", "address": f"{word() if changed == 2 else street} 1, 01067"}
+        cells = {
+            "name": name,
+            "birthdate": f"{born:%d.%m.%Y}",
+            "address": f"{word() if changed == 2 else street} 1, 01067",
+        }
         sheet.append(sheet_row(person, typed.get(changed, email), phone="0000" if changed > 12 else phone, **cells))
         xml.append(xml_record(person, email.replace("x.test", "z.test") if changed == 14 else email, name))
         documents.append(document(person, email))

@@ -46,7 +46,9 @@ def test_loading_in_parts_or_twice_gives_the_same_tables(make_data):
     def loaded(*parts):
         store = make_data().sandbox()
         for part in parts:
-            tables = load_profiles(make_data(profile_sheet=part).source("profile_sheet"), store, NOW, OnViolation.QUARANTINE)
+            tables = load_profiles(
+                make_data(profile_sheet=part).source("profile_sheet"), store, NOW, OnViolation.QUARANTINE
+            )
         ratings = with_label(tables["nutzer_hobby_praeferenz"], tables["hobby"], "hobby_id", "name")
         named = with_email(ratings, tables["nutzer"], "nutzer_id")
         return rows(user_overview(tables).drop("id")), rows(named, "email", "name", "praeferenz")
@@ -90,7 +92,9 @@ def test_only_messages_without_a_key_are_doubled_by_a_second_load(make_data):
 
     assert rows(after["likes"], "liker_id", "liked_nutzer_id", "zustand") == [(1, 2, None)]
     assert rows(after["messages"], "id", "content") == [(7, "old"), (8, "first"), (9, "undated"), (10, "undated")]
-    assert rows(after[activity.COUNTS], "version", "kind", "attempted", "already_stored", "repeated", "newly_stored") == [
+    assert rows(
+        after[activity.COUNTS], "version", "kind", "attempted", "already_stored", "repeated", "newly_stored"
+    ) == [
         (2, "like", 2, 0, 1, 1),
         (2, "message", 3, 0, 1, 2),
         (3, "like", 2, 2, 0, 0),
@@ -112,7 +116,11 @@ def test_friend_requests_are_stored_once_and_the_rest_explained(make_data):
 
     listed = friendships.import_friend_lists(data.source("activity_docs"), store, LATER)
     assert set(rows(listed["freundschaften"])) - set(rows(first["freundschaften"])) == {(1, 8, None, LATER, None)}
-    assert values(listed[friendships.REJECTED_ENTRIES], "reason") == ["self_friendship", "unknown_friend", "unknown_friend"]
+    assert values(listed[friendships.REJECTED_ENTRIES], "reason") == [
+        "self_friendship",
+        "unknown_friend",
+        "unknown_friend",
+    ]
 
 
 def test_a_stored_profile_picture_stays_and_no_request_is_stored_twice(make_data):

@@ -52,7 +52,9 @@ def test_the_final_search_notices_an_id_that_was_left(spark, make_data):
 
 def test_exports_have_every_row_of_their_subject(spark, folders):
     for folder in (folders["small"], folders["odd"]):
-        assert_same(queries.subject_export(spark, folder).drop("document"), run_sql(read_sql("subject_list_lengths"), folder))
+        assert_same(
+            queries.subject_export(spark, folder).drop("document"), run_sql(read_sql("subject_list_lengths"), folder)
+        )
 
 
 def test_a_document_spells_out_nulls_and_labels(make_data, tmp_path):
@@ -93,7 +95,9 @@ def test_pictures_decrypt_only_with_their_key_and_on_their_row(spark, store):
     stored = encryption.encrypt_uploads(frame(spark, "account_requests", uploads * 2), store, KEY)["encrypted_pictures"]
 
     def decrypted(table, key):
-        return [plain for _, plain in rows(encryption.decrypt(table, "plain", "request_id", key), "request_id", "plain")]
+        return [
+            plain for _, plain in rows(encryption.decrypt(table, "plain", "request_id", key), "request_id", "plain")
+        ]
 
     assert "picture_bytes" not in stored.columns
     assert len({*values(stored, "cipher_bytes")} - {*contents}) == 3
@@ -110,6 +114,9 @@ def test_what_could_not_be_done_is_reported(spark, folders, store):
     assert rows(unsearched) == [*(("activity_docs", seq) for seq in range(5, 10)), ("hobby_xml", 9), ("hobby_xml", 10)]
 
     corrected = rectification.rectify_users(data["account_requests"], data.sandbox("nutzer", "geschlecht"))
-    assert rows(corrected[rectification.REJECTED_REQUESTS], "request_id", "reason") == [(22, "too_long"), (24, "unknown_user")]
+    assert rows(corrected[rectification.REJECTED_REQUESTS], "request_id", "reason") == [
+        (22, "too_long"),
+        (24, "unknown_user"),
+    ]
     unchanging = ("id", "email", "created_at", "updated_at")
     assert rows(corrected["nutzer"], *unchanging) == rows(data["nutzer"], *unchanging)

@@ -11,7 +11,24 @@ from matchlake.sinks.csv_dump import read_dump, write_dump
 from matchlake.sinks.embedded import embedded_database
 from tests.support import at, rows, user
 
-TEXTS = [None, "", " ", '""', '"', "\\", '\\"', "\\N", "null", "#", "007", "a,\r\nb\r", "\n", "\x00", "﻿", "🙂" * 40_000]
+TEXTS = [
+    None,
+    "",
+    " ",
+    '""',
+    '"',
+    "\\",
+    '\\"',
+    "\\N",
+    "null",
+    "#",
+    "007",
+    "a,\r\nb\r",
+    "\n",
+    "\x00",
+    "\ufeff",
+    "🙂" * 40_000,
+]
 TABLES = {
     "geschlecht": [(1, "🙂" * 100)],
     "nutzer": [user(1, geburtsdatum=date(1890, 3, 7), geschlecht_id=1, plz="01067", ort=" "), user(2**40)],

@@ -29,7 +29,8 @@ def write_workbook(path, sheet_rows, book_properties=""):
     parts = {
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="links">{book_properties}'
         '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="links"><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="links">'
+        '<Relationship Id="a" Target="worksheets/sheet1.xml"/>'
         '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>',
         "xl/sharedStrings.xml": f"<sst {MAIN}>{''.join(f'<si><t>{t}</t></si>' for t in SHARED_TEXTS)}{rich_text}</sst>",
         "xl/styles.xml": f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="170" formatCode="dd\\.mm\\.yyyy"/>'
@@ -81,7 +82,7 @@ def test_the_first_direct_child_in_exact_case_counts(spark):
 
 
 def test_blank_and_repeated_hobbies_use_up_a_place(spark):
-    record = xml_record(1, "a", hobbies=["a", "", "a", " b ", "c", "d"])
+    record = xml_record(1, "a", hobbies=["a", "", "a", "\u00a0b ", "c", "d"])
     assert values(parsed_xml(spark, [record[2]]), "hobbies") == [["a", "a", "b", "c"]]
 
 
@@ -102,7 +103,19 @@ def test_a_damaged_xml_file_is_refused_whole(spark, tmp_path, store):
 
 
 def test_only_one_well_formed_object_is_readable(make_data, store):
-    broken = ["", "null", "7", "[{}]", "{}{}", "{},{}", "{}]}", "{'_id': 'a'}", '{"a": NaN}', '{"a": 1,}', '{"likes": 1}']
+    broken = [
+        "",
+        "null",
+        "7",
+        "[{}]",
+        "{}{}",
+        "{},{}",
+        "{}]}",
+        "{'_id': 'a'}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        '{"likes": 1}',
+    ]
     lines = [(seq, "a.jsonl", text) for seq, text in enumerate([" {} ", '{"app": {"likes": [1]}}', *broken])]
     ingested = ingest_documents(make_data(activity_docs=lines).source("activity_docs"), store)
     assert values(ingested[UNREADABLE_LINES], "unreadable_json") == sorted(broken)
@@ -130,11 +143,15 @@ def test_json_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
 def test_workbook_cells_of_every_type_become_text(spark, tmp_path):
     write_workbook(
         tmp_path / "a.xlsx",
-        HEADER_ROW + '<row r="2"><c r="A2" t="s"><v>5</v></c><c r="D2" s="1"><v>32939</v></c><c s="3"><v>351555</v></c></row>'
-        '<row r="4"><c r="B4" t="inlineStr"><is><t> w_x000D_</t></is></c><c t="e"><v>#N/A</v></c><c s="2"><v>32939.5</v></c></row>'
+        HEADER_ROW + '<row r="2"><c r="A2" t="s"><v>5</v></c><c r="D2" s="1"><v>32939</v></c>'
+        '<c s="3"><v>351555</v></c></row>'
+        '<row r="4"><c r="B4" t="inlineStr"><is><t> w_x000D_</t></is></c><c t="e"><v>#N/A</v></c>'
+        '<c s="2"><v>32939.5</v></c></row>'
         '<row><c r="AA5" t="str"><v>ignored</v></c></row>',
     )
-    write_workbook(tmp_path / "b.xlsx", HEADER_ROW + '<row><c r="D2" s="1"><v>1</v></c></row>', '<workbookPr date1904="1"/>')
+    write_workbook(
+        tmp_path / "b.xlsx", HEADER_ROW + '<row><c r="D2" s="1"><v>1</v></c></row>', '<workbookPr date1904="1"/>'
+    )
     records = read_workbooks(spark, str(tmp_path)).records
     assert rows(records, "workbook", "sheet_row", "email", "gender", "interest", "birthdate", "phone", "name") == [
         ("a.xlsx", 2, "kim@x.test", None, None, "07.03.1990", "351555", None),
@@ -156,8 +173,12 @@ def test_damaged_and_incomplete_workbooks_are_refused(spark, tmp_path):
 
 
 def test_csv_columns_are_found_by_each_file_s_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('﻿E-Mail,Notiz,Geschlecht,Interessiert an\r\n" a ""b"", c",x,m,w\r\n,,,\r\n'.encode())
-    (tmp_path / "b.csv").write_text('Interessiert an,"Straße Nr, PLZ, Ort",Geschlecht,E-Mail\n ,"x\ny",w,007\n', "utf-8")
+    (tmp_path / "a.csv").write_bytes(
+        '\ufeffE-Mail,Notiz,Geschlecht,Interessiert an\r\n" a ""b"", c",x,m,w\r\n,,,\r\n'.encode()
+    )
+    (tmp_path / "b.csv").write_text(
+        'Interessiert an,"Straße Nr, PLZ, Ort",Geschlecht,E-Mail\n ,"x\ny",w,007\n', "utf-8"
+    )
     (tmp_path / "c.csv").write_text("Telefon,Geschlecht\n1,m\n")
     (tmp_path / "d.csv").write_text("E-Mail,Geschlecht,Interessiert an,x,Telefon\na,m,w,x,1\n")
     export = read_sheet_exports(spark, str(tmp_path), max_columns=4)
@@ -166,7 +187,10 @@ def test_csv_columns_are_found_by_each_file_s_header(spark, tmp_path):
         ("a.csv", 3, None, None, None, None),
         ("b.csv", 2, "007", "w", None, "x\ny"),
     ]
-    assert rows(export.refused_files) == [("c.csv", "missing columns: email, interest"), ("d.csv", "more than 4 columns")]
+    assert rows(export.refused_files) == [
+        ("c.csv", "missing columns: email, interest"),
+        ("d.csv", "more than 4 columns"),
+    ]
 
 
 def test_sources_name_their_format(spark):

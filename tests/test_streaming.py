@@ -1,6 +1,6 @@
 """The streaming jobs across restarts, replays and late rows. All people and messages are made up."""
 
-from datetime import date, timedelta
+from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -41,7 +41,9 @@ class DiesAfterCommit(Store):
 
 def test_a_late_sheet_row_fills_gaps_but_overrides_nothing(deliver, store):
     deliver(loads.upsert_profiles, store, "profile_sheet", [sheet_row(5, "a@x", name="Neu"), sheet_row(6, "b@x")])
-    tables = deliver(loads.upsert_profiles, store, "profile_sheet", [sheet_row(1, "A@x", name="Alt, Kim"), sheet_row(2, " ")])
+    tables = deliver(
+        loads.upsert_profiles, store, "profile_sheet", [sheet_row(1, "A@x", name="Alt, Kim"), sheet_row(2, " ")]
+    )
     profiles = rows(loads.current_profiles(tables), "email", "nachname", "vorname", "rows_merged", "last_seq")
     assert profiles == [("a@x", "Neu", "Kim", 2, 5), ("b@x", None, None, 1, 6)]
     assert values(tables[SHEET_QUARANTINE], "seq") == [2]
@@ -85,12 +87,14 @@ def test_a_late_message_joins_two_sessions(deliver, store):
     ]
 
 
-def test_a_match_is_announced_once_however_its_likes_arrive(deliver, store):
-    week = timedelta(days=7)
-    deliver(matches.announce_matches, store, "likes", [(2, 1, None, T + week), (3, 4, None, T), (9, 8, None, T + 99 * week)])
-    too_late = T + week + timedelta(microseconds=1)
-    deliver(matches.announce_matches, store, "likes", [(1, 2, None, T), (2, 1, None, T + week), (4, 3, None, too_late)])
-    assert rows(matches.announced_matches(store)) == [(1, 2, T, T + week)]
+def test_a_match_is_announced_once_however_its_likes_arrive(spark, deliver, store):
+    returned, too_late = (2, 1, None, later(days=7)), (4, 3, None, later(days=7, microseconds=1))
+    first = [returned, (3, 4, None, T), (9, 8, None, later(days=700))]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(matches.announce_matches, DiesAfterCommit(spark, store.root), "likes", first)
+    deliver(matches.announce_matches, store, "likes", [(1, 2, None, T), too_late])
+    tables = deliver(matches.announce_matches, store, "likes", [returned])
+    assert rows(tables[matches.MATCHES]) == [(1, 2, T, later(days=7))]
 
 
 def test_folding_batches_keeps_the_latest_rows(spark, store):
