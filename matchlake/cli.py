@@ -18,7 +18,7 @@ from matchlake.operators.integrity import violations
 from matchlake.plans import activity, friendships, hobbies, maintenance, migration, pictures, profiles, publishing
 from matchlake.plans.accounts import merge_duplicate_accounts
 from matchlake.plans.screening import OnViolation
-from matchlake.privacy import access, erasure, rectification
+from matchlake.privacy import access, encryption, erasure, rectification
 from matchlake.reports.verification import verify
 from matchlake.session import get_session
 from matchlake.sinks import csv_dump, database
@@ -61,6 +61,7 @@ ARGUMENTS = {
     "--time-format": {"action": "append", "default": [], "help": "a Spark datetime pattern to accept besides ISO"},
     "--pattern": {"required": True, "help": "the e-mails to spot-check, as a LIKE pattern"},
     "--properties": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
+    "--key-file": {"type": Path, "required": True, "help": "a file of 16, 24 or 32 secret bytes"},
     "--resume": {"action": "store_true", "help": "the tables exist already; insert what they lack"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'; by default stop when caught up"},
     "--output": {"help": "write the result there as Parquet instead of showing its first rows"},
@@ -186,6 +187,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     access.export_subjects(Store(spark, args.store).current(), _requests(spark, args), args.output)
 
 
+@_command("encrypt-uploads", "requests", "store", "--key-file")
+def _encrypt_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Store all uploaded pictures in encrypted form."""
+    encryption.encrypt_uploads(_requests(spark, args), Store(spark, args.store), args.key_file.read_bytes())
+
+
 @_command("check", "store", "output")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """List every row that breaks a rule of the model."""

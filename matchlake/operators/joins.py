@@ -56,10 +56,11 @@ def with_totals(parents: DataFrame, amounts: Mapping[str, DataFrame]) -> DataFra
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a materialized frame without nested columns, and mark it for broadcast if it is small enough.
+    """Measure a frame without nested columns, and mark it for broadcast if it is small enough.
 
-    Spark takes a checkpoint to be as large as the tables it came from, and would shuffle the other side of
-    the join before finding out. A frame that is too large is left to that shuffle.
+    Spark takes a filtered or checkpointed frame to be as large as the tables it came from, and would shuffle
+    the other side of the join before finding out. A frame that is too large is left to that shuffle.
+    Measuring computes the frame, so materialize an expensive one first.
     """
     return F.broadcast(table) if _bytes_of(table) <= max_bytes else table
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
 from matchlake.model import USERS, Table
-from matchlake.operators.ids import assign_ids, highest_id
+from matchlake.operators.ids import assign_ids
 from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.operators.keys import label_directory, user_directory
 from matchlake.operators.merge import last_value, not_stored, overlay, with_defaults
@@ -25,7 +25,7 @@ def register(draft: Draft, mentions: Mapping[Table, DataFrame]) -> dict[Table, D
     """
 
     def ids_of(table: Table) -> DataFrame:
-        stored, after = draft[table.name], highest_id(draft, table.name)
+        stored, after = draft[table.name], draft.last_id(table.name)
         if table is USERS:
             return assign_ids(mentions[table], user_directory(stored), after)
         return broadcast_if_small(assign_ids(mentions[table], label_directory(stored), after))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.rules import any_of
 from matchlake.model import PICTURES, USERS, Tables
-from matchlake.operators.ids import highest_id, number_rows
+from matchlake.operators.ids import number_rows
 from matchlake.operators.integrity import check_faults
 from matchlake.operators.joins import lookup
 from matchlake.operators.keys import resolve_users, user_directory
@@ -36,7 +36,7 @@ def load_pictures(requests: DataFrame, target: Store) -> Snapshot:
 
     judged = materialize(_judge(pending, draft))
     admitted = unrejected(judged).select("request_id", "nutzer_id")
-    numbered = number_rows(admitted, ["request_id"], after=highest_id(draft, PICTURES.name))
+    numbered = number_rows(admitted, ["request_id"], after=draft.last_id(PICTURES.name))
 
     draft.append(PICTURES.name, once_each(pictures).join(numbered, "request_id"))
     draft.report(ORIGINS, numbered.select("request_id", "id"))

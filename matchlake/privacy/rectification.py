@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.rules import exceeds
 from matchlake.functions.text import tidy
 from matchlake.model import GENDERS, MASTER_DATA, USERS
+from matchlake.operators.joins import broadcast_if_small
 from matchlake.operators.keys import resolve_label, resolve_users, user_directory
 from matchlake.operators.merge import last_value, overlay
 from matchlake.plans.rejections import rejected, rejection, unrejected
@@ -29,7 +30,8 @@ _TEXT_LIMITS = {
 def rectify_users(requests: DataFrame, target: Store) -> Snapshot:
     """Apply the corrections to existing users. Blank fields and unknown gender labels change nothing.
 
-    Per field, the value that was requested last wins, however late an older request arrived.
+    Per field, the value that was requested last wins. Pass all requests and not only the new ones, so that an
+    old request which arrives late cannot undo a newer correction.
     """
     draft = target.begin()
     corrections = requests_of(requests, "rectify").select(
@@ -44,12 +46,12 @@ def rectify_users(requests: DataFrame, target: Store) -> Snapshot:
     judged = materialize(resolved.select("*", verdict))
 
     request_order = F.struct("requested_at", "request_id")
-    updates = (
+    updates = materialize(
         resolve_label(unrejected(judged), draft[GENDERS.name], "geschlecht", "geschlecht_id")
         .groupBy("id")
         .agg(*(last_value(name, request_order) for name in CORRECTED_FIELDS), F.count("*").alias("requests_applied"))
     )
-    draft.replace(USERS.name, overlay(draft[USERS.name], updates, CORRECTED_FIELDS))
+    draft.replace(USERS.name, overlay(draft[USERS.name], broadcast_if_small(updates), CORRECTED_FIELDS))
     draft.report(RECTIFICATION_LOG, updates.select("id", "requests_applied"))
     draft.report(REJECTED_REQUESTS, rejected(judged))
     return draft.commit("rectify_users")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlake.model import Tables
 from matchlake.operators.frames import union_all
+from matchlake.operators.joins import broadcast_if_small, with_parent
 from matchlake.operators.keys import with_email, with_label
 from matchlake.storage.store import Snapshot, Store
 
@@ -78,22 +79,24 @@ def hobby_counts(tables: Tables) -> DataFrame:
 
 def own_hobby_ratings(tables: Tables, pattern: str) -> DataFrame:
     """The matching users' own hobbies, each with the same user's rating of it, if there is one."""
-    owned = with_email(tables["nutzer_hobby"], matching_users(tables, pattern), "nutzer_id").distinct()
-    rated = owned.join(tables["nutzer_hobby_praeferenz"], ["nutzer_id", "hobby_id"], "left")
+    chosen = _chosen(tables, pattern)
+    owned = with_email(tables["nutzer_hobby"], chosen, "nutzer_id").dropDuplicates(["nutzer_id", "hobby_id"])
+    ratings = with_parent(tables["nutzer_hobby_praeferenz"], chosen, "nutzer_id")
+    rated = owned.join(ratings, ["nutzer_id", "hobby_id"], "left")
     named = with_label(rated, tables["hobby"], "hobby_id", "hobby_name", "inner")
     return named.select("email", "hobby_name", "praeferenz")
 
 
 def given_likes(tables: Tables, pattern: str) -> DataFrame:
     """The likes that the matching users gave to existing users."""
-    given = with_email(tables["likes"], matching_users(tables, pattern), "liker_id", "liker")
+    given = with_email(tables["likes"], _chosen(tables, pattern), "liker_id", "liker")
     named = with_email(given, tables["nutzer"], "liked_nutzer_id", "liked")
     return named.select("liker", "liked", "zustand", "zeitstempel")
 
 
 def sent_messages(tables: Tables, pattern: str) -> DataFrame:
     """The messages that the matching users sent to existing users."""
-    sent = with_email(tables["messages"], matching_users(tables, pattern), "sending_nutzer_id", "sender")
+    sent = with_email(tables["messages"], _chosen(tables, pattern), "sending_nutzer_id", "sender")
     named = with_email(sent, tables["nutzer"], "receiving_nutzer_id", "receiver")
     return named.select("id", "sender", "receiver", "content", "zeitstempel")
 
@@ -118,5 +121,10 @@ def several_interests(tables: Tables) -> DataFrame:
     return users.orderBy(F.desc("interessen_anzahl"), "email")
 
 
+def _chosen(tables: Tables, pattern: str) -> DataFrame:
+    """A spot check usually names few users, and then the large tables need only be scanned."""
+    return broadcast_if_small(matching_users(tables, pattern).select("id", "email"))
+
+
 def _labelled_interests(tables: Tables) -> DataFrame:
     return with_label(tables["interessiert_an"], tables["geschlecht"], "interesse", "label", "inner")

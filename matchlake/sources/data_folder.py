@@ -18,12 +18,14 @@ from matchlake.storage import files
 from matchlake.storage.scratch import scratch_folder
 from matchlake.storage.store import Snapshot, Store
 
-EXPORT_SCHEMAS = {"profile_sheet": SHEET_SCHEMA, "hobby_xml": HOBBY_XML_SCHEMA, "activity_docs": ACTIVITY_SCHEMA}
 SCHEMAS = {
-    **EXPORT_SCHEMAS,
+    "profile_sheet": SHEET_SCHEMA,
+    "hobby_xml": HOBBY_XML_SCHEMA,
+    "activity_docs": ACTIVITY_SCHEMA,
     "account_requests": REQUEST_SCHEMA,
     **{name: table.schema for name, table in MODEL.items()},
 }
+_COSTLY_TO_PARSE = ("hobby_xml", "activity_docs")
 
 
 class DataFolder(Mapping[str, DataFrame]):
@@ -35,7 +37,7 @@ class DataFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return spread(rows) if name in EXPORT_SCHEMAS else rows
+        return spread(rows) if name in _COSTLY_TO_PARSE else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._names

@@ -22,14 +22,17 @@ _TEXTS = "array<struct<_VALUE: array<string>>>"
 _USER = f"struct<email: {_TEXTS}, name: {_TEXTS}, hobbies: array<struct<hobby: {_TEXTS}>>>"
 _ENVELOPE = "matchlake-envelope"
 _ENVELOPE_SCHEMA = f"user array<{_USER}>, _corrupt_record string"
+# With the default prefix, an attribute called "value" would be mistaken for the element's text.
+_ENVELOPE_OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-_CDATA = r"(<!\[CDATA\[.*?]]>)"
+_CDATA = r"<!\[CDATA\[(.*?)]]>"
 _REMARK = r"<!--(?>.*?--)>|<\?.*?\?>"
 _TAG_NAME = r"(?:user|email|name|hobbies|hobby)(?=[\s/>])"
 _TAG_IN_OTHER_CASE = rf"(</?)(?!{_TAG_NAME})((?i){_TAG_NAME})"
 # The look-ahead passes quickly over plain text and lower-case tags.
 _IRREGULAR_MARKUP = f"(?s)(?=</?[a-z]*+[!?A-Z])(?:{_CDATA}|{_REMARK}|{_TAG_IN_OTHER_CASE})"
-_ONLY_USER = r"(?s)\A\s*<user(?=[\s/>])(?:[^<]*/|.*</user\s*)>\s*\z"
+_MARGIN = r"\s*+(?:<!\[CDATA\[]]>\s*+)*+"
+_ONLY_USER = rf"(?s)\A{_MARGIN}<user(?=[\s/>])(?:[^<]*/|.*</user\s*)>{_MARGIN}\z"
 
 
 def parse_hobby_records(records: DataFrame, max_hobbies: int = HOBBIES_PER_RECORD) -> DataFrame:
@@ -66,11 +69,12 @@ def _parse(xml: Column) -> Column:
     """``from_xml``, held to the XML standard where it is lenient.
 
     It matches tags in any case, so those in the wrong case are made unknown by doubling their name. It
-    stops reading where the root ends, so the record is put inside an envelope.
+    splits a text at a comment, so comments become empty CDATA sections. And it stops reading where the root
+    ends, so the record is put inside an envelope.
     """
-    plain = F.regexp_replace(xml, _IRREGULAR_MARKUP, "$1$2$3$3")
+    plain = F.regexp_replace(xml, _IRREGULAR_MARKUP, "<![CDATA[$1]]>$2$3$3")
     wrapped = F.concat(F.lit(f"<{_ENVELOPE}>"), F.regexp_extract(plain, _ONLY_USER, 0), F.lit(f"</{_ENVELOPE}>"))
-    return F.from_xml(wrapped, _ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_xml(wrapped, _ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS)
 
 
 def _text(element: Column) -> Column:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
 from matchlake.errors import ConcurrentCommit
-from matchlake.model import MODEL
+from matchlake.model import MODEL, declared
 from matchlake.operators.frames import empty_frame, union_all
+from matchlake.operators.ids import highest_id
 from matchlake.storage import files
 
 Progress = Mapping[str, int | str]
@@ -193,19 +194,34 @@ class Draft(Mapping[str, DataFrame]):
         absolute = tuple(files.qualified(self.spark, folder) for folder in folders)
         self._kept[name] = Dataset(MODEL[name].schema, absolute)
 
+    def last_id(self, name: str) -> int:
+        """The id after which a table's new rows are numbered. Logs name deleted rows by id, so none comes back."""
+        return max(highest_id(self, name), self.progress.get(f"last {name} id", 0))
+
     def commit(self, job: str, audit: Callable[[Snapshot], None] | None = None) -> Snapshot:
         """Write all changes and show them to readers at once.
 
         ``audit`` sees the written files first. If it raises, the store stays at its previous version.
         """
-        writes = [partial(self._store.write, name, rows, self.version) for name, rows in self._added.items()]
-        datasets = dict(self._kept)
-        for (name, rows), folder in zip(self._added.items(), run_together(self.spark, writes), strict=True):
-            schema = MODEL[name].schema if name in MODEL else ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes)
-            earlier = datasets[name].folders if name in datasets else ()
-            datasets[name] = Dataset(schema, (*earlier, folder))
-        snapshot = Snapshot(self.spark, self.version, datasets, {**self.progress, job: self.version})
+        replaced = [t.name for t in declared(self.base) if "id" in t.columns and t.name not in self._kept]
+        actions = [
+            *(partial(self._write, name) for name in self._added),
+            *(partial(self._remember_last_id, name) for name in replaced),
+        ]
+        written = dict(zip(self._added, run_together(self.spark, actions), strict=False))
+        snapshot = Snapshot(self.spark, self.version, self._kept | written, self.progress | {job: self.version})
         if audit:
             audit(snapshot)
         self._store.record(snapshot, job)
         return snapshot
+
+    def _write(self, name: str) -> Dataset:
+        rows = self._added[name]
+        own_schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
+        earlier = self._kept[name].folders if name in self._kept else ()
+        folder = self._store.write(name, rows, self.version)
+        return Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder))
+
+    def _remember_last_id(self, name: str) -> None:
+        held = self.base[name].agg(F.max("id")).first()[0] or 0
+        self.progress[f"last {name} id"] = max(held, self.progress.get(f"last {name} id", 0))

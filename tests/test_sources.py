@@ -58,6 +58,7 @@ def test_only_one_well_formed_user_element_is_readable(spark):
         "<user><email>a&nbsp;</email></user>",
         "<user><email>a & b</email></user>",
         "<user><email>a</email><!-- a -- b --></user>",
+        "<user><email<!-- c -->>a</email></user>",
         "<user><email>a</email><note><open></note></user>",
         '<!DOCTYPE user [<!ENTITY e SYSTEM "file:///etc/hostname">]><user><email>&e;</email></user>',
     ]
@@ -71,7 +72,7 @@ def test_the_first_direct_child_in_exact_case_counts(spark):
         "<user><email/><email>b</email></user>": None,
         "<user><Email>a</Email><EMAIL/><email>b</email></user>": "b",
         "<user><old><email>a</email></old><email>b</email></user>": "b",
-        '<?xml version="1.0"?>\n<user id="1"><email kind="x">B</email></user >\n<!-- end -->': "b",
+        '<?xml version="1.0"?>\n<user id="1"><email value="x">B</email></user >\n<!-- end -->': "b",
         "<user><email>a<!-- c --> <!-- d -->&#98;</email></user>": "a b",
         "<user><email><![CDATA[<Email><!-- & -->]]>&amp;</email></user>": "<email><!-- & -->&",
         "<user><email>a<b>c</b>d</email></user>": "a",

@@ -44,6 +44,13 @@ def test_appending_keeps_earlier_files_and_versions(spark, store):
     assert values(compacted["hobby"], "id") == [1, 2]
 
 
+def test_the_id_of_a_deleted_row_is_not_given_out_again(make_data):
+    store = make_data(messages=[(1,), (9,)]).sandbox("messages")
+    for _ in range(2):
+        store.save("delete", messages=store.current()["messages"].where("id = 1"))
+    assert store.begin().last_id("messages") == 9
+
+
 def test_one_failed_write_hides_the_whole_commit(spark, store):
     failing = spark.range(1).select(F.raise_error("disk full").cast("string").alias("text"))
     with pytest.raises(PySparkException, match="disk full"):
