@@ -5,9 +5,10 @@ The search runs on distinct hobby sets, so any number of users with equal hobbie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.graph import both_directions
 from matchlake.operators.joins import lookup
 from matchlake.operators.windows import top_per_group
 from matchlake.storage.scratch import materialize
@@ -29,19 +30,19 @@ def similar_users(own_hobbies: DataFrame, count: int = 3, max_enumerated: int =
     sets = materialize(
         top_per_group(users, ["hobbies"], ["nutzer_id"], enough)
         .groupBy("hobbies")
-        .agg(F.sort_array(F.collect_list("nutzer_id")).alias("members"))
-    )
-    pairs = _through_subsets(sets.where(F.size("hobbies") <= max_enumerated), enough).unionByName(
-        _through_rare_hobbies(sets, max_enumerated)
+        .agg(F.min("nutzer_id").alias("set_id"), F.collect_list("nutzer_id").alias("members"))
+        .withColumn("size", F.size("hobbies"))
     )
+    small = sets.where(F.col("size") <= max_enumerated)
+    pairs = _through_subsets(small, enough).unionByName(_through_rare_hobbies(sets, max_enumerated))
+    close = pairs.where(F.col("similarity") >= MIN_SIMILARITY)
+    closest = top_per_group(close, ["set_id"], [F.desc("similarity"), "other_id"], enough).drop("place")
 
-    similarity = F.size(F.array_intersect("hobbies", "other")) / F.size(F.array_union("hobbies", "other"))
-    close = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
-    neighbours = close.select("hobbies", "similarity", F.explode("members").alias("neighbour_id")).distinct()
-    order = [F.desc("similarity"), "neighbour_id"]
-    best = top_per_group(neighbours, ["hobbies"], order, enough).drop("place")
-    offered = lookup(users, best, "hobbies", "inner").where("nutzer_id <> neighbour_id")
-    return top_per_group(offered, ["nutzer_id"], order, count).select("nutzer_id", "neighbour_id", "similarity")
+    members = sets.select("set_id", F.explode("members").alias("neighbour_id"))
+    neighbours = lookup(closest, members, {"other_id": "set_id"}, "inner").join(sets, "set_id")
+    offered = lookup(users, neighbours, "hobbies", "inner").where("nutzer_id <> neighbour_id")
+    best = top_per_group(offered, ["nutzer_id"], [F.desc("similarity"), "neighbour_id"], count)
+    return best.select("nutzer_id", "neighbour_id", "similarity")
 
 
 def _hobby_sets(own_hobbies: DataFrame) -> DataFrame:
@@ -53,31 +54,40 @@ def _hobby_sets(own_hobbies: DataFrame) -> DataFrame:
 
 
 def _through_subsets(sets: DataFrame, enough: int) -> DataFrame:
-    """Pair each set with the smallest sets that contain one of its large subsets.
+    """(set_id, other_id, similarity) for each set and the smallest sets that contain one of its large subsets.
 
-    What two similar sets share is such a subset of both. Among all sets that contain it, a smaller one is
-    at least as similar, so the first few by size stand in for the rest, however many there are.
+    What two similar sets share is such a subset of both. Among all sets that contain it, a smaller one is at
+    least as similar, so the first few by size stand in for the rest, however many there are. A set that leads
+    for one shared subset also leads for all larger ones, so the largest found is the whole intersection.
     """
     subsets = (
-        sets.withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hobbies)) - 1))"))
-        .where(F.bit_count("choice") >= F.size("hobbies") * MIN_SIMILARITY)
-        .selectExpr("hobbies", "members", "filter(hobbies, (hobby, index) -> bit_get(choice, index) = 1) AS subset")
+        sets.withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
+        .where(F.bit_count("choice") >= F.col("size") * MIN_SIMILARITY)
+        .selectExpr("set_id", "size", "filter(hobbies, (hobby, index) -> bit_get(choice, index) = 1) AS subset")
     )
-    smallest = top_per_group(subsets, ["subset"], [F.size("hobbies"), F.get("members", 0)], enough)
-    paired = lookup(subsets.drop("members"), smallest.withColumnRenamed("hobbies", "other"), "subset", "inner")
-    return paired.select("hobbies", "other", "members")
+    leaders = top_per_group(subsets, ["subset"], ["size", "set_id"], enough)
+    others = leaders.selectExpr("subset", "set_id AS other_id", "size AS other_size")
+    paired = lookup(subsets, others, "subset", "inner")
+    return paired.groupBy("set_id", "other_id").agg(F.max(_jaccard(F.size("subset"))).alias("similarity"))
 
 
 def _through_rare_hobbies(sets: DataFrame, max_enumerated: int) -> DataFrame:
-    """The pairs in which a set is too large to enumerate, by prefix filtering (Chaudhuri et al., 2006).
+    """The same for pairs in which a set is too large to enumerate, by prefix filtering (Chaudhuri et al., 2006).
 
     Two similar sets have similar sizes, and share one of the rarer half of each one's hobbies.
     """
-    size = F.size("hobbies")
+    size = F.col("size")
+    sets = sets.where(size > max_enumerated * MIN_SIMILARITY).select("set_id", "size", "hobbies")
     rarer = F.slice("hobbies", 1, (size - F.ceil(size * MIN_SIMILARITY) + 1).cast("int"))
-    probes = sets.where(size > max_enumerated * MIN_SIMILARITY).select("hobbies", "members", F.explode(rarer))
-    large = probes.where(size > max_enumerated).toDF("large", "large_members", "col")
-    paired = lookup(probes, large, "col", "inner").where(size >= F.size("large") * MIN_SIMILARITY)
-    return paired.selectExpr(
-        "stack(2, hobbies, large, large_members, large, hobbies, members) AS (hobbies, other, members)"
-    )
+    probes = sets.select("set_id", "size", F.explode(rarer).alias("hobby"))
+    large = probes.where(size > max_enumerated).toDF("other_id", "other_size", "hobby")
+    met = lookup(probes, large, "hobby", "inner").where(_jaccard(F.least(size, "other_size")) >= MIN_SIMILARITY)
+
+    pairs = lookup(both_directions(met.select("set_id", "other_id")).distinct(), sets, "set_id")
+    both = lookup(pairs, sets.toDF("other_id", "other_size", "other_hobbies"), "other_id")
+    shared = F.size(F.array_intersect("hobbies", "other_hobbies"))
+    return both.select("set_id", "other_id", _jaccard(shared).alias("similarity"))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)

@@ -57,6 +57,7 @@ ARGUMENTS = {
     "name": {"choices": list(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--time": {"type": datetime.fromisoformat, "help": "the ISO time to take as now; UTC unless it has a zone"},
     "--on-violation": {"type": OnViolation, "choices": list(OnViolation), "default": OnViolation.FAIL},
+    "--name": {"default": "migration", "help": "runs of one name continue each other; a new name starts over"},
     "--signed": {"action": "store_true", "help": "accept negative hobby ratings"},
     "--time-format": {"action": "append", "default": [], "help": "a Spark datetime pattern to accept besides ISO"},
     "--pattern": {"required": True, "help": "the e-mails to spot-check, as a LIKE pattern"},
@@ -105,11 +106,11 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(args.requests)
 
 
-@_command("migrate", "profiles", "hobbies", "activity", "store", "--time", "--on-violation")
+@_command("migrate", "profiles", "hobbies", "activity", "store", "--time", "--on-violation", "--name")
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the ten tables from the three exports, or finish an interrupted run."""
     sources = migration.Sources(args.profiles, args.hobbies, args.activity)
-    migration.migrate(sources, Store(spark, args.store), args.time, args.on_violation)
+    migration.migrate(sources, Store(spark, args.store), args.time, args.on_violation, args.name)
 
 
 @_command("reset", "store")

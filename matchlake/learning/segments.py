@@ -29,8 +29,8 @@ def segment_users(tables: Tables, segments: int = 8) -> DataFrame:
     if users.isEmpty():
         return empty_frame(users.sparkSession, "nutzer_id bigint, hobby_count bigint, segment int, distance double")
 
-    sets = _cluster(materialize(users.groupBy("hobbies").agg(F.count("*").alias("users"))), segments)
-    return lookup(users, _distances(sets), "hobbies").select(
+    sets = materialize(users.groupBy("hobbies").agg(F.min("nutzer_id").alias("set_id"), F.count("*").alias("users")))
+    return lookup(users, _distances(_cluster(sets, segments)), "hobbies").select(
         "nutzer_id", F.size("hobbies").cast("bigint").alias("hobby_count"), "segment", "distance"
     )
 
@@ -50,13 +50,10 @@ def _distances(sets: DataFrame) -> DataFrame:
     entries = sets.selectExpr("*", "explode(hobbies) AS hobby", "1 / sqrt(size(hobbies)) AS value")
     sums = entries.groupBy("segment", "hobby").agg(F.expr("sum(value * users) AS total"))
     sizes = sets.groupBy("segment").agg(F.sum("users").alias("members"))
-    means = lookup(sums, sizes, "segment").selectExpr("segment", "hobby", "total / members AS mean")
+    means = materialize(lookup(sums, sizes, "segment").selectExpr("segment", "hobby", "total / members AS mean"))
     lengths = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squared_length"))
-    products = (
-        lookup(entries, means, ["segment", "hobby"])
-        .groupBy("hobbies", "segment")
-        .agg(F.expr("sum(value * mean) AS product"))
-    )
-    return lookup(products, lengths, "segment").selectExpr(
+    weighted = lookup(entries, broadcast_if_small(means), ["segment", "hobby"])
+    products = weighted.groupBy("set_id").agg(F.expr("sum(value * mean) AS product"))
+    return lookup(sets.join(products, "set_id"), broadcast_if_small(lengths), "segment").selectExpr(
         "hobbies", "segment", "greatest(1 - 2 * product + squared_length, 0) AS distance"
     )
