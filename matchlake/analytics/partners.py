@@ -2,8 +2,8 @@
 
 People with the same place, gender and wanted gender form a *side*, and can only meet the mirrored side. A
 side is hashed into blocks of bounded size. Each task scores one block against one other in memory and keeps
-only every seeker's best few, so a large town spreads over the cluster and pairs never become rows. Ratings
-can be negative, so no candidate can be ruled out unseen; the result is exact.
+only every seeker's best few, so a large town spreads over the cluster and pairs never become rows. The
+result is exact.
 """
 
 from __future__ import annotations
