@@ -1,139 +1,89 @@
 """The best partners for each user among the people of their postal code and town.
 
-People with the same place, gender and wanted gender form a *side*, and can only meet the mirrored side. A
-side is hashed into blocks of bounded size. Each task scores one block against one other in memory and keeps
-only every seeker's best few, so a large town spreads over the cluster and pairs never become rows. The
-result is exact.
+Seekers with the same place, gender and wanted gender share one *market* of candidates. Everyone is first scored
+against the *head* of their market, its smallest ids; for most markets that is all of it. In a crowded market
+this sets a bar for each seeker. The search then goes on only among candidates who have a trait that is needed
+to clear the bar, as in the MaxScore method of Turtle and Flood (1995). The result is exact.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.analytics.block_scoring import BLOCK_SIZE, best_per_block
 from matchlake.analytics.tastes import with_tastes
-from matchlake.model import MAX_RATING, Tables
+from matchlake.model import Tables
 from matchlake.operators.joins import lookup
 from matchlake.operators.windows import top_per_group
 from matchlake.storage.scratch import materialize
 
-BLOCK_SIZE = 8_192
-# Scoring this many seekers against a full block takes some tens of MB.
-SEEKERS_PER_STEP = 256
+HEAD_SIZE = 1_000
 
-_SIDE = ("plz", "ort", "gender", "wanted")
-_MIRROR = {"gender": "wanted", "wanted": "gender", "block": "other_block", "other_block": "block"}
-_TILE = (*_SIDE, "block", "other_block")
-_SCORES = ("nutzer_id", "candidate_id", "own_score", "their_score")
+_MARKET = ("plz", "ort", "gender", "wanted")
+_TRAIT = (*_MARKET, "rater", "hobby_id")
+_TOTAL = "own_score + their_score"
 
 
-class _Entries(NamedTuple):
-    """The entries of a list column, in row order. A list of plain ids has weights of 1."""
+def suggest_partners(
+    tables: Tables, count: int = 5, head_size: int = HEAD_SIZE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each user's ``count`` best candidates whom they have not liked yet, ties going to the smaller id.
 
-    person: np.ndarray
-    item: np.ndarray
-    weight: np.ndarray
+    ``own_score`` adds the user's ratings of the candidate's hobbies, ``their_score`` the reverse. The two sizes
+    only choose how the result is computed.
+    """
+    users = tables["nutzer"].select("id", "plz", "ort", F.col("geschlecht_id").alias("gender")).dropna()
+    seekers = materialize(with_tastes(users, tables).withColumn("wanted", F.explode("interests")).drop("interests"))
+    candidates = seekers.withColumns({"gender": F.col("wanted"), "wanted": F.col("gender")})
 
+    heads = materialize(top_per_group(candidates, _MARKET, ["id"], head_size))
+    finalists = best_per_block(seekers, heads, tables["likes"], _MARKET, count, block_size)
+    crowded = heads.where(F.col("place") == head_size).select(*_MARKET, F.col("id").alias("end_of_head"))
+    if not crowded.isEmpty():
+        finalists = materialize(finalists)
+        offers = _by_trait(lookup(candidates, crowded, _MARKET, "inner").where("id > end_of_head"), "candidate")
+        wishes = _by_trait(lookup(seekers, crowded, _MARKET, "left_semi"), "seeker")
+        needed = materialize(_needed_traits(wishes, offers, finalists, count))
+        further = best_per_block(needed, offers, tables["likes"], _TRAIT, count, block_size)
+        finalists = finalists.unionByName(further.distinct())
 
-def suggest_partners(tables: Tables, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each user's ``count`` best candidates whom they have not liked yet, ties going to the smaller id.
+    best = top_per_group(finalists, ["id"], [F.expr(_TOTAL).desc(), "candidate_id"], count)
+    return best.select(F.col("id").alias("nutzer_id"), "place", "candidate_id", "own_score", "their_score")
 
-    ``own_score`` adds the user's ratings of the candidate's hobbies, ``their_score`` the reverse.
-    """
-    members = materialize(_members(tables, block_size))
-    copies = members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-
-    # Only the likes for people in the opposite block travel with a seeker, which bounds their number.
-    places = _mirrored(members.select("id", *_SIDE, "block"))
-    liked = (
-        lookup(tables["likes"], places, {"liked_nutzer_id": "id"}, "inner")
-        .groupBy(F.col("liker_id").alias("id"), *_SIDE, "other_block")
-        .agg(F.collect_list("liked_nutzer_id").alias("liked"))
-    )
-    seekers = copies.join(liked, ["id", *_SIDE, "other_block"], "left")
 
-    def best_of_tile(seeker_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _best_candidates(seeker_block, candidate_block.sort_by("id"), count)
+def _by_trait(people: DataFrame, role: str) -> DataFrame:
+    """One row per person and trait. A pair's total is the sum of both ``weight`` over the traits they share.
 
-    tiles = seekers.groupBy(*_TILE).cogroup(_mirrored(copies).groupBy(*_TILE))
-    finalists = tiles.applyInArrow(best_of_tile, ", ".join(f"{name} bigint" for name in _SCORES))
-    order = [(F.col("own_score") + F.col("their_score")).desc(), "candidate_id"]
-    return top_per_group(finalists, ["nutzer_id"], order, count).select("nutzer_id", "place", *_SCORES[1:])
+    A trait is a hobby together with its ``rater``: the role that rates it, while the other has it. There is
+    also one trait without a rater, which everybody shares.
+    """
+    other = "seeker" if role == "candidate" else "candidate"
+    traits = f"""concat(
+        transform(ratings, r -> struct('{role}' AS rater, r.hobby_id AS hobby_id, r.praeferenz AS weight)),
+        transform(hobbies, h -> struct('{other}' AS rater, h AS hobby_id, 0 AS weight)),
+        array(struct('nobody' AS rater, 0L AS hobby_id, 0 AS weight))
+    )"""
+    return people.select("id", *_MARKET, "hobbies", "ratings", F.inline(F.expr(traits)))
 
 
-def _members(tables: Tables, block_size: int) -> DataFrame:
-    """One row per user and wanted gender whose mirrored side exists, with ``block`` and ``other_blocks``."""
-    users = tables["nutzer"].select("id", "plz", "ort", F.col("geschlecht_id").alias("gender")).dropna()
-    members = materialize(with_tastes(users, tables).withColumn("wanted", F.explode("interests")).drop("interests"))
-    sides = members.groupBy(*_SIDE).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    markets = sides.join(_mirrored(sides).withColumnRenamed("blocks", "other_blocks"), list(_SIDE))
-    placed = lookup(members, markets, _SIDE, "inner")
-    return placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
-
-
-def _mirrored(rows: DataFrame) -> DataFrame:
-    """The rows as the opposite side sees them."""
-    return rows.toDF(*(_MIRROR.get(column, column) for column in rows.columns))
-
-
-def _best_candidates(seekers: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """Each seeker's best candidates. These come sorted by id, so the first of equal totals is the right one."""
-    candidate_ids = candidates["id"].to_numpy()
-    hobbies, ratings = _entries(candidates["hobbies"]), _entries(candidates["ratings"])
-    finalists = [np.empty((len(_SCORES), 0), np.int64)]
-    for start in range(0, len(seekers) if len(candidates) else 0, SEEKERS_PER_STEP):
-        step = seekers.slice(start, SEEKERS_PER_STEP)
-        ids, rows, shape = step["id"].to_numpy(), np.arange(len(step)), (len(step), len(candidates))
-        own = _hobby_products(_entries(step["ratings"]), hobbies, shape)
-        theirs = _hobby_products(_entries(step["hobbies"]), ratings, shape)
-        totals = own + theirs
-
-        ruled_out = np.iinfo(totals.dtype).min
-        for people, others in ((rows, ids), _entries(step["liked"])[:2]):
-            columns, present = _find(others, candidate_ids)
-            totals[people[present], columns] = ruled_out
-        for _ in range(count):
-            best = totals.argmax(axis=1)
-            scores = np.stack([ids, candidate_ids[best], own[rows, best], theirs[rows, best]])
-            finalists.append(scores[:, totals[rows, best] > ruled_out])
-            totals[rows, best] = ruled_out
-    return pa.table(list(np.hstack(finalists)), names=_SCORES)
-
-
-def _entries(lists: pa.ChunkedArray) -> _Entries:
-    lists = lists.combine_chunks()
-    people, values = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
-    if pa.types.is_struct(values.type):
-        return _Entries(people, *(field.to_numpy() for field in values.flatten()))
-    return _Entries(people, values.to_numpy(), np.ones(len(values)))
-
-
-def _hobby_products(left: _Entries, right: _Entries, shape: tuple[int, int]) -> np.ndarray:
-    """For each person on the left and each on the right, the summed products of their weights for the same hobby."""
-    places = np.arange(len(left.person)) - np.searchsorted(left.person, left.person)
-    longest = places.max(initial=-1) + 1
-    # The narrowest integers in which two such sums can be added: the work is bound by memory traffic.
-    integers = np.min_scalar_type(-2 * MAX_RATING * (longest + 1))
-
-    hobbies, hobby_of_entry = np.unique(left.item, return_inverse=True)
-    right_by_hobby = np.zeros((len(hobbies), shape[1]), integers)
-    hobby_rows, present = _find(right.item, hobbies)
-    right_by_hobby[hobby_rows, right.person[present]] = right.weight[present]
-
-    sums, weights = np.zeros(shape, integers), left.weight.astype(integers)
-    for place in range(longest):
-        entries = places == place
-        sums[left.person[entries]] += right_by_hobby[hobby_of_entry[entries]] * weights[entries, None]
-    return sums
-
-
-def _find(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of those ``values`` that ``ascending`` holds, and a mask of which these are."""
-    positions = np.searchsorted(ascending, values)
-    present = positions < np.searchsorted(ascending, values, side="right")
-    return positions[present], present
+def _needed_traits(wishes: DataFrame, offers: DataFrame, finalists: DataFrame, count: int) -> DataFrame:
+    """The seekers' traits, without their most common ones for as long as these together cannot clear the bar.
+
+    Candidates beyond the head lose a tie, so they have to exceed the total of a seeker's last finalist.
+    """
+    seeker = ["id", "wanted"]
+    ranked = top_per_group(finalists, seeker, [F.expr(_TOTAL).desc()], count)
+    bars = ranked.where(F.col("place") == count).select(*seeker, F.expr(_TOTAL).alias("bar"))
+    supply = offers.groupBy(*_TRAIT).agg(F.count("*").alias("offers"), F.max("weight").alias("best_offer"))
+
+    gain = F.greatest(F.col("weight") + F.col("best_offer"), F.lit(0))
+    common_first = Window.partitionBy(*seeker).orderBy(F.desc("offers"), "rater", "hobby_id")
+    return (
+        lookup(wishes, supply, _TRAIT, "inner")
+        .where((gain > 0) | (F.col("rater") == "nobody"))
+        .join(bars, seeker, "left")
+        .withColumn("attainable", F.sum(gain).over(common_first))
+        .where("bar IS NULL OR attainable > bar")
+        .select(*wishes.columns)
+    )

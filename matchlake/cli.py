@@ -23,7 +23,8 @@ from matchlake.reports.verification import verify
 from matchlake.session import get_session
 from matchlake.sinks import csv_dump, database
 from matchlake.sources.data_folder import DataFolder
-from matchlake.sources.exports import Source
+from matchlake.sources.exports import Source, read_activity, read_hobbies, read_profiles
+from matchlake.sources.ingest import ingest
 from matchlake.sources.requests import REQUEST_SCHEMA
 from matchlake.storage.store import Store
 from matchlake.streaming import loads, matches, messages
@@ -31,6 +32,8 @@ from matchlake.streaming.batches import arriving
 
 Command = Callable[[SparkSession, Namespace], None]
 
+EXPORT_READERS = {"profile_sheet": read_profiles, "hobby_xml": read_hobbies, "activity_docs": read_activity}
+
 # Each streaming job, with the table whose rows arrive and the function that starts it.
 STREAMS = {
     "profiles": ("profile_sheet", loads.upsert_profiles),
@@ -45,6 +48,8 @@ ARGUMENTS = {
     "profiles": {"type": Source.parse, "help": "the profile sheet: PATH of a Parquet table, xlsx=FOLDER or csv=FOLDER"},
     "hobbies": {"type": Source.parse, "help": "the hobby records: PATH of a Parquet table, or xml=FOLDER"},
     "activity": {"type": Source.parse, "help": "the user documents: PATH of a Parquet table, or jsonl=FOLDER"},
+    "export": {"choices": list(EXPORT_READERS)},
+    "source": {"type": Source.parse, "help": "FORMAT=FOLDER"},
     "requests": {"help": "a Parquet table of account requests"},
     "store": {"help": "the folder of the store that holds the tables"},
     "output": {"help": "the folder to write to"},
@@ -126,6 +131,13 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     data.adopt_into(Store(spark, args.store), *data.stored_names())
 
 
+@_command("ingest", "export", "source", "store")
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Decode an export's files once into a Parquet table, which the loads accept as their source."""
+    landed = ingest(EXPORT_READERS[args.export](spark, args.source), Store(spark, args.store), args.export)
+    logger.info("%s lies in %s", args.export, *landed.datasets[args.export].folders)
+
+
 @_command("load-profiles", "profiles", "store", "--time", "--on-violation", "--signed")
 def _load_profiles(spark: SparkSession, args: Namespace) -> None:
     """Merge the profile sheet into the tables."""

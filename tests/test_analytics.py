@@ -14,7 +14,8 @@ from matchlake.sql_files import read_sql
 from tests.support import assert_same, frame, rows, run_sql, user, values
 
 
-def test_partners_in_a_town_of_many_blocks(make_data):
+@pytest.mark.parametrize("head_size", [1_000, 9])
+def test_partners_are_exact_in_a_town_of_many_blocks(make_data, head_size):
     chance = random.Random(3)
     people = range(120)
 
@@ -30,7 +31,8 @@ def test_partners_in_a_town_of_many_blocks(make_data):
         nutzer_hobby_praeferenz=[(*link, chance.choice([None, -101, -50, 0, 50, 100])) for link in some(range(6), 4)],
         likes=sorted({*some(people, 15), *((0, other) for other in range(100))}),
     )
-    assert_same(partners.suggest_partners(data, block_size=7), run_sql(read_sql("partner_suggestions"), data.root))
+    found = partners.suggest_partners(data, head_size=head_size, block_size=7)
+    assert_same(found, run_sql(read_sql("partner_suggestions"), data.root))
 
 
 @pytest.mark.parametrize(("hub_degree", "hubs_per_user"), [(1_000, 8), (12, 8), (3, 2)])
