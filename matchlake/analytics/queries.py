@@ -16,7 +16,10 @@ def mutual_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_to_chat_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how many likes are returned, lead to a message and get an answer."""
+    """Per month, how many likes are returned, lead to a message and get an answer.
+
+    This shows at which step people drop out on the way from a like to a conversation.
+    """
     data = DataFolder(spark, data_dir)
     return likes.funnel(data["likes"], data["messages"])
 
@@ -38,7 +41,10 @@ def approx_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_burst_alerts(spark: SparkSession, data_dir: str, min_receivers: int = 15) -> DataFrame:
-    """The senders who write to many different people within one hour."""
+    """The senders who write to many different people within one hour.
+
+    Few people do that by hand, so it is a sign of spam.
+    """
     return conversations.bursts(DataFolder(spark, data_dir)["messages"], min_receivers)
 
 
@@ -54,7 +60,10 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dominant_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few accounts that dominate likes or messages, with estimated counts."""
+    """The few accounts that dominate likes or messages, with estimated counts.
+
+    These are worth a moderator's look, and they are the hot keys of every join on users.
+    """
     return engagement.dominant_users(DataFolder(spark, data_dir))
 
 
@@ -69,7 +78,10 @@ def partner_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, up to three others anywhere with nearly the same hobbies."""
+    """For each user, up to three others anywhere with nearly the same hobbies.
+
+    The similarities are exact and the highest there are; only the choice among equally similar users is open.
+    """
     return similarity.similar_users(DataFolder(spark, data_dir)["nutzer_hobby"])
 
 

@@ -39,7 +39,10 @@ QUARANTINE = OnViolation.QUARANTINE
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user after the profile load, with the number of their interests and ratings."""
+    """Every user after the profile load, with the number of their interests and ratings.
+
+    Untouched users are included, so the result is the whole user table as the app would find it.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "geschlecht", "hobby", "interessiert_an", "nutzer_hobby_praeferenz")
     before = store.current()
@@ -57,7 +60,10 @@ def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_interest_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is interested in which gender once the sheet's interests have joined the stored ones."""
+    """Who is interested in which gender once the sheet's interests have joined the stored ones.
+
+    Interests only accumulate: a later row without one does not take it away.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "geschlecht", "interessiert_an")
     before = store.current()
@@ -69,7 +75,10 @@ def merge_interest_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_hobby_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who rates which hobby how, once the sheet's ratings have joined the stored ones."""
+    """Who rates which hobby how, once the sheet's ratings have joined the stored ones.
+
+    A stored rating is never overwritten by the old system's; among the sheet's own, the first wins.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "geschlecht", "hobby", "nutzer_hobby_praeferenz")
     before = store.current()
@@ -80,20 +89,29 @@ def merge_hobby_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_signed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's first rating of each hobby when dislikes are accepted too."""
+    """Each person's first rating of each hobby when dislikes are accepted too.
+
+    The model allows ratings down to -100, but the ordinary load drops the negative ones.
+    """
     data = DataFolder(spark, data_dir)
     loaded = profiles.load_signed_ratings(data.source("profile_sheet"), data.sandbox(), QUARANTINE)
     return loaded[profiles.SIGNED_RATINGS]
 
 
 def profile_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored user values that the profile load would overwrite."""
+    """The stored user values that the profile load would overwrite.
+
+    Each names the sheet row behind the new value, so that a doubtful change can be traced before it is made.
+    """
     data = DataFolder(spark, data_dir)
     return profiles.preview_changes(data["profile_sheet"], data)
 
 
 def load_hobbies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user after the hobby load, with the names of their hobbies."""
+    """Every user after the hobby load, with the names of their hobbies.
+
+    The XML also creates users and overwrites names, which is why those are shown.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "hobby", "nutzer_hobby")
     before = store.current()
@@ -103,7 +121,10 @@ def load_hobbies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet rows and XML records that the model would refuse, once per rule that they break."""
+    """The sheet rows and XML records that the model would refuse, once per rule that they break.
+
+    The records themselves are written out unchanged, to be corrected and loaded again.
+    """
     data = DataFolder(spark, data_dir)
     draft = data.sandbox().begin()
     draft.report(screening.SHEET_QUARANTINE, screening.refused(screening.screen_sheet(data["profile_sheet"])))
@@ -116,7 +137,10 @@ def quarantine_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gender and hobby label, stored or new, with its id and how often the sources use it."""
+    """Every gender and hobby label, stored or new, with its id and how often the sources use it.
+
+    A new label with few mentions is usually a misspelling.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("geschlecht", "hobby")
     before = store.current()
@@ -131,20 +155,29 @@ def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likes and messages that the activity load adds, each with its place in the source."""
+    """The likes and messages that the activity load adds, each with its place in the source.
+
+    They are read back from the written tables. Unknown users, invalid elements and duplicates add nothing.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "likes", "messages")
     return activity.loaded_elements(activity.load_activity(data.source("activity_docs"), store, QUARANTINE))
 
 
 def activity_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likes and messages that cannot be loaded because they name an unknown user."""
+    """The likes and messages that cannot be loaded because they name an unknown user.
+
+    E-mails are shown as written, so that typing errors can be recognised.
+    """
     data = DataFolder(spark, data_dir)
     return activity.skipped(activity.classify(data["activity_docs"], data["nutzer"]))
 
 
 def activity_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the activity load made of all likes and of all messages, and how large the tables are afterwards."""
+    """What the activity load made of all likes and of all messages, and how large the tables are afterwards.
+
+    Every element falls into exactly one class, so the figures prove that none was lost.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "likes", "messages")
     after = activity.load_activity(data.source("activity_docs"), store, QUARANTINE)
@@ -154,7 +187,10 @@ def activity_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The friendship table that the friend requests make."""
+    """The friendship table that the friend requests make.
+
+    A friendship has no direction, so only the first request between two users counts.
+    """
     data = DataFolder(spark, data_dir)
     return friendships.load_friendships(data["account_requests"], data.sandbox("nutzer"))["freundschaften"]
 
@@ -182,13 +218,19 @@ def load_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the three exports into an empty model, and summarise each published user."""
+    """Migrate the three exports into an empty model, and summarise each published user.
+
+    The folder's stored tables play no part. Nothing is published unless every rule of the model holds.
+    """
     data = DataFolder(spark, data_dir)
     return user_overview(migrate(Sources.of(data), data.sandbox(), CUTOVER, QUARANTINE))
 
 
 def rerun_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's size before the three loads, after them, and after they were repeated."""
+    """Each table's size before the three loads, after them, and after they were repeated.
+
+    Only ``messages`` should grow the second time, by those without a time or conversation.
+    """
     data = DataFolder(spark, data_dir)
     names = data.stored_names()
     store = data.sandbox(*names)
@@ -236,7 +278,10 @@ def retire_dimension_values(
     kept_genders: tuple[str, ...] = tuple(GENDER_SYNONYMS),
     hobby_endings: tuple[str, ...] = (" sammeln", " bauen"),
 ) -> DataFrame:
-    """The rows deleted or changed by retiring all other genders and the hobbies with the given endings."""
+    """The rows deleted or changed by retiring all other genders and the hobbies with the given endings.
+
+    This is what a database's ON DELETE actions would do, listed row by row.
+    """
     store = DataFolder(spark, data_dir).sandbox(
         "geschlecht", "hobby", "nutzer", "interessiert_an", "nutzer_hobby", "nutzer_hobby_praeferenz"
     )

@@ -22,7 +22,7 @@ from matchlake.sources.file_scan import Export
 from matchlake.sources.hobby_xml import parse_hobby_records
 from matchlake.sources.ingest import REFUSED_FILES
 from matchlake.sources.sheet import cleaned_cells
-from matchlake.storage.scratch import materialize
+from matchlake.storage.scratch import scratch_table
 from matchlake.storage.store import Draft
 
 SHEET_QUARANTINE = "profile_sheet_quarantine"
@@ -79,7 +79,7 @@ def refused(screened: DataFrame) -> DataFrame:
 
 def admit(draft: Draft, screened: DataFrame, quarantine: str, on_violation: OnViolation) -> DataFrame:
     """Deal with the refused records and return the accepted ones, cleaned once for all steps that follow."""
-    screened = materialize(screened)
+    screened = scratch_table(screened)
     set_aside(draft, refused(screened), quarantine, on_violation)
     return accepted(screened)
 

@@ -15,7 +15,7 @@ from matchlake.privacy.subjects import subjects
 from matchlake.sources.requests import once_each, requests_of
 from matchlake.storage.scratch import materialize
 
-MAX_PART_BYTES = 128 * 1024 * 1024
+MAX_PART_BYTES = 256 * 1024 * 1024
 
 # Each list of a document, with its table and the columns by which a row belongs to the user.
 LISTS = {

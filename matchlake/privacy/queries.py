@@ -34,7 +34,10 @@ def subject_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rectify_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master data of the users who sent corrections, after those were applied."""
+    """The master data of the users who sent corrections, after those were applied.
+
+    A correction never creates a user, and never changes an e-mail.
+    """
     data = DataFolder(spark, data_dir)
     after = rectification.rectify_users(data["account_requests"], data.sandbox("nutzer", "geschlecht"))
     corrected = after["nutzer"].join(after[rectification.RECTIFICATION_LOG], "id")
@@ -42,14 +45,20 @@ def rectify_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of all rows that are deleted or changed by erasing the users who asked for it."""
+    """The log of all rows that are deleted or changed by erasing the users who asked for it.
+
+    It names rows by key only, so it can be kept as proof.
+    """
     data = DataFolder(spark, data_dir)
     after = erasure.erase_users(data["account_requests"], data.sandbox(*data.stored_names()), CUTOVER)
     return after[erasure.ERASURE_LOG].drop("version")
 
 
 def purge_messages(spark: SparkSession, data_dir: str, cut_off: datetime = CUTOVER) -> DataFrame:
-    """When each message of an erased user is due for removal, and whether it was removed by ``cut_off``."""
+    """When each message of an erased user is due for removal, and whether it was removed by ``cut_off``.
+
+    Such messages are kept for twelve months, without the user, so that abuse can still be investigated.
+    """
     data = DataFolder(spark, data_dir)
     store = data.sandbox("nutzer", "messages")
     erasure.erase_users(data["account_requests"], store, CUTOVER)
@@ -57,7 +66,10 @@ def purge_messages(spark: SparkSession, data_dir: str, cut_off: datetime = CUTOV
 
 
 def erasure_residue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export records that still name someone who asked for erasure."""
+    """The export records that still name someone who asked for erasure.
+
+    Unless these are removed from the exports, loading them again would bring those people back.
+    """
     data = DataFolder(spark, data_dir)
     return residue.scan_exports(data, data["account_requests"], data.sandbox())["residue"]
 

@@ -13,27 +13,42 @@ from matchlake.sources.sheet import CELLS
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in columns that the model requires."""
+    """The nulls in columns that the model requires.
+
+    Empty text is not null, and passes.
+    """
     return integrity.missing_values(DataFolder(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that share a key which the model declares unique."""
+    """The rows that share a key which the model declares unique.
+
+    Each names the first row of its group, which is the one that a repair would keep.
+    """
     return integrity.duplicate_keys(DataFolder(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids whose parent row is missing."""
+    """The ids whose parent row is missing.
+
+    Parquet does not enforce foreign keys, and inner joins would silently drop such rows.
+    """
     return integrity.dangling_ids(DataFolder(spark, data_dir))
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that exceed the model's length limits."""
+    """The texts that exceed the model's length limits.
+
+    Lengths count code points, as the database that would refuse these texts does.
+    """
     return integrity.long_texts(DataFolder(spark, data_dir))
 
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows and pending requests that break a row condition."""
+    """The stored rows and pending requests that break a row condition.
+
+    These are likes and friendships of oneself, ratings out of range, and pictures without bytes or link.
+    """
     data = DataFolder(spark, data_dir)
     pending = accounts.invalid_requests(data["account_requests"]).withColumn("table_name", F.lit("account_requests"))
     return integrity.broken_checks(data).unionByName(pending)
@@ -45,7 +60,10 @@ def list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_profile_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people who submitted more than one profile picture."""
+    """The people who submitted more than one profile picture.
+
+    The model allows one, and the load keeps the first.
+    """
     return accounts.surplus_profile_pictures(DataFolder(spark, data_dir)["account_requests"])
 
 
@@ -63,35 +81,56 @@ def postal_code_towns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, padding, variety, lengths and packed lists in each column of the raw sheet."""
+    """Gaps, padding, variety, lengths and packed lists in each column of the raw sheet.
+
+    This shows, before a migration, which columns need cleaning and which need splitting.
+    """
     return profiling.text_figures(DataFolder(spark, data_dir)["profile_sheet"], CELLS)
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every e-mail, which inputs know it and which of them would make it a user."""
+    """For every e-mail, which inputs know it and which of them would make it a user.
+
+    The likes and messages of an e-mail known only from the activity export will be skipped.
+    """
     return reconciliation.email_census(DataFolder(spark, data_dir))
 
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names and phone numbers on which the three exports disagree."""
+    """The names and phone numbers on which the three exports disagree.
+
+    The loads settle such conflicts silently, by their order. This shows what that order decides.
+    """
     return reconciliation.conflicts(DataFolder(spark, data_dir))
 
 
 def near_miss_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The XML's unknown e-mails that differ from a known one only in their domain."""
+    """The XML's unknown e-mails that differ from a known one only in their domain.
+
+    The hobby load would give these people a second account. Nothing is merged here.
+    """
     return reconciliation.near_misses(DataFolder(spark, data_dir))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct people in each input and each combination of inputs."""
+    """The estimated number of distinct people in each input and each combination of inputs.
+
+    This sizes a migration in one pass, without shuffling any e-mails.
+    """
     return reconciliation.estimated_overlap(DataFolder(spark, data_dir))
 
 
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that probably belong to one person."""
+    """The groups of accounts that probably belong to one person.
+
+    Accounts are linked by a shared e-mail, phone, or name and birth date. Nothing is merged here.
+    """
     return accounts.duplicate_clusters(DataFolder(spark, data_dir)["nutzer"])
 
 
 def spot_check_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of users from every gender."""
+    """A repeatable random sample of users from every gender.
+
+    Drawing per gender makes sure that a check by hand also sees the rare ones.
+    """
     return accounts.sample_per_gender(DataFolder(spark, data_dir)["nutzer"], size, seed)

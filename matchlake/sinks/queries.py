@@ -19,7 +19,10 @@ from matchlake.storage.scratch import materialize, scratch_folder
 
 
 def dump_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the stored tables to CSV, and measure every column of what is read back."""
+    """Dump the stored tables to CSV, and measure every column of what is read back.
+
+    A figure that differs from the table's own would show that the dump lost something.
+    """
     data = DataFolder(spark, data_dir)
     folder = scratch_folder(spark, "dump")
     write_dump(spark, data, folder)
@@ -27,7 +30,10 @@ def dump_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Migrate the exports into a database, by default an embedded one, and summarise each user from there."""
+    """Migrate the exports into a database, by default an embedded one, and summarise each user from there.
+
+    The database enforces the keys itself, which checks the migration a second time and independently.
+    """
     if database is None:
         with embedded_database(spark) as embedded:
             return materialize(migrate_to_database(spark, data_dir, embedded))

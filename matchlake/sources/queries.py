@@ -15,36 +15,54 @@ from matchlake.sources.sheet import cleaned_cells
 
 
 def clean_contact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet row's e-mail, names, phone digits and birth date."""
+    """Each sheet row's e-mail, names, phone digits and birth date.
+
+    No row is refused here, so the cleaning can be looked over before a load. A value that cannot be read is null.
+    """
     rows = _cleaned_sheet(spark, data_dir)
     return rows.select("seq", "email", "nachname", "vorname", "telefonnummer", "geburtsdatum")
 
 
 def split_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet row's street, house number, postal code and town."""
+    """Each sheet row's street, house number, postal code and town.
+
+    The sheet packs them into one cell. Where a comma is missing, the later parts come out null rather than guessed.
+    """
     return _cleaned_sheet(spark, data_dir).select("seq", "strasse", "hausnummer", "plz", "ort")
 
 
 def normalize_gender_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet row's gender label and its one or two interest labels."""
+    """Each sheet row's gender label and its one or two interest labels.
+
+    Known spellings become one label each. Any other text stays a label of its own, so that no identity is lost.
+    """
     interests = [F.get("interests", index).alias(f"interest_{index + 1}") for index in range(2)]
     return _cleaned_sheet(spark, data_dir).select("seq", "geschlecht", *interests)
 
 
 def parse_hobby_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per hobby rating of the sheet, with its place in the cell."""
+    """One row per hobby rating of the sheet, with its place in the cell.
+
+    Repeats and weights out of range are still there; the load decides about them.
+    """
     ratings = _cleaned_sheet(spark, data_dir).select("seq", F.posexplode("ratings").alias("index", "rating"))
     return ratings.select("seq", (F.col("index") + 1).alias("pos"), "rating.*")
 
 
 def read_hobby_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each XML record's e-mail, names and hobbies, and whether it could be read."""
+    """Each XML record's e-mail, names and hobbies, and whether it could be read.
+
+    A damaged record is marked and does not stop the job.
+    """
     records = parse_hobby_records(DataFolder(spark, data_dir)["hobby_xml"])
     return records.select("seq", "readable", *hobby_record_columns())
 
 
 def read_activity_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user document's owner, times and array lengths, and whether it could be read."""
+    """Each user document's owner, times and array lengths, and whether it could be read.
+
+    The documents are landed as a typed table, and unreadable lines go to a quarantine.
+    """
     data = DataFolder(spark, data_dir)
     return ingest_documents(data.source("activity_docs"), data.sandbox())[DOCUMENTS].select(
         "seq",
@@ -61,7 +79,10 @@ def read_activity_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per like and message of the user documents, with its place and its parsed time."""
+    """One row per like and message of the user documents, with its place and its parsed time.
+
+    The place is kept because it decides which of two duplicates the load stores.
+    """
     elements = unnest_elements(parse_documents(DataFolder(spark, data_dir)["activity_docs"]))
     return elements.select(
         "kind", "seq", "pos", "owner_email", "target_email", "body", "zeitstempel", "conversation_id", "bad_time"

@@ -35,9 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+    """Compute ``rows`` once into Parquet, for rows that many steps read.
 
-    It is slower to write than a checkpoint, but Spark then knows its true size, and can prune its columns.
+    It is slower to write than a checkpoint, but compressed, and Spark knows its size and can prune its columns.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)

@@ -204,23 +204,21 @@ class Draft(Mapping[str, DataFrame]):
         ``audit`` sees the written files first. If it raises, the store stays at its previous version.
         """
         replaced = [t.name for t in declared(self.base) if "id" in t.columns and t.name not in self._kept]
-        actions = [
-            *(partial(self._write, name) for name in self._added),
-            *(partial(self._remember_last_id, name) for name in replaced),
-        ]
-        written = dict(zip(self._added, run_together(self.spark, actions), strict=False))
+        written = dict.fromkeys(self._added)
+        writes = [partial(self._write, name, written) for name in self._added]
+        run_together(self.spark, [*writes, *(partial(self._remember_last_id, name) for name in replaced)])
         snapshot = Snapshot(self.spark, self.version, self._kept | written, self.progress | {job: self.version})
         if audit:
             audit(snapshot)
         self._store.record(snapshot, job)
         return snapshot
 
-    def _write(self, name: str) -> Dataset:
+    def _write(self, name: str, written: dict[str, Dataset]) -> None:
         rows = self._added[name]
         own_schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
         earlier = self._kept[name].folders if name in self._kept else ()
         folder = self._store.write(name, rows, self.version)
-        return Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder))
+        written[name] = Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder))
 
     def _remember_last_id(self, name: str) -> None:
         held = self.base[name].agg(F.max("id")).first()[0] or 0
