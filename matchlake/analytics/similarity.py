@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.analytics.tastes import with_owner_counts
 from matchlake.operators.graph import both_directions
 from matchlake.operators.joins import lookup
 from matchlake.operators.windows import top_per_group
@@ -47,8 +48,8 @@ def similar_users(own_hobbies: DataFrame, count: int = 3, max_enumerated: int =
 
 def _hobby_sets(own_hobbies: DataFrame) -> DataFrame:
     """(nutzer_id, hobbies), each set with its rarest hobby first. A set is no larger than the hobby catalogue."""
-    counted = lookup(own_hobbies, own_hobbies.groupBy("hobby_id").count(), "hobby_id")
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "hobby_id")))["hobby_id"]
+    counted = with_owner_counts(own_hobbies)
+    rarest_first = F.sort_array(F.collect_set(F.struct("owners", "hobby_id")))["hobby_id"]
     users = counted.groupBy("nutzer_id").agg(rarest_first.alias("hobbies"), F.count("*").alias("links"))
     return users.where(F.col("links") >= MIN_HOBBIES).drop("links")
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from matchlake.model import MAX_RATING, MIN_RATING, Tables
 from matchlake.operators.frames import union_all
+from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.storage.scratch import materialize
 
 
 def valid_ratings(tables: Tables) -> DataFrame:
@@ -14,6 +16,12 @@ def valid_ratings(tables: Tables) -> DataFrame:
     return tables["nutzer_hobby_praeferenz"].where(F.col("praeferenz").between(MIN_RATING, MAX_RATING))
 
 
+def with_owner_counts(own_hobbies: DataFrame) -> DataFrame:
+    """Add ``owners`` to each link: how widespread its hobby is."""
+    counts = materialize(own_hobbies.groupBy("hobby_id").agg(F.count("*").alias("owners")))
+    return lookup(own_hobbies, broadcast_if_small(counts), "hobby_id")
+
+
 def with_tastes(users: DataFrame, tables: Tables) -> DataFrame:
     """Add the arrays ``interests`` (gender ids), ``hobbies`` (hobby ids) and ``ratings`` (hobby_id, praeferenz).
 

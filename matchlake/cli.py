@@ -107,6 +107,14 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
+    """A mistyped path would otherwise pass for a store with empty tables, and an erasure for done."""
+    store = Store(spark, args.store)
+    if store.current().version == 0:
+        raise SystemExit(f"nothing has been committed to {store.root}")
+    return store
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(args.requests)
 
@@ -154,50 +162,50 @@ def _load_hobbies(spark: SparkSession, args: Namespace) -> None:
 @_command("load-activity", "activity", "store", "--on-violation", "--time-format")
 def _load_activity(spark: SparkSession, args: Namespace) -> None:
     """Add the documents' likes and messages, and show what became of them."""
-    after = activity.load_activity(args.activity, Store(spark, args.store), args.on_violation, args.time_format)
+    after = activity.load_activity(args.activity, _existing_store(spark, args), args.on_violation, args.time_format)
     after[activity.COUNTS].where(f"version = {after.version}").show()
 
 
 @_command("load-friend-lists", "activity", "store", "--time")
 def _load_friend_lists(spark: SparkSession, args: Namespace) -> None:
     """Add the documents' friend lists as friendships."""
-    friendships.import_friend_lists(args.activity, Store(spark, args.store), args.time)
+    friendships.import_friend_lists(args.activity, _existing_store(spark, args), args.time)
 
 
 @_command("load-friendships", "requests", "store")
 def _load_friendships(spark: SparkSession, args: Namespace) -> None:
     """Carry out friend requests."""
-    friendships.load_friendships(_requests(spark, args), Store(spark, args.store))
+    friendships.load_friendships(_requests(spark, args), _existing_store(spark, args))
 
 
 @_command("load-pictures", "requests", "store")
 def _load_pictures(spark: SparkSession, args: Namespace) -> None:
     """Carry out picture requests."""
-    pictures.load_pictures(_requests(spark, args), Store(spark, args.store))
+    pictures.load_pictures(_requests(spark, args), _existing_store(spark, args))
 
 
 @_command("rectify", "requests", "store")
 def _rectify(spark: SparkSession, args: Namespace) -> None:
     """Carry out users' corrections."""
-    rectification.rectify_users(_requests(spark, args), Store(spark, args.store))
+    rectification.rectify_users(_requests(spark, args), _existing_store(spark, args))
 
 
 @_command("erase", "requests", "store", "--time")
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Delete the accounts that asked for it."""
-    erasure.erase_users(_requests(spark, args), Store(spark, args.store), args.time)
+    erasure.erase_users(_requests(spark, args), _existing_store(spark, args), args.time)
 
 
 @_command("purge", "store", "--time")
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Remove the messages of users who were erased a year ago or more."""
-    erasure.purge_messages(Store(spark, args.store), args.time)
+    erasure.purge_messages(_existing_store(spark, args), args.time)
 
 
 @_command("export", "requests", "store", "output")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a JSON document for each user who asked for their data."""
-    access.export_subjects(Store(spark, args.store).current(), _requests(spark, args), args.output)
+    access.export_subjects(_existing_store(spark, args).current(), _requests(spark, args), args.output)
 
 
 @_command("encrypt-uploads", "requests", "store", "--key-file")
@@ -209,7 +217,7 @@ def _encrypt_uploads(spark: SparkSession, args: Namespace) -> None:
 @_command("check", "store", "output")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """List every row that breaks a rule of the model."""
-    report = Store(spark, args.output).save("check", violations=violations(Store(spark, args.store).current()))
+    report = Store(spark, args.output).save("check", violations=violations(_existing_store(spark, args).current()))
     if broken := report["violations"].groupBy("table_name", "rule").count().collect():
         raise RulesBroken("check failed", {f"{table}.{rule}": count for table, rule, count in broken})
 
@@ -217,45 +225,45 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 @_command("merge-accounts", "store")
 def _merge_accounts(spark: SparkSession, args: Namespace) -> None:
     """Fold accounts that share an e-mail into the first of them."""
-    merge_duplicate_accounts(Store(spark, args.store))
+    merge_duplicate_accounts(_existing_store(spark, args))
 
 
 @_command("diff", "store", "version", "output")
 def _diff(spark: SparkSession, args: Namespace) -> None:
     """Write as Parquet the keys of all rows that differ between an earlier version and the current one."""
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args)
     differences(store.at(args.version), store.current()).write.parquet(args.output)
 
 
 @_command("repair", "store")
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Quarantine the rows that break a rule."""
-    publishing.repair(Store(spark, args.store))
+    publishing.repair(_existing_store(spark, args))
 
 
 @_command("publish", "store", "output")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Make the tables the next version of another store, if they are valid."""
-    publishing.publish(Store(spark, args.store).current(), Store(spark, args.output))
+    publishing.publish(_existing_store(spark, args).current(), Store(spark, args.output))
 
 
 @_command("verify", "store", "output", "--pattern")
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Write the verification reports, and show the totals and verdicts."""
-    reports = verify(Store(spark, args.store).current(), args.pattern, Store(spark, args.output))
+    reports = verify(_existing_store(spark, args).current(), args.pattern, Store(spark, args.output))
     reports["summary"].show(truncate=False, vertical=True)
 
 
 @_command("compact", "store", "datasets")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite datasets that consist of many small files."""
-    maintenance.compact(Store(spark, args.store), *args.datasets)
+    maintenance.compact(_existing_store(spark, args), *args.datasets)
 
 
 @_command("dump", "store", "output")
 def _dump(spark: SparkSession, args: Namespace) -> None:
     """Write the tables as CSV."""
-    csv_dump.write_dump(spark, Store(spark, args.store).current(), args.output)
+    csv_dump.write_dump(spark, _existing_store(spark, args).current(), args.output)
 
 
 @_command("to-database", "store", "url", "--properties", "--resume")
@@ -264,7 +272,9 @@ def _to_database(spark: SparkSession, args: Namespace) -> None:
     target = database.Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
     if not args.resume:
         database.create_tables(spark, target)
-    logger.info("rows in the database: %s", database.write_tables(spark, Store(spark, args.store).current(), target))
+    logger.info(
+        "rows in the database: %s", database.write_tables(spark, _existing_store(spark, args).current(), target)
+    )
 
 
 @_command("stream", "job", "inbox", "store", "--interval")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.tastes import valid_ratings
+from matchlake.analytics.tastes import valid_ratings, with_owner_counts
 from matchlake.learning.evaluation import Evaluation
 from matchlake.model import MAX_RATING, MIN_RATING, Tables
 from matchlake.operators.joins import broadcast_if_small, lookup
@@ -36,7 +36,7 @@ def evaluate_ratings(tables: Tables) -> Evaluation:
     means = rows.groupBy("hobby_id").agg(F.avg("known").alias("hobby_mean"))
     baseline = F.coalesce("hobby_mean", _overall_mean(rows))
     errors = (
-        lookup(predicted, means, "hobby_id")
+        lookup(predicted, broadcast_if_small(means), "hobby_id")
         .withColumn("baseline", baseline)
         .agg(_rmse("predicted").alias("rmse"), _rmse("baseline").alias("baseline_rmse"))
     )
@@ -57,11 +57,10 @@ def predict_ratings(rows: DataFrame, own_hobbies: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame, own_hobbies: DataFrame) -> DataFrame:
     """``owned`` says if the user has the hobby. ``main_hobby``, their most widespread one, stands for their taste."""
-    own_hobbies = own_hobbies.distinct()
-    counted = lookup(own_hobbies, own_hobbies.groupBy("hobby_id").count(), "hobby_id")
-    main = counted.groupBy("nutzer_id").agg(F.max_by("hobby_id", F.struct("count", "hobby_id")).alias("main_hobby"))
-    marked = rows.join(own_hobbies.withColumn("owned", F.lit(True)), ["nutzer_id", "hobby_id"], "left")
-    return lookup(marked.fillna(False, "owned"), main, "nutzer_id")
+    main_hobby = F.max_by("hobby_id", F.struct("owners", "hobby_id")).alias("main_hobby")
+    tastes = with_owner_counts(own_hobbies).groupBy("nutzer_id").agg(main_hobby, F.collect_set("hobby_id").alias("own"))
+    owned = F.coalesce(F.array_contains("own", F.col("hobby_id")), F.lit(False))
+    return lookup(rows, tastes, "nutzer_id").withColumn("owned", owned).drop("own")
 
 
 def _overall_mean(rows: DataFrame) -> Column:

@@ -14,6 +14,11 @@ from matchlake.sql_files import read_sql
 from tests.support import assert_same, frame, rows, run_sql, user, values
 
 
+@pytest.fixture(params=["medium", "odd", "empty"])
+def folder(request, folders):
+    return folders[request.param]
+
+
 @pytest.mark.parametrize("head_size", [1_000, 9])
 def test_partners_are_exact_in_a_town_of_many_blocks(make_data, head_size):
     chance = random.Random(3)
@@ -81,13 +86,13 @@ def test_similar_users_are_the_most_similar_ones(spark, max_enumerated):
         assert sorted(found[person].values()) == [value for value in best if value >= 0.5]
 
 
-def test_active_users_are_within_five_percent(spark, folders):
+def test_active_users_are_within_five_percent(spark, folder):
     actions = "SELECT zeitstempel, liker_id FROM likes UNION ALL SELECT zeitstempel, sending_nutzer_id FROM messages"
     days = defaultdict(list)
-    for time, actor in rows(run_sql(f"FROM ({actions}) WHERE COLUMNS(*) IS NOT NULL", folders["medium"])):
+    for time, actor in rows(run_sql(f"FROM ({actions}) WHERE COLUMNS(*) IS NOT NULL", folder)):
         days[time.date()].append(actor)
 
-    found = rows(queries.approx_active_users(spark, folders["medium"]))
+    found = rows(queries.approx_active_users(spark, folder))
     assert [day for day, *_ in found] == sorted(days)
     for day, action_count, daily, rolling in found:
         recent = {actor for age in range(30) for actor in days.get(day - timedelta(age), [])}
@@ -95,23 +100,22 @@ def test_active_users_are_within_five_percent(spark, folders):
         assert (daily, rolling) == pytest.approx((len({*days[day]}), len(recent)), rel=0.05, abs=2)
 
 
-def test_source_overlap_is_within_five_percent(spark, folders):
-    mentions = rows(run_sql(read_sql("email_mentions"), folders["medium"]))
-    found = rows(quality.approx_source_overlap(spark, folders["medium"]))
+def test_source_overlap_is_within_five_percent(spark, folder):
+    mentions = rows(run_sql(read_sql("email_mentions"), folder))
+    found = rows(quality.approx_source_overlap(spark, folder))
     assert len(found) == 15
     for sources, record_count, people in found:
         emails = [email for place, _, email in mentions if place in sources.split("+")]
         assert (record_count, people) == (len(emails), pytest.approx(len({*emails}), rel=0.05))
-    assert {row[1:] for row in rows(quality.approx_source_overlap(spark, folders["empty"]))} == {(0, 0)}
 
 
-def test_reply_quantiles_are_delays_at_the_right_place(spark, folders):
+def test_reply_quantiles_are_delays_at_the_right_place(spark, folder):
     months = defaultdict(list)
-    for delay, time in rows(run_sql(f"SELECT delay, zeitstempel FROM ({read_sql('reply_delays')})", folders["medium"])):
+    for delay, time in rows(run_sql(f"SELECT delay, zeitstempel FROM ({read_sql('reply_delays')})", folder)):
         if delay is not None:
             months[time.date().replace(day=1)].append(delay)
 
-    found = rows(queries.approx_reply_times(spark, folders["medium"]))
+    found = rows(queries.approx_reply_times(spark, folder))
     assert [row[:2] for row in found] == sorted((month, len(delays)) for month, delays in months.items())
     for month, replies, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -119,6 +123,19 @@ def test_reply_quantiles_are_delays_at_the_right_place(spark, folders):
             assert min(abs(place - share * replies) for place in places) <= 0.01 * replies + 1
 
 
+def test_dominant_users_are_all_large_ones_and_no_small_ones(spark, folder):
+    found = rows(queries.approx_dominant_users(spark, folder))
+    for role, (table, column) in ROLES.items():
+        counts = Counter(person for (person,) in rows(run_sql(f"SELECT {column} FROM {table}", folder)))
+        counts.pop(None, None)
+        total = counts.total()
+        reported = {person: figures for name, person, *figures in found if name == role}
+        assert {person for person, count in counts.items() if count >= 0.005 * total} <= reported.keys()
+        for person, (estimate, role_rows) in reported.items():
+            assert counts[person] >= 0.0025 * total
+            assert (estimate, role_rows) == (pytest.approx(counts[person], abs=0.001 * total), total)
+
+
 def test_dominant_users_stand_out_among_far_more_ids_than_the_sketch_holds(spark):
     total = 400_000
     rule = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 120 = 1 THEN -2 WHEN id % 450 = 2 THEN -3 ELSE id END"

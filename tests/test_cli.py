@@ -1,5 +1,7 @@
 """A store's life as an operator would lead it through the command line."""
 
+import pytest
+
 from matchlake.cli import main
 from matchlake.sinks.csv_dump import read_dump
 from matchlake.sinks.database import read_table
@@ -35,6 +37,11 @@ def test_adopted_tables_are_repaired_published_and_handed_on(spark, folders, tmp
         assert rows(read_table(spark, database, "messages")) == rows(published["messages"])
 
 
+def test_a_mistyped_store_is_an_error(spark, folders, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been committed"):
+        main(["erase", f"{folders['odd']}/account_requests.parquet", str(tmp_path / "typo")], spark)
+
+
 def test_a_query_is_written_and_a_stream_catches_up(spark, folders, tmp_path, store):
     assert main(["query", "find_users", folders["odd"], "--output", str(tmp_path / "found")], spark) == 0
     assert values(spark.read.parquet(str(tmp_path / "found")), "id") == [1, 11]

@@ -1,4 +1,4 @@
-"""Cleaning and parsing of single values."""
+"""Cleaning and parsing of single values. All names, addresses and broken values are made up."""
 
 from datetime import date, timedelta
 

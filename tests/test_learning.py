@@ -38,6 +38,57 @@ def test_ratings_beat_the_hobby_mean_without_seeing_held_out_values(data, store)
     assert predictions(ratings.evaluate_ratings(altered)) == pytest.approx(predictions(evaluation))
 
 
+def test_ratings_recover_planted_tastes_and_cover_unseen_ids(make_data):
+    planted = [(person, hobby, 10 * hobby - 40 * (person % 2)) for person in range(60) for hobby in range(10)]
+    unseen, unusable = [(-7, 2, 0), (3, 902, 0), (500, 500, 0)], [(70, 0, None), (75, 0, 101), (71, 0, 999)]
+    data = make_data(nutzer_hobby_praeferenz=planted + unseen + unusable, nutzer_hobby=[(0, 5), (0, 5), (99, 1)])
+    found = predictions(ratings.evaluate_ratings(data))
+
+    assert found.keys() == {(person, hobby) for person, hobby, _ in planted + unseen if (person + hobby) % 5 == 0}
+    assert all(-100 <= predicted <= 100 for predicted in found.values())
+    # Knowing only each hobby's mean would be off by 20 everywhere.
+    assert all(abs(found[person, hobby] - rating) < 10 for person, hobby, rating in planted if (person, hobby) in found)
+
+
+def test_acceptance_learns_a_planted_rule_and_scores_empty_profiles(make_data):
+    people, blank = range(24), 99
+    earlier, later = TRAIN_UNTIL - timedelta(microseconds=1), TRAIN_UNTIL
+    answered = [
+        (giver, receiver, "accepted" if giver % 2 else "declined", earlier if (giver + receiver) % 3 else later)
+        for giver in people
+        for receiver in people
+        if giver != receiver
+    ]
+    ignored = [
+        (1, 1, "accepted", later),
+        (1, 77, "accepted", later),
+        (1, blank, "Accepted", later),
+        (2, blank, "declined"),
+    ]
+    data = make_data(
+        nutzer=[user(blank), *(user(person, geschlecht_id=person % 2) for person in people)],
+        interessiert_an=[(person, 1) for person in people],
+        likes=[*answered, *ignored, (blank, 1, "declined", later)],
+    )
+    evaluation = acceptance.evaluate_acceptance(data, TRAIN_UNTIL)
+    found = predictions(evaluation)
+    assert found.keys() == {(blank, 1), *(like[:2] for like in answered if like[-1] == later)}
+    assert all(0 <= probability <= 1 for probability in found.values())
+    assert evaluation.metrics["area_under_roc"] > 0.99
+
+
+def test_segments_find_planted_clubs_and_ignore_dangling_links(make_data):
+    clubs = [(person, 10 * (person % 2) + hobby) for person in range(40) for hobby in (0, 1, 2, 3 + person % 3)]
+    data = make_data(
+        nutzer=[user(person) for person in range(42)],
+        hobby=[(hobby, str(hobby)) for hobby in range(20)],
+        nutzer_hobby=[*clubs, clubs[0], (0, 99), (40, 99), (77, 0)],
+    )
+    found = rows(segments.segment_users(data, segments=2), "nutzer_id", "hobby_count", "segment")
+    assert [row[:2] for row in found] == [(person, 4) for person in range(40)]
+    assert {(person % 2, segment) for person, _, segment in found} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_acceptance_ranks_later_likes_without_seeing_their_answers(data):
     evaluation = acceptance.evaluate_acceptance(data, TRAIN_UNTIL)
     accepted, probability = map(np.array, zip(*rows(evaluation.predictions, "accepted", "probability"), strict=True))

@@ -1,5 +1,7 @@
 """The merge rules of the loads, and their behaviour when repeated, split or aborted. All people are made up."""
 
+from collections import Counter
+
 import pytest
 
 from matchlake.errors import LoadAborted
@@ -7,10 +9,12 @@ from matchlake.operators.keys import with_email, with_label
 from matchlake.plans import activity, friendships, pictures
 from matchlake.plans.hobbies import load_hobbies
 from matchlake.plans.profiles import ProfileOptions, load_profiles
+from matchlake.plans.queries import load_differences
 from matchlake.plans.screening import SHEET_QUARANTINE, OnViolation
 from matchlake.plans.summaries import user_overview
+from matchlake.sql_files import read_sql
 from tests.odd_rows import ODD_TABLES, SHEET, request
-from tests.support import NOW, at, document, like, message, rows, sheet_row, user, values, xml_record
+from tests.support import NOW, at, document, like, message, rows, run_sql, sheet_row, user, values, xml_record
 
 LATER = at("2026-01-01")
 
@@ -102,6 +106,17 @@ def test_only_messages_without_a_key_are_doubled_by_a_second_load(make_data):
     ]
 
 
+def test_the_differences_of_all_loads_account_for_every_new_row(spark, folders):
+    found = rows(load_differences(spark, folders["odd"]))
+    sizes = rows(run_sql(read_sql("rerun_loads"), folders["odd"]))
+    added = Counter(table for table, _, change, _ in found if change == "added")
+    assert added == Counter({table: after - before for table, before, after, _ in sizes})
+    assert [row for row in found if row[2] != "added"] == [
+        ("nutzer", "1", "changed", "nachname, telefonnummer, strasse, hausnummer, plz, ort, geschlecht_id"),
+        ("nutzer", "3", "changed", "nachname, vorname, strasse, hausnummer, geschlecht_id"),
+    ]
+
+
 def test_friend_requests_are_stored_once_and_the_rest_explained(make_data):
     data = make_data(**ODD_TABLES)
     store = data.sandbox("nutzer")

@@ -108,6 +108,15 @@ def test_pictures_decrypt_only_with_their_key_and_on_their_row(spark, store):
         decrypted(stored, b"short")
 
 
+def test_every_upload_decrypts_to_its_own_digest(spark, folders):
+    digests = """
+        SELECT DISTINCT request_id, octet_length(picture_bytes) AS plain_length, sha256(picture_bytes) AS plain_sha256
+        FROM account_requests WHERE kind = 'picture'
+    """
+    for folder in (folders["small"], folders["odd"]):
+        assert_same(queries.encrypt_pictures(spark, folder).drop("cipher_bytes"), run_sql(digests, folder))
+
+
 def test_what_could_not_be_done_is_reported(spark, folders, store):
     data = DataFolder(spark, folders["odd"])
     unsearched = residue.scan_exports(data, data["account_requests"], store)["unsearched"]

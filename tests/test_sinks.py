@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from matchlake.model import MODEL, PICTURES, USERS
 from matchlake.sinks import database
 from matchlake.sinks.csv_dump import read_dump, write_dump
+from matchlake.sinks.dialects import dialect_of
 from matchlake.sinks.embedded import embedded_database
 from tests.support import at, rows, user
 
@@ -64,7 +65,7 @@ def test_database_enforces_foreign_keys(spark, make_data):
 
 
 def test_postgresql_gets_the_expression_and_partial_indexes():
-    dialect = database.Database("jdbc:postgresql://db.example/app").dialect
+    dialect = dialect_of("jdbc:postgresql://db.example/app")
     create_users, email_index = dialect.statements(USERS)
     assert "email VARCHAR(320) NOT NULL" in create_users
     assert "REFERENCES geschlecht (id) ON DELETE SET NULL" in create_users
