@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.times import parse_time
 from matchlake.operators.frames import evaluate_once
-from matchlake.operators.ids import number_rows
-from matchlake.sources.file_scan import scanned_file_name
+from matchlake.sources.file_scan import number_within_files, scan_position
+from matchlake.storage.scratch import scratch_table
 
 ACTIVITY_SCHEMA = "seq bigint, file_name string, doc_json string"
 DOCUMENT_FIELDS = """
@@ -90,15 +90,7 @@ def unnest_elements(documents: DataFrame, time_formats: Sequence[str] = (), keep
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(seq, file_name, doc_json) for each non-empty line, numbered by file name and then by place.
-
-    Large files are split across tasks as usual. Within a split, the scan numbers the lines.
-    """
-    lines = spark.read.text(folder, pathGlobFilter="*.{json,jsonl,json.gz,jsonl.gz}").select(
-        scanned_file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("doc_json"),
-    )
-    numbered = number_rows(lines.where("doc_json <> ''"), ["file_name", "split", "line"], "seq")
-    return numbered.select("seq", "file_name", "doc_json")
+    """(file_name, line_no, doc_json) for each non-empty line of a folder's files."""
+    scanned = spark.read.text(folder, pathGlobFilter="*.{json,jsonl,json.gz,jsonl.gz}")
+    lines = number_within_files(scratch_table(scanned.select(*scan_position(), "value")), "line_no")
+    return lines.where("value <> ''").select("file_name", "line_no", F.col("value").alias("doc_json"))

@@ -1,7 +1,7 @@
 """One way to open each of the three exports, whether as its original files or as a Parquet table.
 
 A DataFrame has no order, but the merges depend on the order of the records. Every reader therefore
-returns a ``seq`` column. For files it counts through the file names and then through each file.
+returns a ``seq`` column. For files it rises with the file name and then with the place in the file.
 """
 
 from __future__ import annotations
@@ -9,15 +9,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators.frames import spread
 from matchlake.operators.ids import number_rows
+from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.sources.activity import ACTIVITY_SCHEMA, read_json_lines
 from matchlake.sources.file_scan import Export
-from matchlake.sources.hobby_xml import HOBBY_XML_SCHEMA, read_xml_files
+from matchlake.sources.hobby_xml import HOBBY_XML_SCHEMA
 from matchlake.sources.sheet import SHEET_SCHEMA
 from matchlake.sources.sheet_csv import read_sheet_exports
 from matchlake.sources.workbooks import read_workbooks
+from matchlake.sources.xml_files import read_xml_files
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def read_activity(spark: SparkSession, source: Source) -> Export:
         case "parquet":
             return _table(spark, source, ACTIVITY_SCHEMA)
         case "jsonl":
-            return Export(read_json_lines(spark, source.path))
+            return _in_order(Export(read_json_lines(spark, source.path)), "file_name", "line_no")
     raise ValueError(f"activity cannot be read from {source.format!r}")
 
 
@@ -70,5 +73,10 @@ def _table(spark: SparkSession, source: Source, schema: str) -> Export:
     return Export(spread(spark.read.schema(schema).parquet(source.path)))
 
 
-def _in_order(export: Export, *order: str) -> Export:
-    return Export(number_rows(export.records, order, "seq"), export.refused_files)
+def _in_order(export: Export, file_name: str, place: str) -> Export:
+    """Give each file its own range of ``seq``. Only the file names are sorted, not the records."""
+    files = number_rows(export.records.groupBy(file_name).agg(F.max(place).alias("last_place")), [file_name], "rank")
+    stride = files.agg(F.max("last_place")).first()[0] or 0
+    starts = broadcast_if_small(files.select(file_name, ((F.col("rank") - 1) * stride).alias("seq")))
+    numbered = lookup(export.records, starts, file_name).withColumn("seq", F.col("seq") + F.col(place))
+    return Export(numbered, export.refused_files)

@@ -9,7 +9,7 @@ from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import broadcast_if_small, lookup
@@ -28,8 +28,15 @@ class Export:
     refused_files: DataFrame | None = None
 
 
-def decode_files(spark: SparkSession, folder: str, pattern: str, decode: Decoder, columns: Sequence[str]) -> Export:
-    """Decode every file that matches ``pattern`` into (file_name, place, *columns).
+def decode_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    decode: Decoder,
+    columns: Sequence[str],
+    only: Sequence[str] | None = None,
+) -> Export:
+    """Decode every file that matches ``pattern``, or ``only`` the named ones, into (file_name, place, *columns).
 
     ``decode`` yields each record's place in its file with its texts. If it raises ``ValueError``, even
     after some records, the file gives no rows. Records are passed on in batches while a file is being
@@ -52,6 +59,8 @@ def decode_files(spark: SparkSession, folder: str, pattern: str, decode: Decoder
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
     contents = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    if only is not None:
+        contents = contents.where(scanned_file_name().isin(*only))
     ddl = "file_name string, place bigint, " + ", ".join(f"{column} string" for column, _ in texts)
     decoded = materialize(contents.select(scanned_file_name(), "content").mapInArrow(decode_batches, ddl))
     refused = materialize(decoded.where("reason IS NOT NULL").select("file_name", "reason"))
@@ -62,3 +71,21 @@ def decode_files(spark: SparkSession, folder: str, pattern: str, decode: Decoder
 def scanned_file_name() -> Column:
     """``file_name``: the name of the file that a scanned row comes from. Spark reports it percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def scan_position() -> list[Column]:
+    """``file_name``, ``split`` and ``line``, which counts up by one within a split but starts anywhere."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    return [scanned_file_name(), split, F.monotonically_increasing_id().alias("line")]
+
+
+def number_within_files(scanned: DataFrame, name: str) -> DataFrame:
+    """Replace the ``scan_position`` of materialized rows by their file and their place in it, counted from 1.
+
+    Only one row per split is sorted, so the rows themselves stay where they are.
+    """
+    splits = scanned.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("line").alias("last_line"))
+    last_place = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(splits.select("file_name", "split", (last_place - F.col("last_line")).alias("shift")))
+    placed = lookup(scanned, broadcast_if_small(shifts), ["file_name", "split"])
+    return placed.withColumn(name, F.col("line") + F.col("shift")).drop("split", "line", "shift")

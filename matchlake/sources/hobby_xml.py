@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import BinaryIO
-from xml.etree.ElementTree import ParseError, iterparse, tostring
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.contact import email_key, name_parts
 from matchlake.functions.text import tidy
 from matchlake.operators.frames import evaluate_once
-from matchlake.sources.file_scan import Export, decode_files
 
 HOBBY_XML_SCHEMA = "seq bigint, file_name string, user_xml string"
 HOBBIES_PER_RECORD = 5
@@ -26,7 +21,7 @@ _ENVELOPE_SCHEMA = f"user array<{_USER}>, _corrupt_record string"
 _ENVELOPE_OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 _CDATA = r"<!\[CDATA\[(.*?)]]>"
-_REMARK = r"<!--(?>.*?--)>|<\?.*?\?>"
+_REMARK = r"<!--(?>[\t\r\n\x20-\x{10ffff}]*?--)>|<\?.*?\?>"
 _TAG_NAME = r"(?:user|email|name|hobbies|hobby)(?=[\s/>])"
 _TAG_IN_OTHER_CASE = rf"(</?)(?!{_TAG_NAME})((?i){_TAG_NAME})"
 # The look-ahead passes quickly over plain text and lower-case tags.
@@ -55,16 +50,6 @@ def parse_hobby_records(records: DataFrame, max_hobbies: int = HOBBIES_PER_RECOR
     )
 
 
-def read_xml_files(spark: SparkSession, folder: str) -> Export:
-    """(file_name, record_no, user_xml) for each ``user`` child of a file's root element.
-
-    A file that is not well-formed is refused whole. Spark's own file reader cannot decide that: it accepts
-    a file that was cut off between two records.
-    """
-    export = decode_files(spark, folder, "*.xml", _user_elements, ["user_xml"])
-    return Export(export.records.withColumnRenamed("place", "record_no"), export.refused_files)
-
-
 def _parse(xml: Column) -> Column:
     """``from_xml``, held to the XML standard where it is lenient.
 
@@ -79,21 +64,3 @@ def _parse(xml: Column) -> Column:
 
 def _text(element: Column) -> Column:
     return F.get(element["_VALUE"], 0)
-
-
-def _user_elements(file: BinaryIO) -> Iterator[tuple[int, list[str]]]:
-    open_elements, count = [], 0
-    try:
-        for event, element in iterparse(file, events=("start", "end")):
-            if event == "start":
-                open_elements.append(element)
-                continue
-            open_elements.pop()
-            if len(open_elements) == 1:
-                open_elements[0].remove(element)
-                if element.tag == "user":
-                    count, element.tail = count + 1, None
-                    # A carriage return can only have come from a character entity, and has to stay one.
-                    yield count, [tostring(element, encoding="unicode").replace("\r", "&#13;")]
-    except (LookupError, ParseError) as error:
-        raise ValueError(f"not well-formed: {error}") from error

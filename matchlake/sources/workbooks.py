@@ -59,10 +59,12 @@ class _FirstSheet:
     def __init__(self, archive: ZipFile):
         self._archive = archive
         book = fromstring(archive.read("xl/workbook.xml"))
+        # The standard has two namespaces. Naming the one in use is several times faster than a wildcard.
+        self._namespace = book.tag.removesuffix("workbook")
         link = [value for name, value in book.findall(".//{*}sheet")[0].items() if name.endswith("}id")][0]
         targets = {item.get("Id"): item.get("Target") for item in self._part("xl/_rels/workbook.xml.rels")}
         self._path = posixpath.join("xl", targets[link]).lstrip("/")
-        self._shared_texts = [_rich_text(item) for item in self._part("xl/sharedStrings.xml")]
+        self._shared_texts = [self._rich_text(item) for item in self._part("xl/sharedStrings.xml")]
         self._date_styles = _date_styles(self._part("xl/styles.xml"))
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
         self._day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
@@ -73,7 +75,7 @@ class _FirstSheet:
         for _, element in iterparse(self._archive.open(self._path)):
             if element.tag.endswith("}row"):
                 number, column, texts = int(element.get("r", number + 1)), 0, {}
-                for cell in element.iterfind("{*}c"):
+                for cell in element.findall(self._namespace + "c"):
                     column = _column_number(cell.get("r", "")) or column + 1
                     texts[column] = self._text(cell)
                 yield number, texts
@@ -85,8 +87,8 @@ class _FirstSheet:
     def _text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(_rich_text(item) for item in cell)
-        value = cell.findtext("{*}v")
+            return "".join(map(self._rich_text, cell))
+        value = cell.findtext(self._namespace + "v")
         if not value or kind == "e":
             return None
         if kind == "s":
@@ -95,10 +97,10 @@ class _FirstSheet:
             return f"{self._day_zero + timedelta(days=float(value)):%d.%m.%Y}"
         return value
 
-
-def _rich_text(item: Element) -> str:
-    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
-    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    def _rich_text(self, item: Element) -> str:
+        runs = (item, *item.findall(self._namespace + "r"))
+        text = "".join(run.findtext(self._namespace + "t", "") for run in runs)
+        return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
 def _date_styles(styles: Element) -> set[str]:

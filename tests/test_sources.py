@@ -6,12 +6,13 @@ from zipfile import ZipFile
 
 import pytest
 
-from matchlake.sources.activity import parse_documents, read_json_lines, unnest_elements
-from matchlake.sources.exports import Source, read_profiles
-from matchlake.sources.hobby_xml import parse_hobby_records, read_xml_files
+from matchlake.sources.activity import parse_documents, unnest_elements
+from matchlake.sources.exports import Source, read_activity, read_profiles
+from matchlake.sources.hobby_xml import parse_hobby_records
 from matchlake.sources.ingest import REFUSED_FILES, UNREADABLE_LINES, ingest, ingest_documents
 from matchlake.sources.sheet_csv import read_sheet_exports
 from matchlake.sources.workbooks import read_workbooks
+from matchlake.sources.xml_files import read_xml_files
 from tests.support import document, frame, like, message, rows, settings, values, xml_record
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -94,13 +95,30 @@ def test_a_damaged_xml_file_is_refused_whole(spark, tmp_path, store):
         f"{first}text<user><email>Ö&#13;b</email></user></users>".encode("latin-1")
     )
     (tmp_path / "nobody.xml").write_text("<users/>")
-    (tmp_path / "cut-between.xml").write_text(f"<users>{first}")
-    (tmp_path / "junk.xml").write_text(f"<users>{first}</users>junk")
+    damaged = {
+        "cut-between.xml": f"<users>{first}",
+        "declared-inside.xml": f'<users>{first}<?xml version="1.0"?>{first}</users>',
+        "end-tag-after.xml": f"<users>{first}</users></user>",
+        "junk.xml": f"<users>{first}</users>junk",
+        "not-utf-8.xml": "<users><user>ö</user></users>",
+        "opened-twice.xml": f"<users>{first}<users>{first}</users>",
+    }
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content.encode("latin-1"))
     ingested = ingest(read_xml_files(spark, str(tmp_path)), store, "records")
 
     records = parse_hobby_records(ingested["records"])
     assert rows(records, "file_name", "record_no", "email") == [("good ä.xml", 1, "a"), ("good ä.xml", 2, "ö\rb")]
-    assert values(ingested[REFUSED_FILES], "file_name") == ["cut-between.xml", "junk.xml"]
+    assert values(ingested[REFUSED_FILES], "file_name") == list(damaged)
+
+
+def test_a_large_xml_file_is_split_and_never_read_whole(spark, tmp_path):
+    records = "\r\n".join(xml_record(number, f"ö{number}")[2] for number in range(1, 201))
+    (tmp_path / "large.xml").write_bytes(f'\ufeff<?xml version="1.0" ?>\n<users>{records}</users>\n'.encode())
+    (tmp_path / "un+usual %.xml").write_text("<users><!-- </user> --><user><email>a</email></user></users>")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.sources.binaryFile.maxLength": "997"}):
+        found = rows(parse_hobby_records(read_xml_files(spark, str(tmp_path)).records), "record_no", "email")
+    assert found == [(1, "a"), *((number, f"ö{number}") for number in range(1, 201))]
 
 
 def test_only_one_well_formed_object_is_readable(make_data, store):
@@ -138,7 +156,8 @@ def test_json_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     (tmp_path / "B.jsonl").write_text("\r\n".join(lines[:200]) + "\n\n")
     (tmp_path / "a.jsonl.gz").write_bytes(gzip.compress("\n".join(lines[200:]).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert rows(read_json_lines(spark, str(tmp_path)), "seq", "doc_json") == list(enumerate(lines, 1))
+        found = rows(read_activity(spark, Source(str(tmp_path), "jsonl")).records, "seq", "line_no", "doc_json")
+    assert found == list(zip(range(1, 301), [*range(1, 201), *range(1, 101)], lines, strict=True))
 
 
 def test_workbook_cells_of_every_type_become_text(spark, tmp_path):
