@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.tastes import valid_ratings
+from matchlake.functions.sketches import distinct_in_union, distinct_sketch
 from matchlake.functions.times import utc_day
 from matchlake.model import DECLINED, Tables
 from matchlake.operators.frames import union_all
@@ -20,8 +21,6 @@ ROLES = {
     "sender": ("messages", "sending_nutzer_id"),
     "receiver": ("messages", "receiving_nutzer_id"),
 }
-# 2^14 registers give a standard error below 1%.
-SKETCH_PRECISION = 14
 
 
 def contacts(likes: DataFrame, messages: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def active_users(likes: DataFrame, messages: DataFrame, days: int = 30) -> DataF
         actions.toDF("actor", "time")
         .dropna()
         .groupBy(utc_day("time").alias("day"))
-        .agg(F.count("*").alias("actions"), F.hll_sketch_agg("actor", SKETCH_PRECISION).alias("actors"))
+        .agg(F.count("*").alias("actions"), distinct_sketch("actor").alias("actors"))
     )
     same_day = F.col("age") == 0
     return (
@@ -90,7 +89,7 @@ def active_users(likes: DataFrame, messages: DataFrame, days: int = 30) -> DataF
         .agg(
             F.max(F.when(same_day, F.col("actions"))).alias("action_count"),
             F.max(F.when(same_day, F.hll_sketch_estimate("actors"))).alias("daily_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("actors")).alias(f"users_{days}_days"),
+            distinct_in_union("actors").alias(f"users_{days}_days"),
         )
         .where("action_count IS NOT NULL")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.frames import union_all
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.storage.scratch import materialize, scratch_table
 
 EDGES_PER_CHUNK = 10_000
@@ -25,7 +25,7 @@ def star_edges(keyed: DataFrame, having: str = "true") -> DataFrame:
     connects nothing unless its rows meet the SQL aggregate condition ``having``.
     """
     keys = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.expr(f"min(id) < max(id) AND {having} AS links"))
-    tied = lookup(keyed, keys.where("links"), "key", "inner")
+    tied = lookup(keyed, broadcast_if_small(materialize(keys.where("links"))), "key", "inner")
     return tied.where("id <> first_id").select("id", "first_id")
 
 

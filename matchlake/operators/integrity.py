@@ -6,7 +6,7 @@ Every function checks those model tables that the given mapping holds. Rows are
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,8 @@ from matchlake.functions.contact import email_key
 from matchlake.functions.rules import any_of, exceeds, names_where, row_key
 from matchlake.model import Table, Tables, UniqueKey, declared, referrers
 from matchlake.operators.frames import union_all
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.storage.scratch import materialize
 
 Faults = Mapping[str, Column]
 
@@ -67,7 +68,7 @@ def long_texts(tables: Tables) -> DataFrame:
 
 def rows_sharing(rows: DataFrame, key: UniqueKey) -> DataFrame:
     """(id, first_id, group_size) for each row that shares ``key`` with another."""
-    return lookup(_key_values(rows, key), _shared_values(rows, key), key.columns, "inner").drop(*key.columns)
+    return _rows_of_groups(_key_values(rows, key), _shared_values(rows, key), key.columns).drop(*key.columns)
 
 
 def repeated_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -78,17 +79,21 @@ def repeated_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
 def duplicate_keys(tables: Tables) -> DataFrame:
     """(table_name, rule, row_key, first_row_key, group_size) for each row that shares a unique key."""
 
-    def finding(table: Table, rule: str, first: Column) -> list[Column | str]:
-        return [*_identity(table), F.lit(rule).alias("rule"), first.alias("first_row_key"), "group_size"]
-
-    findings = []
-    for table in declared(tables):
+    def of_key(table: Table, key: UniqueKey | None) -> DataFrame:
         rows = tables[table.name]
-        repeated = lookup(rows, repeated_primary_keys(rows, table), table.primary_key, "inner")
-        findings.append(repeated.select(finding(table, "primary_key", row_key(table.primary_key))))
-        for key in table.unique_keys:
-            findings.append(rows_sharing(rows, key).select(finding(table, key.rule, row_key(["first_id"]))))
-    return union_all(findings).select("table_name", "rule", "row_key", "first_row_key", "group_size")
+        if key:
+            rule, sharing, first = key.rule, rows_sharing(rows, key), ["first_id"]
+        else:
+            sharing = _rows_of_groups(rows, repeated_primary_keys(rows, table), table.primary_key)
+            rule, first = "primary_key", table.primary_key
+        name, own_key = _identity(table)
+        return sharing.select(
+            name, F.lit(rule).alias("rule"), own_key, row_key(first).alias("first_row_key"), "group_size"
+        )
+
+    present = declared(tables)
+    searches = [partial(of_key, table, key) for table in present for key in (None, *table.unique_keys)]
+    return union_all(run_together(tables[present[0].name].sparkSession, searches))
 
 
 def dangling_ids(tables: Tables) -> DataFrame:
@@ -156,6 +161,11 @@ def _shared_values(rows: DataFrame, key: UniqueKey) -> DataFrame:
     return groups.agg(F.min("id").alias("first_id"), F.count("*").alias("group_size")).where("group_size > 1")
 
 
+def _rows_of_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shared keys are usually few, however many rows have them, and then the rows need no second shuffle."""
+    return lookup(rows, broadcast_if_small(materialize(groups)), key, "inner")
+
+
 def _identity(table: Table) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), row_key(table.primary_key).alias("row_key")]
 

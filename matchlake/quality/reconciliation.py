@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.contact import email_key
+from matchlake.functions.sketches import distinct_in_union, distinct_sketch
 from matchlake.functions.text import empty_to_null
 from matchlake.model import Tables
 from matchlake.operators.frames import literal_frame
@@ -17,8 +18,6 @@ from matchlake.sources.people import DOCS, SHEET, SOURCES, STORED, XML, person_r
 from matchlake.storage.scratch import materialize
 
 COMPARED_FIELDS = ("nachname", "vorname", "telefonnummer")
-# 2^14 registers give a standard error below 1%.
-SKETCH_PRECISION = 14
 
 
 def email_census(inputs: Tables) -> DataFrame:
@@ -83,7 +82,7 @@ def estimated_overlap(inputs: Tables) -> DataFrame:
     """
     records = person_records(inputs)
     sketches = records.groupBy("source").agg(
-        F.count("email").alias("records"), F.hll_sketch_agg("email", SKETCH_PRECISION).alias("people")
+        F.count("email").alias("records"), distinct_sketch("email").alias("people")
     )
     members = [
         {"sources": "+".join(combination), "source": source}
@@ -97,6 +96,6 @@ def estimated_overlap(inputs: Tables) -> DataFrame:
         .groupBy("sources")
         .agg(
             F.zeroifnull(F.sum("records")).alias("record_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("people", True)).alias("approx_people"),
+            distinct_in_union("people").alias("approx_people"),
         )
     )

@@ -21,3 +21,9 @@ def test_query_runs_and_matches_its_statement(request, results, folders, name, f
     result = results[request.node.nodeid].result()
     if name in sql_names():
         assert_same(result, run_sql(read_sql(name), folders[folder]))
+
+
+@pytest.mark.parametrize("name", ["hobbies_per_user", "interest_listing", "multi_interest_users"])
+def test_sorted_report_comes_in_the_order_of_its_statement(spark, folders, name):
+    result = QUERIES[name](spark, folders["small"]).collect()
+    assert [row.asDict() for row in result] == run_sql(read_sql(name), folders["small"]).to_pylist()
