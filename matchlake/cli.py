@@ -260,6 +260,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(_existing_store(spark, args), *args.datasets)
 
 
+@_command("superseded", "store")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the current version no longer needs. A store published from this one still may."""
+    print(*_existing_store(spark, args).superseded_folders(), sep="\n")
+
+
 @_command("dump", "store", "output")
 def _dump(spark: SparkSession, args: Namespace) -> None:
     """Write the tables as CSV."""

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load has more generated classes than the default of 100, which each streaming batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The state of the match stream grows with all likes ever seen, and must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

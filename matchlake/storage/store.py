@@ -111,6 +111,19 @@ class Store:
             draft.replace(name, rows)
         return draft.commit(job)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only earlier versions or failed jobs used. Deleted rows live on in them."""
+        current = self.current()
+        needed = {folder for dataset in current.datasets.values() for folder in dataset.folders}
+        written = [
+            f"{self.root}/data/{name}/{attempt}"
+            for name in files.list_names(self.spark, f"{self.root}/data")
+            for attempt in files.list_names(self.spark, f"{self.root}/data/{name}")
+            # A later version's folders may belong to a job that is still running.
+            if int(attempt.partition("-")[0]) <= current.version
+        ]
+        return [folder for folder in written if folder not in needed]
+
     def child(self, name: str) -> Store:
         """A store in a subfolder, for work that the readers of this one should not see yet."""
         return type(self)(self.spark, f"{self.root}/{name}")

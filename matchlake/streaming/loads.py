@@ -14,7 +14,7 @@ from matchlake.operators.merge import stamped
 from matchlake.plans.activity import stage_activity
 from matchlake.plans.profiles import PROFILE_FIELDS
 from matchlake.plans.screening import SHEET_QUARANTINE, OnViolation, admit, screen_sheet
-from matchlake.privacy.erasure import stage_erasure, users_to_erase
+from matchlake.privacy.erasure import stage_erasure, stage_report_erasure, users_to_erase
 from matchlake.storage.store import Draft, Store
 from matchlake.streaming.batches import commit_batches
 from matchlake.streaming.upserts import UpsertTable
@@ -55,6 +55,7 @@ def erase_users(requests: DataFrame, target: Store, interval: str | None = None)
         erased = users_to_erase(batch, draft[USERS.name], datetime.now(timezone.utc))
         if not erased.isEmpty():
             stage_erasure(draft, erased)
+        stage_report_erasure(draft, batch)
 
     return commit_batches(requests, target, "stream_erasures", stage, interval)
 

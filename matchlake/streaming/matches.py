@@ -25,8 +25,8 @@ def announce_matches(
 ) -> StreamingQuery:
     """Append to the dataset ``MATCHES``, exactly once, each pair whose two likes are at most ``period`` apart.
 
-    Either like may arrive however late, so the state store keeps two times per pair for good. Beyond what
-    executors hold in memory, use Spark's RocksDB state store.
+    Either like may arrive however late, so the state store keeps two times per pair for good. It should
+    be Spark's RocksDB store, as in ``get_session``.
     """
     time, by_first = F.col("zeitstempel"), F.col("liker_id") < F.col("liked_nutzer_id")
     pairs = (

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import RulesBroken
 from matchlake.model import MODEL
+from matchlake.plans import activity
 from matchlake.privacy import access, encryption, erasure, queries, rectification, residue
 from matchlake.sources.data_folder import DataFolder
 from matchlake.sql_files import read_sql
 from tests.odd_rows import request
-from tests.support import NOW, assert_same, at, frame, rows, run_sql, user, values
+from tests.support import NOW, assert_same, at, document, frame, like, rows, run_sql, user, values
 
 KEY, OTHER_KEY = b"0123456789abcdef", b"fedcba9876543210"
 
@@ -44,6 +45,19 @@ def test_erasure_reaches_every_table_and_retention_counts_from_the_first_erased_
     assert values(erasure.purge_messages(store, at("2030-01-01"))["messages"], "id") == [3]
 
 
+def test_erasure_also_clears_the_reports_of_someone_who_never_became_a_user(make_data):
+    likes = [like(" GHOST@x.test"), like("other@x.test"), like(None)]
+    data = make_data(
+        nutzer=[user(1)],
+        activity_docs=[document(1, "u1@x.test", likes=likes)],
+        account_requests=[request(1, "erase", "ghost@x.test")],
+    )
+    store = data.sandbox("nutzer")
+    activity.load_activity(data.source("activity_docs"), store)
+    after = erasure.erase_users(data["account_requests"], store, NOW)
+    assert values(after[activity.SKIPPED], "email") == [None, "other@x.test"]
+
+
 def test_the_final_search_notices_an_id_that_was_left(spark, make_data):
     erased = frame(spark, "id bigint, deleted_at timestamp", [(1, NOW)])
     with pytest.raises(RulesBroken, match=r"messages \(1\)"):

@@ -43,6 +43,9 @@ def test_appending_keeps_earlier_files_and_versions(spark, store):
     assert len(compacted["hobby"].inputFiles()) == 1
     assert values(compacted["hobby"], "id") == [1, 2]
 
+    store.write("hobby", compacted["hobby"], version=compacted.version + 1)
+    assert store.superseded_folders() == list(second.datasets["hobby"].folders)
+
 
 def test_the_id_of_a_deleted_row_is_not_given_out_again(make_data):
     store = make_data(messages=[(1,), (9,)]).sandbox("messages")
