@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchlake.concurrency import run_together
 from matchlake.functions.contact import email_key
 from matchlake.functions.rules import any_of, exceeds, names_where, row_key
-from matchlake.model import Table, Tables, UniqueKey, declared, referrers
+from matchlake.model import MODEL, Table, Tables, UniqueKey, declared, referrers
 from matchlake.operators.frames import union_all
 from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.storage.scratch import materialize
@@ -102,7 +102,7 @@ def dangling_ids(tables: Tables) -> DataFrame:
     All columns that point at the same parent share one join.
     """
     findings = []
-    for parent in declared(tables):
+    for parent in MODEL.values():
         pointers = [
             tables[table.name].selectExpr(
                 f"'{table.name}' AS table_name",

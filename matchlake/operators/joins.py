@@ -19,7 +19,7 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` so that adaptive execution can always split a hot key across tasks.
+    """Join ``rows`` to ``table`` so that adaptive execution can split a hot key across tasks.
 
     ``on`` names columns of both sides, or maps columns of ``rows`` to those of ``table``. The result has
     the columns of ``rows`` and the other columns of ``table``.

@@ -1,4 +1,4 @@
-"""Decoding a folder of files that Spark has no reader for, one file at a time on the executors."""
+"""What the file readers share: decoding on the executors, refusing files, and keeping the order of records."""
 
 from __future__ import annotations
 
