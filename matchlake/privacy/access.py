@@ -75,8 +75,9 @@ def _documents(tables: Tables, requests: DataFrame, max_part_bytes: int) -> Data
     lists = [column for column in entries.columns if column != "subject"]
 
     size = F.octet_length(F.to_json(F.struct(*lists)))
-    sizes = entries.groupBy("subject").agg(F.ceil(F.sum(size) / max_part_bytes).alias("parts"))
-    placed = lookup(entries, sizes, "subject").withColumn("part", F.pmod(F.xxhash64(*lists), "parts") + 1)
+    sizes = materialize(entries.groupBy("subject").agg(F.ceil(F.sum(size) / max_part_bytes).alias("parts")))
+    part = F.pmod(F.xxhash64(*lists), "parts") + 1
+    placed = lookup(entries, broadcast_if_small(sizes), "subject").withColumn("part", part)
     contents = placed.groupBy("subject", "part").agg(*(F.sort_array(F.collect_list(n)).alias(n) for n in lists))
 
     numbers = F.explode(F.sequence(F.lit(1), "parts")).alias("part")

@@ -77,6 +77,16 @@ def test_only_a_frame_measured_as_small_is_broadcast(spark, max_bytes, broadcast
         assert ("Broadcast" in final_plan(joined)) is broadcast
 
 
+@pytest.mark.parametrize(("max_bytes", "kept"), [(32, 2), (31, 5)])
+def test_a_prefilter_with_too_many_keys_keeps_every_row(spark, max_bytes, kept):
+    assert spark.range(5).transform(joins.prefilter(spark.range(2), max_bytes)).count() == kept
+
+
+def test_a_shared_key_gives_one_edge_per_row(spark):
+    keyed = frame(spark, "id bigint, key string", [*((n, "hot") for n in range(50)), (60, "alone"), (61,), (62,)])
+    assert rows(graph.star_edges(keyed)) == [(n, 0) for n in range(1, 50)]
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     best = windows.top_per_group(spark.range(100, numPartitions=4).withColumn("g", F.col("id") % 2), ["g"], ["id"], 2)
     assert "Partial" in final_plan(best).split("Exchange")[-1]
