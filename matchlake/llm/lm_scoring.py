@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ BLOCK_BYTES = 2 * 1024 * 1024
 NGRAMS_PER_SHARD = 1_000_000
 
 _ADDED_COUNT = 0.5
-# The hash of the token that ends each text. It is the greatest, so it is the last of a block's unigrams.
+# The hash of the token that ends each text.
 _END = np.iinfo(np.uint64).max
 _SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -65,15 +66,13 @@ def score_documents(
     shards = shard_count(documents.sparkSession, tokens, NGRAMS_PER_SHARD)
     counts = [_corpus_counts(blocks, length, shards) for length in range(1, order + 1)]
     vocabulary = counts[0].selectExpr("zeroifnull(sum(known))").first()[0]
-    return (
-        blocks.groupBy("block")
-        .cogroup(union_all(counts).drop("known").groupBy("block"))
-        .applyInArrow(lambda block, answers: _score(block, answers, order, prior, train_tokens, vocabulary), _SCORES)
-    )
+    score = partial(_score, order=order, prior=prior, shards=shards, total=train_tokens, vocabulary=vocabulary)
+    answered = blocks.groupBy("block").cogroup(union_all(counts).drop("known").groupBy("block"))
+    return answered.applyInArrow(lambda block, answers: score(block, answers), _SCORES)
 
 
 def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per block and shard, the training counts of the block's n-grams of one length, in the order of their hashes.
+    """Per block and shard, the training counts of the block's n-grams of one length, in the order of asking.
 
     ``known`` adds up to the number of distinct n-grams in training.
     """
@@ -107,7 +106,7 @@ class _Tokens:
         self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct hashes of the n-grams, and for each occurrence its number among them and its end.
+        """The distinct hashes of the n-grams, and for each occurrence its number among them and its end.
 
         An end token stands before each text too, and no n-gram reaches further back than that.
         """
@@ -115,7 +114,15 @@ class _Tokens:
         for _ in range(1, length):
             hashes = chain(np.roll(hashes, 1), self._hashes)
         ends = np.flatnonzero(self._place >= length - 2)
-        return *np.unique(hashes[ends], return_inverse=True), ends
+        numbers, distinct = pd.factorize(hashes[ends], size_hint=len(ends))
+        return distinct, numbers, ends
+
+
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block sends its n-grams and gets their counts, and in that order their shards."""
+    owners = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
+    return order, owners[order].view(np.int64)
 
 
 def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -124,21 +131,21 @@ def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterato
             tokens = _Tokens(texts)
             hashes, numbers, ends = tokens.ngrams(length)
             counts = np.bincount(numbers[np.asarray(trained.values)[tokens.text[ends]]], minlength=len(hashes))
-            owners = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+            sent, owners = _by_shard(hashes, shards)
             bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
             yield pa.record_batch(
                 {
                     "block": pa.repeat(block, len(bounds) - 1),
                     "shard": owners[bounds[:-1]],
-                    "hashes": lists_of(hashes.view(np.int64), bounds),
-                    "counts": lists_of(counts.astype(np.int32), bounds),
+                    "hashes": lists_of(hashes[sent].view(np.int64), bounds),
+                    "counts": lists_of(counts[sent].astype(np.int32), bounds),
                 }
             )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     hashes, bounds = flatten(questions["hashes"])
-    numbers = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    numbers = pd.factorize(hashes, size_hint=len(hashes))[0]
     totals = np.bincount(numbers, flatten(questions["counts"])[0]).astype(np.int64)
     known = np.zeros(len(questions), np.int64)
     known[0] = np.count_nonzero(totals)
@@ -146,12 +153,14 @@ def _answer(questions: pa.Table) -> pa.Table:
     return pa.table({"block": questions["block"], "shard": questions["shard"], "counts": counts, "known": known})
 
 
-def _score(block: pa.Table, answers: pa.Table, order: int, prior: float, total: int, vocabulary: int) -> pa.Table:
+def _score(
+    block: pa.Table, answers: pa.Table, order: int, prior: float, shards: int, total: int, vocabulary: int
+) -> pa.Table:
     tokens = _Tokens(block["texts"][0])
     counts, _ = flatten(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
-    symbols, levels = _levels(tokens, counts, order)
+    symbols, levels = _levels(tokens, counts, order, shards)
     base = (levels[0].counts + _ADDED_COUNT) / (total + _ADDED_COUNT * (vocabulary + 1))
-    automaton = BackoffAutomaton(levels, base, len(base) - 1, prior)
+    automaton = BackoffAutomaton(levels, base, symbols[-1], prior)
     starts = bounds_of(tokens.counts)[:-1]
     return pa.table(
         {
@@ -166,16 +175,16 @@ def _score(block: pa.Table, answers: pa.Table, order: int, prior: float, total:
     )
 
 
-def _levels(tokens: _Tokens, counts: np.ndarray, order: int) -> tuple[np.ndarray, list[NGrams]]:
+def _levels(tokens: _Tokens, counts: np.ndarray, order: int, shards: int) -> tuple[np.ndarray, list[NGrams]]:
     """A block's tokens as symbols, and its n-grams of each length with their share of ``counts``."""
     levels = []
     symbols = shorter = np.zeros(len(tokens.text), np.int64)
     for length in range(1, order + 1):
         hashes, numbers, ends = tokens.ngrams(length)
         symbols = numbers if length == 1 else symbols
-        example = np.empty(len(hashes), np.int64)
+        example, own = np.empty((2, len(hashes)), np.int64)
         example[numbers] = ends
-        own, counts = np.split(counts, [len(hashes)])
+        own[_by_shard(hashes, shards)[0]], counts = np.split(counts, [len(hashes)])
         levels.append(NGrams(own, symbols[example], shorter[example - 1], shorter[example]))
         shorter = np.zeros_like(shorter)
         shorter[ends] = numbers

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from matchlake.llm.arrays import bounds_of
+from matchlake.llm.arrays import bounds_of, expand
 
 HASH_SEED = 42
 
 _SPACE = ord(" ")
+_LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 # Byte translations that turn ASCII white space into spaces; the second also turns A-Z into a-z.
 AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 LOWER_CASE = AS_WRITTEN.lower()
@@ -41,7 +42,8 @@ class Words:
 
     def phrase_hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The XXH64 of each of those phrases."""
-        return _hash_slices(self.data.tobytes(), self.offsets[starts], self.offsets[stops] - 1)
+        data, ranges = self.data.tobytes(), zip(memoryview(self.offsets[starts]), memoryview(self.offsets[stops] - 1))
+        return np.fromiter((xxh64_intdigest(data[a:b], HASH_SEED) for a, b in ranges), np.uint64, len(starts))
 
     def encode(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A number for each word, equal for equal words, and the ``data`` and ``offsets`` of the distinct words."""
@@ -52,9 +54,15 @@ class Words:
         return encoded.indices.to_numpy(), data, offsets
 
     def hashes(self) -> np.ndarray:
-        """The XXH64 of each word."""
-        numbers, data, offsets = self.encode()
-        return _hash_slices(data.tobytes(), offsets[:-1], offsets[1:] - 1)[numbers]
+        """A 64-bit hash of each word: the sum of its pieces of eight bytes, each scrambled together with its place."""
+        sizes = np.diff(self.offsets)
+        pieces = (sizes + 7) >> 3
+        word, place = expand(pieces)
+        unaligned = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        values = unaligned[self.offsets[word] + 8 * place] & _LOW_BYTES.take(sizes[word] - 8 * place, mode="clip")
+        salts = _scramble(np.arange(1, pieces.max(initial=0) + 1, dtype=np.uint64))
+        sums = np.cumsum(_scramble(values ^ salts[place]))[np.cumsum(pieces) - 1]
+        return np.diff(sums, prepend=np.uint64(0))
 
 
 def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -65,6 +73,8 @@ def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _hash_slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    hashes = (xxh64_intdigest(data[a:b], HASH_SEED) for a, b in zip(memoryview(starts), memoryview(stops)))
-    return np.fromiter(hashes, np.uint64, len(starts))
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The output function of SplitMix64."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
