@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.frames import spread
-from matchlake.operators.joins import broadcast_if_small
+from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.operators.windows import top_per_group
 from matchlake.storage.scratch import scratch_table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,6 +49,16 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """Of each ``label``, the ``size`` rows with the smallest ``draw``, a 64-bit hash, with their ``place`` from 1.
+
+    A class's size tells below which hash twice as many rows lie, so a task ranks only those, however large the class.
+    """
+    counts = broadcast_if_small(finish_step(rows.groupBy(label).count()))
+    likely = lookup(rows, counts, label).where(F.col("draw") / 2.0**64 + 0.5 <= (2 * size + 50) / F.col("count"))
+    return top_per_group(likely.drop("count"), [label], ["draw"], size)
+
+
 def shard_count(spark: SparkSession, items: int, items_per_shard: int) -> int:
     """Enough shards to keep each near ``items_per_shard`` at most, and to give every core one."""
     return max(math.ceil(items / items_per_shard), spark.sparkContext.defaultParallelism)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import map_text_blocks, utf8_of
-from matchlake.llm.corpus import one_per_id, texts_of, without
+from matchlake.llm.corpus import finish_step, one_per_id, sample_per_class, texts_of, without
 from matchlake.llm.subword_bags import SubwordClassifier, fit_classifier
 from matchlake.operators.frames import literal_frame
-from matchlake.operators.windows import top_per_group
 
 THRESHOLD = 0.5
 EXAMPLES_PER_CLASS = 1000
@@ -35,7 +34,7 @@ def train_toxicity_model(
     draw, size = F.xxhash64(F.lit(seed), "text"), F.octet_length("text")
     described = texts.select("doc_id", draw.alias("draw"), size.alias("size"))
     distinct = described.join(known, "doc_id").groupBy("toxic", "draw", "size").agg(F.min("doc_id").alias("doc_id"))
-    drawn = top_per_group(distinct, ["toxic"], ["draw", "doc_id"], examples_per_class).collect()
+    drawn = sample_per_class(finish_step(distinct), "toxic", examples_per_class).collect()
 
     chosen, room = [], max_sample_bytes
     for row in sorted(drawn, key=lambda row: (row.place, row.toxic)):
