@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.times import parse_time
 from matchlake.operators.frames import evaluate_once
-from matchlake.sources.file_scan import number_within_files, scan_position
+from matchlake.sources.file_scan import name_pattern, number_within_files, scan_position
 from matchlake.storage.scratch import scratch_table
 
 ACTIVITY_SCHEMA = "seq bigint, file_name string, doc_json string"
@@ -17,12 +17,15 @@ DOCUMENT_FIELDS = """
     _id: string, name: string, phone: string, createdAt: string, updatedAt: string,
     friends: array<string>,
     likes: array<struct<liked_email: string, status: string, timestamp: string>>,
-    messages: array<struct<conversation_id: bigint, receiver_email: string, message: string, timestamp: string>>
+    messages: array<struct<conversation_id: string, receiver_email: string, message: string, timestamp: string>>
 """
 
 LIKE = "like"
 MESSAGE = "message"
 
+_TYPED_NUMBER = r'\A\{\s*"\$number(?:Long|Int)"\s*:\s*"(-?[0-9]+)"\s*}\z'
+# The years 1 to 9999.
+_MILLIS_OF_YEARS = (-62_135_596_800_000, 253_402_300_799_999)
 _END_MARK = "matchlake_end_of_line"
 _ENVELOPE_SCHEMA = f"items array<struct<{DOCUMENT_FIELDS}, {_END_MARK}: boolean>>, _corrupt_record string"
 _STRICT_JSON = {
@@ -41,7 +44,8 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"items":['), "doc_json", F.lit(f',{{"{_END_MARK}":true}}]}}'))
     parsed = evaluate_once(lines, "_envelope", F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
-    complete = F.isnull("_envelope._corrupt_record") & F.get("_envelope.items", 1)[_END_MARK]
+    at_end = (F.array_size("_envelope.items") == 2) & F.get("_envelope.items", 1)[_END_MARK]
+    complete = F.isnull("_envelope._corrupt_record") & at_end
     content = F.when(complete, F.get("_envelope.items", 0))
     return parsed.select(
         *(column for column in lines.columns if column != "doc_json"),
@@ -59,13 +63,14 @@ def unnest_elements(documents: DataFrame, time_formats: Sequence[str] = (), keep
     """One row per like and message of the parsed ``documents``, which lose their ``doc`` column.
 
     Adds kind, pos (from 1 within the array), owner_email, target_email, body, conversation_id, time_text,
-    zeitstempel and bad_time, which marks a time that is written but cannot be read. With ``keep_empty``, a
+    zeitstempel and bad_time, which marks a time that is written but cannot be read. ``bad_number`` is the text of
+    such a conversation id. Both may come in the typed wrappers of a database backup. With ``keep_empty``, a
     document without elements stays as one row whose kind is null.
     """
 
     def elements(array: str, kind: str, target: str, body: str) -> Column:
         def element(item: Column, index: Column) -> Column:
-            conversation = item["conversation_id"] if kind == MESSAGE else F.lit(None).cast("bigint")
+            conversation = item["conversation_id"] if kind == MESSAGE else F.lit(None).cast("string")
             return F.struct(
                 F.lit(kind).alias("kind"),
                 (index + 1).alias("pos"),
@@ -85,12 +90,32 @@ def unnest_elements(documents: DataFrame, time_formats: Sequence[str] = (), keep
     rows = owned.select(*others, "owner_email", F.inline_outer("_elements"))
     if not keep_empty:
         rows = rows.where("kind IS NOT NULL")
-    timed = rows.withColumn("zeitstempel", parse_time(F.col("time_text"), time_formats))
-    return timed.withColumn("bad_time", F.expr("zeitstempel IS NULL AND coalesce(time_text, '') <> ''"))
+    number = F.col("conversation_id")
+    decoded = rows.withColumns(
+        {
+            "zeitstempel": _time_value(F.col("time_text"), time_formats),
+            "conversation_id": _whole_number(number),
+            "bad_number": F.when(_whole_number(number).isNull(), number),
+        }
+    )
+    return decoded.withColumn("bad_time", F.expr("zeitstempel IS NULL AND coalesce(time_text, '') <> ''"))
+
+
+def _whole_number(value: Column) -> Column:
+    """A number written as 36, "36" or {"$numberLong": "36"}, or else null."""
+    return F.when(value.startswith("{"), F.regexp_extract(value, _TYPED_NUMBER, 1)).otherwise(value).try_cast("bigint")
+
+
+def _time_value(value: Column, formats: Sequence[str]) -> Column:
+    """A time written as text, or as {"$date": ...} around ISO text or milliseconds since 1970, or else null."""
+    inner = F.get_json_object(value, "$['$date']")
+    millis = F.when(~value.rlike(r'"\$date"\s*:\s*"'), _whole_number(inner))
+    typed = F.coalesce(parse_time(inner), F.timestamp_millis(F.when(millis.between(*_MILLIS_OF_YEARS), millis)))
+    return F.when(value.startswith("{"), typed).otherwise(parse_time(value, formats))
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, line_no, doc_json) for each non-empty line of a folder's files."""
-    scanned = spark.read.text(folder, pathGlobFilter="*.{json,jsonl,json.gz,jsonl.gz}")
+    scanned = spark.read.text(folder, pathGlobFilter=name_pattern("jsonl"))
     lines = number_within_files(scratch_table(scanned.select(*scan_position(), "value")), "line_no")
     return lines.where("value <> ''").select("file_name", "line_no", F.col("value").alias("doc_json"))

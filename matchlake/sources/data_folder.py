@@ -18,12 +18,15 @@ from matchlake.storage import files
 from matchlake.storage.scratch import scratch_folder
 from matchlake.storage.store import Snapshot, Store
 
+# Model tables whose rows a data folder keeps under another name, for the jobs that ask for them.
+KEPT_APART = {"bild": "stored_pictures", "freundschaften": "stored_friendships"}
 SCHEMAS = {
     "profile_sheet": SHEET_SCHEMA,
     "hobby_xml": HOBBY_XML_SCHEMA,
     "activity_docs": ACTIVITY_SCHEMA,
     "account_requests": REQUEST_SCHEMA,
     **{name: table.schema for name, table in MODEL.items()},
+    **{kept_as: MODEL[name].schema for name, kept_as in KEPT_APART.items()},
 }
 _COSTLY_TO_PARSE = ("hobby_xml", "activity_docs")
 
@@ -65,6 +68,10 @@ class DataFolder(Mapping[str, DataFrame]):
         """The names of the model tables that the folder holds."""
         return [name for name in self if name in MODEL]
 
+    def whole_model(self) -> dict[str, DataFrame]:
+        """All ten tables, with the pictures and friendships that the folder keeps apart."""
+        return {name: self[name if name in self else KEPT_APART.get(name, name)] for name in MODEL}
+
     def adopt_into(self, store: Store, *names: str) -> Snapshot:
         """Make the named tables part of a store, without copying them."""
         draft = store.begin()

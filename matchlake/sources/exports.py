@@ -15,7 +15,7 @@ from matchlake.operators.frames import spread
 from matchlake.operators.ids import number_rows
 from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.sources.activity import ACTIVITY_SCHEMA, read_json_lines
-from matchlake.sources.file_scan import Export
+from matchlake.sources.file_scan import Export, unopened_files
 from matchlake.sources.hobby_xml import HOBBY_XML_SCHEMA
 from matchlake.sources.sheet import SHEET_SCHEMA
 from matchlake.sources.sheet_csv import read_sheet_exports
@@ -65,7 +65,8 @@ def read_activity(spark: SparkSession, source: Source) -> Export:
         case "parquet":
             return _table(spark, source, ACTIVITY_SCHEMA)
         case "jsonl":
-            return _in_order(Export(read_json_lines(spark, source.path)), "file_name", "line_no")
+            export = Export(read_json_lines(spark, source.path), unopened_files(spark, source.path, "jsonl"))
+            return _in_order(export, "file_name", "line_no")
     raise ValueError(f"activity cannot be read from {source.format!r}")
 
 

@@ -12,10 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlake.operators.frames import literal_frame
 from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.storage.files import file_sizes
 from matchlake.storage.scratch import materialize
 
 ROWS_PER_BATCH = 10_000
+# The endings of each format's file names, and the formats in which each export comes.
+ENDINGS = {
+    "xlsx": (".xlsx",),
+    "csv": (".csv",),
+    "xml": (".xml",),
+    "jsonl": (".json", ".jsonl", ".ndjson", ".json.gz", ".jsonl.gz", ".ndjson.gz"),
+}
+_EXPORTS = (("xlsx", "csv"), ("xml",), ("jsonl",))
 
 Decoder = Callable[[BinaryIO], Iterator[tuple[int, Sequence[str | None]]]]
 
@@ -28,15 +38,42 @@ class Export:
     refused_files: DataFrame | None = None
 
 
+def name_pattern(file_format: str) -> str:
+    """The glob for the files of a format, with their ending in any case."""
+    endings = ("".join(f"[{c}{c.upper()}]" for c in ending) for ending in ENDINGS[file_format])
+    return f"*{{{','.join(endings)}}}"
+
+
+def unopened_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """(file_name, reason) for each entry of a folder that a scan for ``file_format`` passes over.
+
+    Markers such as ``_SUCCESS`` are not listed, nor are files of the other two exports, which may share the folder.
+    """
+    others = [name for export in _EXPORTS if file_format not in export for name in export]
+    foreign = tuple(ending for name in others for ending in ENDINGS[name])
+
+    def reason(name: str, size: int | None) -> str | None:
+        hidden = name.startswith(("_", "."))
+        if size is None or not name.endswith(ENDINGS[file_format]):
+            return None if hidden or name.endswith(foreign) else f"not a file of the format {file_format}"
+        if hidden:
+            return "hidden by its name"
+        return None if size else "empty file"
+
+    reasons = {name: reason(name.lower(), size) for name, size in file_sizes(spark, folder).items()}
+    listed = [{"file_name": name, "reason": text} for name, text in reasons.items() if text]
+    return literal_frame(spark, listed, "file_name string, reason string")
+
+
 def decode_files(
     spark: SparkSession,
     folder: str,
-    pattern: str,
+    file_format: str,
     decode: Decoder,
     columns: Sequence[str],
     only: Sequence[str] | None = None,
 ) -> Export:
-    """Decode every file that matches ``pattern``, or ``only`` the named ones, into (file_name, place, *columns).
+    """Decode every file of a format, or ``only`` the named ones, into (file_name, place, *columns).
 
     ``decode`` yields each record's place in its file with its texts. If it raises ``ValueError``, even
     after some records, the file gives no rows. Records are passed on in batches while a file is being
@@ -58,14 +95,17 @@ def decode_files(
                 for rows in batched(rows_of(file_name.as_py(), content.as_py()), ROWS_PER_BATCH):
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
-    contents = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    contents = spark.read.format("binaryFile").option("pathGlobFilter", name_pattern(file_format)).load(folder)
     if only is not None:
         contents = contents.where(scanned_file_name().isin(*only))
     ddl = "file_name string, place bigint, " + ", ".join(f"{column} string" for column, _ in texts)
-    decoded = materialize(contents.select(scanned_file_name(), "content").mapInArrow(decode_batches, ddl))
+    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    too_large = contents.where(~fits).select(scanned_file_name(), F.lit("too large to be read by one task"))
+    decoded = materialize(contents.where(fits).select(scanned_file_name(), "content").mapInArrow(decode_batches, ddl))
     refused = materialize(decoded.where("reason IS NOT NULL").select("file_name", "reason"))
     names = broadcast_if_small(refused.select("file_name"))
-    return Export(lookup(decoded.drop("reason"), names, "file_name", "left_anti"), refused)
+    records = lookup(decoded.drop("reason"), names, "file_name", "left_anti")
+    return Export(records, refused.union(too_large).union(unopened_files(spark, folder, file_format)))
 
 
 def scanned_file_name() -> Column:

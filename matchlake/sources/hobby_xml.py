@@ -21,12 +21,14 @@ _ENVELOPE_SCHEMA = f"user array<{_USER}>, _corrupt_record string"
 _ENVELOPE_OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 _CDATA = r"<!\[CDATA\[(.*?)]]>"
-_REMARK = r"<!--(?>[\t\r\n\x20-\x{10ffff}]*?--)>|<\?.*?\?>"
+_REMARK = r"<!--(?>[\t\r\n\x20-\x{10ffff}]*?--)>|(?:\A<\?xml\s|<\?(?!(?i:xml)[\s?])).*?\?>"
 _TAG_NAME = r"(?:user|email|name|hobbies|hobby)(?=[\s/>])"
 _TAG_IN_OTHER_CASE = rf"(</?)(?!{_TAG_NAME})((?i){_TAG_NAME})"
 # The look-ahead passes quickly over plain text and lower-case tags.
 _IRREGULAR_MARKUP = f"(?s)(?=</?[a-z]*+[!?A-Z])(?:{_CDATA}|{_REMARK}|{_TAG_IN_OTHER_CASE})"
 _MARGIN = r"\s*+(?:<!\[CDATA\[]]>\s*+)*+"
+# Once remarks have become empty CDATA sections, a real one outside the root could no longer be told from them.
+_CDATA_OUTSIDE = rf"(?s)\A(?:\s|{_REMARK})*+<!\[CDATA\[|]]>(?:\s|{_REMARK})*+\z"
 _ONLY_USER = rf"(?s)\A{_MARGIN}<user(?=[\s/>])(?:[^<]*/|.*</user\s*)>{_MARGIN}\z"
 
 
@@ -57,7 +59,8 @@ def _parse(xml: Column) -> Column:
     splits a text at a comment, so comments become empty CDATA sections. And it stops reading where the root
     ends, so the record is put inside an envelope.
     """
-    plain = F.regexp_replace(xml, _IRREGULAR_MARKUP, "<![CDATA[$1]]>$2$3$3")
+    misplaced = xml.contains("<![CDATA[]]>") & xml.rlike(_CDATA_OUTSIDE)
+    plain = F.when(~misplaced, F.regexp_replace(xml, _IRREGULAR_MARKUP, "<![CDATA[$1]]>$2$3$3"))
     wrapped = F.concat(F.lit(f"<{_ENVELOPE}>"), F.regexp_extract(plain, _ONLY_USER, 0), F.lit(f"</{_ENVELOPE}>"))
     return F.from_xml(wrapped, _ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS)
 

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.rules import names_where
 from matchlake.functions.text import blank_to_null
 from matchlake.operators.joins import broadcast_if_small, lookup
-from matchlake.sources.file_scan import Export, scanned_file_name
+from matchlake.sources.file_scan import Export, name_pattern, scan_position, scanned_file_name, unopened_files
 from matchlake.sources.sheet import CELLS, HEADERS, MISSING_COLUMNS, REQUIRED_CELLS
 from matchlake.storage.scratch import materialize
 
 
-def read_sheet_exports(spark: SparkSession, folder: str, separator: str = ",", max_columns: int = 32) -> Export:
+def read_sheet_exports(spark: SparkSession, folder: str, separator: str = ",") -> Export:
     """(workbook, sheet_row, eight cells) for each record below a header. Blank cells are null.
 
     All files are read by position in one scan, however many layouts there are. Each file's first record
-    then says where its columns are. A file is refused if it lacks a required column or is wider than
-    ``max_columns``.
+    then says where its columns are. A file is refused if it lacks a required column.
     """
-    positions = [f"c{position}" for position in range(max_columns + 1)]
+    positions = [f"c{position}" for position in range(_widest_header(spark, folder, separator))]
     reader = spark.read.schema(", ".join(f"{position} string" for position in positions))
-    scanned = reader.csv(folder, sep=separator, escape='"', multiLine=True, pathGlobFilter="*.csv")
+    scanned = reader.csv(folder, sep=separator, escape='"', multiLine=True, pathGlobFilter=name_pattern("csv"))
     # A multi-line file is never split, so its records get consecutive numbers.
     place = F.monotonically_increasing_id().alias("place")
     records = materialize(scanned.select(scanned_file_name(), place, F.array(*positions).alias("texts")))
@@ -31,9 +30,7 @@ def read_sheet_exports(spark: SparkSession, folder: str, separator: str = ",", m
         F.min("place").alias("header_place"), F.min_by("texts", "place").alias("header")
     )
     missing = names_where({cell: F.isnull(cell) for cell in REQUIRED_CELLS})
-    reason = F.when(F.get("header", max_columns).isNotNull(), f"more than {max_columns} columns").when(
-        F.size(missing) > 0, F.concat(F.lit(MISSING_COLUMNS), F.array_join(missing, ", "))
-    )
+    reason = F.when(F.size(missing) > 0, F.concat(F.lit(MISSING_COLUMNS), F.array_join(missing, ", ")))
     located = headers.withColumns({cell: _position(cell) for cell in CELLS})
     layouts = materialize(located.withColumn("reason", reason).drop("header"))
 
@@ -43,7 +40,25 @@ def read_sheet_exports(spark: SparkSession, folder: str, separator: str = ",", m
         F.expr("place - header_place + 1").alias("sheet_row"),
         *(blank_to_null(F.get("texts", cell)).alias(cell) for cell in CELLS),
     )
-    return Export(rows, layouts.where("reason IS NOT NULL").select("file_name", "reason"))
+    refused = layouts.where("reason IS NOT NULL").select("file_name", "reason")
+    return Export(rows, refused.union(unopened_files(spark, folder, "csv")))
+
+
+def _widest_header(spark: SparkSession, folder: str, separator: str) -> int:
+    """At least as many columns as any file's header has. A header ends with the first line that closes its quotes."""
+    lines = spark.read.text(folder, pathGlobFilter=name_pattern("csv")).where("trim(value) <> ''")
+    # A quote in the middle of a cell opens nothing.
+    stray = rf'(?<=[^"\Q{separator}\E])"(?=[^"\Q{separator}\E])'
+    measured = lines.select(
+        *scan_position(),
+        F.regexp_count(F.regexp_replace("value", stray, ""), F.lit('"')).alias("quotes"),
+        F.regexp_count("value", F.lit(rf"\Q{separator}\E")).alias("separators"),
+    )
+    in_order = Window.partitionBy("file_name").orderBy("line")
+    so_far = measured.where("split = 0").withColumns({n: F.sum(n).over(in_order) for n in ("quotes", "separators")})
+    headers = so_far.where("quotes % 2 = 0").groupBy("file_name").agg(F.min("separators").alias("separators"))
+    first_lines = so_far.groupBy("file_name").agg(F.min("separators"))
+    return (headers.union(first_lines).agg(F.max("separators")).first()[0] or 0) + 1
 
 
 def _position(cell: str) -> Column:

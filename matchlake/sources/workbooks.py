@@ -34,7 +34,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> Export:
 
     A workbook that is damaged or lacks a required column is refused.
     """
-    export = decode_files(spark, folder, "*.xlsx", _profile_rows, CELLS)
+    export = decode_files(spark, folder, "xlsx", _profile_rows, CELLS)
     cells = [blank_to_null(F.col(cell)).alias(cell) for cell in CELLS]
     rows = export.records.select(F.col("file_name").alias("workbook"), F.col("place").alias("sheet_row"), *cells)
     return Export(rows, export.refused_files)

@@ -27,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int | None]:
+    """The bytes of each entry of a folder, or of a single file, by name. A subfolder has None."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location)
+    return {entry.getPath().getName(): entry.getLen() if entry.isFile() else None for entry in entries}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

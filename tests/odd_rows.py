@@ -204,5 +204,14 @@ ODD_TABLES = {
         (11, -4, "declined", later(seconds=1.9)),
         (-4, 11, "accepted", T),
     ],
+    "stored_pictures": [
+        (10, b"\xff\x00", True, None, 9),
+        (9, b"", True, None, 9),
+        (2, None, True, None, 9),
+        (3, None, None, "link", 9),
+        (4, b"\xfe\x00", False, None, 8),
+        (5, b"\xff\x00", False, None, None),
+    ],
+    "stored_friendships": [(1, 3, "accepted"), (3, 1, "accepted"), (1, 1, "accepted"), (1, 77, "accepted"), (8, 11)],
     "messages": [(number, *values) for number, values in enumerate(MESSAGES, 1)],
 }

@@ -6,6 +6,8 @@ from zipfile import ZipFile
 
 import pytest
 
+from matchlake.plans.migration import Sources, migrate, staging_area
+from matchlake.plans.screening import OnViolation
 from matchlake.sources.activity import parse_documents, unnest_elements
 from matchlake.sources.exports import Source, read_activity, read_profiles
 from matchlake.sources.hobby_xml import parse_hobby_records
@@ -13,7 +15,7 @@ from matchlake.sources.ingest import REFUSED_FILES, UNREADABLE_LINES, ingest, in
 from matchlake.sources.sheet_csv import read_sheet_exports
 from matchlake.sources.workbooks import read_workbooks
 from matchlake.sources.xml_files import read_xml_files
-from tests.support import document, frame, like, message, rows, settings, values, xml_record
+from tests.support import NOW, at, document, frame, like, message, rows, settings, values, xml_record
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 SHARED_TEXTS = ["E-Mail", "Geschlecht", "Interessiert an", "Geburtsdatum", "Telefon"]
@@ -56,6 +58,9 @@ def test_only_one_well_formed_user_element_is_readable(spark):
         "<user><email>a</email></user>junk",
         "<user><email>a</email></user><user></user>",
         "<user/><other/>",
+        "<user><email>a</email><?xml version='1.0'?></user>",
+        "<![CDATA[]]><user><email>a</email></user>",
+        "<user><email>a</email></user><![CDATA[]]>",
         "<user><email>a&nbsp;</email></user>",
         "<user><email>a & b</email></user>",
         "<user><email>a</email><!-- a -- b --></user>",
@@ -102,6 +107,8 @@ def test_a_damaged_xml_file_is_refused_whole(spark, tmp_path, store):
         "junk.xml": f"<users>{first}</users>junk",
         "not-utf-8.xml": "<users><user>ö</user></users>",
         "opened-twice.xml": f"<users>{first}<users>{first}</users>",
+        "same-attribute.xml": f"<users a='1' a='2'>{first}</users>",
+        "zero-bytes.xml": "",
     }
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content.encode("latin-1"))
@@ -112,9 +119,17 @@ def test_a_damaged_xml_file_is_refused_whole(spark, tmp_path, store):
     assert values(ingested[REFUSED_FILES], "file_name") == list(damaged)
 
 
-def test_a_large_xml_file_is_split_and_never_read_whole(spark, tmp_path):
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '\N{BYTE ORDER MARK}<?xml version="1.0" ?>\n<users>',
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?><users>',
+        "<!-- nightly export -->\n<users version='2' note=\"a > b\" >",
+    ],
+)
+def test_a_large_xml_file_is_split_and_never_read_whole(spark, tmp_path, opening):
     records = "\r\n".join(xml_record(number, f"ö{number}")[2] for number in range(1, 201))
-    (tmp_path / "large.xml").write_bytes(f'\ufeff<?xml version="1.0" ?>\n<users>{records}</users>\n'.encode())
+    (tmp_path / "large.xml").write_bytes(f"{opening}{records}</users>\n".encode())
     (tmp_path / "un+usual %.xml").write_text("<users><!-- </user> --><user><email>a</email></user></users>")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.sources.binaryFile.maxLength": "997"}):
         found = rows(parse_hobby_records(read_xml_files(spark, str(tmp_path)).records), "record_no", "email")
@@ -200,17 +215,15 @@ def test_csv_columns_are_found_by_each_file_s_header(spark, tmp_path):
         'Interessiert an,"Straße Nr, PLZ, Ort",Geschlecht,E-Mail\n ,"x\ny",w,007\n', "utf-8"
     )
     (tmp_path / "c.csv").write_text("Telefon,Geschlecht\n1,m\n")
-    (tmp_path / "d.csv").write_text("E-Mail,Geschlecht,Interessiert an,x,Telefon\na,m,w,x,1\n")
-    export = read_sheet_exports(spark, str(tmp_path), max_columns=4)
+    (tmp_path / "d.CSV").write_text(f'"two\nlines",Geschlecht{"," * 37}Interessiert an,E-Mail\nx,m{"," * 37}w,a\n')
+    export = read_sheet_exports(spark, str(tmp_path))
     assert rows(export.records, "workbook", "sheet_row", "email", "gender", "interest", "address") == [
         ("a.csv", 2, ' a "b", c', "m", "w", None),
         ("a.csv", 3, None, None, None, None),
         ("b.csv", 2, "007", "w", None, "x\ny"),
+        ("d.CSV", 2, "a", "m", "w", None),
     ]
-    assert rows(export.refused_files) == [
-        ("c.csv", "missing columns: email, interest"),
-        ("d.csv", "more than 4 columns"),
-    ]
+    assert rows(export.refused_files) == [("c.csv", "missing columns: email, interest")]
 
 
 def test_sources_name_their_format(spark):
@@ -218,3 +231,37 @@ def test_sources_name_their_format(spark):
     assert Source.parse("/in/day=1") == Source("/in/day=1", "parquet")
     with pytest.raises(ValueError, match="xml"):
         read_profiles(spark, Source("/in", "xml"))
+
+
+def test_a_migration_from_workbooks_loads_or_reports_every_file(spark, tmp_path, store):
+    books, hobbies, documents = folders = [tmp_path / name for name in ("books", "hobbies", "documents")]
+    for folder in folders:
+        folder.mkdir()
+        (folder / "_SUCCESS").touch()
+    for name in ("A.XLSX", "_b.xlsx"):
+        write_workbook(books / name, HEADER_ROW + '<row><c t="s"><v>5</v></c></row>')
+    (books / "c.xls").write_text("an older format")
+    (books / "huge.xlsx").write_bytes(bytes(100_001))
+    (hobbies / "empty.xml").touch()
+    (documents / "b.ndjson").write_text(document(1, "kim@x.test", messages=[message("kim@x.test", "note")])[2])
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100000"}):
+        published = migrate(Sources.of_files(*map(str, folders)), store, NOW, OnViolation.QUARANTINE)
+    assert values(published["nutzer"], "email") == ["kim@x.test"]
+    assert values(published["messages"], "content") == ["note"]
+    refused = staging_area(store).current()[REFUSED_FILES]
+    assert values(refused, "file_name") == ["_b.xlsx", "c.xls", "empty.xml", "huge.xlsx"]
+
+
+def test_typed_values_are_decoded_and_a_bad_one_marks_only_its_element(spark):
+    sent = [
+        message("b", "plain", "17.03.2024 07:39", 36),
+        message("b", "quoted", {"$date": "2024-03-17T07:39:00.000Z"}, "36"),
+        message("b", "wrapped", {"$date": {"$numberLong": "1710661140000"}}, {"$numberLong": "36"}),
+        message("b", "bad", {"$date": {"$numberLong": "9" * 18}}, 3.5),
+    ]
+    documents = parse_documents(frame(spark, "activity_docs", [document(1, "a", messages=sent)]))
+    elements = unnest_elements(documents, ["dd.MM.yyyy HH:mm"])
+    assert rows(elements, "pos", "zeitstempel", "conversation_id", "bad_time", "bad_number") == [
+        *((pos, at("2024-03-17 07:39"), 36, False, None) for pos in (1, 2, 3)),
+        (4, None, None, True, "3.5"),
+    ]
