@@ -6,6 +6,7 @@ shows how often strangers would. Agreement on a rare value so counts for much, a
 
 No pairs are compared. A combination of a record's values is conclusive if agreeing on it proves a match even
 though all the record's other values differ. The records that share a conclusive combination are linked.
+So are records with the same full name whose e-mails differ in one letter, unless their birth dates differ.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ FIELDS = (*PERSONAL_FIELDS, "nachname", "telefonnummer", "address")
 ACCENTED, PLAIN = "àáâäçèéêëìíîïñòóôöùúûü", "aaaaceeeeiiiinoooouuuu"
 # An e-mail whose records agree less often than this is shared by several people.
 MIN_AGREEMENT_OF_OWN_EMAIL = 0.25
+# By the mail standard. Longer text is no address that someone mistyped.
+MAX_MAILBOX_LENGTH = 64
 
 
 def link_identities(inputs: Tables, min_probability: float = 0.9) -> DataFrame:
@@ -47,10 +50,28 @@ def link_identities(inputs: Tables, min_probability: float = 0.9) -> DataFrame:
     # Before any evidence, the odds that two records are one person are about one to the number of records.
     needed = math.log(total * min_probability / (1 - min_probability))
     keys = _weighed_combinations(nodes, _agreement_rates(agreement), needed)
-    people = lookup(nodes, connected_components(star_edges(keys, having="bool_or(conclusive)")), "id")
+    typos = star_edges(_typo_keys(nodes), having="min(geburtsdatum) <=> max(geburtsdatum)")
+    people = lookup(nodes, connected_components(star_edges(keys, having="bool_or(conclusive)").union(typos)), "id")
     return people.selectExpr("source", "record_id", "email", "coalesce(component, id) AS person_id")
 
 
+def _typo_keys(nodes: DataFrame) -> DataFrame:
+    """(id, key, geburtsdatum): a record's name with its own e-mail, whole and less each letter before the @.
+
+    A wrong, missing, added or swapped letter leaves one key in common. Digits stay, since they tell namesakes apart.
+    """
+    named = nodes.where("id = xxhash64(email)").dropna(subset=["email", "vorname", "nachname"])
+    places = f"explode(sequence(0, if(instr(email, '@') <= {MAX_MAILBOX_LENGTH + 1}, instr(email, '@'), 0)))"
+    variant = "concat(left(email, place - 1), substr(email, place + 1))"
+    return (
+        named.select("id", "email", "vorname", "nachname", "geburtsdatum")
+        .distinct()
+        .withColumn("place", F.expr(places))
+        .where(r"place = 0 OR substr(email, place, 1) RLIKE r'\p{L}'")
+        .selectExpr("id", f"xxhash64(vorname, nachname, {variant}) AS key", "geburtsdatum")
+    )
+
+
 def _comparable(records: DataFrame) -> DataFrame:
     """The fields as text that is free of the differences which typing and keyboards cause."""
     return records.select(

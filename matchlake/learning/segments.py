@@ -17,8 +17,6 @@ from matchlake.storage.scratch import materialize
 
 # k-means ends in a local optimum that depends on its start, so the best of several starts is kept.
 STARTS = 4
-# This bounds the size of the centres. Rarer hobbies do not steer the grouping, but count in every distance.
-MAX_DIMENSIONS = 2**16
 
 
 def segment_users(tables: Tables, segments: int = 8) -> DataFrame:
@@ -37,7 +35,8 @@ def segment_users(tables: Tables, segments: int = 8) -> DataFrame:
 
 def _cluster(sets: DataFrame, segments: int) -> DataFrame:
     """Add ``segment`` to the distinct hobby sets, each of which weighs as much as its number of users."""
-    counted = CountVectorizer(inputCol="hobbies", outputCol="has", vocabSize=MAX_DIMENSIONS).fit(sets).transform(sets)
+    hobbies = sets.select(F.explode("hobbies")).distinct().count()
+    counted = CountVectorizer(inputCol="hobbies", outputCol="has", vocabSize=hobbies).fit(sets).transform(sets)
     vectors = Normalizer(inputCol="has", outputCol="features").transform(counted)
     starts = [KMeans(k=segments, weightCol="users", predictionCol="segment", seed=seed) for seed in range(STARTS)]
     models = run_together(sets.sparkSession, [partial(start.fit, vectors) for start in starts])

@@ -144,7 +144,8 @@ def test_identities_survive_typos_new_names_and_moves_but_households_stay_apart(
             "address": f"{word() if changed == 2 else street} 1, 01067",
         }
         sheet.append(sheet_row(person, typed.get(changed, email), phone="0000" if changed > 12 else phone, **cells))
-        xml.append(xml_record(person, email.replace("x.test", "z.test") if changed == 14 else email, name))
+        slips = {3: f"é{email[1:]}", 5: email[:3] + email[4:], 7: f"q{email}", 14: email.replace("x.test", "z.test")}
+        xml.append(xml_record(person, slips.get(changed, email), name))
         documents.append(document(person, email))
 
     data = make_data(nutzer=users, profile_sheet=sheet, hobby_xml=xml, activity_docs=documents)
@@ -153,6 +154,12 @@ def test_identities_survive_typos_new_names_and_moves_but_households_stay_apart(
     assert set(assignments.values()) == {4}
 
 
+def test_namesakes_with_similar_emails_stay_apart(make_data):
+    born = {"kim1@x.test": None, "kim2@x.test": None, "kima@y.test": date(1990, 1, 1), "kimb@y.test": date(1991, 1, 1)}
+    users = [user(n, email, vorname="Kim", nachname="Lee", geburtsdatum=born[email]) for n, email in enumerate(born)]
+    assert len({*rows(identities.link_identities(make_data(nutzer=users)), "person_id")}) == 4
+
+
 def test_spam_and_harassment_outrank_a_busy_but_welcome_user(make_data):
     spammer, pest, popular, silent = range(4)
     others = range(10, 210)
