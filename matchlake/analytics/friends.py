@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.model import ACCEPTED
+from matchlake.operators.frames import union_all
 from matchlake.operators.graph import both_directions, connected_components
 from matchlake.operators.joins import lookup, with_totals
 from matchlake.operators.keys import PAIR
@@ -14,7 +15,7 @@ from matchlake.storage.scratch import materialize
 
 # A user with more friends than this is a hub, whose friends are ranked rather than paired with each other.
 HUB_DEGREE = 100
-# How many of a user's largest hubs are treated that way. Any further ones count like ordinary friends.
+# A user with more hubs than this has too many subsets of them, and is paired with their friends after all.
 HUBS_PER_USER = 8
 
 
@@ -50,38 +51,39 @@ def suggest_friends(
     if hubs.isEmpty():
         scored = strangers(through(edges))
     else:
-        by_size = [F.desc("degree"), "friend"]
-        to_hubs = materialize(top_per_group(lookup(edges, hubs, "friend", "inner"), ["user"], by_size, hubs_per_user))
+        to_hubs = materialize(lookup(edges, hubs, "friend", "left_semi"))
+        busy = to_hubs.groupBy("user").count().where(F.col("count") > hubs_per_user)
+        many, few = (lookup(to_hubs, busy, "user", how) for how in ("left_semi", "left_anti"))
         ordinary = through(edges.join(to_hubs, ["user", "friend"], "left_anti"))
-        reached = ordinary.unionByName(_best_through_hubs(to_hubs, edges, known, count), allowMissingColumns=True)
+        paired = both_directions(through(many).select("user", "candidate"))
+        reached = union_all([ordinary, paired, best_through_hubs(few, known, count)], fill_missing=True)
         scored = _with_common_hubs(materialize(strangers(reached)), to_hubs, edges)
 
     best = top_per_group(scored, ["user"], [F.desc("common"), "candidate"], count)
     return best.selectExpr("user AS nutzer_id", "place", "candidate AS candidate_id", "common AS common_friends")
 
 
-def _best_through_hubs(to_hubs: DataFrame, edges: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """(user, candidate) for everyone who can make a user's list by sharing only hubs with them.
+def best_through_hubs(to_hubs: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """(user, candidate) for everyone in ``to_hubs`` who can make a user's list by sharing only hubs with them.
 
-    For each of a user's hubs, take the ``chain`` of it and their larger hubs, and rank that hub's friends by
-    how much of the chain they share. A candidate has their true count in the ranking of the smallest hub in
-    common, and nobody ahead of them there has a lower one. So only the head of each ranking matters: as many
-    as are wanted, plus as many as the user knows already. Users with the same chain share one ranking.
+    Each user is listed under every subset of their hubs, in the order of ids. Nobody ahead of a candidate in the
+    list of exactly the hubs in common shares fewer. So only the head of each list matters: as many as are wanted,
+    plus as many as the user knows already.
     """
-    chain = F.collect_list("friend").over(Window.partitionBy("user").orderBy("place"))
-    chains = to_hubs.select("user", "friend", chain.alias("chain"))
-    members = edges.toDF("candidate", "friend")
-
-    listed = lookup(members, chains.select("friend", "chain").distinct(), "friend", "inner")
-    shared = listed.withColumn("friend", F.explode("chain")).join(members, ["candidate", "friend"], "left_semi")
-    overlaps = materialize(shared.groupBy("chain", "candidate").count())
-    ranked = with_running_total(overlaps, ["chain"], [F.desc("count"), "candidate"], F.lit(1), "rank")
+    listed = (
+        to_hubs.groupBy("user")
+        .agg(F.sort_array(F.collect_set("friend")).alias("hubs"))
+        .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hubs)) - 1))"))
+        .selectExpr("user", "filter(hubs, (hub, index) -> bit_get(choice, index) = 1) AS shared")
+    )
+    listed = materialize(listed)
+    ranked = with_running_total(listed.toDF("candidate", "shared"), ["shared"], ["candidate"], F.lit(1), "rank")
 
-    # Pages that double in length let a user fetch the head of a ranking with a few equality keys.
+    # Pages that double in length let a user fetch the head of a list with a few equality keys.
     depths = known.groupBy("user").agg((F.count("*") + count + 1).alias("depth"))
     pages = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth"))))
-    readers = chains.join(depths, "user").select("user", "chain", "depth", pages.alias("page"))
-    heads = lookup(readers, ranked.withColumn("page", F.length(F.bin("rank"))), ["chain", "page"], "inner")
+    readers = listed.join(depths, "user").select("user", "shared", "depth", pages.alias("page"))
+    heads = lookup(readers, ranked.withColumn("page", F.length(F.bin("rank"))), ["shared", "page"], "inner")
     return heads.where("rank <= depth").select("user", "candidate")
 
 

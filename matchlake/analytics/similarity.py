@@ -5,25 +5,25 @@ The search runs on distinct hobby sets, so any number of users with equal hobbie
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.analytics.tastes import with_owner_counts
-from matchlake.operators.graph import both_directions
 from matchlake.operators.joins import lookup
 from matchlake.operators.windows import top_per_group
 from matchlake.storage.scratch import materialize
 
 MIN_HOBBIES = 3
 MIN_SIMILARITY = 0.5
-# Sets up to this size are searched through their subsets, of which there are at most 2^12.
-MAX_ENUMERATED = 12
+HASH_FUNCTIONS = 24
+# How many hobbies a bucket's sets have in common. Narrow buckets serve small sets, and wide ones stay selective.
+BUCKET_WIDTHS = (2, 3, 4, 5, 7, 10)
 
 
-def similar_users(own_hobbies: DataFrame, count: int = 3, max_enumerated: int = MAX_ENUMERATED) -> DataFrame:
+def similar_users(own_hobbies: DataFrame, count: int = 3) -> DataFrame:
     """Up to ``count`` most similar other users for each user with ``MIN_HOBBIES``, down to ``MIN_SIMILARITY``.
 
-    Among equally similar users, the choice is arbitrary but repeatable.
+    Candidates come from MinHash buckets, so a neighbour can be missed; each similarity is exact. Among equally
+    similar users, the choice is arbitrary but repeatable.
     """
     # Whatever is kept must still be enough once the user is taken out of it.
     enough = count + 1
@@ -34,8 +34,7 @@ def similar_users(own_hobbies: DataFrame, count: int = 3, max_enumerated: int =
         .agg(F.min("nutzer_id").alias("set_id"), F.collect_list("nutzer_id").alias("members"))
         .withColumn("size", F.size("hobbies"))
     )
-    small = sets.where(F.col("size") <= max_enumerated)
-    pairs = _through_subsets(small, enough).unionByName(_through_rare_hobbies(sets, max_enumerated))
+    pairs = _with_similarity(candidate_pairs(sets, enough), sets)
     close = pairs.where(F.col("similarity") >= MIN_SIMILARITY)
     closest = top_per_group(close, ["set_id"], [F.desc("similarity"), "other_id"], enough).drop("place")
 
@@ -46,49 +45,37 @@ def similar_users(own_hobbies: DataFrame, count: int = 3, max_enumerated: int =
     return best.select("nutzer_id", "neighbour_id", "similarity")
 
 
-def _hobby_sets(own_hobbies: DataFrame) -> DataFrame:
-    """(nutzer_id, hobbies), each set with its rarest hobby first. A set is no larger than the hobby catalogue."""
-    counted = with_owner_counts(own_hobbies)
-    rarest_first = F.sort_array(F.collect_set(F.struct("owners", "hobby_id")))["hobby_id"]
-    users = counted.groupBy("nutzer_id").agg(rarest_first.alias("hobbies"), F.count("*").alias("links"))
-    return users.where(F.col("links") >= MIN_HOBBIES).drop("links")
-
+def candidate_pairs(sets: DataFrame, enough: int) -> DataFrame:
+    """(set_id, other_id): each row of (set_id, hobbies, size) with itself and a fixed number of others at most.
 
-def _through_subsets(sets: DataFrame, enough: int) -> DataFrame:
-    """(set_id, other_id, similarity) for each set and the smallest sets that contain one of its large subsets.
-
-    What two similar sets share is such a subset of both. Among all sets that contain it, a smaller one is at
-    least as similar, so the first few by size stand in for the rest, however many there are. A set that leads
-    for one shared subset also leads for all larger ones, so the largest found is the whole intersection.
+    Under each hash function, a set's few smallest hobbies form a bucket, which similar sets are likely to share. Of
+    the sets that contain those hobbies a smaller one tends to be more similar, so the first few by size stand in
+    for the rest, however many there are.
     """
-    subsets = (
-        sets.withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
-        .where(F.bit_count("choice") >= F.col("size") * MIN_SIMILARITY)
-        .selectExpr("set_id", "size", "filter(hobbies, (hobby, index) -> bit_get(choice, index) = 1) AS subset")
+    shuffled = "sort_array(transform(hobbies, hobby -> (xxhash64(seed, hobby) AS draw, hobby AS hobby))).hobby"
+    buckets = (
+        sets.withColumn("seed", F.explode(F.lit(list(range(HASH_FUNCTIONS)))))
+        .selectExpr("set_id", "size", f"{shuffled} AS shuffled")
+        .withColumn("width", F.explode(F.lit(list(BUCKET_WIDTHS))))
+        .where(F.col("width").between(F.least(F.col("size") * MIN_SIMILARITY, F.lit(3)), F.col("size")))
+        .selectExpr("set_id", "size", "xxhash64(sort_array(slice(shuffled, 1, width))) AS bucket")
     )
-    leaders = top_per_group(subsets, ["subset"], ["size", "set_id"], enough)
-    others = leaders.selectExpr("subset", "set_id AS other_id", "size AS other_size")
-    paired = lookup(subsets, others, "subset", "inner")
-    return paired.groupBy("set_id", "other_id").agg(F.max(_jaccard(F.size("subset"))).alias("similarity"))
-
+    buckets = materialize(buckets.distinct())
+    leaders = top_per_group(buckets, ["bucket"], ["size", F.xxhash64("bucket", "set_id")], enough)
+    met = lookup(buckets, leaders.selectExpr("bucket", "set_id AS other_id"), "bucket", "inner")
+    return met.select("set_id", "other_id").union(sets.select("set_id", "set_id")).distinct()
 
-def _through_rare_hobbies(sets: DataFrame, max_enumerated: int) -> DataFrame:
-    """The same for pairs in which a set is too large to enumerate, by prefix filtering (Chaudhuri et al., 2006).
 
-    Two similar sets have similar sizes, and share one of the rarer half of each one's hobbies.
-    """
-    size = F.col("size")
-    sets = sets.where(size > max_enumerated * MIN_SIMILARITY).select("set_id", "size", "hobbies")
-    rarer = F.slice("hobbies", 1, (size - F.ceil(size * MIN_SIMILARITY) + 1).cast("int"))
-    probes = sets.select("set_id", "size", F.explode(rarer).alias("hobby"))
-    large = probes.where(size > max_enumerated).toDF("other_id", "other_size", "hobby")
-    met = lookup(probes, large, "hobby", "inner").where(_jaccard(F.least(size, "other_size")) >= MIN_SIMILARITY)
-
-    pairs = lookup(both_directions(met.select("set_id", "other_id")).distinct(), sets, "set_id")
-    both = lookup(pairs, sets.toDF("other_id", "other_size", "other_hobbies"), "other_id")
-    shared = F.size(F.array_intersect("hobbies", "other_hobbies"))
-    return both.select("set_id", "other_id", _jaccard(shared).alias("similarity"))
+def _hobby_sets(own_hobbies: DataFrame) -> DataFrame:
+    """(nutzer_id, hobbies). A set is no larger than the hobby catalogue."""
+    hobbies = F.sort_array(F.collect_set("hobby_id"))
+    users = own_hobbies.groupBy("nutzer_id").agg(hobbies.alias("hobbies"), F.count("*").alias("links"))
+    return users.where(F.col("links") >= MIN_HOBBIES).drop("links")
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
+def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    contents = sets.select("set_id", "hobbies")
+    both = lookup(lookup(pairs, contents, "set_id"), contents.toDF("other_id", "others"), "other_id")
+    shared = F.size(F.array_intersect("hobbies", "others"))
+    jaccard = shared / (F.size("hobbies") + F.size("others") - shared)
+    return both.select("set_id", "other_id", jaccard.alias("similarity"))

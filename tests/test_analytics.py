@@ -65,25 +65,47 @@ def test_friend_suggestions_are_exact_around_hubs(spark, hub_degree, hubs_per_us
     assert rows(friends.suggest_friends(friendships, 3, hub_degree, hubs_per_user)) == expected
 
 
-@pytest.mark.parametrize("max_enumerated", [4, 12])
-def test_similar_users_are_the_most_similar_ones(spark, max_enumerated):
-    chance = random.Random(5)
-    hobbies = {person: set(chance.sample(range(16), chance.choice([1, 3, 3, 4, 5, 7, 14]))) for person in range(150)}
-    hobbies |= {person: {0, 1, 2} for person in range(150, 220)}
+def test_candidates_through_hubs_grow_in_proportion_to_the_friendships(spark):
+    def candidates(people):
+        chance = random.Random(people)
+        links = [(person, hub) for person in range(40, people) for hub in chance.sample(range(40), 4)]
+        to_hubs = frame(spark, "user long, friend long", links)
+        return friends.best_through_hubs(to_hubs, to_hubs.toDF("user", "candidate"), 3).count()
+
+    assert candidates(8_000) < 2.5 * candidates(4_000)
+
+
+def test_candidates_among_large_hobby_sets_are_a_fixed_number_per_set(spark):
+    def candidates(count):
+        chance = random.Random(count)
+        sets = [(number, chance.sample(range(24), 13), 13) for number in range(count)]
+        return similarity.candidate_pairs(frame(spark, "set_id long, hobbies array<long>, size int", sets), 4).count()
+
+    assert candidates(8_000) < 2.5 * candidates(4_000)
+
+
+@pytest.mark.parametrize("source", ["dense", "generated"])
+def test_similar_users_come_close_to_the_most_similar_ones(spark, folders, source):
+    chance, hobbies = random.Random(5), defaultdict(set)
+    if source == "dense":
+        hobbies |= {p: set(chance.sample(range(16), chance.choice([1, 3, 3, 4, 5, 7, 14]))) for p in range(150)}
+        hobbies |= {person: {0, 1, 2} for person in range(150, 220)}
+    else:
+        for person, hobby in rows(run_sql("FROM nutzer_hobby", folders["medium"])):
+            hobbies[person].add(hobby)
     links = frame(spark, "nutzer_hobby", [(person, hobby) for person, own in hobbies.items() for hobby in own])
 
     def jaccard(one, other):
         return len(hobbies[one] & hobbies[other]) / len(hobbies[one] | hobbies[other])
 
     found = defaultdict(dict)
-    for person, neighbour, value in rows(similarity.similar_users(links, 3, max_enumerated)):
-        assert person != neighbour and value == jaccard(person, neighbour)
+    for person, neighbour, value in rows(similarity.similar_users(links, 3)):
+        assert person != neighbour and value == jaccard(person, neighbour) >= 0.5
         found[person][neighbour] = value
     eligible = [person for person, own in hobbies.items() if len(own) >= 3]
-    assert found.keys() <= {*eligible}
-    for person in eligible:
-        best = sorted(jaccard(person, other) for other in eligible if other != person)[-3:]
-        assert sorted(found[person].values()) == [value for value in best if value >= 0.5]
+    assert found.keys() <= {*eligible} and max(map(len, found.values())) == 3
+    best = [value for p in eligible for value in sorted(jaccard(p, other) for other in eligible if other != p)[-3:]]
+    assert sum(sum(own.values()) for own in found.values()) > 0.97 * sum(value for value in best if value >= 0.5)
 
 
 def test_active_users_are_within_five_percent(spark, folder):
