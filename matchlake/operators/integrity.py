@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,24 +100,23 @@ def duplicate_keys(tables: Tables) -> DataFrame:
 def dangling_ids(tables: Tables) -> DataFrame:
     """(table_name, column_name, row_key, missing_id) for each non-null foreign key without a parent row.
 
-    All columns that point at the same parent share one join.
+    Only each column's distinct ids meet the parent. The missing ones are usually few, and are sent to the rows.
     """
-    findings = []
-    for parent in MODEL.values():
+
+    def of_parent(parent: str) -> list[DataFrame]:
         pointers = [
-            tables[table.name].selectExpr(
-                f"'{table.name}' AS table_name",
-                f"'{key.column}' AS column_name",
-                f"array({', '.join(table.primary_key)}) AS primary_key",
-                f"{key.column} AS missing_id",
-            )
-            for table, key in referrers(tables, parent.name)
+            tables[table.name].select(*_identity(table), F.lit(key.column), key.column).toDF(*columns)
+            for table, key in referrers(tables, parent)
         ]
-        if pointers:
-            filled = union_all(pointers).where("missing_id IS NOT NULL")
-            findings.append(lookup(filled, tables[parent.name].select("id"), {"missing_id": "id"}, "left_anti"))
-    key_text = row_key([F.col("primary_key").cast("array<string>")])
-    return union_all(findings).select("table_name", "column_name", key_text.alias("row_key"), "missing_id")
+        used = union_all(pointers).select("missing_id").dropna().distinct()
+        known = tables[parent].select(F.col("id").alias("missing_id"))
+        missing = broadcast_if_small(materialize(used.join(known, "missing_id", "left_anti")))
+        return [lookup(rows, missing, "missing_id", "left_semi") for rows in pointers]
+
+    columns = ("table_name", "row_key", "column_name", "missing_id")
+    searches = [partial(of_parent, parent) for parent in MODEL if referrers(tables, parent)]
+    findings = run_together(tables[declared(tables)[0].name].sparkSession, searches)
+    return union_all(chain(*findings)).select("table_name", "column_name", "row_key", "missing_id")
 
 
 def violations(tables: Tables) -> DataFrame:

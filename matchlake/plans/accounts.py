@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.rules import any_of, row_key
-from matchlake.model import FRIENDSHIPS, MASTER_DATA, USERS, Table, declared
+from matchlake.model import FRIENDSHIPS, MASTER_DATA, PICTURES, USERS, Table, declared
 from matchlake.operators.frames import union_all
 from matchlake.operators.integrity import rows_sharing
 from matchlake.operators.joins import broadcast_if_small, lookup
@@ -26,8 +26,8 @@ def merge_duplicate_accounts(target: Store) -> Snapshot:
     """Keep the smallest id of each e-mail key, and log each other row as ``merged``, ``moved`` or ``dropped``.
 
     The kept account fills its gaps from the others, earliest first. A link is dropped if the kept account has
-    it already or if it would tie the account to itself. Messages and pictures all move; should that make
-    two of them share a key, ``repair`` decides.
+    it already or if it would tie the account to itself. Pictures all move, and a second profile picture
+    becomes an ordinary one. Messages all move too; should that make two of them share a key, ``repair`` decides.
     """
     draft = target.begin()
     [email_rule] = USERS.unique_keys
@@ -52,6 +52,13 @@ def _fold_users(users: DataFrame, later: DataFrame) -> DataFrame:
     return kept.withColumns({name: F.coalesce(name, f"spare.{name}") for name in MERGED_FIELDS})
 
 
+def _without_second_profile_pictures(moved: DataFrame, untouched: DataFrame) -> DataFrame:
+    firsts = moved.where("ist_profilbild").groupBy("nutzer_id").agg(F.min("id").alias("first"))
+    winners = not_stored(firsts, untouched.where("ist_profilbild"), ["nutzer_id"])
+    flag = F.expr("if(ist_profilbild, id <=> first, ist_profilbild)")
+    return lookup(moved, winners, "nutzer_id").withColumn("ist_profilbild", flag).drop("first")
+
+
 def _move_rows(rows: DataFrame, table: Table, ends: list[str], later: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The table with the ``ends`` of its rows pointing at the kept accounts, and the log of affected rows."""
     for end in ends:
@@ -67,6 +74,8 @@ def _move_rows(rows: DataFrame, table: Table, ends: list[str], later: DataFrame)
     if set(ends) <= set(table.primary_key):
         to_others = moved.where(" <> ".join(ends)) if len(ends) == 2 else moved
         kept = not_stored(first_per_key(to_others, table.primary_key, ["old_key"]), untouched, table.primary_key)
+    if table is PICTURES:
+        kept = _without_second_profile_pictures(moved, untouched)
 
     fates = moved.join(kept.select("old_key", F.lit("moved").alias("action")), "old_key", "left")
     log = fates.fillna("dropped", "action").select(

@@ -136,3 +136,11 @@ def test_reset_leaves_ten_empty_tables_that_sql_can_name(spark, make_data):
         assert view.dtypes == [(field.name, field.data_type) for field in table.fields]
         assert view.isEmpty()
     assert store.at(1)["nutzer"].count() == len(VALID["nutzer"])
+
+
+def test_merged_accounts_keep_one_profile_picture(make_data):
+    users = [user(number, f"{'ab'[number > 2]}@x.test{' ' * number}") for number in range(1, 6)]
+    data = make_data(nutzer=users, bild=[(number, b"", True, None, number) for number in (1, 2, 4, 5)])
+    after = accounts.merge_duplicate_accounts(data.sandbox("nutzer", "bild"))
+    assert rows(after["bild"].where("ist_profilbild"), "id", "nutzer_id") == [(1, 1), (4, 3)]
+    assert after["bild"].count() == 4
