@@ -28,10 +28,10 @@ from matchlake.plans import (
     publishing,
     screening,
 )
-from matchlake.plans.migration import Sources, apply_loads, migrate
+from matchlake.plans.migration import Sources, apply_loads, loads, migrate
 from matchlake.plans.profiles import PROFILE_FIELDS, ProfileOptions
 from matchlake.plans.screening import OnViolation
-from matchlake.plans.summaries import hobby_lists, marked_new, row_counts, user_overview
+from matchlake.plans.summaries import elements_by_email, hobby_lists, marked_new, row_counts, user_overview
 from matchlake.sources.activity import LIKE
 from matchlake.sources.data_folder import DataFolder
 
@@ -186,6 +186,20 @@ def activity_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return after[activity.COUNTS].drop("version").withColumn("rows_after", rows_after)
 
 
+def replay_skipped_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the likes and messages that were loaded before the XML had created their users.
+
+    They are kept as pending, so the documents need not be read again once those users exist.
+    """
+    data = DataFolder(spark, data_dir)
+    store = data.sandbox()
+    steps = loads(Sources.of(data), store, CUTOVER, QUARANTINE)
+    for name in ("load_profiles", "load_activity", "load_hobbies"):
+        steps[name]()
+    after = activity.replay_pending(store)
+    return after[activity.REPLAY_LOG].drop("version").join(elements_by_email(after), ["kind", "seq", "pos"], "left")
+
+
 def load_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendship table that the friend requests make.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from matchlake.model import GENDERS, HOBBIES, INTERESTS, LIKES, MESSAGES, OWN_HOBBIES, RATINGS, USERS, Table, Tables
 from matchlake.operators.frames import literal_frame, union_all
 from matchlake.operators.joins import with_totals
-from matchlake.operators.keys import with_label
+from matchlake.operators.keys import with_email, with_label
+from matchlake.plans.activity import loaded_elements
 from matchlake.plans.profiles import PROFILE_FIELDS
 
 
@@ -36,6 +37,14 @@ def user_overview(tables: Tables) -> DataFrame:
     return with_totals(users, amounts).select("email", "id", *PROFILE_FIELDS, *amounts)
 
 
+def elements_by_email(tables: Tables) -> DataFrame:
+    """The stored likes and messages that came from documents, with their place there and their users' e-mails."""
+    named = with_email(loaded_elements(tables), tables[USERS.name], "from_id", "from_email")
+    return with_email(named, tables[USERS.name], "to_id", "to_email").select(
+        "kind", "seq", "pos", "from_email", "to_email", "body", "zeitstempel", "conversation_id"
+    )
+
+
 def hobby_lists(tables: Tables) -> DataFrame:
     """(id, hobby_count, hobbies) per user with hobbies. A list is never longer than the hobby table."""
     named = with_label(tables[OWN_HOBBIES.name], tables[HOBBIES.name], "hobby_id", "hobby_name", "inner")

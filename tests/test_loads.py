@@ -146,3 +146,20 @@ def test_a_stored_profile_picture_stays_and_no_request_is_stored_twice(make_data
         after = pictures.load_pictures(make_data(account_requests=requests)["account_requests"], store)
     assert rows(after["bild"]) == [(1, b"\x00", True, None, 1), (2, None, False, "l", 1)]
     assert rows(after[pictures.REJECTED_REQUESTS], "request_id", "reason") == [(1, "profile_picture")]
+
+
+def test_pending_elements_are_loaded_once_their_users_exist_and_only_once(make_data):
+    sent = [message("late@x.test", "undated", time=None), message("never@x.test", "lost")]
+    data = make_data(
+        nutzer=[user(1)],
+        hobby_xml=[xml_record(1, "late@x.test")],
+        activity_docs=[document(1, "u1@x.test", messages=sent, likes=[like("late@x.test", time="soon")])],
+    )
+    store = data.sandbox("nutzer")
+    assert activity.load_activity(data.source("activity_docs"), store)["messages"].isEmpty()
+    load_hobbies(data.source("hobby_xml"), store, NOW)
+    for _ in range(2):
+        after = activity.replay_pending(store)
+        assert values(after["messages"], "content") == ["undated"]
+        assert values(after[activity.PENDING], "body") == ["lost"]
+        assert values(after[activity.QUARANTINE], "rules") == [["bad_time"]]

@@ -6,6 +6,9 @@ import pytest
 
 from matchlake.catalog import ready_made_queries
 from matchlake.operators.frames import spread
+from matchlake.plans.activity import stage_activity
+from matchlake.plans.screening import OnViolation
+from matchlake.sources.data_folder import DataFolder
 from tests.support import final_plan, settings
 
 QUERIES = ready_made_queries()
@@ -40,6 +43,20 @@ def test_a_spot_check_sends_its_few_users_to_the_messages(plan_of):
     assert "BroadcastHashJoin [coalesce(sending_nutzer_id" in plan_of("messages_by_sender")
 
 
+def test_a_few_dangling_ids_are_sent_to_their_rows(plan_of):
+    assert "Exchange hashpartitioning" not in plan_of("check_foreign_keys")
+
+
+def test_a_load_joins_the_message_texts_once_to_rows_that_were_decided_without_them(spark, folders):
+    data = DataFolder(spark, folders["small"])
+    draft = data.sandbox("nutzer").begin()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage_activity(draft, data["activity_docs"], OnViolation.QUARANTINE)
+        plan = final_plan(draft["messages"])
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["element", "element"]
+    assert len(re.findall(r"FileScan parquet \[[^]]*body#", plan)) == 1
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" in final_plan(spread(spark.range(99, numPartitions=1)))
