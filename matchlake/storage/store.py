@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table or report: its DDL schema and the Parquet folders that hold its rows."""
+    """A table or report: its DDL schema and the Parquet folders, or single files, that hold its rows."""
 
     schema: str
     folders: tuple[str, ...]
@@ -112,7 +112,7 @@ class Store:
         return draft.commit(job)
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that only earlier versions or failed jobs used. Deleted rows live on in them."""
+        """The data folders and files that only earlier versions or failed jobs used. Deleted rows live on in them."""
         current = self.current()
         needed = {folder for dataset in current.datasets.values() for folder in dataset.folders}
         written = [
@@ -122,7 +122,14 @@ class Store:
             # A later version's folders may belong to a job that is still running.
             if int(attempt.partition("-")[0]) <= current.version
         ]
-        return [folder for folder in written if folder not in needed]
+        partly_needed = {path.rpartition("/")[0] for path in needed}.intersection(written)
+        parts = [
+            f"{folder}/{name}"
+            for folder in sorted(partly_needed)
+            for name in files.list_names(self.spark, folder)
+            if name.endswith(".parquet")
+        ]
+        return [path for path in (*written, *parts) if path not in needed and path not in partly_needed]
 
     def child(self, name: str) -> Store:
         """A store in a subfolder, for work that the readers of this one should not see yet."""
@@ -197,6 +204,26 @@ class Draft(Mapping[str, DataFrame]):
         self._added.pop(name, None)
         self.append(name, rows)
 
+    def take_out(self, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Remove the files in which the filter ``find`` leaves a row, and return all their rows; None if there is none.
+
+        The caller appends what is to remain of them, so a change rewrites only the files that it touches.
+        """
+        rows = self[name]
+        if name in self._added:
+            self.replace(name, rows.limit(0))
+            return rows
+        found = find(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
+        if not found:
+            return None
+        touched = {files.qualified(self.spark, unquote(file)) for (file,) in found}
+        others = {files.qualified(self.spark, unquote(file)) for file in rows.inputFiles()} - touched
+        dataset = self._kept.pop(name)
+        intact = {*dataset.folders} - {file.rpartition("/")[0] for file in touched}
+        if kept := {folder if (folder := file.rpartition("/")[0]) in intact else file for file in others}:
+            self._kept[name] = Dataset(dataset.schema, tuple(sorted(kept)))
+        return Dataset(dataset.schema, tuple(sorted(touched))).read(self.spark)
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Add rows to a report, such as a quarantine. Their ``version`` column tells the runs apart."""
         self.append(name, rows.withColumn("version", F.lit(self.version)))
@@ -216,7 +243,8 @@ class Draft(Mapping[str, DataFrame]):
 
         ``audit`` sees the written files first. If it raises, the store stays at its previous version.
         """
-        replaced = [t.name for t in declared(self.base) if "id" in t.columns and t.name not in self._kept]
+        numbered = [table.name for table in declared(self.base) if "id" in table.columns]
+        replaced = [name for name in numbered if self._kept.get(name) != self.base.datasets[name]]
         written = dict.fromkeys(self._added)
         writes = [partial(self._write, name, written) for name in self._added]
         run_together(self.spark, [*writes, *(partial(self._remember_last_id, name) for name in replaced)])

@@ -48,14 +48,14 @@ def load_activity(documents: DataFrame, target: Store, interval: str | None = No
 def erase_users(requests: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
     """Erase each batch's users from all of the target's tables together.
 
-    Erasing rewrites those tables, so batches should be few and large. One that erases nobody writes nothing.
+    A batch rewrites only the files that hold rows of its users. One that erases nobody writes nothing.
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         erased = users_to_erase(batch, draft[USERS.name], datetime.now(timezone.utc))
         if not erased.isEmpty():
             stage_erasure(draft, erased)
-        stage_report_erasure(draft, batch)
+        stage_report_erasure(draft, erased, batch)
 
     return commit_batches(requests, target, "stream_erasures", stage, interval)
 

@@ -55,14 +55,14 @@ def _stage_daily(draft: Draft, batch: DataFrame) -> None:
     key = list(MESSAGE_KEY.columns)
     dated = batch.where("zeitstempel IS NOT NULL")
     copies = materialize(dated.groupBy(utc_day("zeitstempel").alias("message_day"), *key).count())
-    first_day, last_day = copies.agg(F.min("message_day"), F.max("message_day")).first()
+    batch_days = [day for (day,) in copies.select("message_day").distinct().collect()]
 
     def first_seen(name: str, rows: DataFrame) -> DataFrame:
-        """The rows that no earlier batch had. Parquet statistics skip the files of all other days."""
+        """The rows that no earlier batch had. They are stored by day, so Parquet statistics skip other days."""
         if name in draft:
-            same_days = draft[name].where(F.col("message_day").between(first_day, last_day))
+            same_days = draft[name].where(F.col("message_day").isin(batch_days))
             rows = materialize(not_stored(rows, same_days, rows.columns))
-        draft.append(name, rows)
+        draft.append(name, rows.sortWithinPartitions("message_day"))
         return rows
 
     new_messages = first_seen("seen_messages", copies.drop("count").dropna())
