@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
@@ -15,8 +15,6 @@ from matchlake.privacy.subjects import subjects
 from matchlake.sources.requests import once_each, requests_of
 from matchlake.storage.scratch import materialize
 
-MAX_PART_BYTES = 256 * 1024 * 1024
-
 # Each list of a document, with its table and the columns by which a row belongs to the user.
 LISTS = {
     "interests": ("interessiert_an", ["nutzer_id"]),
@@ -31,59 +29,63 @@ LISTS = {
 }
 REQUESTS = "requests"
 
-_JSON_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_ROW_NUMBERS_PER_PARTITION = 2**33
+# JSON that spells out nulls and loses nothing of a time.
+JSON_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def export_subjects(tables: Tables, requests: DataFrame, folder: str, max_part_bytes: int = MAX_PART_BYTES) -> None:
-    """Write one JSON document per user who asked, and the export requests that match nobody.
+def export_subjects(tables: Tables, requests: DataFrame, folder: str) -> None:
+    """Write one whole JSON document per user who asked, one per line, and the export requests that match nobody.
 
-    They go to ``<folder>/documents`` and ``<folder>/unmatched_requests``. One value cannot grow without
-    limit, so a document over ``max_part_bytes`` continues in further parts of the same layout.
+    They go to ``<folder>/documents`` and ``<folder>/unmatched_requests``. A document is written entry by entry from
+    sorted rows, so it never has to fit in memory.
     """
     users = tables[USERS.name]
     asked = requests_of(requests, "export").withColumn("email_key", email_key("email"))
     unmatched = lookup(asked, users.select(email_key("email").alias("email_key")).distinct(), "email_key", "left_anti")
-
-    def write(name: str, rows: DataFrame) -> None:
-        rows.write.options(**_JSON_FORMAT).json(f"{folder}/{name}")
-
     run_together(
         requests.sparkSession,
         [
-            lambda: write("documents", _documents(tables, requests, max_part_bytes)),
-            lambda: write("unmatched_requests", unmatched.drop("email_key")),
+            lambda: _fragments(tables, requests).write.text(f"{folder}/documents", lineSep=" "),
+            lambda: unmatched.drop("email_key").write.options(**JSON_FORMAT).json(f"{folder}/unmatched_requests"),
         ],
     )
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Per exported user: the e-mail, each list's length over all parts, and the first part's text as ``document``."""
+    """Per exported user: the e-mail, each list's length, and the whole text as ``document``.
+
+    A document too large for one value fails the read, with an error that names its file.
+    """
     names = [*LISTS, REQUESTS]
-    outline = "user struct<id: bigint, email: string>, part int, " + ", ".join(f"{n} array<struct<>>" for n in names)
-    parts = spark.read.text(f"{folder}/documents").select("value", F.inline(F.array(F.from_json("value", outline))))
-    return parts.groupBy(F.col("user.id").alias("nutzer_id"), "user.email").agg(
-        *(F.sum(F.array_size(name)).alias(name) for name in names),
-        F.max(F.when(F.col("part") == 1, F.col("value"))).alias("document"),
-    )
+    outline = "user struct<id: bigint, email: string>, " + ", ".join(f"{name} array<struct<>>" for name in names)
+    parsed = spark.read.text(f"{folder}/documents").select("value", F.inline(F.array(F.from_json("value", outline))))
+    lengths = [F.array_size(name).cast("bigint").alias(name) for name in names]
+    return parsed.select(F.col("user.id").alias("nutzer_id"), "user.email", *lengths, F.col("value").alias("document"))
 
 
-def _documents(tables: Tables, requests: DataFrame, max_part_bytes: int) -> DataFrame:
+def _fragments(tables: Tables, requests: DataFrame) -> DataFrame:
+    """The text of all documents in order: one row per entry, and one for what stands between two lists."""
     asked = subjects(tables[USERS.name], requests, "export")
     labelled = with_label(asked, tables["geschlecht"], "geschlecht_id", "geschlecht")
     people = materialize(labelled.select("id", "email_key", F.struct(*USERS.columns, "geschlecht").alias("user")))
-    entries = materialize(union_all(_entries(tables, requests, people), fill_missing=True))
-    lists = [column for column in entries.columns if column != "subject"]
-
-    size = F.octet_length(F.to_json(F.struct(*lists)))
-    sizes = materialize(entries.groupBy("subject").agg(F.ceil(F.sum(size) / max_part_bytes).alias("parts")))
-    part = F.pmod(F.xxhash64(*lists), "parts") + 1
-    placed = lookup(entries, broadcast_if_small(sizes), "subject").withColumn("part", part)
-    contents = placed.groupBy("subject", "part").agg(*(F.sort_array(F.collect_list(n)).alias(n) for n in lists))
-
-    numbers = F.explode(F.sequence(F.lit(1), "parts")).alias("part")
-    parts = people.withColumnRenamed("id", "subject").join(sizes, "subject").select("subject", "user", numbers, "parts")
-    filled = [F.coalesce(name, F.array()).alias(name) for name in lists]
-    return parts.join(contents, ["subject", "part"], "left").select("user", "part", "parts", *filled)
+    entries = [(rows.columns[1], rows) for rows in _entries(tables, requests, people)]
+    names = list(dict.fromkeys(name for name, _ in entries))
+
+    head = F.concat(F.lit('{"user":'), F.to_json("user", JSON_FORMAT), F.lit(f',"{names[0]}":['))
+    frame = F.array(head, *(F.lit(f'],"{name}":[') for name in names[1:]), F.lit("]}"))
+    parts = [people.select("id", F.posexplode(frame), F.lit(False))]
+    for name, rows in entries:
+        parts.append(rows.select("subject", F.lit(names.index(name)), F.to_json(name, JSON_FORMAT), F.lit(True)))
+
+    order = ["section", "is_entry", "text"]
+    follows_entry = F.col("is_entry") & F.lag("is_entry").over(Window.partitionBy("subject").orderBy(*order))
+    fragments = union_all(part.toDF("subject", "section", "text", "is_entry") for part in parts)
+    ordered = fragments.withColumn("comma", F.when(follows_entry, ",")).sortWithinPartitions("subject", *order)
+    opens_file = F.monotonically_increasing_id() % _ROW_NUMBERS_PER_PARTITION == 0
+    marked = ordered.withColumn("opens_file", opens_file)
+    line_break = F.when(F.expr("section = 0 AND NOT is_entry AND NOT opens_file"), "\n")
+    return marked.select(F.concat_ws("", line_break, "comma", "text"))
 
 
 def _entries(tables: Tables, requests: DataFrame, people: DataFrame) -> list[DataFrame]:
