@@ -13,6 +13,7 @@ from matchlake.operators.joins import lookup
 from matchlake.operators.keys import resolve_users, user_directory
 from matchlake.operators.merge import not_stored
 from matchlake.plans.rejections import rejected, rejection, unrejected
+from matchlake.privacy.encryption import as_stored
 from matchlake.sources.requests import deliveries_of, once_each
 from matchlake.storage.scratch import materialize
 from matchlake.storage.store import Snapshot, Store
@@ -21,11 +22,11 @@ REJECTED_REQUESTS = "rejected_picture_requests"
 ORIGINS = "picture_origins"
 
 
-def load_pictures(requests: DataFrame, target: Store) -> Snapshot:
+def load_pictures(requests: DataFrame, target: Store, key: bytes | None = None) -> Snapshot:
     """Store the valid picture requests that the target has not stored before.
 
     A stored profile picture stays; otherwise a user's first one wins. All decisions are made without the
-    bytes, which then cross the network once.
+    bytes, which then cross the network once. An encrypted picture table needs its ``key``.
     """
     draft = target.begin()
     pictures = as_pictures(requests)
@@ -38,7 +39,7 @@ def load_pictures(requests: DataFrame, target: Store) -> Snapshot:
     admitted = unrejected(judged).select("request_id", "nutzer_id")
     numbered = number_rows(admitted, ["request_id"], after=draft.last_id(PICTURES.name))
 
-    draft.append(PICTURES.name, once_each(pictures).join(numbered, "request_id"))
+    draft.append(PICTURES.name, as_stored(once_each(pictures).join(numbered, "request_id"), draft, key))
     draft.report(ORIGINS, numbered.select("request_id", "id"))
     draft.report(REJECTED_REQUESTS, rejected(judged))
     return draft.commit("load_pictures")

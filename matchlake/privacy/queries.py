@@ -6,9 +6,16 @@ import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.defaults import CUTOVER
-from matchlake.privacy import access, encryption, erasure, rectification, residue
+from matchlake.model import MODEL
+from matchlake.operators.frames import union_all
+from matchlake.plans import pictures
+from matchlake.plans.summaries import row_counts
+from matchlake.privacy import access, backup, encryption, erasure, rectification, reporting, residue, scrubbing
+from matchlake.quality.profiling import column_figures
+from matchlake.sources.activity import element_count, parse_documents
 from matchlake.sources.data_folder import DataFolder
 from matchlake.storage.scratch import scratch_folder
 
@@ -82,3 +89,65 @@ def encrypt_pictures(spark: SparkSession, data_dir: str, key: bytes | None = Non
     return encryption.decrypt(stored, "plain", "request_id", key).selectExpr(
         "request_id", "cipher_bytes", "bigint(octet_length(plain)) AS plain_length", "sha2(plain, 256) AS plain_sha256"
     )
+
+
+def erase_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each export record when those who asked for erasure are removed, and what a document retains."""
+    data = DataFolder(spark, data_dir)
+    cleaned = scrubbing.erase_from_exports(data, data["account_requests"], data.sandbox())
+    kept = union_all(cleaned[name].select(F.lit(name).alias("source"), "seq") for name in scrubbing.EXPORTS)
+    actions = kept.join(cleaned[scrubbing.CLEANING_LOG], ["source", "seq"], "full").fillna("kept", "action")
+    counts = parse_documents(cleaned["activity_docs"]).select(
+        F.lit("activity_docs").alias("source"),
+        "seq",
+        *(element_count(f"doc.{name}s").alias(f"{name}_count") for name in ("friend", "like", "message")),
+    )
+    return actions.join(counts, ["source", "seq"], "left")
+
+
+def keep_pictures_encrypted(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """The picture table after it was encrypted and the requests were loaded into it, with what each row decrypts to."""
+    data = DataFolder(spark, data_dir)
+    key = secrets.token_bytes(32) if key is None else key
+    store = data.sandbox("nutzer")
+    encryption.encrypt_picture_table(data["stored_pictures"], store, key)
+    after = pictures.load_pictures(data["account_requests"], store, key)
+    return (
+        encryption.plain_pictures(after["bild"], key)
+        .join(after[pictures.ORIGINS], "id", "left")
+        .selectExpr(
+            "if(request_id IS NULL, 'stored', 'request') AS origin",
+            "coalesce(request_id, id) AS origin_id",
+            *("id", "nutzer_id", "ist_profilbild", "link", "cipher_bytes"),
+            "bigint(octet_length(bild_in_bytes)) AS byte_count",
+            "sha2(bild_in_bytes, 256) AS sha256",
+        )
+    )
+
+
+def backup_and_restore(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Back up the ten tables, restore them without the people who asked for erasure, and measure every column."""
+    data = DataFolder(spark, data_dir)
+    key = secrets.token_bytes(32) if key is None else key
+    saved = backup.back_up(data.whole_model(), data.sandbox(), key)
+    restored = backup.restore(saved, key, data["account_requests"], data.sandbox(), CUTOVER)
+
+    picture_bytes = restored["bild"].selectExpr("zeroifnull(sum(octet_length(bild_in_bytes)))").scalar()
+    length = F.when(F.col("column_name") == "bild_in_bytes", picture_bytes).otherwise(F.col("total_chars"))
+    figures = column_figures({name: restored[name] for name in MODEL})
+    return figures.join(row_counts(spark, MODEL, {"rows_backed_up": backup.sealed_tables(saved)}), "table_name").select(
+        *("table_name", "column_name", "rows_backed_up", "row_count", "null_count", "distinct_count"),
+        length.alias("total_length"),
+    )
+
+
+def publish_reporting_copy(
+    spark: SparkSession, data_dir: str, key: bytes | None = None, min_group: int = reporting.MIN_GROUP
+) -> DataFrame:
+    """Each user as the pseudonymised copy shows them, with their activity in it. The default key is random."""
+    data = DataFolder(spark, data_dir)
+    key = secrets.token_bytes(32) if key is None else key
+    mapping = data.sandbox()
+    copy = reporting.publish_copy(data, data.sandbox(), mapping, key, min_group)
+    users = reporting.activity_per_pseudonym(copy)
+    return mapping.current()[reporting.PSEUDONYMS].join(users, "pseudonym").select("nutzer_id", *users.columns)

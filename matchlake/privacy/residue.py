@@ -22,7 +22,7 @@ def scan_exports(exports: Tables, requests: DataFrame, reports: Store) -> Snapsh
     People appear by their first erase request and not by e-mail, so that the report itself may be kept.
     """
     erased = broadcast_if_small(materialize(requesters(requests, "erase").select("email_key", "request_id")))
-    mentions = lookup(_mentions(exports), erased, "email_key").drop("email_key")
+    mentions = lookup(email_mentions(exports), erased, "email_key").drop("email_key")
     findings = materialize(mentions.where("request_id IS NOT NULL OR NOT readable"))
     hits = findings.where("readable").groupBy("source", "seq", "role", "request_id")
     return reports.save(
@@ -32,13 +32,13 @@ def scan_exports(exports: Tables, requests: DataFrame, reports: Store) -> Snapsh
     )
 
 
-def _mentions(exports: Tables) -> DataFrame:
-    """Every e-mail field of the exports. An unreadable record gives one row, for its missing owner."""
+def email_mentions(exports: Tables) -> DataFrame:
+    """Every e-mail field of the exports, with its role and place. An unreadable record has only a missing owner."""
 
     def named(source: str, records: DataFrame, readable: Column, **roles: Column | str) -> DataFrame:
         lists = F.create_map(*(part for role, emails in roles.items() for part in (F.lit(role), emails)))
         by_role = records.select("seq", readable.alias("readable"), F.explode(lists).alias("role", "emails"))
-        emails = by_role.select("seq", "readable", "role", F.explode("emails").alias("email"))
+        emails = by_role.select("seq", "readable", "role", F.posexplode("emails").alias("place", "email"))
         return emails.withColumn("source", F.lit(source))
 
     mentions = [

@@ -1,6 +1,7 @@
 """Erasure, retention, export and encryption. All people, messages and keys are made up for the tests."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,18 +9,35 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import RulesBroken
 from matchlake.model import MODEL
-from matchlake.plans import activity
-from matchlake.privacy import access, encryption, erasure, queries, rectification, residue
+from matchlake.plans import activity, friendships, pictures, publishing
+from matchlake.plans.migration import Sources, apply_loads, migrate
+from matchlake.plans.screening import OnViolation
+from matchlake.privacy import access, backup, encryption, erasure, queries, rectification, residue, scrubbing
 from matchlake.sources.data_folder import DataFolder
+from matchlake.sources.exports import Source
 from matchlake.sql_files import read_sql
 from tests.odd_rows import request
-from tests.support import NOW, assert_same, at, document, frame, like, rows, run_sql, user, values
+from tests.support import (
+    NOW,
+    assert_same,
+    at,
+    document,
+    frame,
+    like,
+    message,
+    rows,
+    run_sql,
+    sheet_row,
+    user,
+    values,
+    xml_record,
+)
 
 KEY, OTHER_KEY = b"0123456789abcdef", b"fedcba9876543210"
 
 
 def written_json(folder: Path) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_bytes().splitlines()]
+    return [json.loads(line) for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
 
 
 def test_erasure_reaches_every_table_and_retention_counts_from_the_first_erased_end(make_data):
@@ -89,18 +107,17 @@ def test_a_document_spells_out_nulls_and_labels(make_data, tmp_path):
     assert [entry["request_id"] for entry in written_json(tmp_path / "unmatched_requests")] == [2]
 
 
-def test_a_large_document_continues_in_further_parts(spark, make_data, tmp_path):
+def test_large_documents_are_written_and_read_whole(spark, make_data, tmp_path):
     data = make_data(
-        nutzer=[user(1)],
-        messages=[(number, 2, 1, "text " * 20) for number in range(200)],
-        account_requests=[request(1, "export", "u1@x.test")],
+        nutzer=[user(1), user(2)],
+        messages=[(number, 2, 1, "text\n" * 20) for number in range(20_000)],
+        account_requests=[request(1, "export", "u1@x.test"), request(2, "export", "u2@x.test")],
     )
-    access.export_subjects(data, data["account_requests"], str(tmp_path), max_part_bytes=5_000)
-    parts = written_json(tmp_path / "documents")
-    assert sorted(part["part"] for part in parts) == list(range(1, parts[0]["parts"] + 1))
-    assert max(len(part["messages_sent"]) for part in parts) < 60
-    assert sorted(entry["id"] for part in parts for entry in part["messages_sent"]) == list(range(200))
-    assert rows(access.read_export(spark, str(tmp_path)), "nutzer_id", "messages_sent") == [(1, 200)]
+    access.export_subjects(data, data["account_requests"], str(tmp_path))
+    exported = rows(access.read_export(spark, str(tmp_path)), "nutzer_id", "messages_sent", "document")
+    assert [row[:2] for row in exported] == [(1, 20_000), (2, 0)]
+    for _, sent, text in exported:
+        assert sorted(entry["id"] for entry in json.loads(text)["messages_sent"]) == list(range(sent))
 
 
 def test_pictures_decrypt_only_with_their_key_and_on_their_row(spark, store):
@@ -143,3 +160,98 @@ def test_what_could_not_be_done_is_reported(spark, folders, store):
     ]
     unchanging = ("id", "email", "created_at", "updated_at")
     assert rows(corrected["nutzer"], *unchanging) == rows(data["nutzer"], *unchanging)
+
+
+def test_after_all_loads_only_the_erasure_log_names_an_erased_user(make_data):
+    gone, email = 424242, "u424242@x.test"
+    own = {"friends": ["u1@x.test"], "likes": [like("u1@x.test"), like(email), like("ghost@x.test")]}
+    data = make_data(
+        nutzer=[user(1), user(gone, geschlecht_id=99)],
+        likes=[(gone, 77)],
+        profile_sheet=[sheet_row(1, email, name="x" * 200)],
+        hobby_xml=[xml_record(1, email, "x" * 200), (2, "a.xml", f"<user><email>{email}</email><cut")],
+        activity_docs=[
+            document(1, email, messages=[message("u1@x.test", "hello")], **own),
+            document(2, "u1@x.test", likes=[like("ghost@x.test")]),
+            (3, "a.jsonl", f'{{"_id": "{email}", "cut'),
+        ],
+        account_requests=[request(1, "erase", email), request(2, "rectify", email, correction={"ort": "Wien"})],
+    )
+    store = data.sandbox("nutzer", "likes")
+    apply_loads(Sources.of(data), store, NOW, OnViolation.QUARANTINE)
+    friendships.import_friend_lists(data.source("activity_docs"), store, NOW)
+    rectification.rectify_users(data["account_requests"], store)
+    publishing.repair(store)
+    after = erasure.erase_users(data["account_requests"], store, NOW)
+    assert [name for name in after if str(gone) in str(after[name].collect())] == [erasure.ERASURE_LOG]
+    assert rows(after["messages"], "sending_nutzer_id", "content") == [(None, "hello")]
+    assert values(after[activity.PENDING], "seq") == [2]
+
+
+def test_erasing_a_user_leaves_the_files_of_others_in_place(spark, make_data):
+    data = make_data(nutzer=[user(1), user(2)], likes=[(2, 3)], account_requests=[request(1, "erase", "u1@x.test")])
+    store = data.sandbox("nutzer", "likes")
+    sent = frame(spark, "messages", [(number, None, 4 - number) for number in range(4)])
+    before = store.save("load", messages=sent.repartitionByRange(4, "id"))
+    after = erasure.erase_users(data["account_requests"], store, NOW)
+    [rewritten] = {*before["messages"].inputFiles()} - {*after["messages"].inputFiles()}
+    assert [Path(path).name for path in store.superseded_folders()] == [Path(rewritten).name]
+    assert after.datasets["likes"] == before.datasets["likes"]
+    assert values(after["messages"], "sending_nutzer_id") == [None, 2, 3, 4]
+
+
+def test_a_migration_of_the_cleaned_exports_creates_no_erased_user(spark, folders, store):
+    data = DataFolder(spark, folders["odd"])
+    cleaned = scrubbing.erase_from_exports(data, data["account_requests"], data.sandbox())
+    again = scrubbing.erase_from_exports(cleaned, data["account_requests"], data.sandbox())
+    assert again[scrubbing.CLEANING_LOG].isEmpty()
+    sources = Sources(*(Source(*cleaned.datasets[name].folders) for name in scrubbing.EXPORTS))
+    emails = values(migrate(sources, store, NOW, OnViolation.QUARANTINE)["nutzer"], "email")
+    assert "kim@x.test" in emails and "gone@x.test" not in emails
+
+
+def test_an_encrypted_picture_table_takes_uploads_only_under_its_key(spark, make_data):
+    data = make_data(
+        nutzer=[user(1)],
+        stored_pictures=[(7, b"old", True, None, 1)],
+        account_requests=[request(n, "picture", "u1@x.test", picture_bytes=b"newer", is_profile=n > 1) for n in (1, 2)],
+    )
+    loaded = queries.keep_pictures_encrypted(spark, data.root, KEY)
+    assert rows(loaded, "origin", "origin_id", "id", "byte_count") == [("request", 1, 8, 5), ("stored", 7, 7, 3)]
+    assert not {b"old", b"newer"} & {*values(loaded, "cipher_bytes")}
+
+    store = data.sandbox("nutzer")
+    encryption.encrypt_picture_table(data["stored_pictures"], store, KEY)
+    for key in (None, OTHER_KEY):
+        with pytest.raises(ValueError, match="does not fit"):
+            pictures.load_pictures(data["account_requests"], store, key)
+
+
+def test_a_backup_restores_exactly_and_only_when_key_and_files_are_right(spark, folders, store):
+    data = DataFolder(spark, folders["odd"])
+    requests, vault, live = data["account_requests"], data.sandbox(), data.sandbox()
+    saved = backup.back_up(data.whole_model(), vault, KEY)
+    damaged = vault.save("lose a row", sealed_likes=saved["sealed_likes"].limit(10))
+    for version, key in ((saved, OTHER_KEY), (damaged, KEY), (vault.at(1), KEY)):
+        with pytest.raises(ValueError, match="backup is"):
+            backup.restore(version, key, requests, store, NOW)
+    assert store.current().version == 0
+
+    live.save("copy", **data.whole_model())
+    restored, expected = backup.restore(saved, KEY, requests, store, NOW), erasure.erase_users(requests, live, NOW)
+    assert {name: rows(restored[name]) for name in MODEL} == {name: rows(expected[name]) for name in MODEL}
+
+
+def test_the_reporting_copy_hides_rare_traits_and_keeps_its_pseudonyms_under_one_key(spark, make_data):
+    data = make_data(
+        nutzer=[user(n, geburtsdatum=date(1987 + n, 1, 1), plz=f"0106{n}") for n in (1, 2, 3)],
+        likes=[(1, 2, "pending", at("2024-03-01 23:59:59")), (77, 1)],
+        messages=[(1, 1, 1, "to myself", at("2024-01-01")), (2, 3, None, "anonymous", NOW)],
+    )
+    first, same, other = (rows(queries.publish_reporting_copy(spark, data.root, k, 2)) for k in (KEY, KEY, OTHER_KEY))
+    assert [row[2:] for row in first] == [
+        (1980, "01", None, False, 1, 1, 1, 1, date(2024, 3, 1)),
+        (1980, "01", None, False, 0, 1, 0, 0, None),
+        (None, None, None, True, 0, 0, 0, 1, None),
+    ]
+    assert first == same and len({row[1] for row in first + other}) == 6
