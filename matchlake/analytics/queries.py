@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.analytics import conversations, engagement, friends, likes, partners, similarity
+from matchlake.analytics import conversations, engagement, friends, likes, pages, partners, similarity
 from matchlake.plans.friendships import first_requests, judge_friend_requests
 from matchlake.sources.data_folder import DataFolder
 
@@ -80,7 +80,7 @@ def partner_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, up to three others anywhere with nearly the same hobbies.
 
-    The similarities are exact and the highest there are; only the choice among equally similar users is open.
+    The similarities are exact, but the search may miss a few of the closest users.
     """
     return similarity.similar_users(DataFolder(spark, data_dir)["nutzer_hobby"])
 
@@ -96,5 +96,11 @@ def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends.circles(_requested_friendships(data), data["nutzer"])
 
 
+def build_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written table from which the app shows each profile: pictures, friends, hobbies, likes and dislikes."""
+    data = DataFolder(spark, data_dir)
+    return pages.publish_pages(data.whole_model(), data.sandbox())[pages.PROFILE_PAGES]
+
+
 def _requested_friendships(data: DataFolder) -> DataFrame:
     return first_requests(judge_friend_requests(data["account_requests"], data["nutzer"]))

@@ -9,11 +9,13 @@ from matchlake.defaults import CUTOVER
 from matchlake.operators.joins import with_totals
 from matchlake.operators.keys import with_label
 from matchlake.plans.migration import Sources, migrate
+from matchlake.plans.publishing import repair
 from matchlake.plans.screening import OnViolation
 from matchlake.quality.profiling import column_figures
 from matchlake.sinks.csv_dump import read_dump, write_dump
 from matchlake.sinks.database import Database, create_tables, read_table, write_tables
 from matchlake.sinks.embedded import embedded_database
+from matchlake.sinks.script import write_script
 from matchlake.sources.data_folder import DataFolder
 from matchlake.storage.scratch import materialize, scratch_folder
 
@@ -29,6 +31,12 @@ def dump_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_figures({name: read_dump(spark, folder, name) for name in data.stored_names()})
 
 
+def export_database_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored tables, write them as a SQL script with data files, and list the script's steps."""
+    data = DataFolder(spark, data_dir)
+    return write_script(repair(data.sandbox(*data.stored_names())), scratch_folder(spark, "script"))
+
+
 def migrate_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Migrate the exports into a database, by default an embedded one, and summarise each user from there.
 

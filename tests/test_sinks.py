@@ -10,6 +10,7 @@ from matchlake.sinks import database
 from matchlake.sinks.csv_dump import read_dump, write_dump
 from matchlake.sinks.dialects import dialect_of
 from matchlake.sinks.embedded import embedded_database
+from matchlake.sinks.script import SCRIPT, write_script
 from tests.support import at, rows, user
 
 TEXTS = [
@@ -71,3 +72,20 @@ def test_postgresql_gets_the_expression_and_partial_indexes():
     assert "REFERENCES geschlecht (id) ON DELETE SET NULL" in create_users
     assert "lower(trim(email))" in email_index
     assert dialect.statements(PICTURES)[1].endswith("(nutzer_id) WHERE ist_profilbild")
+
+
+def test_a_script_drops_creates_and_loads_in_the_order_of_the_keys(spark, make_data, tmp_path):
+    data = make_data(
+        nutzer=[user(7)], messages=[(1, 7, 7, ""), (2, 7, 7, 'a\n"b"\\')], bild=[(1, b"\x00\xff", True, None, 7)]
+    )
+    folder = tmp_path / "script"
+    steps = write_script(data.sandbox("nutzer", "messages", "bild").current(), str(folder))
+    assert [name for _, name in rows(steps, "step_no", "table_name")] == [*reversed(MODEL), *MODEL, *MODEL]
+    filled = rows(steps.where("row_count > 0"), "table_name", "row_count", "next_id")
+    assert filled == [("bild", 1, 2), ("messages", 2, 3), ("nutzer", 1, 8)]
+    assert rows(read_dump(spark, str(folder), "messages")) == rows(data["messages"])
+    assert r"\x00FF" in "".join(file.read_text() for file in folder.glob("bild/*.csv"))
+
+    text = (folder / SCRIPT).read_text()
+    assert "BEGIN;\nDROP TABLE IF EXISTS freundschaften;" in text and text.endswith("COMMIT;\n")
+    assert all(f"FROM '{file.relative_to(folder)}'" in text for file in folder.glob("*/*.csv"))
