@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.analytics.pages import publish_pages
 from matchlake.catalog import ready_made_queries
 from matchlake.errors import RulesBroken
 from matchlake.operators.differences import differences
@@ -18,10 +19,10 @@ from matchlake.operators.integrity import violations
 from matchlake.plans import activity, friendships, hobbies, maintenance, migration, pictures, profiles, publishing
 from matchlake.plans.accounts import merge_duplicate_accounts
 from matchlake.plans.screening import OnViolation
-from matchlake.privacy import access, encryption, erasure, rectification
+from matchlake.privacy import access, backup, encryption, erasure, rectification, reporting, scrubbing
 from matchlake.reports.verification import verify
 from matchlake.session import get_session
-from matchlake.sinks import csv_dump, database
+from matchlake.sinks import csv_dump, database, script
 from matchlake.sources.data_folder import DataFolder
 from matchlake.sources.exports import Source, read_activity, read_hobbies, read_profiles
 from matchlake.sources.ingest import ingest
@@ -55,6 +56,8 @@ ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "data_dir": {"help": "a folder of <table>.parquet tables"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
+    "backup": {"help": "the folder of the backup"},
+    "mapping": {"help": "the folder for the mapping from ids to pseudonyms, which reporting roles must not read"},
     "url": {"help": "a JDBC URL"},
     "version": {"type": int, "help": "a version of the store"},
     "datasets": {"nargs": "+", "help": "names of tables or reports"},
@@ -68,11 +71,14 @@ ARGUMENTS = {
     "--pattern": {"required": True, "help": "the e-mails to spot-check, as a LIKE pattern"},
     "--properties": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
     "--key-file": {"type": Path, "required": True, "help": "a file of 16, 24 or 32 secret bytes"},
+    "--picture-key": {"type": lambda path: Path(path).read_bytes(), "help": "the key file of encrypted pictures"},
     "--resume": {"action": "store_true", "help": "the tables exist already; insert what they lack"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'; by default stop when caught up"},
     "--output": {"help": "write the result there as Parquet instead of showing its first rows"},
 }
 
+VALUE_OPTIONS = ("--signed", "--time-format")
+
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 logger = logging.getLogger("matchlake")
@@ -119,10 +125,11 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(args.requests)
 
 
-@_command("migrate", "profiles", "hobbies", "activity", "store", "--time", "--on-violation", "--name")
+@_command("migrate", "profiles", "hobbies", "activity", "store", "--time", "--on-violation", "--name", *VALUE_OPTIONS)
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the ten tables from the three exports, or finish an interrupted run."""
-    sources = migration.Sources(args.profiles, args.hobbies, args.activity)
+    options = profiles.ProfileOptions(signed=args.signed)
+    sources = migration.Sources(args.profiles, args.hobbies, args.activity, options, tuple(args.time_format))
     migration.migrate(sources, Store(spark, args.store), args.time, args.on_violation, args.name)
 
 
@@ -166,6 +173,12 @@ def _load_activity(spark: SparkSession, args: Namespace) -> None:
     after[activity.COUNTS].where(f"version = {after.version}").show()
 
 
+@_command("replay", "store")
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the skipped likes and messages whose users exist by now."""
+    activity.replay_pending(_existing_store(spark, args))
+
+
 @_command("load-friend-lists", "activity", "store", "--time")
 def _load_friend_lists(spark: SparkSession, args: Namespace) -> None:
     """Add the documents' friend lists as friendships."""
@@ -178,10 +191,10 @@ def _load_friendships(spark: SparkSession, args: Namespace) -> None:
     friendships.load_friendships(_requests(spark, args), _existing_store(spark, args))
 
 
-@_command("load-pictures", "requests", "store")
+@_command("load-pictures", "requests", "store", "--picture-key")
 def _load_pictures(spark: SparkSession, args: Namespace) -> None:
     """Carry out picture requests."""
-    pictures.load_pictures(_requests(spark, args), _existing_store(spark, args))
+    pictures.load_pictures(_requests(spark, args), _existing_store(spark, args), args.picture_key)
 
 
 @_command("rectify", "requests", "store")
@@ -202,10 +215,13 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
     erasure.purge_messages(_existing_store(spark, args), args.time)
 
 
-@_command("export", "requests", "store", "output")
+@_command("export", "requests", "store", "output", "--picture-key")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a JSON document for each user who asked for their data."""
-    access.export_subjects(_existing_store(spark, args).current(), _requests(spark, args), args.output)
+    tables = _existing_store(spark, args).current()
+    if args.picture_key:
+        tables = {**tables, "bild": encryption.plain_pictures(tables["bild"], args.picture_key).drop("cipher_bytes")}
+    access.export_subjects(tables, _requests(spark, args), args.output)
 
 
 @_command("encrypt-uploads", "requests", "store", "--key-file")
@@ -214,6 +230,49 @@ def _encrypt_uploads(spark: SparkSession, args: Namespace) -> None:
     encryption.encrypt_uploads(_requests(spark, args), Store(spark, args.store), args.key_file.read_bytes())
 
 
+@_command("encrypt-pictures", "store", "--key-file")
+def _encrypt_pictures(spark: SparkSession, args: Namespace) -> None:
+    """Convert the picture table to encrypted storage."""
+    store = _existing_store(spark, args)
+    encryption.encrypt_picture_table(store.current()["bild"], store, args.key_file.read_bytes())
+
+
+@_command("erase-from-exports", "profiles", "hobbies", "activity", "requests", "output")
+def _erase_from_exports(spark: SparkSession, args: Namespace) -> None:
+    """Write the three exports, as Parquet sources for the loads, without those who asked for erasure."""
+    sources = zip(EXPORT_READERS.items(), (args.profiles, args.hobbies, args.activity), strict=True)
+    exports = {name: read(spark, source).records for (name, read), source in sources}
+    cleaned = scrubbing.erase_from_exports(exports, _requests(spark, args), Store(spark, args.output))
+    for name in exports:
+        logger.info("%s lies in %s", name, *cleaned.datasets[name].folders)
+
+
+@_command("backup", "store", "backup", "--key-file")
+def _backup(spark: SparkSession, args: Namespace) -> None:
+    """Write an encrypted backup of the ten tables."""
+    backup.back_up(_existing_store(spark, args).current(), Store(spark, args.backup), args.key_file.read_bytes())
+
+
+@_command("restore", "backup", "requests", "store", "--key-file", "--time")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Restore the latest backup, without anyone who has asked for erasure."""
+    saved, key = Store(spark, args.backup).current(), args.key_file.read_bytes()
+    backup.restore(saved, key, _requests(spark, args), Store(spark, args.store), args.time)
+
+
+@_command("reporting-copy", "store", "output", "mapping", "--key-file")
+def _reporting_copy(spark: SparkSession, args: Namespace) -> None:
+    """Publish users, likes and messages under pseudonyms."""
+    tables, key = _existing_store(spark, args).current(), args.key_file.read_bytes()
+    reporting.publish_copy(tables, Store(spark, args.output), Store(spark, args.mapping), key)
+
+
+@_command("profile-pages", "store", "output")
+def _profile_pages(spark: SparkSession, args: Namespace) -> None:
+    """Write the table from which the app shows profiles."""
+    publish_pages(_existing_store(spark, args).current(), Store(spark, args.output))
+
+
 @_command("check", "store", "output")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """List every row that breaks a rule of the model."""
@@ -272,6 +331,12 @@ def _dump(spark: SparkSession, args: Namespace) -> None:
     csv_dump.write_dump(spark, _existing_store(spark, args).current(), args.output)
 
 
+@_command("to-script", "store", "output")
+def _to_script(spark: SparkSession, args: Namespace) -> None:
+    """Write a psql script, with data files, that replaces the ten tables of a database."""
+    script.write_script(_existing_store(spark, args).current(), args.output)
+
+
 @_command("to-database", "store", "url", "--properties", "--resume")
 def _to_database(spark: SparkSession, args: Namespace) -> None:
     """Create and fill the tables in a relational database."""
