@@ -55,10 +55,11 @@ class WaveletTree:
         for level in range(depths.max(initial=0)):
             bits, live = self._levels[level], np.count_nonzero(depths > level)
             ones = bits.rank(places[:, :live])
-            places[:, :live] = np.where(codes[:live] >> level & 1, bits.zeros + ones, places[:, :live] - ones)
-        found = np.empty_like(places)
-        found[:, deepest_first] = places
-        return found
+            left = places[:, :live] - ones
+            places[:, :live] = left + (codes[:live] >> level & 1) * (bits.zeros + ones - left)
+        asked_order = np.empty_like(deepest_first)
+        asked_order[deepest_first] = np.arange(len(symbols))
+        return places.take(asked_order, axis=1)
 
 
 class FMIndex:
@@ -92,21 +93,22 @@ class FMIndex:
         A match must occur ``least`` times, a number per passage: 2 keeps an indexed passage from matching itself.
         """
         lengths, rows = np.zeros((2, len(symbols)), np.int64)
-        sizes = np.diff(bounds)
-        ranges = np.repeat([[0], [self._size]], len(sizes), axis=1)
-        matched = np.zeros(len(sizes), np.int64)
-        for step in range(sizes.max(initial=0)):
-            passages = waiting = np.flatnonzero(sizes > step)
-            places = bounds[1:] - 1 - step
-            while len(waiting):
-                symbol = symbols[places[waiting]] + 1
-                extended = self._smaller[symbol] + self._preceding.rank(symbol, ranges[:, waiting])
-                fits = extended[1] - extended[0] >= least[waiting]
-                ranges[:, waiting[fits]] = extended[:, fits]
-                matched[waiting[fits]] += 1
-                waiting = waiting[~fits & (matched[waiting] > 0)]
-                ranges[:, waiting], matched[waiting] = self._shorten(ranges[:, waiting])
-            lengths[places[passages]], rows[places[passages]] = matched[passages], ranges[0, passages]
+        starts, places = bounds[:-1], bounds[1:] - 1
+        ranges = np.repeat([[0], [self._size]], len(places), axis=1)
+        matched = np.zeros(len(places), np.int64)
+        # In each step a passage either takes the next symbol to its left or shortens its match, at its own pace.
+        while len(live := np.flatnonzero(places >= starts)):
+            starts, places, least, matched = starts[live], places[live], least[live], matched[live]
+            ranges = ranges.take(live, -1)
+            symbol = symbols[places] + 1
+            extended = self._smaller[symbol] + self._preceding.rank(symbol, ranges)
+            fits = extended[1] - extended[0] >= least
+            stuck = np.flatnonzero(~fits & (matched > 0))
+            ranges, matched = np.where(fits, extended, ranges), matched + fits
+            lengths[places], rows[places] = matched, ranges[0]
+            ranges[:, stuck], matched[stuck] = self._shorten(ranges.take(stuck, -1))
+            places -= 1
+            places[stuck] += 1
         return lengths, rows
 
     def first_start(self, rows: np.ndarray) -> np.ndarray:

@@ -127,17 +127,8 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     """The repeated intervals of a shard, and with their ``text`` the windows that another shard may have earlier."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     words = Words(utf8_of(shard["text"]))
-    symbols = words.encode()[0]
     passage, place = expand(words.counts)
-
-    indexed = np.zeros(len(shard), bool)
-    indexed[np.unique(shard["text"].combine_chunks().dictionary_encode().indices, return_index=True)[1]] = True
-    origins = np.flatnonzero(indexed[passage])
-    index = FMIndex(symbols[origins], bounds_of(words.counts[indexed]), window)
-    lengths, rows = index.matching_statistics(symbols, words.bounds, least=1 + indexed)
-
-    repeated = lengths >= window
-    repeated[repeated] = origins[index.first_start(rows[repeated])] < np.flatnonzero(repeated)
+    repeated = _first_starts(shard["text"], window) < np.arange(len(place))
     starts, stops = _runs(repeated, place == 0)
     undecided = np.flatnonzero(
         shard["split"].to_numpy()[passage] & ~repeated & (place + window <= words.counts[passage])
@@ -150,6 +141,32 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     return pa.table(_intervals(shard["doc_id"].take(passage[reported]), in_text, in_text + sizes) | {"text": quoted})
 
 
+def _first_starts(passages: pa.ChunkedArray, window: int) -> np.ndarray:
+    """For each word of the passages, where its window first starts among them; beyond all, if it matches no other.
+
+    Equal passages are indexed once. They are streamed twice: as the first copy, and as all later ones together.
+    """
+    distinct = passages.combine_chunks().dictionary_encode()
+    numbers, words = distinct.indices.to_numpy(), Words(utf8_of(distinct.dictionary))
+    symbols, offsets = words.encode()[0], bounds_of(words.counts[numbers])
+    index = FMIndex(symbols, words.bounds, window)
+
+    def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        run, place = expand(sizes)
+        return starts[run] + place
+
+    _, firsts, copies = np.unique(numbers, return_index=True, return_counts=True)
+    streamed = np.append(np.arange(len(firsts)), np.flatnonzero(copies > 1))
+    sizes, least = words.counts[streamed], np.where(np.arange(len(streamed)) < len(firsts), 2, 1)
+    lengths, rows = index.matching_statistics(symbols[ranges(words.bounds[streamed], sizes)], bounds_of(sizes), least)
+    found = np.full(len(lengths), offsets[-1])
+    found[lengths >= window] = ranges(offsets[firsts], words.counts)[index.first_start(rows[lengths >= window])]
+
+    stream_of = (len(firsts) + bounds_of(copies > 1))[numbers]
+    stream_of[firsts] = np.arange(len(firsts))
+    return found[ranges(bounds_of(sizes)[stream_of], words.counts[numbers])]
+
+
 def _cut_out(block: pa.RecordBatch) -> dict:
     """Remove the listed spans from their texts."""
     words = Words(utf8_of(block["text"]))
