@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import bounds_of, expand, map_text_blocks, utf8_of
-from matchlake.llm.corpus import one_per_id, texts_of
+from matchlake.llm.corpus import one_per_id, sample_per_class, texts_of
 from matchlake.llm.gru import ByteGRU, cut_windows
 from matchlake.llm.training import Adam
-from matchlake.operators.windows import top_per_group
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 16_000
@@ -57,7 +56,7 @@ def train_language_model(
     excerpts = labelled.select(
         F.col("lang").cast("string"), draw.alias("draw"), F.substring("text", start, EXCERPT_CHARACTERS).alias("text")
     )
-    drawn = top_per_group(excerpts, ["lang"], ["draw"], examples_per_language)
+    drawn = sample_per_class(excerpts, "lang", examples_per_language)
     sample = drawn.orderBy("place", "lang").limit(max_examples).collect()
 
     languages, classes = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
