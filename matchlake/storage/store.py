@@ -178,8 +178,8 @@ class Draft(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         added = [self._added[name]] if name in self._added else []
-        if added and name not in self._kept:
-            return added[0]
+        if name not in self._kept:
+            return added[0] if added else self.base[name].limit(0)
         adopted = self._kept.get(name) != self.base.datasets.get(name)
         return union_all([self._kept[name].read(self.spark) if adopted else self.base[name], *added])
 
