@@ -5,6 +5,8 @@
 
 A job writes new folders and then one version file. Readers follow only version files, so they never see
 the output of a job that failed or is still running. Appending adds a folder and rewrites nothing.
+
+The folders of a partitioned dataset are ``_write=<version>-<attempt>/_part=<number>/``, which Spark prunes by itself.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote, urlparse
 
@@ -31,16 +34,30 @@ Progress = Mapping[str, int | str]
 
 logger = logging.getLogger(__name__)
 
+_WRITE, _PART = "_write", "_part"
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table or report: its DDL schema and the Parquet folders, or single files, that hold its rows."""
+    """A table or report: its DDL schema and the Parquet folders, or single files, that hold its rows.
+
+    ``partitioning`` is the SQL expression for the number of a row's partition, if the dataset has partitions.
+    """
 
     schema: str
     folders: tuple[str, ...]
+    partitioning: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*self.folders)
+    def read(self, spark: SparkSession, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the partitions into which the rows of ``near`` would go."""
+        if not self.partitioning:
+            return spark.read.schema(self.schema).parquet(*self.folders)
+        base = self.folders[0].rpartition(f"/{_WRITE}=")[0]
+        rows = spark.read.schema(f"{self.schema}, {_PART} bigint").option("basePath", base).parquet(*self.folders)
+        if near is not None:
+            numbers = [number for (number,) in near.selectExpr(self.partitioning).distinct().collect()]
+            rows = rows.where(F.col(_PART).isin(numbers) | (F.isnull(_PART) & F.lit(None in numbers)))
+        return rows.drop(_WRITE, _PART)
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -95,7 +112,7 @@ class Store:
         """An earlier or the current version."""
         content = json.loads(files.read_text(self.spark, self._version_file(version)))
         datasets = {
-            name: Dataset(entry["schema"], tuple(self._absolute(folder) for folder in entry["folders"]))
+            name: Dataset(entry["schema"], tuple(map(self._absolute, entry["folders"])), entry.get("partitioning"))
             for name, entry in content["datasets"].items()
         }
         return Snapshot(self.spark, version, datasets, content["progress"])
@@ -120,15 +137,10 @@ class Store:
             for name in files.list_names(self.spark, f"{self.root}/data")
             for attempt in files.list_names(self.spark, f"{self.root}/data/{name}")
             # A later version's folders may belong to a job that is still running.
-            if int(attempt.partition("-")[0]) <= current.version
-        ]
-        partly_needed = {path.rpartition("/")[0] for path in needed}.intersection(written)
-        parts = [
-            f"{folder}/{name}"
-            for folder in sorted(partly_needed)
-            for name in files.list_names(self.spark, folder)
-            if name.endswith(".parquet")
+            if int(attempt.removeprefix(f"{_WRITE}=").partition("-")[0]) <= current.version
         ]
+        partly_needed = {_folder_of(path) for path in needed}.intersection(written)
+        parts = [file for folder in sorted(partly_needed) for file in self._files_below(folder)]
         return [path for path in (*written, *parts) if path not in needed and path not in partly_needed]
 
     def child(self, name: str) -> Store:
@@ -137,14 +149,18 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, version: int) -> str:
         """Write rows to a new folder, which no reader sees until a version lists it."""
-        folder = f"{self.root}/data/{name}/{version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
+        attempt, writer = f"{version:010d}-{uuid.uuid4().hex[:12]}", rows.write
+        if _PART in rows.columns:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            attempt, writer = f"{_WRITE}={attempt}", rows.hint("rebalance", _PART).write.partitionBy(_PART)
+        folder = f"{self.root}/data/{name}/{attempt}"
+        writer.parquet(folder)
         return folder
 
     def record(self, snapshot: Snapshot, job: str) -> None:
         """Make a fully written snapshot the current version."""
         datasets = {
-            name: {"schema": dataset.schema, "folders": [self._relative(folder) for folder in dataset.folders]}
+            name: asdict(dataset) | {"folders": [self._relative(folder) for folder in dataset.folders]}
             for name, dataset in snapshot.datasets.items()
         }
         content = json.dumps({"job": job, "progress": snapshot.progress, "datasets": datasets}, indent=1)
@@ -154,6 +170,13 @@ class Store:
             raise ConcurrentCommit(f"version {snapshot.version} of {self.root} exists already") from error
         logger.info("%s committed version %d of %s", job, snapshot.version, self.root)
 
+    def _files_below(self, folder: str) -> Iterator[str]:
+        for name in files.list_names(self.spark, folder):
+            if name.startswith(f"{_PART}="):
+                yield from self._files_below(f"{folder}/{name}")
+            elif name.endswith(".parquet"):
+                yield f"{folder}/{name}"
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
@@ -175,6 +198,7 @@ class Draft(Mapping[str, DataFrame]):
         self._store = store
         self._kept = dict(base.datasets)
         self._added: dict[str, DataFrame] = {}
+        self._partitionings = {name: dataset.partitioning for name, dataset in base.datasets.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         added = [self._added[name]] if name in self._added else []
@@ -192,6 +216,20 @@ class Draft(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len({*self._kept, *self._added})
 
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """A dataset without the stored partitions that no row of ``keys`` belongs to; all of it if it has none."""
+        if name not in self._kept or not self._kept[name].partitioning:
+            return self[name]
+        added = [self._added[name]] if name in self._added else []
+        return union_all([self._kept[name].read(self.spark, keys), *added])
+
+    def partition(self, name: str, rule: str) -> None:
+        """Partition a dataset by ``rule`` for all later jobs too, unless it has a rule. Stored rows move once."""
+        if not self._partitionings.get(name):
+            self._partitionings[name] = rule
+            if name in self._kept:
+                self.replace(name, self[name])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a dataset. Of a model table, exactly the declared columns are taken."""
         if name in MODEL:
@@ -219,9 +257,9 @@ class Draft(Mapping[str, DataFrame]):
         touched = {files.qualified(self.spark, unquote(file)) for (file,) in found}
         others = {files.qualified(self.spark, unquote(file)) for file in rows.inputFiles()} - touched
         dataset = self._kept.pop(name)
-        intact = {*dataset.folders} - {file.rpartition("/")[0] for file in touched}
-        if kept := {folder if (folder := file.rpartition("/")[0]) in intact else file for file in others}:
-            self._kept[name] = Dataset(dataset.schema, tuple(sorted(kept)))
+        intact = {*dataset.folders} - {_folder_of(file) for file in touched}
+        if kept := {folder if (folder := _folder_of(file)) in intact else file for file in others}:
+            self._kept[name] = Dataset(dataset.schema, tuple(sorted(kept)), dataset.partitioning)
         return Dataset(dataset.schema, tuple(sorted(touched))).read(self.spark)
 
     def report(self, name: str, rows: DataFrame) -> None:
@@ -231,12 +269,17 @@ class Draft(Mapping[str, DataFrame]):
     def adopt(self, name: str, folders: Sequence[str]) -> None:
         """Make existing Parquet folders the content of a model table, without copying or ever changing them."""
         self._added.pop(name, None)
+        self._partitionings.pop(name, None)
         absolute = tuple(files.qualified(self.spark, folder) for folder in folders)
         self._kept[name] = Dataset(MODEL[name].schema, absolute)
 
     def last_id(self, name: str) -> int:
         """The id after which a table's new rows are numbered. Logs name deleted rows by id, so none comes back."""
-        return max(highest_id(self, name), self.progress.get(f"last {name} id", 0))
+        tables, remembered = self, self.progress.get(f"last {name} id", 0)
+        if self._partitionings.get(name) and name in self.base and self.base.datasets[name].partitioning:
+            # Each commit to a partitioned table notes its highest id, so its history need not be scanned.
+            tables = ChainMap({name: self._added.get(name, self.base[name].limit(0))}, self)
+        return max(highest_id(tables, name), remembered)
 
     def commit(self, job: str, audit: Callable[[Snapshot], None] | None = None) -> Snapshot:
         """Write all changes and show them to readers at once.
@@ -247,7 +290,12 @@ class Draft(Mapping[str, DataFrame]):
         replaced = [name for name in numbered if self._kept.get(name) != self.base.datasets[name]]
         written = dict.fromkeys(self._added)
         writes = [partial(self._write, name, written) for name in self._added]
-        run_together(self.spark, [*writes, *(partial(self._remember_last_id, name) for name in replaced)])
+        notes = [partial(self._remember_last_id, name, self.base[name]) for name in replaced]
+        run_together(self.spark, [*writes, *notes])
+        for name, dataset in written.items():
+            if dataset.partitioning and name in MODEL and "id" in MODEL[name].columns:
+                newest = Dataset(dataset.schema, dataset.folders[-1:], dataset.partitioning)
+                self._remember_last_id(name, newest.read(self.spark))
         snapshot = Snapshot(self.spark, self.version, self._kept | written, self.progress | {job: self.version})
         if audit:
             audit(snapshot)
@@ -258,9 +306,17 @@ class Draft(Mapping[str, DataFrame]):
         rows = self._added[name]
         own_schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
         earlier = self._kept[name].folders if name in self._kept else ()
-        folder = self._store.write(name, rows, self.version)
-        written[name] = Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder))
+        rule = self._partitionings.get(name)
+        folder = self._store.write(name, rows.withColumn(_PART, F.expr(rule)) if rule else rows, self.version)
+        written[name] = Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder), rule)
 
-    def _remember_last_id(self, name: str) -> None:
-        held = self.base[name].agg(F.max("id")).first()[0] or 0
+    def _remember_last_id(self, name: str, rows: DataFrame) -> None:
+        held = rows.agg(F.max("id")).first()[0] or 0
         self.progress[f"last {name} id"] = max(held, self.progress.get(f"last {name} id", 0))
+
+
+def _folder_of(file: str) -> str:
+    """The folder of the write that a file came from."""
+    parent = file.rpartition("/")[0]
+    above, _, name = parent.rpartition("/")
+    return above if name.startswith(f"{_PART}=") else parent

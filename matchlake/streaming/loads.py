@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.model import USERS, Tables
+from matchlake.model import LIKES, MESSAGES, USERS, Tables
 from matchlake.operators.frames import spread
 from matchlake.operators.merge import stamped
 from matchlake.plans.activity import stage_activity
 from matchlake.plans.profiles import PROFILE_FIELDS
 from matchlake.plans.screening import SHEET_QUARANTINE, OnViolation, admit, screen_sheet
 from matchlake.privacy.erasure import stage_erasure, stage_report_erasure, users_to_erase
+from matchlake.storage.partitions import by_key, by_time
 from matchlake.storage.store import Draft, Store
 from matchlake.streaming.batches import commit_batches
 from matchlake.streaming.upserts import UpsertTable
 
-PROFILES = UpsertTable("profiles", ("email",))
+PROFILES = UpsertTable("profiles", ("email",), by_key("email"))
 
 
 def upsert_profiles(sheet: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
@@ -37,9 +38,14 @@ def current_profiles(tables: Tables) -> DataFrame:
 
 
 def load_activity(documents: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
-    """Run the activity load on each batch. Of two equal likes or messages, the one in the earlier batch wins."""
+    """Run the activity load on each batch. Of two equal likes or messages, the one in the earlier batch wins.
+
+    The first batch partitions the two tables. Later ones read only the partitions in which their keys can lie.
+    """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
+        draft.partition(LIKES.name, by_key("liker_id"))
+        draft.partition(MESSAGES.name, by_time("zeitstempel"))
         stage_activity(draft, spread(batch), OnViolation.QUARANTINE)
 
     return commit_batches(documents, target, "stream_activity", stage, interval)
@@ -69,7 +75,7 @@ def _stage_profiles(draft: Draft, batch: DataFrame) -> None:
         F.col("seq").alias("last_seq"),
     )
     if PROFILES.name in draft:
-        profiles = profiles.unionByName(PROFILES.read(draft, matching=rows.select("email")))
+        profiles = profiles.unionByName(PROFILES.find(draft, rows.select("email")))
     merged = profiles.groupBy("email").agg(
         *(F.max(name).alias(name) for name in (*PROFILE_FIELDS, "last_seq")), F.sum("rows_merged").alias("rows_merged")
     )

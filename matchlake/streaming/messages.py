@@ -1,7 +1,7 @@
 """Daily figures and chat sessions over a stream of messages.
 
 A message counts however late it arrives, so no watermark could ever release the state. It is therefore kept
-in tables of the store, of which a batch shuffles only the part that it touches.
+in tables of the store that are partitioned by time, of which a batch reads only the periods that it touches.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.analytics.conversations import exchanges
-from matchlake.functions.times import micros, micros_between, time_slot, utc_day
+from matchlake.functions.times import SECONDS_PER_DAY, micros, micros_between, time_slot, utc_day
 from matchlake.model import MESSAGE_KEY, Tables
 from matchlake.operators.frames import union_all
 from matchlake.operators.keys import PAIR
 from matchlake.operators.merge import not_stored
+from matchlake.storage.partitions import by_date, by_time
 from matchlake.storage.scratch import materialize
 from matchlake.storage.store import Draft, Store
 from matchlake.streaming.batches import commit_batches
@@ -26,9 +27,11 @@ from matchlake.streaming.upserts import UpsertTable
 
 DAILY_MESSAGES = "daily_messages"
 DAILY_FIGURES = ("rows_seen", "message_count", "anonymous_count", "sender_count")
-SESSIONS = UpsertTable("chat_sessions", (*PAIR, "started_at"))
+SESSIONS = UpsertTable("chat_sessions", (*PAIR, "started_at"), by_time("started_at"))
 SESSION_GAP = timedelta(minutes=30)
 
+_LONGEST_SESSION = "microseconds of the longest session"
+
 
 def count_daily(messages: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the dataset ``DAILY_MESSAGES`` current: per UTC day its rows, distinct messages and distinct senders."""
@@ -58,11 +61,12 @@ def _stage_daily(draft: Draft, batch: DataFrame) -> None:
     batch_days = [day for (day,) in copies.select("message_day").distinct().collect()]
 
     def first_seen(name: str, rows: DataFrame) -> DataFrame:
-        """The rows that no earlier batch had. They are stored by day, so Parquet statistics skip other days."""
+        """The rows that no earlier batch had."""
         if name in draft:
-            same_days = draft[name].where(F.col("message_day").isin(batch_days))
+            same_days = draft.near(name, copies).where(F.col("message_day").isin(batch_days))
             rows = materialize(not_stored(rows, same_days, rows.columns))
-        draft.append(name, rows.sortWithinPartitions("message_day"))
+        draft.partition(name, by_date("message_day"))
+        draft.append(name, rows)
         return rows
 
     new_messages = first_seen("seen_messages", copies.drop("count").dropna())
@@ -96,13 +100,27 @@ def _stage_sessions(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
     )
     # Messages in one slot of the gap's width share a session, so even the busiest pair has one row per slot.
     spans = materialize(_combine(single.withColumn("part_of", time_slot("started_at", gap))))
-    if SESSIONS.name not in draft:
-        SESSIONS.stage(draft, _join_close_spans(spans, gap))
-        return
-    earlier = materialize(SESSIONS.read(draft, matching=spans.select(*PAIR)))
+    earlier, longest = spans.limit(0), 0
+    if SESSIONS.name in draft:
+        noted = draft.progress.get(_LONGEST_SESSION)
+        longest = _longest(draft[SESSIONS.name]) if noted is None else noted
+        earlier = materialize(SESSIONS.find(draft, spans.select(*PAIR), near=_possible_starts(spans, gap, longest)))
     sessions = materialize(_join_close_spans(spans.unionByName(earlier), gap))
     changed = not_stored(sessions, earlier, [*SESSIONS.key, "message_count"])
     SESSIONS.stage(draft, changed, removed_keys=not_stored(earlier, sessions, SESSIONS.key))
+    draft.progress[_LONGEST_SESSION] = max(longest, _longest(sessions))
+
+
+def _longest(sessions: DataFrame) -> int:
+    return sessions.agg(F.max(micros_between("started_at", "ended_at"))).first()[0] or 0
+
+
+def _possible_starts(spans: DataFrame, gap: timedelta, longest: int) -> DataFrame:
+    """A ``started_at`` in each UTC day on which a stored session that comes within ``gap`` of a span can have begun."""
+    ends = F.unix_micros("started_at") - micros(gap) - longest, F.unix_micros("ended_at") + micros(gap)
+    ranges = spans.select([F.unix_date(utc_day(F.timestamp_micros(end))).cast("bigint") for end in ends]).distinct()
+    days = ranges.toDF("first", "last").select(F.explode(F.sequence("first", "last")).alias("day"))
+    return days.select(F.timestamp_seconds(F.col("day") * SECONDS_PER_DAY).alias("started_at"))
 
 
 def _join_close_spans(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -18,25 +18,32 @@ from matchlake.storage.store import Draft
 class UpsertTable:
     """A batch appends only its changed rows, and readers take the latest row of each key.
 
-    Once ``max_batches`` have piled up, the next one folds them into a single copy.
+    Once ``max_batches`` have piled up, the next one folds them into a single copy. The rule ``partitioning`` may
+    use only key columns, so that all changes of a row lie in one partition.
     """
 
     name: str
     key: tuple[str, ...]
+    partitioning: str | None = None
     max_batches: int = 32
 
-    def read(self, tables: Tables, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` restricts them by some of the key columns, before they are shuffled."""
-        changes = tables[self.name]
-        if matching is not None:
-            wanted = broadcast_if_small(materialize(matching.distinct()))
-            changes = lookup(changes, wanted, wanted.columns, "left_semi")
-        values = [column for column in changes.columns if column not in (*self.key, "version")]
-        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "version").alias("latest"))
-        return latest.select(*self.key, "latest.*").where("NOT removed").drop("removed")
+    def read(self, tables: Tables) -> DataFrame:
+        """The current rows."""
+        return self._latest(tables[self.name])
+
+    def find(self, draft: Draft, matching: DataFrame, near: DataFrame | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``matching``, which has some of the key columns.
+
+        Only the partitions of ``matching``, or else of ``near``, are read, and only the rows found are shuffled.
+        """
+        wanted = materialize(matching.distinct())
+        changes = draft.near(self.name, wanted if near is None else near)
+        return self._latest(lookup(changes, broadcast_if_small(wanted), wanted.columns, "left_semi"))
 
     def stage(self, draft: Draft, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and remove ``removed_keys``, which must be other keys."""
+        if self.partitioning:
+            draft.partition(self.name, self.partitioning)
         changes = [rows.withColumn("removed", F.lit(False))]
         if removed_keys is not None:
             changes.append(removed_keys.select(*self.key, F.lit(True).alias("removed")))
@@ -45,3 +52,8 @@ class UpsertTable:
         if self.name in draft.base and len(draft.base.datasets[self.name].folders) >= self.max_batches:
             marks = {"removed": F.lit(False), "version": F.lit(draft.version)}
             draft.replace(self.name, self.read(draft).withColumns(marks))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [column for column in changes.columns if column not in (*self.key, "version")]
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "version").alias("latest"))
+        return latest.select(*self.key, "latest.*").where("NOT removed").drop("removed")

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import ConcurrentCommit
 from matchlake.plans.maintenance import compact
+from matchlake.plans.publishing import publish
+from matchlake.storage.partitions import by_key, by_time
 from matchlake.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from matchlake.storage.store import Store
+from tests.odd_rows import T, later
 from tests.support import frame, rows, values
 
 
@@ -54,6 +57,47 @@ def test_the_id_of_a_deleted_row_is_not_given_out_again(make_data):
     assert store.begin().last_id("messages") == 9
 
 
+def test_partitions_outlast_appending_taking_out_and_compacting(spark, make_data):
+    store = make_data(messages=[(1, 1, 2, "a", T), (2, 1, 2, "b", later(days=90)), (3, 1, 2, "c")]).sandbox("messages")
+    columns = store.current()["messages"].columns
+    draft = store.begin()
+    draft.partition("messages", by_time("zeitstempel"))
+    draft.commit("partition")
+    draft = store.begin()
+    draft.append("messages", frame(spark, "messages", [(4, 1, 2, "d", T)]))
+    assert draft.commit("append")["messages"].columns == columns
+
+    def ids_near(*times):
+        return values(store.begin().near("messages", frame(spark, "zeitstempel timestamp", [*zip(times)])), "id")
+
+    assert (ids_near(T), ids_near(None, later(days=90)), ids_near()) == ([1, 4], [2, 3], [])
+
+    draft = store.begin()
+    taken = draft.take_out("messages", lambda stored: stored.where("id IN (2, 4)"))
+    assert (values(taken, "id"), taken.columns) == ([2, 4], columns)
+    assert values(draft.commit("take out")["messages"], "id") == [1, 3]
+    assert values(spark.read.parquet(*store.superseded_folders(), recursiveFileLookup=True), "id") == [2, 4]
+
+    compact(store, "messages")
+    assert (ids_near(T), ids_near(None), store.begin().last_id("messages")) == ([1], [3], 4)
+
+
+def test_a_partitioned_table_without_rows_reads_as_empty(spark, store):
+    draft = store.begin()
+    draft.partition("messages", by_time("zeitstempel"))
+    draft.append("messages", draft["messages"])
+    assert rows(draft.commit("nothing")["messages"]) == []
+    assert rows(store.begin().near("messages", frame(spark, "zeitstempel timestamp", [(T,)]))) == []
+
+
+def test_a_partitioned_table_is_published_whole(spark, store):
+    hobbies = [(number, f"hobby {number}") for number in range(5)]
+    draft = store.begin()
+    draft.partition("hobby", by_key("id"))
+    draft.append("hobby", frame(spark, "hobby", hobbies))
+    assert rows(publish(draft.commit("load"), store.child("public"))["hobby"]) == hobbies
+
+
 def test_one_failed_write_hides_the_whole_commit(spark, store):
     failing = spark.range(1).select(F.raise_error("disk full").cast("string").alias("text"))
     with pytest.raises(PySparkException, match="disk full"):

@@ -1,7 +1,11 @@
 """The streaming jobs across restarts, replays and late rows. All people and messages are made up."""
 
-from datetime import date
+from contextlib import contextmanager
+from datetime import date, timedelta
+from functools import partial
 from itertools import count
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +43,19 @@ class DiesAfterCommit(Store):
         raise OSError("power cut")
 
 
+@contextmanager
+def unreadable(rows_of_dataset, condition):
+    """Garble, for the test, the files that hold such rows. A job that opens one meanwhile fails."""
+    names = values(rows_of_dataset.where(condition).select("_metadata.file_path").distinct(), "file_path")
+    contents = {file: file.read_bytes() for file in (Path(unquote(urlparse(name).path)) for name in names)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def test_a_late_sheet_row_fills_gaps_but_overrides_nothing(deliver, store):
     deliver(loads.upsert_profiles, store, "profile_sheet", [sheet_row(5, "a@x", name="Neu"), sheet_row(6, "b@x")])
     tables = deliver(
@@ -87,6 +104,44 @@ def test_a_late_message_joins_two_sessions(deliver, store):
     ]
 
 
+def test_a_profile_batch_reads_only_the_buckets_of_its_emails(deliver, store):
+    tables = deliver(loads.upsert_profiles, store, "profile_sheet", [sheet_row(1, "a@x"), sheet_row(2, "b@x")])
+    with unreadable(tables[loads.PROFILES.name], "email = 'b@x'"):
+        tables = deliver(loads.upsert_profiles, store, "profile_sheet", [sheet_row(3, "a@x")])
+    assert rows(loads.current_profiles(tables), "email", "rows_merged") == [("a@x", 2), ("b@x", 1)]
+
+
+def test_an_activity_batch_reads_only_the_partitions_of_its_keys(deliver, make_data):
+    data = make_data(nutzer=[user(1), user(2)], likes=[(2, 1)], messages=[(7, 1, 2, "old", later(days=-400), 1)])
+    store, to = data.sandbox("nutzer", "likes", "messages"), "u2@x.test"
+    first = [document(1, "u1@x.test", messages=[message(to, "a")])]
+    tables = deliver(loads.load_activity, store, "activity_docs", first)
+    second = [document(2, "u1@x.test", messages=[message(to, "same key"), message(to, "b", number=2)])]
+    with unreadable(tables["messages"], "id = 7"), unreadable(tables["likes"], "liker_id = 2"):
+        tables = deliver(loads.load_activity, store, "activity_docs", second)
+    assert rows(tables["messages"], "id", "content") == [(7, "old"), (8, "a"), (9, "b")]
+    assert rows(tables["likes"], "liker_id", "liked_nutzer_id") == [(2, 1)]
+
+
+def test_a_late_row_does_not_pull_in_the_days_between(deliver, store):
+    spread_out = [(number, 2, 1, "a", later(days=200 * number), 1) for number in range(3)]
+    tables = deliver(messages.count_daily, store, "messages", spread_out)
+    between = "message_day = '2024-09-17'"
+    with unreadable(tables["seen_messages"], between), unreadable(tables["seen_senders"], between):
+        tables = deliver(messages.count_daily, store, "messages", spread_out[::2])
+    assert rows(tables[messages.DAILY_MESSAGES], "rows_seen", "message_count") == [(1, 1), (2, 1), (2, 1)]
+
+
+def test_a_session_batch_reads_back_only_as_far_as_the_longest_session_reaches(deliver, store):
+    track = partial(messages.track_sessions, gap=timedelta(days=20))
+    chain = [(number, 2, 1, "a", later(days=20 * number)) for number in range(8)]
+    tables = deliver(track, store, "messages", [*chain[:6], (9, 2, 1, "a", later(days=-400))])
+    with unreadable(tables[messages.SESSIONS.name], "message_count = 1"):
+        deliver(track, store, "messages", chain[6:7])
+        tables = deliver(track, store, "messages", chain[7:])
+    assert rows(messages.current_sessions(tables), "started_at", "message_count") == [(later(days=-400), 1), (T, 8)]
+
+
 def test_a_match_is_announced_once_however_its_likes_arrive(spark, deliver, store):
     returned, too_late = (2, 1, None, later(days=7)), (4, 3, None, later(days=7, microseconds=1))
     first = [returned, (3, 4, None, T), (9, 8, None, later(days=700))]
