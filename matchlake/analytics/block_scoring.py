@@ -39,7 +39,8 @@ def best_per_block(
 ) -> DataFrame:
     """(id, wanted, candidate_id, own_score, their_score) for a seeker's best ``count`` in each block of their group.
 
-    Both frames have ``id``, ``hobbies`` and ``ratings``. Seekers get neither themselves nor anyone they liked.
+    Both frames have ``id``, ``hobbies`` and ``ratings``. Seekers get neither themselves nor anyone they liked, nor
+    anyone whose total lies below their ``bar``, unless that is null.
     """
 
     def block_counts(people: DataFrame, name: str) -> DataFrame:
@@ -89,10 +90,11 @@ def _best_candidates(seekers: pa.Table, candidates: pa.Table, count: int) -> pa.
         for people, others in ((rows, ids), _entries(step["liked"])[:2]):
             columns, present = _find(others, candidate_ids)
             totals[people[present], columns] = ruled_out
+        bars = np.maximum(step["bar"].fill_null(ruled_out).to_numpy(), ruled_out + 1)
         for _ in range(count):
             best = totals.argmax(axis=1)
             scores = np.stack([ids, wanted, candidate_ids[best], own[rows, best], theirs[rows, best]])
-            finalists.append(scores[:, totals[rows, best] > ruled_out])
+            finalists.append(scores[:, totals[rows, best] >= bars])
             totals[rows, best] = ruled_out
     return pa.table(list(np.hstack(finalists)), names=_SCORES)
 

@@ -2,35 +2,53 @@
 
 Seekers with the same place, gender and wanted gender share one *market* of candidates. Everyone is first scored
 against the *head* of their market, its smallest ids; for most markets that is all of it. In a crowded market
-this sets a bar for each seeker. The search then goes on only among candidates who have a trait that is needed
-to clear the bar, as in the MaxScore method of Turtle and Flood (1995). The result is exact.
+this sets a bar for each seeker: the total of their last finalist.
+
+The other candidates are listed under each of their traits, the most promising first. A pair need only meet under
+its rarest shared trait, where its total is bounded by the weights of that trait and the more common ones. Seekers
+read the lists in growing pages, each of which raises their bar, and leave a list once its bound cannot clear the
+bar, as in the MaxScore method of Turtle and Flood (1995). The longest lists have the lowest bounds. The result is
+exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.analytics.block_scoring import BLOCK_SIZE, best_per_block
 from matchlake.analytics.tastes import with_tastes
 from matchlake.model import Tables
 from matchlake.operators.joins import lookup
-from matchlake.operators.windows import top_per_group
-from matchlake.storage.scratch import materialize
+from matchlake.operators.windows import top_per_group, with_running_total
+from matchlake.storage.scratch import materialize, scratch_table
 
 HEAD_SIZE = 1_000
+FIRST_PAGE_SIZE = 128
+
+Scorer = Callable[..., DataFrame]
 
+_PAGE_GROWTH = 4
 _MARKET = ("plz", "ort", "gender", "wanted")
 _TRAIT = (*_MARKET, "rater", "hobby_id")
+_ENTRY = ("id", *_TRAIT, "hobbies", "ratings")
 _TOTAL = "own_score + their_score"
 
 
 def suggest_partners(
-    tables: Tables, count: int = 5, head_size: int = HEAD_SIZE, block_size: int = BLOCK_SIZE
+    tables: Tables,
+    count: int = 5,
+    head_size: int = HEAD_SIZE,
+    block_size: int = BLOCK_SIZE,
+    page_size: int = FIRST_PAGE_SIZE,
 ) -> DataFrame:
     """Each user's ``count`` best candidates whom they have not liked yet, ties going to the smaller id.
 
-    ``own_score`` adds the user's ratings of the candidate's hobbies, ``their_score`` the reverse. The two sizes
+    ``own_score`` adds the user's ratings of the candidate's hobbies, ``their_score`` the reverse. The three sizes
     only choose how the result is computed.
     """
     users = tables["nutzer"].select("id", "plz", "ort", F.col("geschlecht_id").alias("gender")).dropna()
@@ -38,17 +56,15 @@ def suggest_partners(
     candidates = seekers.withColumns({"gender": F.col("wanted"), "wanted": F.col("gender")})
 
     heads = materialize(top_per_group(candidates, _MARKET, ["id"], head_size))
-    finalists = best_per_block(seekers, heads, tables["likes"], _MARKET, count, block_size)
+    score = partial(best_per_block, likes=tables["likes"], count=count, block_size=block_size)
+    finalists = score(seekers.withColumn("bar", F.lit(None).cast("bigint")), heads, group=_MARKET)
     crowded = heads.where(F.col("place") == head_size).select(*_MARKET, F.col("id").alias("end_of_head"))
     if not crowded.isEmpty():
-        finalists = materialize(finalists)
-        offers = _by_trait(lookup(candidates, crowded, _MARKET, "inner").where("id > end_of_head"), "candidate")
-        wishes = _by_trait(lookup(seekers, crowded, _MARKET, "left_semi"), "seeker")
-        needed = materialize(_needed_traits(wishes, offers, finalists, count))
-        further = best_per_block(needed, offers, tables["likes"], _TRAIT, count, block_size)
-        finalists = finalists.unionByName(further.distinct())
-
-    best = top_per_group(finalists, ["id"], [F.expr(_TOTAL).desc(), "candidate_id"], count)
+        others = lookup(candidates, crowded, _MARKET, "inner").where("id > end_of_head")
+        searching = lookup(seekers, crowded, _MARKET, "left_semi")
+        finalists = _search_by_trait(searching, others, materialize(_best(finalists, count)), score, count, page_size)
+
+    best = _best(finalists, count, seeker=["id"])
     return best.select(F.col("id").alias("nutzer_id"), "place", "candidate_id", "own_score", "their_score")
 
 
@@ -67,23 +83,52 @@ def _by_trait(people: DataFrame, role: str) -> DataFrame:
     return people.select("id", *_MARKET, "hobbies", "ratings", F.inline(F.expr(traits)))
 
 
-def _needed_traits(wishes: DataFrame, offers: DataFrame, finalists: DataFrame, count: int) -> DataFrame:
-    """The seekers' traits, without their most common ones for as long as these together cannot clear the bar.
-
-    Candidates beyond the head lose a tie, so they have to exceed the total of a seeker's last finalist.
-    """
-    seeker = ["id", "wanted"]
-    ranked = top_per_group(finalists, seeker, [F.expr(_TOTAL).desc()], count)
-    bars = ranked.where(F.col("place") == count).select(*seeker, F.expr(_TOTAL).alias("bar"))
-    supply = offers.groupBy(*_TRAIT).agg(F.count("*").alias("offers"), F.max("weight").alias("best_offer"))
-
-    gain = F.greatest(F.col("weight") + F.col("best_offer"), F.lit(0))
-    common_first = Window.partitionBy(*seeker).orderBy(F.desc("offers"), "rater", "hobby_id")
+def _search_by_trait(
+    seekers: DataFrame, candidates: DataFrame, finalists: DataFrame, score: Scorer, count: int, page_size: int
+) -> DataFrame:
+    """The seekers' ``finalists`` after they have read, page by page, as much of each trait's list as can matter."""
+    offers = _by_trait(candidates, "candidate")
+    supply = scratch_table(
+        offers.groupBy(*_TRAIT).agg(
+            F.count("*").alias("offers"), F.max("weight").alias("best_offer"), F.min("id").alias("first_id")
+        )
+    )
+    reaching = scratch_table(lookup(offers, supply, _TRAIT, "inner").select(*_ENTRY, _reach("weight").alias("reach")))
+    ranked = with_running_total(reaching, _TRAIT, [F.desc("reach"), "id"], F.lit(1), "rank")
+    page = F.ceil(F.log(float(_PAGE_GROWTH), F.ceil(F.col("rank") / page_size)))
+    listed = scratch_table(ranked.select(*_ENTRY, "reach", page.alias("page")))
+
+    useful = "weight + best_offer > 0 OR rater = 'nobody'"
+    wishes = lookup(_by_trait(seekers, "seeker"), supply, _TRAIT, "inner").where(useful)
+    wishes = wishes.select(*_ENTRY, "first_id", _reach("weight").alias("own"), _reach("best_offer").alias("theirs"))
+    for number in itertools.count():
+        offered = listed.where(F.col("page") == number)
+        wishes = materialize(_still_open(wishes.drop("bar"), offered, finalists, count))
+        if wishes.isEmpty():
+            return finalists
+        found = score(wishes.select(*_ENTRY, "bar"), offered, group=_TRAIT)
+        finalists = materialize(_best(finalists.drop("place").unionByName(found).distinct(), count))
+
+
+def _reach(weight: str) -> Column:
+    """The most that a person's ``weight`` adds to the total of a pair whose rarest shared trait is that of the row."""
+    common_first = Window.partitionBy("id", *_MARKET).orderBy(F.desc("offers"), "rater", "hobby_id")
+    more_common = common_first.rowsBetween(Window.unboundedPreceding, -1)
+    return F.col(weight) + F.zeroifnull(F.sum(F.greatest(weight, F.lit(0))).over(more_common))
+
+
+def _still_open(wishes: DataFrame, page: DataFrame, finalists: DataFrame, count: int) -> DataFrame:
+    """The wishes, with their seeker's ``bar``, for which this page or a later one can displace the last finalist."""
+    last = finalists.where(F.col("place") == count)
+    bars = last.selectExpr("id", "wanted", f"{_TOTAL} AS bar", "candidate_id AS last_id")
+    strongest = page.groupBy(*_TRAIT).agg(F.max("reach").alias("reach"))
     return (
-        lookup(wishes, supply, _TRAIT, "inner")
-        .where((gain > 0) | (F.col("rater") == "nobody"))
-        .join(bars, seeker, "left")
-        .withColumn("attainable", F.sum(gain).over(common_first))
-        .where("bar IS NULL OR attainable > bar")
-        .select(*wishes.columns)
+        lookup(wishes, strongest, _TRAIT, "inner")
+        .join(bars, ["id", "wanted"], "left")
+        .where("bar IS NULL OR own + least(theirs, reach) + int(first_id < last_id) > bar")
+        .select(*wishes.columns, "bar")
     )
+
+
+def _best(scores: DataFrame, count: int, seeker: Sequence[str] = ("id", "wanted")) -> DataFrame:
+    return top_per_group(scores, seeker, [F.expr(_TOTAL).desc(), "candidate_id"], count)

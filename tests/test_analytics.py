@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from matchlake.analytics import friends, partners, queries, similarity
+from matchlake.analytics.block_scoring import best_per_block
 from matchlake.analytics.engagement import ROLES, dominant_users
 from matchlake.quality import queries as quality
 from matchlake.quality.accounts import sample_per_gender
@@ -19,8 +20,8 @@ def folder(request, folders):
     return folders[request.param]
 
 
-@pytest.mark.parametrize("head_size", [1_000, 9])
-def test_partners_are_exact_in_a_town_of_many_blocks(make_data, head_size):
+@pytest.mark.parametrize(("head_size", "page_size"), [(1_000, 128), (9, 128), (3, 2)])
+def test_partners_are_exact_in_a_town_of_many_blocks(make_data, head_size, page_size):
     chance = random.Random(3)
     people = range(120)
 
@@ -36,10 +37,32 @@ def test_partners_are_exact_in_a_town_of_many_blocks(make_data, head_size):
         nutzer_hobby_praeferenz=[(*link, chance.choice([None, -101, -50, 0, 50, 100])) for link in some(range(6), 4)],
         likes=sorted({*some(people, 15), *((0, other) for other in range(100))}),
     )
-    found = partners.suggest_partners(data, head_size=head_size, block_size=7)
+    found = partners.suggest_partners(data, head_size=head_size, block_size=7, page_size=page_size)
     assert_same(found, run_sql(read_sql("partner_suggestions"), data.root))
 
 
+def test_a_town_whose_people_all_need_one_trait_is_scored_against_its_first_page_only(make_data, monkeypatch):
+    people, keenest, compared = range(3_000), range(2_990, 3_000), []
+    data = make_data(
+        nutzer=[user(person, plz="1", ort="big", geschlecht_id=1) for person in people],
+        interessiert_an=[(person, 1) for person in people],
+        nutzer_hobby=[(person, 7) for person in people],
+        nutzer_hobby_praeferenz=[(person, 7, 100 if person in keenest else person % 90) for person in people],
+    )
+
+    def counting(seekers, candidates, **options):
+        if "rater" in options["group"]:
+            sides = (side.select(*options["group"]) for side in (seekers, candidates))
+            wishes, offers = (Counter(rows(side)) for side in sides)
+            compared.append(sum(count * offers[trait] for trait, count in wishes.items()))
+        return best_per_block(seekers, candidates, **options)
+
+    monkeypatch.setattr(partners, "best_per_block", counting)
+    found = partners.suggest_partners(data, head_size=100)
+    assert values(found.where("nutzer_id = 0"), "candidate_id") == [*keenest[:5]]
+    assert 0 < sum(compared) <= 3 * len(people) * partners.FIRST_PAGE_SIZE
+
+
 @pytest.mark.parametrize(("hub_degree", "hubs_per_user"), [(1_000, 8), (12, 8), (3, 2)])
 def test_friend_suggestions_are_exact_around_hubs(spark, hub_degree, hubs_per_user):
     chance = random.Random(4)
