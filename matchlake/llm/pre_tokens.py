@@ -26,17 +26,29 @@ _WHITE_SPACE = len(_EXAMPLES)
 _UNSEEN = -1
 
 
+def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer cuts in this way, and leaves the text unchanged before."""
+    rule = tokenizer.pre_tokenizer
+    return isinstance(rule, ByteLevel) and rule.use_regex and not rule.add_prefix_space and tokenizer.normalizer is None
+
+
+def added_token_pattern(tokenizer: Tokenizer) -> re.Pattern:
+    """The pattern, with one group, for a tokenizer's added tokens. These must count wherever they are written."""
+    added, rewrites = tokenizer.get_added_tokens_decoder().values(), tokenizer.normalizer is not None
+    if any(token.lstrip or token.rstrip or token.single_word or (token.normalized and rewrites) for token in added):
+        raise ValueError("added tokens that depend on their surroundings or on the normalizer are not supported")
+    longest_first = sorted((token.content for token in added), key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+
 class PreTokenizer:
     """Cuts texts as ``tokenizer`` does. It asks the tokenizer for each character's kind, so Unicode versions agree."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._rule = tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        plain = isinstance(self._rule, ByteLevel) and self._rule.use_regex and not self._rule.add_prefix_space
-        if not plain or tokenizer.normalizer or any(t.lstrip or t.rstrip or t.single_word for t in added):
+        if not is_plain_byte_level(tokenizer):
             raise ValueError("only byte-level tokenizers that leave the text unchanged are supported")
-        longest_first = sorted((token.content for token in added), key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._rule = tokenizer.pre_tokenizer
+        self._added = added_token_pattern(tokenizer)
         self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.int8)
 
     def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from matchlake.llm.arrays import map_text_blocks
 from matchlake.llm.corpus import finish_step, texts_of
-from matchlake.llm.pre_tokens import PreTokenizer
+from matchlake.llm.tokenizer_files import load_tokenization
 from matchlake.operators.frames import union_all
 from matchlake.operators.joins import MAX_BROADCAST_BYTES, lookup
 
@@ -21,28 +20,26 @@ _ENTRY_BYTES = 48
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) under the byte-level BPE tokenizer in the local JSON file ``tokenizer_file``.
+    """(doc_id, n_bytes, n_tokens) under the local ``tokenizer_file``, a JSON file or a SentencePiece ``.model``.
 
-    Nothing is truncated, padded or added; a special token written in a text counts as one token. A null or empty
-    text has no bytes and no tokens. Rows without an id are left out, and rows that share one count once.
+    Nothing is truncated, padded or added. A special token written in a text counts as its library has it: as one
+    token for a JSON file, and as ordinary text for SentencePiece. A null or empty text has no bytes and no tokens.
+    Rows without an id are left out, and rows that share one count once.
 
     The piece counts of the most frequent pre-tokens, up to ``broadcast_bytes``, are broadcast. That keeps the hot
     keys out of the shuffle through which all other pre-tokens meet their counts.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    splitter = PreTokenizer(tokenizer)
+    split, count_pieces = load_tokenization(tokenizer_file)
     texts = texts_of(documents)
 
-    seen = map_text_blocks(texts, partial(_block_frequencies, splitter), "pre_token string, frequency long")
+    seen = map_text_blocks(texts, partial(_block_frequencies, split), "pre_token string, frequency long")
     distinct = seen.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
     vocabulary = finish_step(
-        distinct.mapInArrow(partial(_count_pieces, tokenizer), "pre_token string, frequency long, pieces long")
+        distinct.mapInArrow(partial(_with_pieces, count_pieces), "pre_token string, frequency long, pieces long")
     )
 
     schema = "doc_id long, pre_token string, frequency long"
-    frequencies = map_text_blocks(texts, partial(_document_frequencies, splitter), schema)
+    frequencies = map_text_blocks(texts, partial(_document_frequencies, split), schema)
     joined = frequencies.join(F.broadcast(_most_frequent(vocabulary, broadcast_bytes)), "pre_token", "left")
     # A document's frequent pre-tokens fold into one row of tokens; each rare one keeps its frequency.
     folded = finish_step(
@@ -68,13 +65,13 @@ def _most_frequent(vocabulary: DataFrame, max_bytes: int) -> DataFrame:
     return banded.where(F.col("band").isin(fitting)).select("pre_token", "pieces")
 
 
-def _block_frequencies(splitter: PreTokenizer, block: pa.RecordBatch) -> dict:
-    _, tokens = splitter.split(block["text"])
+def _block_frequencies(split: Callable, block: pa.RecordBatch) -> dict:
+    _, tokens = split(block["text"])
     return {"pre_token": tokens.dictionary.cast(pa.string()), "frequency": np.bincount(tokens.indices.to_numpy())}
 
 
-def _document_frequencies(splitter: PreTokenizer, block: pa.RecordBatch) -> dict:
-    text, tokens = splitter.split(block["text"])
+def _document_frequencies(split: Callable, block: pa.RecordBatch) -> dict:
+    text, tokens = split(block["text"])
     pairs, frequency = np.unique(text << 32 | tokens.indices.to_numpy(), return_counts=True)
     return {
         "doc_id": block["doc_id"].take(pairs >> 32),
@@ -83,7 +80,7 @@ def _document_frequencies(splitter: PreTokenizer, block: pa.RecordBatch) -> dict
     }
 
 
-def _count_pieces(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_pieces(count_pieces: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces = [len(tokenizer.encode(text, add_special_tokens=False)) for text in batch["pre_token"].to_pylist()]
+        pieces = [count_pieces(token) for token in batch["pre_token"].to_pylist()]
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))

@@ -1,15 +1,19 @@
 """Token counts against the tokenizer's own."""
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from matchlake.llm.corpus import read_table
 from matchlake.llm.pre_tokens import CONTRACTIONS, PreTokenizer
 from matchlake.llm.queries import TOKENIZER_FILE, token_counts
 from matchlake.llm.token_counts import count_tokens
+from matchlake.llm.tokenizer_files import load_tokenization
 from tests.llm.support import write_corpus
 from tests.support import rows
 
@@ -22,6 +26,17 @@ def tokenizer(tokenizer_dir):
     return Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
 
 
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def other_kind(request, tokenizer_dir):
+    """A file that is not byte-level, its two steps, and its library's count of a whole text."""
+    file = str(tokenizer_dir / request.param)
+    if file.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=file).encode
+    else:
+        encode = partial(Tokenizer.from_file(file).encode, add_special_tokens=False)
+    return file, load_tokenization(file), lambda text: len(encode(text or ""))
+
+
 @settings(deadline=None, max_examples=600)
 @given(st.lists(st.lists(TEXTS, min_size=1, max_size=3), min_size=1, max_size=4))
 def test_pre_tokens_are_those_of_the_tokenizer(tokenizer, parted):
@@ -43,11 +58,33 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, corpora, tokenizer, to
     assert rows(count_tokens(documents, str(tokenizer_dir / TOKENIZER_FILE), broadcast_bytes)) == expected
 
 
+@settings(deadline=None, max_examples=600)
+@given(st.lists(TEXTS | st.sampled_from(["<|endoftext|>", "<s>", "▁", " " * 17]), max_size=5).map("".join))
+def test_the_pieces_of_other_kinds_add_up_to_those_of_the_text(other_kind, text):
+    _, (split, count_pieces), count_whole = other_kind
+    assert sum(map(count_pieces, split(pa.array([text]))[1].to_pylist())) == count_whole(text)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_counts_under_other_kinds_are_those_of_their_library(spark, corpora, other_kind, folder):
+    file, _, count_whole = other_kind
+    documents = read_table(spark, corpora[folder], "documents")
+    expected = [(doc_id, count_whole(text)) for doc_id, text in rows(documents, "doc_id", "text")]
+    assert rows(count_tokens(documents, file), "doc_id", "n_tokens") == expected
+
+
+def test_a_tokenizer_without_pre_tokens_is_refused(tokenizer, tmp_path):
+    uncut = Tokenizer(tokenizer.model)
+    uncut.save(str(tmp_path / "uncut.json"))
+    with pytest.raises(ValueError, match="pre-tokens"):
+        load_tokenization(str(tmp_path / "uncut.json"))
+
+
 def test_a_text_at_the_limit_is_not_over_it(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(1, " a" * 512), (2, " a" * 513)])
     assert rows(token_counts(spark, folder)) == [(1, 1024, 512, False), (2, 1026, 513, True)]
 
 
-def test_a_tokenizer_that_rewrites_its_text_is_refused(tokenizer_dir):
+def test_the_cutter_of_blocks_refuses_a_tokenizer_that_rewrites_its_text(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         PreTokenizer(Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json")))
