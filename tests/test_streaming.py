@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake.plans.screening import SHEET_QUARANTINE
+from matchlake.privacy.erasure import erase_users
 from matchlake.storage.store import Store
 from matchlake.streaming import loads, matches, messages
 from matchlake.streaming.batches import arriving
@@ -123,6 +124,17 @@ def test_an_activity_batch_reads_only_the_partitions_of_its_keys(deliver, make_d
     assert rows(tables["likes"], "liker_id", "liked_nutzer_id") == [(2, 1)]
 
 
+def test_a_stream_goes_on_after_a_user_was_erased_from_its_partitions(spark, deliver, make_data):
+    data = make_data(nutzer=[user(1), user(2), user(3)], likes=[(2, 1), (1, 3)], messages=[(7, 1, 2, "old", T, 1)])
+    store, to = data.sandbox("nutzer", "likes", "messages"), "u3@x.test"
+    deliver(loads.load_activity, store, "activity_docs", [document(1, "u1@x.test", messages=[message(to, "a")])])
+    erase_users(frame(spark, "account_requests", [request(1, "erase", "u2@x.test")]), store, T)
+    second = [document(2, "u1@x.test", messages=[message(to, "same key"), message(to, "b", number=2)])]
+    tables = deliver(loads.load_activity, store, "activity_docs", second)
+    assert rows(tables["messages"], "id", "sending_nutzer_id") == [(7, None), (8, 1), (9, 1)]
+    assert rows(tables["likes"], "liker_id", "liked_nutzer_id") == [(1, 3)]
+
+
 def test_a_late_row_does_not_pull_in_the_days_between(deliver, store):
     spread_out = [(number, 2, 1, "a", later(days=200 * number), 1) for number in range(3)]
     tables = deliver(messages.count_daily, store, "messages", spread_out)
