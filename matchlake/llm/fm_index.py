@@ -39,9 +39,10 @@ class WaveletTree:
         self._codes = _prefix_codes(self._depths)
         self._levels = []
         for level in range(self._depths.max()):
-            right = (self._codes >> level & 1).astype(bool)[sequence]
+            right = (self._codes >> level & 1).astype(bool).take(sequence)
             self._levels.append(BitVector(right))
-            sequence = np.concatenate([sequence[~right], sequence[right]])[: counts[self._depths > level + 1].sum()]
+            deeper = counts[self._depths > level + 1].sum()
+            sequence = np.concatenate([sequence.compress(~right), sequence.compress(right)])[:deeper]
         self._leaf_starts = self._descend(np.arange(len(counts)), np.zeros((1, len(counts)), np.int64))[0]
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -126,45 +126,38 @@ def _quote(block: pa.RecordBatch) -> dict:
 def _search(shard: pa.Table, window: int) -> pa.Table:
     """The repeated intervals of a shard, and with their ``text`` the windows that another shard may have earlier."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    words = Words(utf8_of(shard["text"]))
-    passage, place = expand(words.counts)
-    repeated = _first_starts(shard["text"], window) < np.arange(len(place))
+    distinct = shard["text"].combine_chunks().dictionary_encode()
+    numbers, words = distinct.indices.to_numpy(), Words(utf8_of(distinct.dictionary))
+    _, first_copies, copies = np.unique(numbers, return_index=True, return_counts=True)
+    first_starts = _first_starts(words, copies, window)
+
+    passage, place = expand(words.counts[numbers] - window + 1)
+    indexed_at = words.bounds[numbers][passage] + place
+    # The index holds the first copy of a passage, so for a later copy a match at its own place is an earlier one.
+    later_copy = first_copies[numbers] < np.arange(len(numbers))
+    repeated = first_starts[indexed_at] < indexed_at + later_copy[passage]
     starts, stops = _runs(repeated, place == 0)
-    undecided = np.flatnonzero(
-        shard["split"].to_numpy()[passage] & ~repeated & (place + window <= words.counts[passage])
-    )
+    undecided = np.flatnonzero(shard["split"].to_numpy()[passage] & ~repeated)
 
     reported = np.concatenate([starts, undecided])
     sizes = np.concatenate([stops - starts, np.ones_like(undecided)]) + window - 1
     in_text = shard["start"].to_numpy()[passage[reported]] + place[reported]
-    quoted = pa.array([None] * len(starts) + words.phrases(undecided, undecided + window), pa.string())
-    return pa.table(_intervals(shard["doc_id"].take(passage[reported]), in_text, in_text + sizes) | {"text": quoted})
+    quoted = [None] * len(starts) + words.phrases(indexed_at[undecided], indexed_at[undecided] + window)
+    intervals = _intervals(shard["doc_id"].take(passage[reported]), in_text, in_text + sizes)
+    return pa.table(intervals | {"text": pa.array(quoted, pa.string())})
 
 
-def _first_starts(passages: pa.ChunkedArray, window: int) -> np.ndarray:
-    """For each word of the passages, where its window first starts among them; beyond all, if it matches no other.
+def _first_starts(passages: Words, copies: np.ndarray, window: int) -> np.ndarray:
+    """For each word of the distinct passages, where its window first starts; beyond all, if it matches no other.
 
-    Equal passages are indexed once. They are streamed twice: as the first copy, and as all later ones together.
+    A passage is indexed and streamed once for all its ``copies``. If it has only one, it must not match itself.
     """
-    distinct = passages.combine_chunks().dictionary_encode()
-    numbers, words = distinct.indices.to_numpy(), Words(utf8_of(distinct.dictionary))
-    symbols, offsets = words.encode()[0], bounds_of(words.counts[numbers])
-    index = FMIndex(symbols, words.bounds, window)
-
-    def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        run, place = expand(sizes)
-        return starts[run] + place
-
-    _, firsts, copies = np.unique(numbers, return_index=True, return_counts=True)
-    streamed = np.append(np.arange(len(firsts)), np.flatnonzero(copies > 1))
-    sizes, least = words.counts[streamed], np.where(np.arange(len(streamed)) < len(firsts), 2, 1)
-    lengths, rows = index.matching_statistics(symbols[ranges(words.bounds[streamed], sizes)], bounds_of(sizes), least)
-    found = np.full(len(lengths), offsets[-1])
-    found[lengths >= window] = ranges(offsets[firsts], words.counts)[index.first_start(rows[lengths >= window])]
-
-    stream_of = (len(firsts) + bounds_of(copies > 1))[numbers]
-    stream_of[firsts] = np.arange(len(firsts))
-    return found[ranges(bounds_of(sizes)[stream_of], words.counts[numbers])]
+    symbols = passages.encode()[0]
+    index = FMIndex(symbols, passages.bounds, window)
+    lengths, rows = index.matching_statistics(symbols, passages.bounds, least=np.where(copies > 1, 1, 2))
+    found = np.full(len(symbols), len(symbols))
+    found[lengths >= window] = index.first_start(rows[lengths >= window])
+    return found
 
 
 def _cut_out(block: pa.RecordBatch) -> dict:
