@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +67,22 @@ def shard_count(spark: SparkSession, items: int, items_per_shard: int) -> int:
 
 
 def finish_step(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark release the shuffles behind them at once.
+    """Write ``rows`` to the shared folder, and release the shuffles behind them."""
+    with releasing_shuffles(rows.sparkSession):
+        return scratch_table(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffles of each write as soon as it ends.
 
     Otherwise they stay until the next garbage collection, and a job needs the disk of all its steps together.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES) == "true":
-        return scratch_table(rows)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    switched_on = spark.conf.get(_RELEASE_SHUFFLES) != "true"
+    if switched_on:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return scratch_table(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, "false")
+        if switched_on:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
