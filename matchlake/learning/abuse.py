@@ -1,7 +1,7 @@
 """Accounts whose liking and messaging stands out in the ways that spam and harassment do.
 
-Nobody has labelled abusive accounts, so the score says how far an account lies above the active ones. It is
-a queue for moderators to look at, not a verdict.
+The score needs no labels: it says how far an account lies above the active ones. It is a queue for moderators to
+look at, not a verdict. Once there are verdicts, ``moderation`` learns from them how to weigh the same signals.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ CONTACT_SIGNALS = {
     "unanswered": "messages_sent > 0 AND messages_received = 0",
     "unsolicited": "messages_sent > 0 AND messages_received = 0 AND likes_given + likes_received = 0",
     "declined_by": "declined",
-    "written_despite_decline": "declined AND messages_sent > 0 AND messages_received = 0",
+    "written_despite_decline": "declined AND messages_sent > 0",
 }
 # The last two are the most people reached within an hour, and with one and the same text.
 SIGNALS = (*CONTACT_SIGNALS, "peak_receivers", "same_text_receivers")
@@ -35,7 +35,7 @@ REASONS_TO_FLAG = 2
 
 def score_accounts(tables: Tables) -> DataFrame:
     """One row per user with the signals, a ``score`` of 0 or more, its ``reasons``, and whether it is ``flagged``."""
-    accounts = materialize(_signals(tables))
+    accounts = materialize(account_signals(tables))
     levels = {name: F.log1p(name) for name in SIGNALS}
     figures = [F.struct(F.avg(level), F.stddev_pop(level)).alias(name) for name, level in levels.items()]
     usual = accounts.where("actions > 0").agg(*figures).first().asDict()
@@ -53,7 +53,8 @@ def score_accounts(tables: Tables) -> DataFrame:
     )
 
 
-def _signals(tables: Tables) -> DataFrame:
+def account_signals(tables: Tables) -> DataFrame:
+    """Each user's ``id``, ``SIGNALS`` and ``actions``, the number of likes and messages to other people."""
     messages = tables["messages"]
     people = (
         contacts(tables["likes"], messages)

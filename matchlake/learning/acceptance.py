@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.tastes import with_tastes
 from matchlake.functions.times import instant
-from matchlake.learning.evaluation import Evaluation
+from matchlake.learning.evaluation import Evaluation, area_under_roc
+from matchlake.learning.logistic import with_probability
 from matchlake.model import ACCEPTED, DECLINED, Tables
 from matchlake.operators.joins import lookup, with_parent
 from matchlake.storage.scratch import materialize
@@ -34,7 +33,6 @@ FEATURES = {
 }
 # The number of imaginary answers, half of them acceptances, that each user's track record starts with.
 PRIOR_ANSWERS = 8
-REGULARIZATION = 0.001
 
 
 def evaluate_acceptance(tables: Tables, train_until: datetime) -> Evaluation:
@@ -44,13 +42,8 @@ def evaluate_acceptance(tables: Tables, train_until: datetime) -> Evaluation:
     """
     examples = materialize(_examples(tables, train_until))
     training, later = examples.where("label IS NOT NULL"), examples.where("label IS NULL")
-    if training.isEmpty():
-        scored = later.withColumn("probability", F.lit(0.5))
-    else:
-        model = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4).fit(training)
-        scored = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
-    predictions = scored.select("liker_id", "liked_nutzer_id", "accepted", "probability")
-    return Evaluation(predictions, {"area_under_roc": _area_under_roc(predictions)})
+    predictions = with_probability(later, training).select("liker_id", "liked_nutzer_id", "accepted", "probability")
+    return Evaluation(predictions, {"area_under_roc": area_under_roc(predictions, "accepted")})
 
 
 def _examples(tables: Tables, train_until: datetime) -> DataFrame:
@@ -79,10 +72,3 @@ def _with_track_record(rows: DataFrame, likes: DataFrame, end: str, name: str) -
     answers = F.col("answers") - F.isnotnull("label").cast("int")
     record = (yes + PRIOR_ANSWERS / 2) / (answers + PRIOR_ANSWERS)
     return lookup(rows, records, end).withColumn(name, record).drop("yes", "answers")
-
-
-def _area_under_roc(predictions: DataFrame) -> float | None:
-    if predictions.select("accepted").distinct().count() < 2:
-        return None
-    labelled = predictions.withColumn("label", F.col("accepted").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.operators.frames import literal_frame
 from matchlake.storage.store import Store
@@ -15,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
-    """Predictions for the held-out rows, and how good they are. A metric is None if nothing was there to measure."""
+    """Predictions, and how good they are on the held-out rows. A metric is None if nothing was there to measure."""
 
     predictions: DataFrame
     metrics: dict[str, float | None]
@@ -27,3 +29,19 @@ class Evaluation:
         draft = reports.begin()
         draft.report("model_metrics", literal_frame(reports.spark, rows, "model string, metric string, value double"))
         draft.commit(f"evaluate {model}")
+
+
+def area_under_roc(predictions: DataFrame, truth: str) -> float | None:
+    """How well ``probability`` ranks the non-null boolean column ``truth``; None unless it has both values."""
+    if predictions.select(truth).distinct().count() < 2:
+        return None
+    labelled = predictions.withColumn("label", F.col(truth).cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+
+
+def precision_and_recall(predictions: DataFrame, claim: str, truth: str) -> dict[str, float | None]:
+    """Both figures for two boolean columns, over the rows in which neither is null."""
+    hits = F.count_if(F.col(claim) & F.col(truth))
+    precision, recall = (F.try_divide(hits, F.count_if(column)) for column in (claim, truth))
+    known = predictions.dropna(subset=[claim, truth])
+    return known.agg(precision.alias("precision"), recall.alias("recall")).first().asDict()

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.learning import abuse, acceptance, identities, ratings, segments
+from matchlake.learning import abuse, acceptance, identities, link_reviews, moderation, ratings, segments
 from matchlake.sources.data_folder import DataFolder
 
 TRAIN_UNTIL = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -41,3 +41,19 @@ def link_similar_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_abusive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with a score for likely abuse and the reasons for it."""
     return abuse.score_accounts(DataFolder(spark, data_dir))
+
+
+def predict_moderation_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user with the chance that moderators would find them abusive, learned from earlier verdicts."""
+    data = DataFolder(spark, data_dir)
+    evaluation = moderation.evaluate_verdicts(data, data["moderation_decisions"])
+    evaluation.report("moderation_verdicts", data.sandbox())
+    return evaluation.predictions
+
+
+def review_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of records that a clerk reviewed, with whether the automatic linking agrees."""
+    data = DataFolder(spark, data_dir)
+    evaluation = link_reviews.evaluate_links(identities.link_identities(data), data["identity_reviews"])
+    evaluation.report("identity_links", data.sandbox())
+    return evaluation.predictions

@@ -13,6 +13,7 @@ from matchlake.sources.activity import ACTIVITY_SCHEMA
 from matchlake.sources.exports import Source
 from matchlake.sources.hobby_xml import HOBBY_XML_SCHEMA
 from matchlake.sources.requests import REQUEST_SCHEMA
+from matchlake.sources.reviews import DECISION_SCHEMA, REVIEW_SCHEMA
 from matchlake.sources.sheet import SHEET_SCHEMA
 from matchlake.storage import files
 from matchlake.storage.scratch import scratch_folder
@@ -25,6 +26,8 @@ SCHEMAS = {
     "hobby_xml": HOBBY_XML_SCHEMA,
     "activity_docs": ACTIVITY_SCHEMA,
     "account_requests": REQUEST_SCHEMA,
+    "identity_reviews": REVIEW_SCHEMA,
+    "moderation_decisions": DECISION_SCHEMA,
     **{name: table.schema for name, table in MODEL.items()},
     **{kept_as: MODEL[name].schema for name, kept_as in KEPT_APART.items()},
 }

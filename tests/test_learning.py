@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.learning import abuse, acceptance, identities, ratings, segments
+from matchlake.learning import abuse, acceptance, identities, link_reviews, moderation, ratings, segments
 from matchlake.learning.queries import TRAIN_UNTIL
 from matchlake.sources.data_folder import DataFolder
-from tests.support import NOW, document, rows, sheet_row, user, xml_record
+from tests.support import NOW, document, frame, rows, sheet_row, user, xml_record
 
 
 @pytest.fixture
@@ -179,3 +179,43 @@ def test_spam_and_harassment_outrank_a_busy_but_welcome_user(make_data):
     assert "same_text_receivers" in scored[spammer].reasons
     assert "written_despite_decline" in scored[pest].reasons
     assert scored[pest].score > scored[popular].score >= scored[silent].score == 0
+
+
+def test_verdicts_carry_over_to_unjudged_accounts_without_the_held_out_ones_being_seen(make_data):
+    people, strangers = range(100), range(100, 110)
+    pests = {person for person in people if person % 3 == 0}
+    texts = [(other, person, "hello", NOW) for person in people for other in strangers[: 9 if person in pests else 1]]
+    overruled, ignored = [(1, "abusive"), (3, "cleared")], [(3, "open"), (6, None), (777, "abusive"), (None, "cleared")]
+    verdicts = [*overruled, *((p, "abusive" if p in pests else "cleared") for p in people[:80]), *ignored]
+    data = make_data(
+        nutzer=[user(person) for person in (*people, *strangers)],
+        messages=[(number, *text) for number, text in enumerate(texts)],
+        moderation_decisions=[(number, *verdict) for number, verdict in enumerate(verdicts)],
+    )
+    evaluation = moderation.evaluate_verdicts(data, data["moderation_decisions"])
+    found = rows(evaluation.predictions, "nutzer_id", "abusive", "flagged", "held_out", "probability")
+    assert [row[:3] for row in found] == [(p, p in pests if p < 80 else None, p in pests) for p in range(110)]
+    assert evaluation.metrics == pytest.approx({"area_under_roc": 1, "precision": 1, "recall": 1})
+
+    held_out = F.col("nutzer_id").isin([row[0] for row in found if row[3]])
+    altered = moderation.evaluate_verdicts(data, data["moderation_decisions"].where(~held_out))
+    assert dict(rows(altered.predictions, "nutzer_id", "probability")) == pytest.approx({r[0]: r[4] for r in found})
+    assert set(altered.metrics.values()) == {None}
+
+
+def test_each_review_confirms_or_contradicts_the_links(spark):
+    records = [("stored", 1, 10), ("sheet", 1, 20), ("xml", 1, 10), ("docs", 1, 20)]
+    reviews = {
+        (1, 1, None, 1, None, True): "confirmed",
+        (2, 1, 1, None, None, False): "confirmed",
+        (3, None, 1, None, 1, False): "false_link",
+        (4, None, None, 1, 1, True): "missed_link",
+        (5, None, None, 1, 1, True): "missed_link",
+        (6, 1, None, 1, None, None): "undecided",
+        (7, 1, 99, None, None, True): "unknown_pair",
+        (8, 1, None, None, None, True): "unknown_pair",
+    }
+    people = frame(spark, "source string, record_id long, person_id long", records)
+    evaluation = link_reviews.evaluate_links(people, frame(spark, "identity_reviews", list(reviews)))
+    assert rows(evaluation.predictions, "review_id", "outcome") == list(enumerate(reviews.values(), 1))
+    assert evaluation.metrics == pytest.approx({"precision": 1 / 2, "recall": 1 / 3})
