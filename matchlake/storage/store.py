@@ -247,6 +247,8 @@ class Draft(Mapping[str, DataFrame]):
 
         The caller appends what is to remain of them, so a change rewrites only the files that it touches.
         """
+        if name not in self:
+            return None
         rows = self[name]
         if name in self._added:
             self.replace(name, rows.limit(0))

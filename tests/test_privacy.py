@@ -200,6 +200,18 @@ def test_erasing_a_user_leaves_the_files_of_others_in_place(spark, make_data):
     assert values(after["messages"], "sending_nutzer_id") == [None, 2, 3, 4]
 
 
+def test_a_purge_rewrites_only_the_files_with_due_messages(spark, make_data):
+    data = make_data(nutzer=[user(1), user(2)], account_requests=[request(1, "erase", "u1@x.test")])
+    store = data.sandbox("nutzer")
+    sent = frame(spark, "messages", [(number, None, 4 - number) for number in range(6)])
+    store.save("load", messages=sent.repartitionByRange(3, "id"))
+    before = erasure.erase_users(data["account_requests"], store, NOW)
+    assert erasure.purge_messages(store, NOW.replace(year=2000)).datasets["messages"] == before.datasets["messages"]
+    after = erasure.purge_messages(store, NOW.replace(year=2030))
+    assert len({*before["messages"].inputFiles()} - {*after["messages"].inputFiles()}) == 1
+    assert values(after["messages"], "id") == [0, 1, 2, 4, 5]
+
+
 def test_a_migration_of_the_cleaned_exports_creates_no_erased_user(spark, folders, store):
     data = DataFolder(spark, folders["odd"])
     cleaned = scrubbing.erase_from_exports(data, data["account_requests"], data.sandbox())
