@@ -20,10 +20,10 @@ _ENTRY_BYTES = 48
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) under the local ``tokenizer_file``, a JSON file or a SentencePiece ``.model``.
+    """(doc_id, n_bytes, n_tokens) under the local ``tokenizer_file``: JSON, ``.tiktoken`` or a SentencePiece model.
 
     Nothing is truncated, padded or added. A special token written in a text counts as its library has it: as one
-    token for a JSON file, and as ordinary text for SentencePiece. A null or empty text has no bytes and no tokens.
+    token for a JSON file, and as ordinary text for the others. A null or empty text has no bytes and no tokens.
     Rows without an id are left out, and rows that share one count once.
 
     The piece counts of the most frequent pre-tokens, up to ``broadcast_bytes``, are broadcast. That keeps the hot

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 import re
+from base64 import b64decode
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchlake.llm.pre_tokens import PreTokenizer, added_token_pattern, is_plain_byte_level
 
@@ -31,7 +36,9 @@ class Tokenization(NamedTuple):
 
 
 def load_tokenization(file: str) -> Tokenization:
-    """The steps of a SentencePiece ``.model`` or a JSON file. A tokenizer that has no such steps is refused."""
+    """The steps of a ``.tiktoken``, SentencePiece ``.model`` or JSON file. A tokenizer without them is refused."""
+    if file.endswith(".tiktoken"):
+        return _of_ranks(Path(file))
     if file.endswith(".model"):
         return _of_sentencepiece(SentencePieceProcessor(model_file=file))
     tokenizer = Tokenizer.from_file(file)
@@ -46,6 +53,15 @@ def _of_bytes(tokenizer: Tokenizer) -> Tokenization:
     return Tokenization(splitter.split, lambda token: len(tokenizer.encode(token, add_special_tokens=False)))
 
 
+def _of_ranks(file: Path) -> Tokenization:
+    """A file of ranks states neither a rule nor special tokens, so it gets the most common rule and no such tokens."""
+    ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, file.read_bytes().splitlines())}
+    uncut = Encoding(file.stem, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    cutter = Tokenizer(BPE())
+    cutter.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    return Tokenization(PreTokenizer(cutter).split, lambda token: len(uncut.encode_ordinary(token)))
+
+
 def _of_own_rules(tokenizer: Tokenizer) -> Tokenization:
     """Apply the file's normalizer and pre-tokenizer to each stretch of text between added tokens."""
     normalizer, rule, added = tokenizer.normalizer, tokenizer.pre_tokenizer, added_token_pattern(tokenizer)

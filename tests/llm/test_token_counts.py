@@ -1,5 +1,6 @@
 """Token counts against the tokenizer's own."""
 
+from base64 import b64decode
 from functools import partial
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from matchlake.llm.corpus import read_table
@@ -18,6 +20,8 @@ from tests.llm.support import write_corpus
 from tests.support import rows
 
 FRAGMENTS = [*CONTRACTIONS, "'", "'", " ", " ", "\n", "\t", " ", "\x1c", "\x85", "S", "7", "!", "é", "😀"]
+# The split pattern of the usual byte-level tokenizers.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
@@ -26,12 +30,16 @@ def tokenizer(tokenizer_dir):
     return Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
 
 
-@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"])
 def other_kind(request, tokenizer_dir):
-    """A file that is not byte-level, its two steps, and its library's count of a whole text."""
+    """A file that is no byte-level JSON, its two steps, and its library's count of a whole text."""
     file = str(tokenizer_dir / request.param)
     if file.endswith(".model"):
         encode = SentencePieceProcessor(model_file=file).encode
+    elif file.endswith(".tiktoken"):
+        lines = (tokenizer_dir / request.param).read_bytes().splitlines()
+        ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        encode = Encoding("whole", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     else:
         encode = partial(Tokenizer.from_file(file).encode, add_special_tokens=False)
     return file, load_tokenization(file), lambda text: len(encode(text or ""))
