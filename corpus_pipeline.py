@@ -8,6 +8,8 @@ documents give no documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.llm.corpus import finish_step, read_table
@@ -16,7 +18,10 @@ from matchlake.llm.lines import strip_boilerplate
 from matchlake.llm.mixing import mixed_documents
 from matchlake.llm.queries import TRAINING_MIX
 from matchlake.llm.simhash import drop_near_duplicates
+from matchlake.llm.stages import keep_stages, stage_sizes
 from matchlake.llm.toxicity import drop_toxic, train_toxicity_model
+from matchlake.session import get_session
+from matchlake.storage.store import Store
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = finish_step(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Keep every stage's result in a store, going on after the last finished one, and show their sizes."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("store", help="the folder of the store")
+    args = parser.parse_args()
+    stage_sizes(keep_stages(STAGES, args.data_dir, Store(get_session(), args.store))).orderBy("step").show()
+
+
+if __name__ == "__main__":
+    main()
