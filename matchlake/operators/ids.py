@@ -45,9 +45,8 @@ def assign_ids(mentions: DataFrame, directory: DataFrame, after: int) -> DataFra
     """(key, id, is_new) for each distinct non-null value of the one-column frame ``mentions``, materialized.
 
     A value keeps the id that the two-column ``directory`` has for it. The others are numbered from
-    ``after + 1`` in their sort order, so the same input always gives the same ids.
+    ``after + 1`` in their sort order, so the same input always gives the same ids. Only these are sorted.
     """
-    known = mentions.toDF("key").dropna().distinct().join(directory.toDF("key", "known_id"), "key", "left")
-    # Nulls sort first, so the new values get the first numbers.
-    numbered = number_rows(known, ["known_id", "key"], "next_id", after)
-    return numbered.select("key", F.coalesce("known_id", "next_id").alias("id"), F.isnull("known_id").alias("is_new"))
+    keys = materialize(mentions.toDF("key").dropna().distinct().join(directory.toDF("key", "id"), "key", "left"))
+    keys = keys.withColumn("is_new", F.isnull("id"))
+    return keys.where("NOT is_new").unionByName(number_rows(keys.where("is_new"), ["key"], after=after))
