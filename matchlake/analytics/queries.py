@@ -80,7 +80,7 @@ def partner_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, up to three others anywhere with nearly the same hobbies.
 
-    The similarities are exact, but the search may miss a few of the closest users.
+    The similarities are exact, and no closer user is missed.
     """
     return similarity.similar_users(DataFolder(spark, data_dir)["nutzer_hobby"])
 

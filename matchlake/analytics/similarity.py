@@ -1,29 +1,42 @@
 """Users with nearly the same hobbies, by Jaccard similarity, without comparing everyone with everyone.
 
-The search runs on distinct hobby sets, so any number of users with equal hobbies cost as much as one.
+The search runs on distinct hobby sets, so any number of users with equal hobbies cost as much as one. Each set first
+meets the leaders of its MinHash buckets. That sets its *bar*: the similarity of the last neighbour that it needs.
+
+All sets are then listed by hobby and size, the most promising first. A pair need only meet under its rarest shared
+hobby, where it can share no more than that hobby and the more common ones. Sets read the lists in growing pages,
+each of which raises their bar, and leave a list once its bound cannot clear the bar. The result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.analytics.block_scoring import BLOCK_SIZE, best_per_block
+from matchlake.operators.frames import empty_frame
 from matchlake.operators.joins import lookup
-from matchlake.operators.windows import top_per_group
-from matchlake.storage.scratch import materialize
+from matchlake.operators.windows import top_per_group, with_running_total
+from matchlake.storage.scratch import materialize, scratch_table
 
 MIN_HOBBIES = 3
 MIN_SIMILARITY = 0.5
 HASH_FUNCTIONS = 24
 # How many hobbies a bucket's sets have in common. Narrow buckets serve small sets, and wide ones stay selective.
 BUCKET_WIDTHS = (2, 3, 4, 5, 7, 10)
+PAGE_SIZE = 1_024
+
+_PAGE_GROWTH = 4
+_LIST = ("hobby", "other_size")
+# More than the rounding error of a similarity, and less than the gap between two different ones.
+_MARGIN = 1e-12
 
 
-def similar_users(own_hobbies: DataFrame, count: int = 3) -> DataFrame:
+def similar_users(own_hobbies: DataFrame, count: int = 3, page_size: int = PAGE_SIZE) -> DataFrame:
     """Up to ``count`` most similar other users for each user with ``MIN_HOBBIES``, down to ``MIN_SIMILARITY``.
 
-    Candidates come from MinHash buckets, so a neighbour can be missed; each similarity is exact. Among equally
-    similar users, the choice is arbitrary but repeatable.
+    No closer user is missed, whatever the ``page_size``. Among equally similar users, the choice is arbitrary but
+    repeatable.
     """
     # Whatever is kept must still be enough once the user is taken out of it.
     enough = count + 1
@@ -35,11 +48,10 @@ def similar_users(own_hobbies: DataFrame, count: int = 3) -> DataFrame:
         .withColumn("size", F.size("hobbies"))
     )
     pairs = _with_similarity(candidate_pairs(sets, enough), sets)
-    close = pairs.where(F.col("similarity") >= MIN_SIMILARITY)
-    closest = top_per_group(close, ["set_id"], [F.desc("similarity"), "other_id"], enough).drop("place")
+    closest = _closest_users(pairs.where(F.col("similarity") >= MIN_SIMILARITY), sets, enough)
+    closest = _search_by_hobby(sets, closest, enough, page_size)
 
-    members = sets.select("set_id", F.explode("members").alias("neighbour_id"))
-    neighbours = lookup(closest, members, {"other_id": "set_id"}, "inner").join(sets, "set_id")
+    neighbours = closest.drop("place").join(sets, "set_id")
     offered = lookup(users, neighbours, "hobbies", "inner").where("nutzer_id <> neighbour_id")
     best = top_per_group(offered, ["nutzer_id"], [F.desc("similarity"), "neighbour_id"], count)
     return best.select("nutzer_id", "neighbour_id", "similarity")
@@ -49,8 +61,8 @@ def candidate_pairs(sets: DataFrame, enough: int) -> DataFrame:
     """(set_id, other_id): each row of (set_id, hobbies, size) with itself and a fixed number of others at most.
 
     Under each hash function, a set's few smallest hobbies form a bucket, which similar sets are likely to share. Of
-    the sets that contain those hobbies a smaller one tends to be more similar, so the first few by size stand in
-    for the rest, however many there are.
+    the sets that contain those hobbies a smaller one tends to be more similar, so the first few by size give a
+    cheap first guess at the neighbours.
     """
     shuffled = "sort_array(transform(hobbies, hobby -> (xxhash64(seed, hobby) AS draw, hobby AS hobby))).hobby"
     buckets = (
@@ -79,3 +91,70 @@ def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("hobbies", "others"))
     jaccard = shared / (F.size("hobbies") + F.size("others") - shared)
     return both.select("set_id", "other_id", jaccard.alias("similarity"))
+
+
+def _closest_users(pairs: DataFrame, sets: DataFrame, enough: int) -> DataFrame:
+    """Each set's ``enough`` best pairs, counted once per member of the other set, the ``neighbour_id``."""
+    members = sets.select("set_id", F.explode("members").alias("neighbour_id"))
+    neighbours = lookup(pairs, members, {"other_id": "set_id"}, "inner")
+    return materialize(top_per_group(neighbours, ["set_id"], [F.desc("similarity"), "neighbour_id"], enough))
+
+
+def _search_by_hobby(sets: DataFrame, closest: DataFrame, enough: int, page_size: int) -> DataFrame:
+    """The sets' ``closest`` users after they have read, page by page, as much of each list as can matter."""
+    entries = scratch_table(_by_hobby(sets))
+    offers = entries.withColumnRenamed("size", "other_size")
+    ranked = with_running_total(offers, _LIST, [F.desc("reach"), "set_id"], F.lit(1), "rank")
+    page_of_rank = F.ceil(F.log(float(_PAGE_GROWTH), F.ceil(F.col("rank") / page_size)))
+    listed = scratch_table(ranked.select(*offers.columns, page_of_rank.alias("page")))
+
+    for number in range(listed.agg(F.max("page") + 1).first()[0] or 0):
+        page = listed.where(F.col("page") == number)
+        wishes = scratch_table(_still_open(entries, page, closest, enough))
+        if wishes.isEmpty():
+            break
+        found = _best_on_page(wishes, page, enough)
+        closest = _closest_users(closest.select(*found.columns).union(found).distinct(), sets, enough)
+    return closest
+
+
+def _by_hobby(sets: DataFrame) -> DataFrame:
+    """One row per set and hobby that can be the rarest which it shares with a neighbour.
+
+    ``reach`` is the most that the two then share: that hobby and the set's more common ones.
+    """
+    entries = sets.select("set_id", "hobbies", "size", F.explode("hobbies").alias("hobby"))
+    counted = lookup(entries, entries.groupBy("hobby").count(), "hobby", "inner")
+    common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "hobby")
+    reaching = counted.select(*entries.columns, F.row_number().over(common_first).alias("reach"))
+    return reaching.where(F.col("reach") >= F.col("size") * MIN_SIMILARITY)
+
+
+def _still_open(entries: DataFrame, page: DataFrame, closest: DataFrame, enough: int) -> DataFrame:
+    """The entries, once per list in which this page or a later one can share the ``needed`` number of hobbies."""
+    bars = closest.where(F.col("place") == enough).select("set_id", F.col("similarity").alias("bar"))
+    strongest = page.groupBy(*_LIST).agg(F.max("reach").alias("other_reach"))
+    # The bar must be beaten, while the minimum need only be reached.
+    goal = F.coalesce(F.col("bar") + _MARGIN, F.lit(MIN_SIMILARITY - _MARGIN))
+    needed = F.ceil((F.col("size") + F.col("other_size")) * goal / (1 + goal))
+    # Two distinct sets never share the whole of the larger one.
+    possible = F.least("reach", "other_reach", F.greatest("size", "other_size") - 1)
+    wishes = lookup(entries.join(bars, "set_id", "left"), strongest, "hobby", "inner")
+    return wishes.where(needed <= possible).select("set_id", "hobbies", "size", *_LIST, needed.alias("needed"))
+
+
+def _best_on_page(wishes: DataFrame, page: DataFrame, enough: int) -> DataFrame:
+    """(set_id, other_id, similarity) for each wish's best sets in each block of its list's page.
+
+    A seeker rates each of its own hobbies with 1, so that its score is the number of shared ones. The sum of both
+    sizes travels as ``wanted``.
+    """
+    ones = "transform(hobbies, hobby_id -> struct(hobby_id, 1 AS weight))"
+    seekers = wishes.selectExpr(
+        "set_id AS id", *_LIST, "hobbies", f"{ones} AS ratings", "size + other_size AS wanted", "needed AS bar"
+    )
+    candidates = page.selectExpr("set_id AS id", *_LIST, "hobbies", f"slice({ones}, 1, 0) AS ratings")
+    no_likes = empty_frame(page.sparkSession, "liker_id long, liked_nutzer_id long")
+    scores = best_per_block(seekers, candidates, no_likes, _LIST, enough, BLOCK_SIZE)
+    jaccard = "own_score / (wanted - own_score)"
+    return scores.selectExpr("id AS set_id", "candidate_id AS other_id", f"{jaccard} AS similarity")

@@ -131,6 +131,25 @@ def test_similar_users_come_close_to_the_most_similar_ones(spark, folders, sourc
     assert sum(sum(own.values()) for own in found.values()) > 0.97 * sum(value for value in best if value >= 0.5)
 
 
+@pytest.mark.parametrize("options", [{}, {"page_size": 4}])
+def test_similar_users_are_exact_among_mixed_sizes_with_a_hobby_that_all_share(spark, options):
+    chance = random.Random(7)
+    hobbies = {person: {0, *chance.sample(range(1, 22), chance.randint(2, 14))} for person in range(900)}
+    hobbies |= {900 + person: hobbies[person % 20] for person in range(50)}
+    links = frame(spark, "nutzer_hobby", [(person, hobby) for person, own in hobbies.items() for hobby in own])
+
+    def jaccard(one, other):
+        return len(hobbies[one] & hobbies[other]) / len(hobbies[one] | hobbies[other])
+
+    found = defaultdict(dict)
+    for person, neighbour, value in rows(similarity.similar_users(links, 3, **options)):
+        assert neighbour not in (person, *found[person]) and value == jaccard(person, neighbour)
+        found[person][neighbour] = value
+    for person in hobbies:
+        best = sorted(jaccard(person, other) for other in hobbies if other != person)[-3:]
+        assert sorted(found[person].values()) == [value for value in best if value >= 0.5]
+
+
 def test_active_users_are_within_five_percent(spark, folder):
     actions = "SELECT zeitstempel, liker_id FROM likes UNION ALL SELECT zeitstempel, sending_nutzer_id FROM messages"
     days = defaultdict(list)
