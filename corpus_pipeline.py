@@ -31,7 +31,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. A document with no other lines is left to the next stage."""
+    """Remove the lines that many sources share. A copied text with no other lines is left to the next stage."""
     return strip_boilerplate(docs)
 
 

@@ -43,16 +43,18 @@ def remove_boilerplate(documents: DataFrame, spread: Spread = Spread()) -> DataF
 def strip_boilerplate(documents: DataFrame, spread: Spread = Spread()) -> DataFrame:
     """The documents with all their columns, but with ``text``, and ``n_chars`` if present, after that removal.
 
-    A document that consists of such lines only is a widely copied text rather than a page's frame. It stays whole,
-    so that deduplication can keep one copy of it.
+    A document that consists of such lines only stays whole if another has the same text, by a 64-bit hash. It is
+    then a copied text rather than a page's frame, and deduplication can keep one copy of it.
     """
-    cleaned = _cleaned(documents, spread)
-    changed = F.expr(r"n_removed > 0 AND text RLIKE r'\S'")
+    cleaned = _cleaned(documents, spread).withColumn("text_hash", F.xxhash64("row.text"))
+    emptied = cleaned.where(r"n_removed > 0 AND text NOT RLIKE r'\S'")
+    copied = finish_step(emptied.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    changed = F.expr("n_removed > 0 AND copies IS NULL")
     row = F.col("row").withField("text", F.when(changed, F.col("text")).otherwise(F.col("row.text")))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return lookup(cleaned, broadcast_if_small(copied), "text_hash").select(row.alias("row")).select("row.*")
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:

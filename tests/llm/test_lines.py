@@ -27,17 +27,28 @@ def test_lines_of_three_sites_go_everywhere_and_all_others_stay(spark):
     ]
 
 
-def test_stripping_updates_the_length_and_never_empties_a_document(spark):
+def test_stripping_updates_the_length(spark):
     assert rows(strip_boilerplate(frame(spark, DOCUMENTS, PAGES), Spread(min_sites=3))) == [
         (1, "first\n\nour motto", "en", "a", 16),
         (2, "our motto\n\ntwo sites", "en", "b", 20),
         PAGES[2],
-        PAGES[3],
+        (4, "", "en", "c", 0),
         (5, "two sites\nmenu", None, None, 14),
         PAGES[5],
     ]
 
 
+def test_a_document_of_only_shared_lines_stays_whole_only_if_its_text_recurs(spark):
+    # The texts are made up for the test.
+    poem, framed = "roses are red\nviolets are blue", "news\nMenu"
+    texts = [poem, poem, poem, "Menu", "Menu\nroses are red", framed, framed]
+    pages = [(n, text, "en", site, len(text)) for n, (text, site) in enumerate(zip(texts, "abcabcc", strict=True))]
+    repeated_row = pages[3]
+    stripped = strip_boilerplate(frame(spark, DOCUMENTS, [*pages, repeated_row]), Spread(min_sites=3))
+    expected = [poem, poem, poem, "", "", "news", "news"]
+    assert rows(stripped, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in enumerate(expected)]
+
+
 def test_rough_sketches_still_decide_exactly_at_the_threshold(spark):
     lines = spark.range(1, 900).select(F.col("id").alias("line_hash"), F.expr("explode(sequence(1, id)) AS n"))
     lines = lines.selectExpr("line_hash", "concat(line_hash, '-', n) AS site")
