@@ -34,6 +34,18 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
 
 
+def stars(links: np.ndarray) -> np.ndarray:
+    """Replace links, as two rows of ids, by one link from each id to the smallest that it is connected to."""
+    ids, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(ids))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return np.stack([ids, ids[roots]])[:, ids != ids[roots]]
+
+
 def utf8_of(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The bytes of each of the non-null ``texts``."""
     return texts.cast(pa.large_binary()).to_pylist()

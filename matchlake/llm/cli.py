@@ -11,7 +11,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, language, lines, lm_scoring, mixing, simhash, substrings, top_k, toxicity
+from matchlake.llm import (
+    decontamination,
+    language,
+    lines,
+    lm_scoring,
+    mixing,
+    ranked_search,
+    simhash,
+    substrings,
+    top_k,
+    toxicity,
+    vector_dedup,
+    whitening,
+)
 from matchlake.llm.token_counts import count_tokens
 from matchlake.session import get_session
 
@@ -68,6 +81,27 @@ def mix(documents: DataFrame, recipe: Path) -> DataFrame:
     return mixing.mixed_documents(documents, mixing.Mixture(**json.loads(recipe.read_text(encoding="utf-8"))))
 
 
+def index(documents: DataFrame) -> DataFrame:
+    """Build the index that the command rank searches."""
+    return ranked_search.build_index(documents)
+
+
+def rank(index: DataFrame, items: DataFrame, results: int = ranked_search.RESULTS) -> DataFrame:
+    """Find for each item the indexed documents with the highest BM25 scores."""
+    return ranked_search.search(index, items, results)
+
+
+def whiten(vectors: DataFrame, components: int = whitening.COMPONENTS) -> DataFrame:
+    """Replace each vector by its strongest principal components, scaled to variance 1."""
+    whitened = whitening.whiten(vectors, whitening.fit_whitening(vectors, components))
+    return whitened.selectExpr("vec_id", "whitened AS embedding")
+
+
+def drop_similar_vectors(vectors: DataFrame, min_cosine: float = vector_dedup.MIN_COSINE) -> DataFrame:
+    """Keep one vector of each group of near duplicates."""
+    return vector_dedup.drop_near_duplicate_vectors(vectors, min_cosine)
+
+
 COMMANDS = (
     cut_repeats,
     strip_boilerplate,
@@ -79,6 +113,10 @@ COMMANDS = (
     measure,
     search,
     mix,
+    index,
+    rank,
+    whiten,
+    drop_similar_vectors,
 )
 
 

@@ -11,22 +11,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.corpus import in_fold, read_table
+from matchlake.llm.corpus import finish_step, in_fold, read_table
 from matchlake.llm.decontamination import find_contamination
 from matchlake.llm.language import identify_languages, train_language_model
 from matchlake.llm.lines import remove_boilerplate
 from matchlake.llm.lm_scoring import score_documents
 from matchlake.llm.mixing import Mixture, mix_sources
+from matchlake.llm.ranked_search import build_index, search
 from matchlake.llm.simhash import near_duplicate_groups
 from matchlake.llm.substrings import remove_repeats
 from matchlake.llm.token_counts import count_tokens
 from matchlake.llm.top_k import top_k_search
 from matchlake.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
+from matchlake.llm.vector_dedup import near_duplicate_vectors
+from matchlake.llm.whitening import fit_whitening, identity_error, on_grid, whiten
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 # The recipe of the training mix. Sources that it does not name belong to the domain "web".
 TRAINING_MIX = Mixture(
@@ -108,3 +112,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit > 0 AS contaminated",
         "bigint(size(near_item_ids)) AS n_near_items",
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 32 strongest whitened components, after its entries were moved to a grid far from the origin.
+
+    Beside each value stand the vector's exact distance from the mean, the component's share of the variance, and how
+    far the covariance of all results lies from the identity.
+    """
+    vectors, deviation = on_grid(read_table(spark, data_dir, "embeddings"), GRID_STEPS, GRID_OFFSET)
+    vectors = finish_step(vectors)
+    model = fit_whitening(vectors)
+    whitened = finish_step(whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents with the highest BM25 score."""
+    index = finish_step(build_index(read_table(spark, data_dir, "documents")))
+    return search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's neighbours within a cosine of 0.95, the first vector of its group, and whether it is that one."""
+    groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import bounds_of, expand, map_text_blocks, utf8_of
+from matchlake.llm.arrays import bounds_of, expand, map_text_blocks, stars, utf8_of
 from matchlake.llm.corpus import finish_step, texts_of, without
 from matchlake.llm.words import LOWER_CASE, Words
 from matchlake.operators.graph import connected_components
@@ -137,17 +137,5 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[p
             other_ids, other_prints = (field.to_numpy() for field in other.values.flatten())
             close = np.bitwise_count((prints[:, None] ^ other_prints).view(np.uint64)) <= radius
             rows, columns = np.divmod(np.flatnonzero(close), len(other_ids))
-            links.append(_stars(np.stack([ids[rows], other_ids[columns]])))
-        yield pa.record_batch(list(_stars(np.concatenate(links, axis=1))), ["id", "lower"])
-
-
-def _stars(links: np.ndarray) -> np.ndarray:
-    """Replace links, as two rows of ids, by one link from each id to the smallest that it is connected to."""
-    ids, ends = np.unique(links, return_inverse=True)
-    roots = np.arange(len(ids))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-    return np.stack([ids, ids[roots]])[:, ids != ids[roots]]
+            links.append(stars(np.stack([ids[rows], other_ids[columns]])))
+        yield pa.record_batch(list(stars(np.concatenate(links, axis=1))), ["id", "lower"])

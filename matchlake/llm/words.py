@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from matchlake.llm.arrays import bounds_of, expand
+from matchlake.llm.arrays import BLOCK_BYTES, bounds_of, expand
 
 HASH_SEED = 42
 
@@ -65,6 +65,27 @@ class Words:
         return np.diff(sums, prepend=np.uint64(0))
 
 
+def in_pieces(
+    texts: Sequence[bytes], translation: bytes, size: int = 2 * BLOCK_BYTES
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The translated texts in groups of about ``size`` bytes: each piece's place in ``texts``, and the pieces.
+
+    A text is cut only between words, so the arrays made from a group stay small however long one text is.
+    """
+    owners, pieces, room = [], [], size
+    for place, text in enumerate(texts):
+        text, start = text.translate(translation), 0
+        while start < len(text):
+            stop = text.find(b" ", start + room) + 1 or len(text)
+            owners.append(place)
+            pieces.append(text[start:stop])
+            room, start = room - (stop - start), stop
+            if room <= 0:
+                yield np.array(owners, np.int64), pieces
+                owners, pieces, room = [], [], size
+    yield np.array(owners, np.int64), pieces
+
+
 def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more element, given by its own hash, has been appended to each."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)

@@ -11,8 +11,10 @@ from matchlake.sql_files import read_sql
 from tests.llm.support import ODD_CORPUS, TABLES
 from tests.support import assert_same
 
-WITH_SQL = ["substring_dedup", "line_dedup", "nearest_vectors", "lm_scores", "benchmark_contamination"]
-NAMES = [*WITH_SQL, "token_counts", "simhash_groups", "source_mix", "language_id", "toxicity_scores"]
+SEARCHES = ["nearest_vectors", "ranked_documents"]
+ON_VECTORS = ["whitened_vectors", "vector_groups"]
+WITH_SQL = ["substring_dedup", "line_dedup", "lm_scores", "benchmark_contamination", *SEARCHES]
+NAMES = [*WITH_SQL, *ON_VECTORS, "token_counts", "simhash_groups", "source_mix", "language_id", "toxicity_scores"]
 FOLDERS = ["small", "odd", "messy", "empty"]
 
 
@@ -49,7 +51,7 @@ def test_empty_tables_give_no_rows_but_all_columns(results, name):
     assert results(name)["empty"].schema.types == results(name)["small"].schema.types
 
 
-@pytest.mark.parametrize("name", sorted({*NAMES} - {"nearest_vectors", "source_mix"}))
+@pytest.mark.parametrize("name", sorted({*NAMES} - {*SEARCHES, *ON_VECTORS, "source_mix"}))
 def test_every_odd_document_gets_one_complete_row(results, name):
     result = results(name)["odd"]
     assert sorted(result["doc_id"].to_pylist()) == [row[0] for row in ODD_CORPUS["documents"]]
