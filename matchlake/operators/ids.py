@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchlake.model import Tables, referrers
 from matchlake.operators.frames import union_all
 from matchlake.storage.scratch import materialize
+from matchlake.storage.tally import Tally
 
 
 def highest_id(tables: Tables, name: str) -> int:
@@ -19,18 +20,21 @@ def highest_id(tables: Tables, name: str) -> int:
     Dangling ids count, so that a new row never inherits the links of a row that was lost.
     """
     used = [tables[table.name].select(F.col(key.column).alias("id")) for table, key in referrers(tables, name)]
-    highest = union_all([tables[name].select("id"), *used]).agg(F.max("id")).first()[0]
-    return max(highest or 0, 0)
+    if name in tables:
+        used.append(tables[name].select("id"))
+    return max(union_all(used).agg(F.max("id")).first()[0] or 0, 0) if used else 0
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id", after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str = "id", after: int = 0, tally: Tally | None = None
+) -> DataFrame:
     """Number the rows consecutively from ``after + 1``, in the given order, and materialize them.
 
     The sort is spread over range partitions, and only one row count per partition is collected. If
     ``order`` has no ties, the numbers do not depend on how the input is partitioned.
     """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order).withColumns(places))
+    placed = materialize(rows.orderBy(*order).withColumns(places), tally)
     partitions = sorted(placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect())
 
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)

@@ -18,8 +18,7 @@ from matchlake.functions.contact import email_key
 from matchlake.functions.rules import any_of, exceeds, names_where, row_key
 from matchlake.model import MODEL, Table, Tables, UniqueKey, declared, referrers
 from matchlake.operators.frames import union_all
-from matchlake.operators.joins import broadcast_if_small, lookup
-from matchlake.storage.scratch import materialize
+from matchlake.operators.joins import lookup, materialize_for_join
 
 Faults = Mapping[str, Column]
 
@@ -110,7 +109,7 @@ def dangling_ids(tables: Tables) -> DataFrame:
         ]
         used = union_all(pointers).select("missing_id").dropna().distinct()
         known = tables[parent].select(F.col("id").alias("missing_id"))
-        missing = broadcast_if_small(materialize(used.join(known, "missing_id", "left_anti")))
+        missing = materialize_for_join(used.join(known, "missing_id", "left_anti"))
         return [lookup(rows, missing, "missing_id", "left_semi") for rows in pointers]
 
     columns = ("table_name", "row_key", "column_name", "missing_id")
@@ -163,7 +162,7 @@ def _shared_values(rows: DataFrame, key: UniqueKey) -> DataFrame:
 
 def _rows_of_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shared keys are usually few, however many rows have them, and then the rows need no second shuffle."""
-    return lookup(rows, broadcast_if_small(materialize(groups)), key, "inner")
+    return lookup(rows, materialize_for_join(groups), key, "inner")
 
 
 def _identity(table: Table) -> list[Column]:

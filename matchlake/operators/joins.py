@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.operators.bloom import BloomFilter
 from matchlake.operators.frames import union_all
+from matchlake.storage.scratch import materialize
+from matchlake.storage.tally import Tally
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+class Size(NamedTuple):
+    """The rows of a frame, and about how many bytes they take in memory."""
+
+    rows: int
+    bytes: int
+
+    @classmethod
+    def of_numbers(cls, table: DataFrame, rows: int) -> Size:
+        """The size of a frame without text whose rows have been counted."""
+        return cls(rows, rows * _fixed_bytes(table))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -60,23 +76,54 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
     Spark takes a filtered or checkpointed frame to be as large as the tables it came from, and would shuffle
     the other side of the join before finding out. A frame that is too large is left to that shuffle.
-    Measuring computes the frame, so materialize an expensive one first.
+    Measuring computes the frame, so use ``materialize_for_join`` for an expensive one.
     """
-    return F.broadcast(table) if _bytes_of(table) <= max_bytes else table
+    return F.broadcast(table) if _size_of(table).bytes <= max_bytes else table
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, Size]:
+    """The materialized rows, and their size as taken while they were written."""
+    tally = Tally(**_measures(rows))
+    return materialize(rows, tally), Size(**tally.figures)
+
 
+def materialize_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a frame without nested columns, and mark it for broadcast if it turns out small enough."""
+    table, size = measured(rows)
+    return F.broadcast(table) if size.bytes <= max_bytes else table
 
-def prefilter(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
+
+def prefilter(
+    keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, size: Size | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, during the scan, the stored rows that cannot match the materialized ``keys``.
 
-    A small batch then meets a huge table without that table being shuffled. If the keys are too many to
-    broadcast, the step keeps all rows.
+    A batch then meets a huge table without that table being shuffled. Keys beyond ``max_bytes`` travel as a Bloom
+    filter, which lets a few other rows pass. Only for so many keys that no such filter fits does it keep all rows.
     """
-    if _bytes_of(keys) > max_bytes:
-        return lambda stored: stored
-    return lambda stored: stored.join(F.broadcast(keys), keys.columns, "left_semi")
+    size = size or _size_of(keys)
+    if size.bytes <= max_bytes:
+        return lambda stored: stored.join(F.broadcast(keys), keys.columns, "left_semi")
+    bloom = BloomFilter.of(keys, size.rows)
+    return bloom.passing if bloom else lambda stored: stored
+
+
+def matching(stored: DataFrame, keys: DataFrame, size: Size, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Exactly the stored rows that have one of the ``measured`` keys. Hardly any others are shuffled."""
+    if size.bytes <= max_bytes:
+        return lookup(stored, F.broadcast(keys), keys.columns, "left_semi")
+    return lookup(prefilter(keys, max_bytes, size)(stored), keys, keys.columns, "left_semi")
+
 
+def _size_of(table: DataFrame) -> Size:
+    return Size(*table.agg(*_measures(table).values()).first())
 
-def _bytes_of(table: DataFrame) -> int:
+
+def _measures(table: DataFrame) -> dict[str, Column]:
     texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = 8 * (len(table.columns) + 1)
-    return table.selectExpr(f"sum({' + '.join([*texts, str(fixed)])})").first()[0] or 0
+    row_bytes = " + ".join([f"{_fixed_bytes(table)}L", *texts])
+    return {"rows": F.count("*"), "bytes": F.expr(f"coalesce(sum({row_bytes}), 0)")}
+
+
+def _fixed_bytes(table: DataFrame) -> int:
+    return 8 * (len(table.columns) + 1)

@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.contact import email_key
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import MAX_BROADCAST_BYTES, lookup, matching, measured
+from matchlake.operators.salting import heavy_keys, salted_lookup
 
 PAIR = ("nutzer_id_1", "nutzer_id_2")
 
 
-def user_directory(users: DataFrame) -> DataFrame:
-    """(email, id) for each e-mail key. Where accounts share a key, the one with the smallest id answers to it."""
-    keyed = users.groupBy(email_key("email").alias("email")).agg(F.min("id").alias("id"))
-    return keyed.where(F.col("email").isNotNull())
+def user_directory(users: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """(email, id) for each e-mail key. Where accounts share a key, the one with the smallest id answers to it.
+
+    Given a frame of e-mail columns as ``among``, only the users that it names are listed, or shuffled.
+    """
+    keyed = users.select(email_key("email").alias("email"), "id")
+    if among is not None:
+        named = among.select(F.explode(F.array(*among.columns)).alias("email")).distinct()
+        keyed = matching(keyed, *measured(named.select(email_key("email").alias("email"))))
+    return keyed.groupBy("email").agg(F.min("id").alias("id")).where(F.col("email").isNotNull())
 
 
 def resolve_users(rows: DataFrame, directory: DataFrame, **emails: str) -> DataFrame:
@@ -25,6 +32,22 @@ def resolve_users(rows: DataFrame, directory: DataFrame, **emails: str) -> DataF
     return rows
 
 
+def resolve_edges(edges: DataFrame, count: int, users: DataFrame, edge_id: str, **emails: str) -> DataFrame:
+    """``resolve_users`` for ``count`` stored edges, of which any share may start or end at one e-mail.
+
+    The users that they name are broadcast if they are few. Otherwise the edges of heavy e-mails are salted.
+    """
+    directory, size = measured(user_directory(users, among=edges.select(*emails.values())))
+    if size.bytes <= MAX_BROADCAST_BYTES:
+        return resolve_users(edges, F.broadcast(directory), **emails)
+    resolved = edges
+    for id_column, email_column in emails.items():
+        keyed = resolved.withColumn("_key", email_key(email_column))
+        heavy = heavy_keys(edges, email_key(email_column), count)
+        resolved = salted_lookup(keyed, directory.toDF("_key", id_column), "_key", heavy, edge_id).drop("_key")
+    return resolved
+
+
 def label_directory(dimension: DataFrame) -> DataFrame:
     """(label, id) for each label of a two-column lookup table; the smallest id if a label repeats."""
     return dimension.toDF("id", "label").groupBy("label").agg(F.min("id").alias("id"))

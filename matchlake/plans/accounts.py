@@ -12,7 +12,7 @@ from matchlake.functions.rules import any_of, row_key
 from matchlake.model import FRIENDSHIPS, MASTER_DATA, PICTURES, USERS, Table, declared
 from matchlake.operators.frames import union_all
 from matchlake.operators.integrity import rows_sharing
-from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.operators.joins import lookup, materialize_for_join
 from matchlake.operators.keys import PAIR, unordered_pair
 from matchlake.operators.merge import first_per_key, not_stored
 from matchlake.storage.scratch import materialize
@@ -32,7 +32,7 @@ def merge_duplicate_accounts(target: Store) -> Snapshot:
     draft = target.begin()
     [email_rule] = USERS.unique_keys
     later = rows_sharing(draft[USERS.name], email_rule).where("id <> first_id").select("id", "first_id")
-    later = broadcast_if_small(materialize(later))
+    later = materialize_for_join(later)
 
     logs = [later.selectExpr(f"'{USERS.name}' AS table_name", "string(id) AS row_key", "'merged' AS action")]
     draft.replace(USERS.name, _fold_users(draft[USERS.name], later))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
 from matchlake.model import USERS, Table
+from matchlake.operators.frames import union_all
 from matchlake.operators.ids import assign_ids
-from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.operators.joins import broadcast_if_small, lookup, prefilter
 from matchlake.operators.keys import label_directory, user_directory
 from matchlake.operators.merge import last_value, not_stored, overlay, with_defaults
+from matchlake.storage import buckets
 from matchlake.storage.store import Draft
 
 
@@ -27,7 +29,7 @@ def register(draft: Draft, mentions: Mapping[Table, DataFrame]) -> dict[Table, D
     def ids_of(table: Table) -> DataFrame:
         stored, after = draft[table.name], draft.last_id(table.name)
         if table is USERS:
-            return assign_ids(mentions[table], user_directory(stored), after)
+            return assign_ids(mentions[table], user_directory(stored, among=mentions[table]), after)
         return broadcast_if_small(assign_ids(mentions[table], label_directory(stored), after))
 
     ids = dict(zip(mentions, run_together(draft.spark, [partial(ids_of, table) for table in mentions]), strict=True))
@@ -54,10 +56,40 @@ def merge_users(draft: Draft, updates: DataFrame, user_ids: DataFrame, load_time
     """
     columns = [column for column in updates.columns if column != "email"]
     identified = updates.join(user_ids.withColumnRenamed("key", "email"), "email")
-    draft.replace(USERS.name, overlay(draft[USERS.name], identified.where("NOT is_new"), columns))
+    bucket_users(draft, arriving=user_ids.where("is_new"))
+    update_users(draft, identified.where("NOT is_new"), columns, user_ids.where("NOT is_new"))
     draft.append(USERS.name, with_defaults(identified.where("is_new"), USERS, load_time))
 
 
-def add_links(draft: Draft, table: Table, links: DataFrame) -> None:
-    """Append those ``links``, one per primary key, that the table does not hold yet."""
-    draft.append(table.name, not_stored(links, draft[table.name], table.primary_key))
+def bucket_users(draft: Draft, arriving: DataFrame | None = None) -> None:
+    """Deal the users into buckets by id, with room for the ``arriving`` ones, unless they lie in buckets already."""
+    if not draft.is_bucketed(USERS.name):
+        ids = [rows.select("id") for rows in (draft[USERS.name], arriving) if rows is not None]
+        draft.bucket(USERS.name, buckets.count_for(union_all(ids).count()))
+
+
+def update_users(draft: Draft, updates: DataFrame, columns: Sequence[str], ids: DataFrame) -> None:
+    """Write the non-null ``columns`` of ``updates`` over the stored users. ``ids`` is a stored frame with their ids.
+
+    Only the files that hold one of these users are rewritten. If the table is bucketed, the updates go to the stored
+    rows, which pass from their old files to the new ones without a shuffle.
+    """
+    stored = draft.take_out(USERS.name, lambda users: prefilter(ids.select("id"))(users))
+    if stored is not None:
+        draft.append(USERS.name, overlay(stored, updates, columns))
+
+
+def add_links(
+    draft: Draft, table: Table, links: DataFrame, rivals: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Append those ``links``, one per primary key, that the table does not hold yet.
+
+    ``rivals`` narrows the stored links down to those that may equal a new one, before they are shuffled.
+    """
+    stored = draft[table.name]
+    draft.append(table.name, not_stored(links, rivals(stored) if rivals else stored, table.primary_key))
+
+
+def of_stored_users(user_ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A ``prefilter`` for the links of those registered users who are not new. Only they can have stored links."""
+    return prefilter(user_ids.where("NOT is_new").select(F.col("id").alias("nutzer_id")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.contact import email_key
 from matchlake.model import Tables
 from matchlake.operators.frames import union_all
-from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.operators.joins import lookup, materialize_for_join
 from matchlake.privacy.subjects import requesters
 from matchlake.sources.activity import parse_documents
 from matchlake.sources.hobby_xml import parse_hobby_records
@@ -21,7 +21,7 @@ def scan_exports(exports: Tables, requests: DataFrame, reports: Store) -> Snapsh
 
     People appear by their first erase request and not by e-mail, so that the report itself may be kept.
     """
-    erased = broadcast_if_small(materialize(requesters(requests, "erase").select("email_key", "request_id")))
+    erased = materialize_for_join(requesters(requests, "erase").select("email_key", "request_id"))
     mentions = lookup(email_mentions(exports), erased, "email_key").drop("email_key")
     findings = materialize(mentions.where("request_id IS NOT NULL OR NOT readable"))
     hits = findings.where("readable").groupBy("source", "seq", "role", "request_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import RulesBroken
 from matchlake.model import Tables
-from matchlake.operators.joins import broadcast_if_small, lookup
+from matchlake.operators.joins import broadcast_if_small, lookup, materialize_for_join
 from matchlake.privacy.residue import email_mentions
 from matchlake.privacy.subjects import requesters
 from matchlake.storage.scratch import materialize
@@ -30,7 +30,7 @@ def erase_from_exports(exports: Tables, requests: DataFrame, target: Store) -> S
     Their own records are ``removed``, and other people's documents are ``trimmed`` of the elements that point at
     them. An unreadable record cannot be searched and is ``withheld``. The log names records by ``seq`` only.
     """
-    asked = broadcast_if_small(materialize(requesters(requests, "erase").select("email_key", "request_id")))
+    asked = materialize_for_join(requesters(requests, "erase").select("email_key", "request_id"))
     mentions = lookup(email_mentions(exports), asked, "email_key").drop("email_key")
     findings = materialize(mentions.where("request_id IS NOT NULL OR NOT readable"))
     action = "CASE WHEN NOT every(readable) THEN 'withheld' WHEN some(role = 'owner') THEN 'removed' ELSE 'trimmed' END"

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.storage.tally import Tally
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,17 +30,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/matchlake-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
+def materialize(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint. ``tally`` is taken on the way."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return (tally.watch(rows) if tally else rows).checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, for rows that many steps read.
 
     It is slower to write than a checkpoint, but compressed, and Spark knows its size and can prune its columns.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    (tally.watch(rows) if tally else rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

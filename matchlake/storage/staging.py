@@ -1,0 +1,25 @@
+"""The working copies that lie inside a store."""
+
+from __future__ import annotations
+
+from matchlake.storage import files
+from matchlake.storage.store import Store
+
+_FOLDER = "staging"
+
+
+def staging_area(target: Store, name: str = "migration") -> Store:
+    """Where a migration builds its tables, and where its quarantines, skip report and counts stay."""
+    return target.child(f"{_FOLDER}/{name}")
+
+
+def staging_areas(target: Store) -> list[Store]:
+    """The staging areas of all migrations into the target, finished or not."""
+    return [staging_area(target, name) for name in files.list_names(target.spark, f"{target.root}/{_FOLDER}")]
+
+
+def superseded_paths(target: Store) -> dict[Store, list[str]]:
+    """For the target and each of its staging areas, the folders and files there that none of them needs any more."""
+    stores = [target, *staging_areas(target)]
+    in_use = [store.current() for store in stores]
+    return {store: store.superseded_folders(*in_use) for store in stores}

@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -25,10 +24,11 @@ from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
 from matchlake.errors import ConcurrentCommit
-from matchlake.model import MODEL, declared
+from matchlake.model import MODEL
 from matchlake.operators.frames import empty_frame, union_all
 from matchlake.operators.ids import highest_id
-from matchlake.storage import files
+from matchlake.storage import buckets, files, id_marks
+from matchlake.storage.tally import Tally
 
 Progress = Mapping[str, int | str]
 
@@ -97,10 +97,14 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Store:
-    """The versions below ``root``. One job writes at a time; any number may read."""
+    """The versions below ``root``. One job writes at a time; any number may read.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``suppression_key`` is the secret with which jobs keep and obey the store's list of erased people. It is not stored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, suppression_key: bytes | None = None):
         self.spark = spark
+        self.suppression_key = suppression_key
         self.root = files.qualified(spark, root)
 
     def current(self) -> Snapshot:
@@ -128,10 +132,13 @@ class Store:
             draft.replace(name, rows)
         return draft.commit(job)
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders and files that only earlier versions or failed jobs used. Deleted rows live on in them."""
+    def superseded_folders(self, *readers: Snapshot) -> list[str]:
+        """The data folders and files that only earlier versions or failed jobs used. Deleted rows live on in them.
+
+        ``readers`` are versions of other stores that may still point at files of this one.
+        """
         current = self.current()
-        needed = {folder for dataset in current.datasets.values() for folder in dataset.folders}
+        needed = {path for used in (current, *readers) for held in used.datasets.values() for path in held.folders}
         written = [
             f"{self.root}/data/{name}/{attempt}"
             for name in files.list_names(self.spark, f"{self.root}/data")
@@ -139,21 +146,22 @@ class Store:
             # A later version's folders may belong to a job that is still running.
             if int(attempt.removeprefix(f"{_WRITE}=").partition("-")[0]) <= current.version
         ]
-        partly_needed = {_folder_of(path) for path in needed}.intersection(written)
+        partly_needed = {_folder_of(path) for path in needed}.intersection(written) - needed
         parts = [file for folder in sorted(partly_needed) for file in self._files_below(folder)]
         return [path for path in (*written, *parts) if path not in needed and path not in partly_needed]
 
     def child(self, name: str) -> Store:
         """A store in a subfolder, for work that the readers of this one should not see yet."""
-        return type(self)(self.spark, f"{self.root}/{name}")
+        return type(self)(self.spark, f"{self.root}/{name}", self.suppression_key)
 
-    def write(self, name: str, rows: DataFrame, version: int) -> str:
+    def write(self, name: str, rows: DataFrame, version: int, bucket_count: int = 0) -> str:
         """Write rows to a new folder, which no reader sees until a version lists it."""
         attempt, writer = f"{version:010d}-{uuid.uuid4().hex[:12]}", rows.write
         if _PART in rows.columns:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            attempt, writer = f"{_WRITE}={attempt}", rows.hint("rebalance", _PART).write.partitionBy(_PART)
+            attempt, writer = f"{_WRITE}={attempt}", writer.partitionBy(_PART)
         folder = f"{self.root}/data/{name}/{attempt}"
+        if bucket_count:
+            return buckets.write(rows, folder, bucket_count)
         writer.parquet(folder)
         return folder
 
@@ -194,11 +202,12 @@ class Draft(Mapping[str, DataFrame]):
         self.spark = store.spark
         self.base = base
         self.version = base.version + 1
-        self.progress = dict(base.progress)
-        self._store = store
+        self.progress = dict(base.progress or dict.fromkeys(map(id_marks.complete, id_marks.NUMBERED), 1))
+        self.store = store
         self._kept = dict(base.datasets)
         self._added: dict[str, DataFrame] = {}
         self._partitionings = {name: dataset.partitioning for name, dataset in base.datasets.items()}
+        self._bucket_counts = {name: buckets.count_in(dataset.folders) for name, dataset in base.datasets.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         added = [self._added[name]] if name in self._added else []
@@ -226,43 +235,48 @@ class Draft(Mapping[str, DataFrame]):
     def partition(self, name: str, rule: str) -> None:
         """Partition a dataset by ``rule`` for all later jobs too, unless it has a rule. Stored rows move once."""
         if not self._partitionings.get(name):
-            self._partitionings[name] = rule
+            self._bucket_counts[name], self._partitionings[name] = 0, rule
             if name in self._kept:
                 self.replace(name, self[name])
 
+    def is_bucketed(self, name: str) -> bool:
+        """Whether a table is kept in buckets by its id."""
+        return bool(self._bucket_counts.get(name))
+
+    def bucket(self, name: str, count: int) -> None:
+        """Keep a table in so many buckets by its id, for all later jobs too. Stored rows move once."""
+        rows = self[name]
+        self._bucket_counts[name], self._partitionings[name] = count, None
+        self.replace(name, rows)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a dataset. Of a model table, exactly the declared columns are taken."""
         if name in MODEL:
             rows = rows.selectExpr(*(f"CAST({f.name} AS {f.data_type}) AS {f.name}" for f in MODEL[name].fields))
+        if self.is_bucketed(name):
+            rows = buckets.dealt(rows, self._bucket_counts[name])
         self._added[name] = self._added[name].unionByName(rows) if name in self._added else rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a dataset."""
+        self.drop(name)
+        self.append(name, rows)
+
+    def drop(self, name: str) -> None:
+        """Leave a dataset out of the next version."""
         self._kept.pop(name, None)
         self._added.pop(name, None)
-        self.append(name, rows)
 
     def take_out(self, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
         """Remove the files in which the filter ``find`` leaves a row, and return all their rows; None if there is none.
 
-        The caller appends what is to remain of them, so a change rewrites only the files that it touches.
+        Rows that are not written yet are always taken out. The caller appends what is to remain of them all, so a
+        change rewrites only the files that it touches.
         """
-        if name not in self:
-            return None
-        rows = self[name]
-        if name in self._added:
-            self.replace(name, rows.limit(0))
-            return rows
-        found = find(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
-        if not found:
-            return None
-        touched = {files.qualified(self.spark, unquote(file)) for (file,) in found}
-        others = {files.qualified(self.spark, unquote(file)) for file in rows.inputFiles()} - touched
-        dataset = self._kept.pop(name)
-        intact = {*dataset.folders} - {_folder_of(file) for file in touched}
-        if kept := {folder if (folder := _folder_of(file)) in intact else file for file in others}:
-            self._kept[name] = Dataset(dataset.schema, tuple(sorted(kept)), dataset.partitioning)
-        return Dataset(dataset.schema, tuple(sorted(touched))).read(self.spark)
+        taken = [self._added.pop(name)] if name in self._added else []
+        if name in self._kept:
+            taken += self._take_out_files(name, find)
+        return union_all(taken) if taken else None
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Add rows to a report, such as a quarantine. Their ``version`` column tells the runs apart."""
@@ -274,47 +288,62 @@ class Draft(Mapping[str, DataFrame]):
         self._partitionings.pop(name, None)
         absolute = tuple(files.qualified(self.spark, folder) for folder in folders)
         self._kept[name] = Dataset(MODEL[name].schema, absolute)
+        self._bucket_counts[name] = buckets.count_in(absolute)
+        for numbered in id_marks.id_columns(name):
+            self.progress.pop(id_marks.complete(numbered), None)
 
     def last_id(self, name: str) -> int:
         """The id after which a table's new rows are numbered. Logs name deleted rows by id, so none comes back."""
-        tables, remembered = self, self.progress.get(f"last {name} id", 0)
-        if self._partitionings.get(name) and name in self.base and self.base.datasets[name].partitioning:
-            # Each commit to a partitioned table notes its highest id, so its history need not be scanned.
-            tables = ChainMap({name: self._added.get(name, self.base[name].limit(0))}, self)
-        return max(highest_id(tables, name), remembered)
+        self._note_ids(name, self._added if id_marks.complete(name) in self.progress else self)
+        self.progress[id_marks.complete(name)] = 1
+        return self.progress[id_marks.last(name)]
 
     def commit(self, job: str, audit: Callable[[Snapshot], None] | None = None) -> Snapshot:
         """Write all changes and show them to readers at once.
 
         ``audit`` sees the written files first. If it raises, the store stays at its previous version.
         """
-        numbered = [table.name for table in declared(self.base) if "id" in table.columns]
-        replaced = [name for name in numbered if self._kept.get(name) != self.base.datasets[name]]
-        written = dict.fromkeys(self._added)
-        writes = [partial(self._write, name, written) for name in self._added]
-        notes = [partial(self._remember_last_id, name, self.base[name]) for name in replaced]
-        run_together(self.spark, [*writes, *notes])
-        for name, dataset in written.items():
-            if dataset.partitioning and name in MODEL and "id" in MODEL[name].columns:
-                newest = Dataset(dataset.schema, dataset.folders[-1:], dataset.partitioning)
-                self._remember_last_id(name, newest.read(self.spark))
+        unknown = [name for name in id_marks.NUMBERED if id_marks.complete(name) not in self.base.progress]
+        replaced = [name for name in unknown if name in self.base and self._kept.get(name) != self.base.datasets[name]]
+        notes = [partial(self._note_ids, name, {name: self.base[name]}) for name in replaced]
+        tallies = {name: id_marks.tally(name) for name in self._added}
+        results = run_together(self.spark, [*(partial(self._write, *entry) for entry in tallies.items()), *notes])
+        for tally in tallies.values():
+            id_marks.raise_to(self.progress, tally.figures)
+        written = dict(zip(tallies, results, strict=False))
         snapshot = Snapshot(self.spark, self.version, self._kept | written, self.progress | {job: self.version})
         if audit:
             audit(snapshot)
-        self._store.record(snapshot, job)
+        self.store.record(snapshot, job)
         return snapshot
 
-    def _write(self, name: str, written: dict[str, Dataset]) -> None:
-        rows = self._added[name]
+    def _write(self, name: str, tally: Tally) -> Dataset:
+        rows, rule, bucket_count = self._added[name], self._partitionings.get(name), self._bucket_counts.get(name, 0)
         own_schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
+        if rule:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.withColumn(_PART, F.expr(rule)).hint("rebalance", _PART)
         earlier = self._kept[name].folders if name in self._kept else ()
-        rule = self._partitionings.get(name)
-        folder = self._store.write(name, rows.withColumn(_PART, F.expr(rule)) if rule else rows, self.version)
-        written[name] = Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder), rule)
+        folder = self.store.write(name, tally.watch(rows), self.version, bucket_count)
+        return Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder), rule)
+
+    def _take_out_files(self, name: str, find: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        rows = self[name]
+        found = find(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
+        if not found:
+            return []
+        touched = {files.qualified(self.spark, unquote(file)) for (file,) in found}
+        others = {files.qualified(self.spark, unquote(file)) for file in rows.inputFiles()} - touched
+        dataset = self._kept.pop(name)
+        intact = {*dataset.folders} - {_folder_of(file) for file in touched}
+        if kept := {folder if (folder := _folder_of(file)) in intact else file for file in others}:
+            self._kept[name] = Dataset(dataset.schema, tuple(sorted(kept)), dataset.partitioning)
+        if self.is_bucketed(name):
+            return [buckets.read(self.spark, dataset.schema, touched)]
+        return [Dataset(dataset.schema, tuple(sorted(touched))).read(self.spark)]
 
-    def _remember_last_id(self, name: str, rows: DataFrame) -> None:
-        held = rows.agg(F.max("id")).first()[0] or 0
-        self.progress[f"last {name} id"] = max(held, self.progress.get(f"last {name} id", 0))
+    def _note_ids(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        id_marks.raise_to(self.progress, {id_marks.last(name): highest_id(tables, name)})
 
 
 def _folder_of(file: str) -> str:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.model import Tables
 from matchlake.operators.frames import union_all
-from matchlake.operators.joins import broadcast_if_small, lookup
-from matchlake.storage.scratch import materialize
+from matchlake.operators.joins import matching, measured
 from matchlake.storage.store import Draft
 
 
@@ -31,14 +30,13 @@ class UpsertTable:
         """The current rows."""
         return self._latest(tables[self.name])
 
-    def find(self, draft: Draft, matching: DataFrame, near: DataFrame | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``matching``, which has some of the key columns.
+    def find(self, draft: Draft, keys: DataFrame, near: DataFrame | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, which has some of the key columns.
 
-        Only the partitions of ``matching``, or else of ``near``, are read, and only the rows found are shuffled.
+        Only the partitions of ``keys``, or else of ``near``, are read, and only the rows found are shuffled.
         """
-        wanted = materialize(matching.distinct())
-        changes = draft.near(self.name, wanted if near is None else near)
-        return self._latest(lookup(changes, broadcast_if_small(wanted), wanted.columns, "left_semi"))
+        wanted, size = measured(keys.distinct())
+        return self._latest(matching(draft.near(self.name, wanted if near is None else near), wanted, size))
 
     def stage(self, draft: Draft, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and remove ``removed_keys``, which must be other keys."""

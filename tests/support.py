@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -138,3 +140,29 @@ def started_together(request: pytest.FixtureRequest, run: Callable[..., object])
         yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests if test.module is request.module}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+class Work(NamedTuple):
+    """Spark's jobs, the rows that they wrote to shuffles, and per stage those that each task read from one."""
+
+    jobs: int
+    shuffled_rows: int
+    rows_per_task: list[list[int]]
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run an action, and read from the session's own record of its events what that took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, record = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    listed = [record.taskList(stage, 0, 1000) for stage in numbers]
+    stages = [[tasks.apply(place).taskMetrics().get() for place in range(tasks.size())] for tasks in listed]
+    written = sum(task.shuffleWriteMetrics().recordsWritten() for stage in stages for task in stage)
+    return Work(len(jobs), written, [[task.shuffleReadMetrics().recordsRead() for task in stage] for stage in stages])

@@ -77,9 +77,9 @@ def test_only_a_frame_measured_as_small_is_broadcast(spark, max_bytes, broadcast
         assert ("Broadcast" in final_plan(joined)) is broadcast
 
 
-@pytest.mark.parametrize(("max_bytes", "kept"), [(32, 2), (31, 5)])
-def test_a_prefilter_with_too_many_keys_keeps_every_row(spark, max_bytes, kept):
-    assert spark.range(5).transform(joins.prefilter(spark.range(2), max_bytes)).count() == kept
+@pytest.mark.parametrize("max_bytes", [32, 31])
+def test_a_prefilter_drops_other_rows_whether_or_not_its_keys_can_be_broadcast(spark, max_bytes):
+    assert rows(spark.range(5).transform(joins.prefilter(spark.range(2), max_bytes))) == [(0,), (1,)]
 
 
 def test_a_shared_key_gives_one_edge_per_row(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.errors import ConcurrentCommit
 from matchlake.plans.maintenance import compact
 from matchlake.plans.publishing import publish
+from matchlake.storage import id_marks
 from matchlake.storage.partitions import by_key, by_time
 from matchlake.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from matchlake.storage.store import Store
@@ -39,7 +40,8 @@ def test_appending_keeps_earlier_files_and_versions(spark, store):
 
     second = draft.commit("second")
     assert second.datasets["hobby"].folders[:1] == first.datasets["hobby"].folders
-    assert store.current().progress == {"first": 1, "second": 2}
+    known = {id_marks.complete(name): 1 for name in id_marks.NUMBERED}
+    assert store.current().progress == {"first": 1, "second": 2, id_marks.last("hobby"): 2, **known}
     assert values(store.at(1)["hobby"], "id") == [1]
 
     compacted = compact(store, "hobby")
