@@ -33,8 +33,6 @@ FIELDS = (*PERSONAL_FIELDS, "nachname", "telefonnummer", "address")
 ACCENTED, PLAIN = "àáâäçèéêëìíîïñòóôöùúûü", "aaaaceeeeiiiinoooouuuu"
 # An e-mail whose records agree less often than this is shared by several people.
 MIN_AGREEMENT_OF_OWN_EMAIL = 0.25
-# By the mail standard. Longer text is no address that someone mistyped.
-MAX_MAILBOX_LENGTH = 64
 
 
 def link_identities(inputs: Tables, min_probability: float = 0.9) -> DataFrame:
@@ -61,7 +59,7 @@ def _typo_keys(nodes: DataFrame) -> DataFrame:
     A wrong, missing, added or swapped letter leaves one key in common. Digits stay, since they tell namesakes apart.
     """
     named = nodes.where("id = xxhash64(email)").dropna(subset=["email", "vorname", "nachname"])
-    places = f"explode(sequence(0, if(instr(email, '@') <= {MAX_MAILBOX_LENGTH + 1}, instr(email, '@'), 0)))"
+    places = "explode(sequence(0, instr(email, '@')))"
     variant = "concat(left(email, place - 1), substr(email, place + 1))"
     return (
         named.select("id", "email", "vorname", "nachname", "geburtsdatum")

@@ -154,6 +154,11 @@ def test_identities_survive_typos_new_names_and_moves_but_households_stay_apart(
     assert set(assignments.values()) == {4}
 
 
+def test_a_typo_in_a_very_long_mailbox_links(make_data):
+    users = [user(n, f"{'kim.lee.' * 9}{end}@x.test", vorname="Kim", nachname="Lee") for n, end in enumerate("ab")]
+    assert len({*rows(identities.link_identities(make_data(nutzer=users)), "person_id")}) == 1
+
+
 def test_namesakes_with_similar_emails_stay_apart(make_data):
     born = {"kim1@x.test": None, "kim2@x.test": None, "kima@y.test": date(1990, 1, 1), "kimb@y.test": date(1991, 1, 1)}
     users = [user(n, email, vorname="Kim", nachname="Lee", geburtsdatum=born[email]) for n, email in enumerate(born)]
