@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ CLEANING_LOG = "export_cleaning_log"
 
 # The array of a document in which a person appears in each role.
 _ARRAYS = {"friend": "friends", "liked": "likes", "receiver": "messages"}
+# A JSON string, or a bracket or comma outside one.
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{},]')
 
 
 def erase_from_exports(exports: Tables, requests: DataFrame, target: Store) -> Snapshot:
@@ -47,20 +51,46 @@ def erase_from_exports(exports: Tables, requests: DataFrame, target: Store) -> S
     draft.append("activity_docs", to_trim.mapInArrow(_trim, to_trim.drop("cuts").schema))
 
     def require_clean(written: Snapshot) -> None:
-        if left := lookup(email_mentions(written), asked, "email_key", "left_semi").groupBy("source").count().collect():
-            raise RulesBroken("erased people remain", dict(left))
+        found = lookup(email_mentions(written), asked, "email_key").where("request_id IS NOT NULL OR NOT readable")
+        if left := found.groupBy("source").count().collect():
+            raise RulesBroken("erased people or unreadable records remain", dict(left))
 
     return draft.commit("erase_from_exports", audit=require_clean)
 
 
 def _trim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut elements out of documents whose other keys, known or not, have to stay."""
     for batch in batches:
-        texts = []
-        for text, cuts in zip(batch["doc_json"].to_pylist(), batch["cuts"].to_pylist(), strict=True):
-            content = json.loads(text)
-            for cut in sorted(cuts, key=lambda cut: -cut["place"]):
-                del content[_ARRAYS[cut["role"]]][cut["place"]]
-            texts.append(json.dumps(content))
+        documents = zip(batch["doc_json"].to_pylist(), batch["cuts"].to_pylist(), strict=True)
+        texts = [cut_elements(text, {(_ARRAYS[cut["role"]], cut["place"]) for cut in cuts}) for text, cuts in documents]
         trimmed = batch.set_column(batch.schema.get_field_index("doc_json"), "doc_json", pa.array(texts, pa.string()))
         yield trimmed.drop_columns("cuts")
+
+
+def cut_elements(document: str, cuts: set[tuple[str, int]]) -> str:
+    """A well-formed JSON object without the elements that ``cuts`` names by array and place.
+
+    No value is parsed, so all else stays exactly as written. Of a key that repeats, readers see only the last value.
+    Earlier values of a key that is cut were never searched, and go whole.
+    """
+    head, members, tail = _split(document)
+    names = [json.loads(_TOKEN.search(member)[0]) for member in members]
+    last = {name: place for place, name in enumerate(names)}
+    arrays, kept = {name for name, _ in cuts}, []
+    for place, (name, member) in enumerate(zip(names, members, strict=True)):
+        if name not in arrays:
+            kept.append(member)
+        elif place == last[name]:
+            start, elements, end = _split(member)
+            kept.append(start + ",".join(text for at, text in enumerate(elements) if (name, at) not in cuts) + end)
+    return head + ",".join(kept) + tail
+
+
+def _split(text: str) -> tuple[str, list[str], str]:
+    """The text up to its first opening bracket, the comma-separated parts inside, and the rest."""
+    depth, borders = 0, []
+    for token in _TOKEN.finditer(text):
+        depth += token[0] in ("[", "{")
+        if depth == 1 and token[0] in ("[", "{", ",", "}", "]"):
+            borders.append(token.start())
+        depth -= token[0] in ("]", "}")
+    return text[: borders[0] + 1], [text[start + 1 : stop] for start, stop in pairwise(borders)], text[borders[-1] :]
