@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.model import MASTER_DATA
+from matchlake.concurrency import run_together
+from matchlake.model import LIKES, MASTER_DATA, MESSAGES, RATINGS, USERS, Table
 from matchlake.operators import integrity
-from matchlake.quality import accounts, profiling, reconciliation
+from matchlake.operators.frames import literal_frame
+from matchlake.quality import accounts, dependencies, profiling, reconciliation
 from matchlake.sources.data_folder import DataFolder
 from matchlake.sources.sheet import CELLS
 
@@ -75,6 +79,32 @@ def dependency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.summary
 
 
+def discover_dependencies(
+    spark: SparkSession,
+    data_dir: str,
+    min_repeat_share: float = dependencies.MIN_REPEAT_SHARE,
+    max_error_share: float = dependencies.MAX_ERROR_SHARE,
+) -> DataFrame:
+    """Every minimal set of columns that nearly determines a non-key column, in the tables that have such columns.
+
+    Ids and e-mails are left out, since they are meant to determine everything.
+    """
+    data = DataFolder(spark, data_dir)
+
+    def search(table: Table) -> list[dict]:
+        rows = data[table.name].drop("id", "email")
+        dependents = [column for column in rows.columns if column not in table.primary_key]
+        return [
+            {"table_name": table.name, **found._asdict(), "determinants": ",".join(found.determinants)}
+            for found in dependencies.discover_dependencies(rows, dependents, min_repeat_share, max_error_share)
+        ]
+
+    findings = run_together(spark, [partial(search, table) for table in (USERS, RATINGS, LIKES, MESSAGES)])
+    names = "table_name string, determinants string, dependent string"
+    counts = "rows_compared bigint, value_groups bigint, rows_to_remove bigint"
+    return literal_frame(spark, [found for table in findings for found in table], f"{names}, {counts}")
+
+
 def postal_code_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The town of each postal code, as a table of its own, with the number of users who name another."""
     return profiling.extract_lookup(DataFolder(spark, data_dir)["nutzer"], "plz", "ort")
