@@ -1,4 +1,4 @@
-"""The command line. Each command is one job; it exits with 1 if the data breaks the model's rules."""
+"""The command line. Each command is one job; it exits with 1 if the data breaks a rule or needs another key."""
 
 from __future__ import annotations
 
@@ -7,19 +7,21 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analytics.pages import publish_pages
 from matchlake.catalog import ready_made_queries
-from matchlake.errors import RulesBroken
+from matchlake.errors import KeyMismatch, RulesBroken
 from matchlake.operators.differences import differences
 from matchlake.operators.integrity import violations
 from matchlake.plans import activity, friendships, hobbies, maintenance, migration, pictures, profiles, publishing
 from matchlake.plans.accounts import merge_duplicate_accounts
+from matchlake.plans.requests import process_backlog
 from matchlake.plans.screening import OnViolation
-from matchlake.privacy import access, backup, encryption, erasure, rectification, reporting, scrubbing
+from matchlake.privacy import access, backup, encryption, erasure, expiry, rectification, reporting, scrubbing
 from matchlake.reports.verification import verify
 from matchlake.session import get_session
 from matchlake.sinks import csv_dump, database, script
@@ -27,6 +29,8 @@ from matchlake.sources.data_folder import DataFolder
 from matchlake.sources.exports import Source, read_activity, read_hobbies, read_profiles
 from matchlake.sources.ingest import ingest
 from matchlake.sources.requests import REQUEST_SCHEMA
+from matchlake.sources.time_formats import UNDECIDED
+from matchlake.storage.staging import superseded_paths
 from matchlake.storage.store import Store
 from matchlake.streaming import loads, matches, messages
 from matchlake.streaming.batches import arriving
@@ -40,11 +44,22 @@ STREAMS = {
     "profiles": ("profile_sheet", loads.upsert_profiles),
     "activity": ("activity_docs", loads.load_activity),
     "erasures": ("account_requests", loads.erase_users),
+    "requests": ("account_requests", loads.process_requests),
     "daily-messages": ("messages", messages.count_daily),
     "chat-sessions": ("messages", messages.track_sessions),
     "matches": ("likes", matches.announce_matches),
 }
 
+
+def _secret(path: str) -> bytes:
+    return Path(path).read_bytes()
+
+
+def _picture_key(path: str | Path) -> encryption.PictureKey:
+    """The key in a file, named as the file is without its suffix."""
+    return encryption.PictureKey(Path(path).stem, _secret(path))
+
+
 ARGUMENTS = {
     "profiles": {"type": Source.parse, "help": "the profile sheet: PATH of a Parquet table, xlsx=FOLDER or csv=FOLDER"},
     "hobbies": {"type": Source.parse, "help": "the hobby records: PATH of a Parquet table, or xml=FOLDER"},
@@ -58,6 +73,8 @@ ARGUMENTS = {
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "backup": {"help": "the folder of the backup"},
     "mapping": {"help": "the folder for the mapping from ids to pseudonyms, which reporting roles must not read"},
+    "old_key": {"type": _picture_key, "help": "the file of the key that the pictures have"},
+    "new_key": {"type": _picture_key, "help": "the file of the key that they get; its name goes with them"},
     "url": {"help": "a JDBC URL"},
     "version": {"type": int, "help": "a version of the store"},
     "datasets": {"nargs": "+", "help": "names of tables or reports"},
@@ -71,13 +88,16 @@ ARGUMENTS = {
     "--pattern": {"required": True, "help": "the e-mails to spot-check, as a LIKE pattern"},
     "--properties": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
     "--key-file": {"type": Path, "required": True, "help": "a file of 16, 24 or 32 secret bytes"},
-    "--picture-key": {"type": lambda path: Path(path).read_bytes(), "help": "the key file of encrypted pictures"},
+    "--picture-key": {"type": _picture_key, "help": "the key file of encrypted pictures"},
+    "--suppression-key": {"type": _secret, "help": "the key file of the list that keeps erased people out"},
+    "--infer-times": {"action": "store_true", "help": "recognise unlisted time formats, file by file"},
+    "--batches": {"type": int, "default": 1, "help": "in how many commits to work off the requests"},
     "--resume": {"action": "store_true", "help": "the tables exist already; insert what they lack"},
     "--interval": {"help": "keep running, with a batch every e.g. '5 minutes'; by default stop when caught up"},
     "--output": {"help": "write the result there as Parquet instead of showing its first rows"},
 }
 
-VALUE_OPTIONS = ("--signed", "--time-format")
+VALUE_OPTIONS = ("--signed", "--time-format", "--infer-times")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -90,7 +110,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in arguments:
+        for argument in (*arguments, "--suppression-key") if "store" in arguments else arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
         subparser.set_defaults(run=run, time=datetime.now(timezone.utc))
     args = parser.parse_args(argv)
@@ -99,7 +119,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logger.setLevel(logging.INFO)
     try:
         args.run(spark or get_session(), args)
-    except RulesBroken as error:
+    except (RulesBroken, KeyMismatch) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -113,9 +133,13 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.store, args.suppression_key)
+
+
 def _existing_store(spark: SparkSession, args: Namespace) -> Store:
     """A mistyped path would otherwise pass for a store with empty tables, and an erasure for done."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     if store.current().version == 0:
         raise SystemExit(f"nothing has been committed to {store.root}")
     return store
@@ -129,27 +153,28 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Build, check and publish the ten tables from the three exports, or finish an interrupted run."""
     options = profiles.ProfileOptions(signed=args.signed)
-    sources = migration.Sources(args.profiles, args.hobbies, args.activity, options, tuple(args.time_format))
-    migration.migrate(sources, Store(spark, args.store), args.time, args.on_violation, args.name)
+    exports = (args.profiles, args.hobbies, args.activity)
+    sources = migration.Sources(*exports, options, tuple(args.time_format), args.infer_times)
+    migration.migrate(sources, _store(spark, args), args.time, args.on_violation, args.name)
 
 
 @_command("reset", "store")
 def _reset(spark: SparkSession, args: Namespace) -> None:
     """Start a new version with ten empty tables."""
-    maintenance.reset_schema(Store(spark, args.store))
+    maintenance.reset_schema(_store(spark, args))
 
 
 @_command("adopt", "data_dir", "store")
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a new version from existing Parquet tables, without copying them."""
     data = DataFolder(spark, args.data_dir)
-    data.adopt_into(Store(spark, args.store), *data.stored_names())
+    data.adopt_into(_store(spark, args), *data.stored_names())
 
 
 @_command("ingest", "export", "source", "store")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode an export's files once into a Parquet table, which the loads accept as their source."""
-    landed = ingest(EXPORT_READERS[args.export](spark, args.source), Store(spark, args.store), args.export)
+    landed = ingest(EXPORT_READERS[args.export](spark, args.source), _store(spark, args), args.export)
     logger.info("%s lies in %s", args.export, *landed.datasets[args.export].folders)
 
 
@@ -157,20 +182,24 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _load_profiles(spark: SparkSession, args: Namespace) -> None:
     """Merge the profile sheet into the tables."""
     options = profiles.ProfileOptions(signed=args.signed)
-    profiles.load_profiles(args.profiles, Store(spark, args.store), args.time, args.on_violation, options)
+    profiles.load_profiles(args.profiles, _store(spark, args), args.time, args.on_violation, options)
 
 
 @_command("load-hobbies", "hobbies", "store", "--time", "--on-violation")
 def _load_hobbies(spark: SparkSession, args: Namespace) -> None:
     """Merge the hobby records into the tables."""
-    hobbies.load_hobbies(args.hobbies, Store(spark, args.store), args.time, args.on_violation)
+    hobbies.load_hobbies(args.hobbies, _store(spark, args), args.time, args.on_violation)
 
 
-@_command("load-activity", "activity", "store", "--on-violation", "--time-format")
+@_command("load-activity", "activity", "store", "--on-violation", "--time-format", "--infer-times")
 def _load_activity(spark: SparkSession, args: Namespace) -> None:
     """Add the documents' likes and messages, and show what became of them."""
-    after = activity.load_activity(args.activity, _existing_store(spark, args), args.on_violation, args.time_format)
+    store = _existing_store(spark, args)
+    after = activity.load_activity(args.activity, store, args.on_violation, args.time_format, args.infer_times)
     after[activity.COUNTS].where(f"version = {after.version}").show()
+    if args.infer_times:
+        guessed = f"version = {after.version} AND date_order = '{UNDECIDED}' AND ambiguous > 0"
+        after[activity.DATE_ORDERS].where(guessed).show(truncate=False)
 
 
 @_command("replay", "store")
@@ -209,6 +238,12 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erasure.erase_users(_requests(spark, args), _existing_store(spark, args), args.time)
 
 
+@_command("process-requests", "requests", "store", "--time", "--batches", "--picture-key")
+def _process_requests(spark: SparkSession, args: Namespace) -> None:
+    """Work off requests of all kinds in the order of their ids. Those that were processed before are passed over."""
+    process_backlog(_requests(spark, args), _existing_store(spark, args), args.time, args.batches, args.picture_key)
+
+
 @_command("purge", "store", "--time")
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Remove the messages of users who were erased a year ago or more."""
@@ -219,22 +254,28 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a JSON document for each user who asked for their data."""
     tables = _existing_store(spark, args).current()
-    if args.picture_key:
-        tables = {**tables, "bild": encryption.plain_pictures(tables["bild"], args.picture_key).drop("cipher_bytes")}
+    if "bild" in tables:
+        tables = {**tables, "bild": encryption.readable_pictures(tables, args.picture_key)}
     access.export_subjects(tables, _requests(spark, args), args.output)
 
 
 @_command("encrypt-uploads", "requests", "store", "--key-file")
 def _encrypt_uploads(spark: SparkSession, args: Namespace) -> None:
     """Store all uploaded pictures in encrypted form."""
-    encryption.encrypt_uploads(_requests(spark, args), Store(spark, args.store), args.key_file.read_bytes())
+    encryption.encrypt_uploads(_requests(spark, args), _store(spark, args), args.key_file.read_bytes())
 
 
 @_command("encrypt-pictures", "store", "--key-file")
 def _encrypt_pictures(spark: SparkSession, args: Namespace) -> None:
     """Convert the picture table to encrypted storage."""
     store = _existing_store(spark, args)
-    encryption.encrypt_picture_table(store.current()["bild"], store, args.key_file.read_bytes())
+    encryption.encrypt_picture_table(store.current()["bild"], store, _picture_key(args.key_file))
+
+
+@_command("rotate-picture-key", "store", "old_key", "new_key")
+def _rotate_picture_key(spark: SparkSession, args: Namespace) -> None:
+    """Encrypt all pictures anew under another key."""
+    encryption.rotate_picture_key(_existing_store(spark, args), args.old_key, args.new_key)
 
 
 @_command("erase-from-exports", "profiles", "hobbies", "activity", "requests", "output")
@@ -257,7 +298,7 @@ def _backup(spark: SparkSession, args: Namespace) -> None:
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Restore the latest backup, without anyone who has asked for erasure."""
     saved, key = Store(spark, args.backup).current(), args.key_file.read_bytes()
-    backup.restore(saved, key, _requests(spark, args), Store(spark, args.store), args.time)
+    backup.restore(saved, key, _requests(spark, args), _store(spark, args), args.time)
 
 
 @_command("reporting-copy", "store", "output", "mapping", "--key-file")
@@ -303,7 +344,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 @_command("publish", "store", "output")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Make the tables the next version of another store, if they are valid."""
-    publishing.publish(_existing_store(spark, args).current(), Store(spark, args.output))
+    publishing.publish(_existing_store(spark, args).current(), Store(spark, args.output, args.suppression_key))
 
 
 @_command("verify", "store", "output", "--pattern")
@@ -321,8 +362,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 @_command("superseded", "store")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the current version no longer needs. A store published from this one still may."""
-    print(*_existing_store(spark, args).superseded_folders(), sep="\n")
+    """List what neither the store nor its staging areas need any more. A store published from this one still may."""
+    print(*chain.from_iterable(superseded_paths(_existing_store(spark, args)).values()), sep="\n")
+
+
+@_command("files-to-expire", "store", "output")
+def _files_to_expire(spark: SparkSession, args: Namespace) -> None:
+    """Write as text the superseded files that still hold an erased person. Deleting them completes the erasure."""
+    expiry.files_with_erased_people(_existing_store(spark, args)).select("file").write.text(args.output)
 
 
 @_command("dump", "store", "output")
@@ -348,11 +395,12 @@ def _to_database(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("stream", "job", "inbox", "store", "--interval")
+@_command("stream", "job", "inbox", "store", "--interval", "--picture-key")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on arriving files."""
     table, start = STREAMS[args.job]
-    start(arriving(spark, args.inbox, table), Store(spark, args.store), interval=args.interval).awaitTermination()
+    keys = {"picture_key": args.picture_key} if start is loads.process_requests else {}
+    start(arriving(spark, args.inbox, table), _store(spark, args), interval=args.interval, **keys).awaitTermination()
 
 
 @_command("query", "name", "data_dir", "--output")

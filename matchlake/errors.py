@@ -29,5 +29,9 @@ class PublicationRefused(RulesBroken):
         super().__init__("publication refused", counts)
 
 
+class KeyMismatch(ValueError):
+    """A job lacks the key that the stored data needs, or has another one. Nothing was changed."""
+
+
 class ConcurrentCommit(Exception):
     """Another job committed to the store first. Nothing was changed; run the job again."""

@@ -71,14 +71,14 @@ def with_totals(parents: DataFrame, amounts: Mapping[str, DataFrame]) -> DataFra
     return parents.join(totals, "id", "left").fillna(0, list(amounts))
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a frame without nested columns, and mark it for broadcast if it is small enough.
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, size: Size | None = None) -> DataFrame:
+    """Mark a frame without nested columns for broadcast if its ``size``, or else a measurement, allows it.
 
     Spark takes a filtered or checkpointed frame to be as large as the tables it came from, and would shuffle
     the other side of the join before finding out. A frame that is too large is left to that shuffle.
     Measuring computes the frame, so use ``materialize_for_join`` for an expensive one.
     """
-    return F.broadcast(table) if _size_of(table).bytes <= max_bytes else table
+    return F.broadcast(table) if (size or _size_of(table)).bytes <= max_bytes else table
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, Size]:
@@ -90,7 +90,7 @@ def measured(rows: DataFrame) -> tuple[DataFrame, Size]:
 def materialize_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize a frame without nested columns, and mark it for broadcast if it turns out small enough."""
     table, size = measured(rows)
-    return F.broadcast(table) if size.bytes <= max_bytes else table
+    return broadcast_if_small(table, max_bytes, size)
 
 
 def prefilter(

@@ -13,6 +13,7 @@ from matchlake.operators.keys import PAIR, resolve_users, unordered_pair, user_d
 from matchlake.operators.merge import first_per_key, with_defaults
 from matchlake.plans.entities import add_links
 from matchlake.plans.rejections import rejected, rejection, unrejected
+from matchlake.privacy.suppression import suppress
 from matchlake.sources.activity import parse_documents
 from matchlake.sources.exports import Source, read_activity
 from matchlake.sources.requests import deliveries_of, once_each
@@ -28,6 +29,7 @@ def load_friendships(requests: DataFrame, target: Store) -> Snapshot:
     """Store the first valid friend request of each pair of users. Pairs that are stored already stay as they are."""
     draft = target.begin()
     judged = materialize(judge_friend_requests(requests, draft[USERS.name]))
+    judged = suppress(draft, judged, "account_requests", owner="email", target="friend_email")
     add_links(draft, FRIENDSHIPS, first_requests(judged))
     draft.report(REJECTED_REQUESTS, once_each(rejected(judged)))
     return draft.commit("load_friendships")
@@ -41,6 +43,7 @@ def import_friend_lists(source: Source, target: Store, load_time: datetime) -> S
         "seq", "file_name", F.col("doc._id").alias("email"), F.explode("doc.friends").alias("friend_email")
     )
     judged = materialize(_judge(entries, draft[USERS.name]))
+    judged = suppress(draft, judged, "friend_lists", owner="email", target="friend_email")
     pairs = (
         unrejected(judged)
         .groupBy(*unordered_pair("from_id", "to_id"))

@@ -13,38 +13,43 @@ from matchlake.operators.joins import lookup
 from matchlake.operators.keys import resolve_users, user_directory
 from matchlake.operators.merge import not_stored
 from matchlake.plans.rejections import rejected, rejection, unrejected
-from matchlake.privacy.encryption import as_stored
+from matchlake.privacy.encryption import PictureKey, add_pictures, fitting_key
+from matchlake.privacy.suppression import suppress
 from matchlake.sources.requests import deliveries_of, once_each
 from matchlake.storage.scratch import materialize
-from matchlake.storage.store import Snapshot, Store
+from matchlake.storage.store import Draft, Snapshot, Store
 
 REJECTED_REQUESTS = "rejected_picture_requests"
 ORIGINS = "picture_origins"
 
 
-def load_pictures(requests: DataFrame, target: Store, key: bytes | None = None) -> Snapshot:
+def load_pictures(requests: DataFrame, target: Store, key: PictureKey | None = None) -> Snapshot:
     """Store the valid picture requests that the target has not stored before.
 
     A stored profile picture stays; otherwise a user's first one wins. All decisions are made without the
     bytes, which then cross the network once. An encrypted picture table needs its ``key``.
     """
     draft = target.begin()
+    key = fitting_key(draft, key)
     pictures = as_pictures(requests)
     empty = any_of(check_faults(PICTURES).values())
     pending = once_each(pictures.select("request_id", "email", "ist_profilbild", empty.alias("empty")))
     if ORIGINS in draft:
         pending = not_stored(pending, draft[ORIGINS], ["request_id"])
 
-    judged = materialize(_judge(pending, draft))
-    admitted = unrejected(judged).select("request_id", "nutzer_id")
-    numbered = number_rows(admitted, ["request_id"], after=draft.last_id(PICTURES.name))
-
-    draft.append(PICTURES.name, as_stored(once_each(pictures).join(numbered, "request_id"), draft, key))
-    draft.report(ORIGINS, numbered.select("request_id", "id"))
+    judged = suppress(draft, materialize(_judge(pending, draft)), "account_requests", owner="email")
+    stage_pictures(draft, requests, unrejected(judged), key)
     draft.report(REJECTED_REQUESTS, rejected(judged))
     return draft.commit("load_pictures")
 
 
+def stage_pictures(draft: Draft, requests: DataFrame, admitted: DataFrame, key: PictureKey | None) -> None:
+    """Add the pictures of the ``admitted`` (request_id, nutzer_id) under new ids, and note which request each is."""
+    numbered = number_rows(admitted["request_id", "nutzer_id"], ["request_id"], after=draft.last_id(PICTURES.name))
+    add_pictures(draft, once_each(as_pictures(requests)).join(numbered, "request_id"), key)
+    draft.report(ORIGINS, numbered.select("request_id", "id"))
+
+
 def as_pictures(requests: DataFrame) -> DataFrame:
     """The deliveries of picture requests, with their content under the picture table's column names."""
     return deliveries_of(requests, "picture").selectExpr(

@@ -12,9 +12,9 @@ from matchlake.defaults import CUTOVER
 from matchlake.errors import PublicationRefused
 from matchlake.functions.genders import GENDER_SYNONYMS
 from matchlake.functions.rules import any_of
-from matchlake.model import GENDERS, HOBBIES, INTERESTS, RATINGS, USERS
+from matchlake.model import GENDERS, HOBBIES, INTERESTS, MODEL, RATINGS, USERS
 from matchlake.operators.differences import differences
-from matchlake.operators.frames import union_all
+from matchlake.operators.frames import empty_frame, union_all
 from matchlake.operators.joins import with_parent, with_totals
 from matchlake.operators.keys import label_directory, with_email, with_label
 from matchlake.plans import (
@@ -30,8 +30,10 @@ from matchlake.plans import (
 )
 from matchlake.plans.migration import Sources, apply_loads, loads, migrate
 from matchlake.plans.profiles import PROFILE_FIELDS, ProfileOptions
+from matchlake.plans.requests import OUTCOME_SCHEMA, process_backlog
 from matchlake.plans.screening import OnViolation
 from matchlake.plans.summaries import elements_by_email, hobby_lists, marked_new, row_counts, user_overview
+from matchlake.privacy.traces import REQUEST_LOG
 from matchlake.sources.activity import LIKE
 from matchlake.sources.data_folder import DataFolder
 
@@ -231,6 +233,18 @@ def load_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(after[pictures.ORIGINS], "id").select("request_id", *stored.columns)
 
 
+def process_account_requests(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """What becomes of each request when all are worked off against the ten tables, in so many batches.
+
+    A request sees the effects of all earlier ones, so nothing is done for a user after their erasure.
+    """
+    data = DataFolder(spark, data_dir)
+    after = process_backlog(data["account_requests"], data.sandbox(*MODEL), CUTOVER, batches)
+    if REQUEST_LOG not in after:
+        return empty_frame(spark, OUTCOME_SCHEMA)
+    return after[REQUEST_LOG].drop("version")
+
+
 def migrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the three exports into an empty model, and summarise each published user.
 

@@ -18,6 +18,8 @@ from matchlake.functions.genders import GENDER_SYNONYMS, Synonyms
 from matchlake.functions.rules import exceeds, names_where
 from matchlake.model import GENDERS, HOBBIES, MAX_RATING, MIN_RATING, USERS
 from matchlake.operators.frames import evaluate_once
+from matchlake.privacy.suppression import list_key, suppress
+from matchlake.privacy.traces import without_unreadable_text
 from matchlake.sources.file_scan import Export
 from matchlake.sources.hobby_xml import parse_hobby_records
 from matchlake.sources.ingest import REFUSED_FILES
@@ -78,8 +80,11 @@ def refused(screened: DataFrame) -> DataFrame:
 
 
 def admit(draft: Draft, screened: DataFrame, quarantine: str, on_violation: OnViolation) -> DataFrame:
-    """Deal with the refused records and return the accepted ones, cleaned once for all steps that follow."""
-    screened = scratch_table(screened)
+    """Deal with the refused records and return the accepted ones, cleaned once for all steps that follow.
+
+    The records of people on the suppression list are neither, whatever rules they break.
+    """
+    screened = suppress(draft, scratch_table(screened), quarantine.removesuffix("_quarantine"), owner="email")
     set_aside(draft, refused(screened), quarantine, on_violation)
     return accepted(screened)
 
@@ -94,9 +99,12 @@ def admit_files(draft: Draft, export: Export, on_violation: OnViolation) -> Data
 def set_aside(
     draft: Draft, offenders: DataFrame, quarantine: str, on_violation: OnViolation, rules: Column | str = "rules"
 ) -> None:
-    """Add ``offenders`` to the report ``quarantine``, or raise ``LoadAborted`` if there is one and that is asked."""
+    """Add ``offenders`` to the report ``quarantine``, or raise ``LoadAborted`` if there is one and that is asked.
+
+    A store with a suppression list does not keep the text of an unreadable record, which could be anybody's.
+    """
     if OnViolation(on_violation) is OnViolation.QUARANTINE:
-        draft.report(quarantine, offenders)
+        draft.report(quarantine, without_unreadable_text(offenders) if list_key(draft) else offenders)
         return
     combinations = offenders.groupBy(rules).count().collect()
     if combinations:

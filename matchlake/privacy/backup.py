@@ -6,38 +6,62 @@ too, so rows that are lost, doubled or taken from another backup are noticed.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.model import MODEL, USERS, Tables
-from matchlake.operators.frames import union_all
+from matchlake.model import MODEL, Tables
+from matchlake.operators.frames import literal_frame, union_all
 from matchlake.privacy.access import JSON_FORMAT
 from matchlake.privacy.encryption import key_literal
-from matchlake.privacy.erasure import require_absent, stage_erasure, users_to_erase
-from matchlake.storage.store import Snapshot, Store
+from matchlake.privacy.erasure import stage_erase_requests
+from matchlake.privacy.safeguards import TRAVELLING_MARKS, take_over
+from matchlake.privacy.suppression import SUPPRESSION_LIST
+from matchlake.storage.id_marks import NUMBERED, last, raise_to
+from matchlake.storage.store import Progress, Snapshot, Store
 
 _CONTENTS = "contents"
 _CONTENTS_SCHEMA = "name string, row_count bigint, checksum decimal(38, 0)"
+_MARKS = "marks"
+_SCHEMAS = {
+    **{name: table.schema for name, table in MODEL.items()},
+    SUPPRESSION_LIST: "entry binary",
+    _MARKS: "mark string, value string",
+}
 
 
 def back_up(tables: Tables, target: Store, key: bytes) -> Snapshot:
-    """Write every row of the ten tables, valid or not. The backup is complete once its contents are on record."""
-    sealed = {f"sealed_{name}": _seal(tables[name].select(*table.columns), name, key) for name, table in MODEL.items()}
-    written = target.save("back_up", **sealed)
+    """Write every row of the ten tables, valid or not. The backup is complete once its contents are on record.
+
+    The suppression list, the name of the picture key and the highest ids go with them.
+    """
+    plain = {name: tables[name].select(*table.columns) for name, table in MODEL.items()}
+    if SUPPRESSION_LIST in tables:
+        plain[SUPPRESSION_LIST] = tables[SUPPRESSION_LIST]
+    marks = [{"mark": mark, "value": json.dumps(value)} for mark, value in _marks_of(tables).items()]
+    plain[_MARKS] = literal_frame(target.spark, marks, _SCHEMAS[_MARKS])
+
+    draft = target.begin()
+    for name in draft.base:
+        draft.drop(name)
+    for name, rows in plain.items():
+        draft.append(f"sealed_{name}", _seal(rows, name, key))
+    written = draft.commit("back_up")
     return target.save("record contents", **{_CONTENTS: _seal(_contents(sealed_tables(written)), _CONTENTS, key)})
 
 
 def sealed_tables(backup: Snapshot) -> Tables:
     """The encrypted rows of a backup, by table."""
-    return {name: backup[f"sealed_{name}"] for name in MODEL}
+    return {name: backup[f"sealed_{name}"] for name in _SCHEMAS if f"sealed_{name}" in backup}
 
 
 def restore(backup: Snapshot, key: bytes, requests: DataFrame, target: Store, now: datetime) -> Snapshot:
     """Publish the backup's tables together, after erasing everyone who asked. Their rows are never written.
 
+    Encrypted pictures stay so, and later loads need their key. If the backup or the target has a suppression list,
+    the target must be opened with its key, and the people on either list are erased as well.
     A wrong key, or a damaged or incomplete backup, raises an error and publishes nothing.
     """
     if _CONTENTS not in backup:
@@ -47,11 +71,20 @@ def restore(backup: Snapshot, key: bytes, requests: DataFrame, target: Store, no
         raise ValueError("the key is wrong, or the backup is damaged")
 
     draft = target.begin()
-    for name, rows in sealed.items():
-        draft.replace(name, _open(rows, name, key, MODEL[name].schema))
-    erased = users_to_erase(requests, draft[USERS.name], now)
-    stage_erasure(draft, erased)
-    return draft.commit("restore", audit=partial(require_absent, erased))
+    opened = {name: _open(rows, name, key, _SCHEMAS[name]) for name, rows in sealed.items()}
+    for name in MODEL:
+        draft.replace(name, opened[name])
+    marks = opened[_MARKS].collect() if _MARKS in opened else []
+    take_over(draft, {mark: json.loads(value) for mark, value in marks}, opened)
+    return draft.commit("restore", stage_erase_requests(draft, requests, now).audit)
+
+
+def _marks_of(tables: Tables) -> Progress:
+    noted = tables.progress if isinstance(tables, Snapshot) else {}
+    marks = {mark: noted[mark] for mark in TRAVELLING_MARKS if mark in noted}
+    held = union_all(tables[name].select(F.lit(last(name)).alias("mark"), "id") for name in NUMBERED)
+    raise_to(marks, dict(held.dropna().groupBy("mark").max().collect()))
+    return marks
 
 
 def _seal(rows: DataFrame, name: str, key: bytes) -> DataFrame:

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.defaults import CUTOVER
-from matchlake.model import MODEL
+from matchlake.errors import KeyMismatch
+from matchlake.model import MODEL, Tables
 from matchlake.operators.frames import union_all
+from matchlake.operators.joins import with_totals
 from matchlake.plans import pictures
-from matchlake.plans.summaries import row_counts
-from matchlake.privacy import access, backup, encryption, erasure, rectification, reporting, residue, scrubbing
+from matchlake.plans.migration import Sources, apply_loads, migrate
+from matchlake.plans.profiles import PROFILE_FIELDS
+from matchlake.plans.screening import OnViolation
+from matchlake.plans.summaries import row_counts, user_overview
+from matchlake.privacy import access, backup, encryption, erasure, expiry, rectification, reporting, residue, scrubbing
+from matchlake.privacy.encryption import PictureKey
 from matchlake.quality.profiling import column_figures
 from matchlake.sources.activity import element_count, parse_documents
 from matchlake.sources.data_folder import DataFolder
 from matchlake.storage.scratch import scratch_folder
+from matchlake.storage.store import Store
 
 
 def subject_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,21 +118,59 @@ def erase_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_pictures_encrypted(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """The picture table after it was encrypted and the requests were loaded into it, with what each row decrypts to."""
     data = DataFolder(spark, data_dir)
-    key = secrets.token_bytes(32) if key is None else key
+    named = PictureKey("pictures", secrets.token_bytes(32) if key is None else key)
     store = data.sandbox("nutzer")
-    encryption.encrypt_picture_table(data["stored_pictures"], store, key)
-    after = pictures.load_pictures(data["account_requests"], store, key)
-    return (
-        encryption.plain_pictures(after["bild"], key)
-        .join(after[pictures.ORIGINS], "id", "left")
-        .selectExpr(
-            "if(request_id IS NULL, 'stored', 'request') AS origin",
-            "coalesce(request_id, id) AS origin_id",
-            *("id", "nutzer_id", "ist_profilbild", "link", "cipher_bytes"),
-            "bigint(octet_length(bild_in_bytes)) AS byte_count",
-            "sha2(bild_in_bytes, 256) AS sha256",
-        )
-    )
+    encryption.encrypt_picture_table(data["stored_pictures"], store, named)
+    return _decrypted_pictures(pictures.load_pictures(data["account_requests"], store, named), named).drop("key_name")
+
+
+def rotate_picture_key(
+    spark: SparkSession,
+    data_dir: str,
+    old_key: bytes | None = None,
+    new_key: bytes | None = None,
+    backup_key: bytes | None = None,
+) -> DataFrame:
+    """The picture table after it was encrypted, backed up, restored, given new uploads and moved to a new key.
+
+    Each row names its key by itself. Loads without the right key are tried on the way, and must be refused.
+    The default keys are random.
+    """
+    data = DataFolder(spark, data_dir)
+    given = {"old": old_key, "new": new_key, "backup": backup_key, "wrong": None}
+    old, new, for_backup, wrong = (PictureKey(name, key or secrets.token_bytes(32)) for name, key in given.items())
+    requests, target = data["account_requests"], data.sandbox()
+    live = encryption.encrypt_picture_table(data["stored_pictures"], data.sandbox(*MODEL.keys() - {"bild"}), old)
+    saved = backup.back_up(live, data.sandbox(), for_backup.secret)
+    backup.restore(saved, for_backup.secret, requests, target, CUTOVER)
+
+    for key in (None, wrong):
+        _require_refused(partial(pictures.load_pictures, requests, target, key))
+    pictures.load_pictures(requests, target, old)
+    return _decrypted_pictures(encryption.rotate_picture_key(target, old, new), new)
+
+
+def reload_after_erasure(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Each user's rows after a migration, an erasure, and another load of the same uncleaned exports.
+
+    The suppression list keeps the erased people out, and a load without its key is refused. The old files that still
+    hold them are listed as ``files_to_expire``. The default key is random.
+    """
+    data = DataFolder(spark, data_dir)
+    key, sources = key or secrets.token_bytes(32), Sources.of(data)
+    target = Store(spark, data.sandbox().root, key)
+    migrate(sources, target, CUTOVER, OnViolation.QUARANTINE)
+    erasure.erase_users(data["account_requests"], target, CUTOVER)
+    target.save("list_superseded", files_to_expire=expiry.files_with_erased_people(target))
+
+    for other in (None, secrets.token_bytes(32)):
+        _require_refused(partial(apply_loads, sources, Store(spark, target.root, other), CUTOVER))
+    after = apply_loads(sources, target, CUTOVER, OnViolation.QUARANTINE)
+    erasure.require_unlisted(after, key)
+
+    one_end = after["messages"].where("sending_nutzer_id IS NULL OR receiving_nutzer_id IS NULL")
+    anonymous = one_end.selectExpr("coalesce(sending_nutzer_id, receiving_nutzer_id)", "1")
+    return with_totals(user_overview(after), {"anonymous_messages": anonymous}).drop("id", *PROFILE_FIELDS)
 
 
 def backup_and_restore(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
@@ -151,3 +199,23 @@ def publish_reporting_copy(
     copy = reporting.publish_copy(data, data.sandbox(), mapping, key, min_group)
     users = reporting.activity_per_pseudonym(copy)
     return mapping.current()[reporting.PSEUDONYMS].join(users, "pseudonym").select("nutzer_id", *users.columns)
+
+
+def _decrypted_pictures(tables: Tables, key: PictureKey) -> DataFrame:
+    return (
+        encryption.plain_pictures(tables["bild"], key)
+        .join(tables[pictures.ORIGINS], "id", "left")
+        .selectExpr(
+            "if(request_id IS NULL, 'stored', 'request') AS origin",
+            "coalesce(request_id, id) AS origin_id",
+            *("id", "nutzer_id", "ist_profilbild", "link", "key_name", "cipher_bytes"),
+            "bigint(octet_length(bild_in_bytes)) AS byte_count",
+            "sha2(bild_in_bytes, 256) AS sha256",
+        )
+    )
+
+
+def _require_refused(load: Callable[[], object]) -> None:
+    with suppress(KeyMismatch):
+        load()
+        raise RuntimeError("a load without the right key was accepted")

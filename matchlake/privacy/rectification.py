@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.rules import exceeds
 from matchlake.functions.text import tidy
 from matchlake.model import GENDERS, MASTER_DATA, USERS
-from matchlake.operators.joins import broadcast_if_small
+from matchlake.operators.joins import Size, measured, prefilter
 from matchlake.operators.keys import resolve_label, resolve_users, user_directory
-from matchlake.operators.merge import last_value, overlay
+from matchlake.operators.merge import last_value
+from matchlake.plans.entities import bucket_users, update_users
 from matchlake.plans.rejections import rejected, rejection, unrejected
 from matchlake.plans.screening import MAX_GENDER_LENGTH
+from matchlake.privacy.suppression import suppress
 from matchlake.sources.requests import requests_of
 from matchlake.storage.scratch import materialize
-from matchlake.storage.store import Snapshot, Store
+from matchlake.storage.store import Draft, Snapshot, Store
 
 CORRECTED_FIELDS = (*MASTER_DATA, "geschlecht_id")
 RECTIFICATION_LOG = "rectification_log"
 REJECTED_REQUESTS = "rejected_corrections"
 
-_TEXT_LIMITS = {
+TEXT_LIMITS = {
     **{name: limit for name, limit in USERS.max_lengths.items() if name in MASTER_DATA},
     "geschlecht": MAX_GENDER_LENGTH,
 }
@@ -30,28 +32,48 @@ _TEXT_LIMITS = {
 def rectify_users(requests: DataFrame, target: Store) -> Snapshot:
     """Apply the corrections to existing users. Blank fields and unknown gender labels change nothing.
 
-    Per field, the value that was requested last wins. Pass all requests and not only the new ones, so that an
-    old request which arrives late cannot undo a newer correction.
+    Per field, the value that was requested last wins, so an old request that arrives late, even in a later run,
+    cannot undo a newer correction.
     """
     draft = target.begin()
-    corrections = requests_of(requests, "rectify").select(
-        "request_id",
-        "email",
-        "requested_at",
-        "correction.geburtsdatum",
-        *(tidy(f"correction.{name}").alias(name) for name in _TEXT_LIMITS),
-    )
+    corrections = requests_of(requests, "rectify").withColumn("correction", tidy_correction())
     resolved = resolve_users(corrections, user_directory(draft[USERS.name]), id="email")
-    verdict = rejection(skip={"unknown_user": F.isnull("id")}, quarantine={"too_long": exceeds(_TEXT_LIMITS)})
-    judged = materialize(resolved.select("*", verdict))
+    flat = resolved.select("request_id", "email", "requested_at", "correction.*", "id")
+    verdict = rejection(skip={"unknown_user": F.isnull("id")}, quarantine={"too_long": exceeds(TEXT_LIMITS)})
+    judged = suppress(draft, materialize(flat.select("*", verdict)), "account_requests", owner="email")
 
-    request_order = F.struct("requested_at", "request_id")
-    updates = materialize(
-        resolve_label(unrejected(judged), draft[GENDERS.name], "geschlecht", "geschlecht_id")
-        .groupBy("id")
-        .agg(*(last_value(name, request_order) for name in CORRECTED_FIELDS), F.count("*").alias("requests_applied"))
-    )
-    draft.replace(USERS.name, overlay(draft[USERS.name], broadcast_if_small(updates), CORRECTED_FIELDS))
-    draft.report(RECTIFICATION_LOG, updates.select("id", "requests_applied"))
+    bucket_users(draft)
+    stage_corrections(draft, unrejected(judged))
     draft.report(REJECTED_REQUESTS, rejected(judged))
     return draft.commit("rectify_users")
+
+
+def tidy_correction() -> Column:
+    """A request's ``correction`` with its texts stripped, and null where they are blank."""
+    return F.struct("correction.geburtsdatum", *(tidy(f"correction.{name}").alias(name) for name in TEXT_LIMITS))
+
+
+def stage_corrections(draft: Draft, accepted: DataFrame) -> None:
+    """Apply requests that have a user's ``id``, their request_id and requested_at, and the fields of a correction.
+
+    The log notes for each field when its value was requested, but not the value. By that, later runs know a late one.
+    """
+    order = F.struct("requested_at", "request_id")
+    stamps = [F.max(F.when(F.isnotnull(name), order)).alias(name) for name in CORRECTED_FIELDS]
+    latest, size = measured(
+        resolve_label(accepted, draft[GENDERS.name], "geschlecht", "geschlecht_id")
+        .groupBy("id")
+        .agg(
+            *(last_value(name, order) for name in CORRECTED_FIELDS),
+            F.count("*").alias("requests_applied"),
+            F.struct(*stamps).alias("requested"),
+        )
+    )
+    updates, ids = latest, latest.select("id")
+    if RECTIFICATION_LOG in draft:
+        logged = prefilter(ids, size=Size.of_numbers(ids, size.rows))(draft[RECTIFICATION_LOG]).groupBy("id")
+        newest = [F.max(f"requested.{name}").alias(name) for name in CORRECTED_FIELDS]
+        in_time = {name: F.expr(f"if(earlier.{name} > requested.{name}, NULL, {name})") for name in CORRECTED_FIELDS}
+        updates = latest.join(logged.agg(F.struct(*newest).alias("earlier")), "id", "left").withColumns(in_time)
+    update_users(draft, updates, CORRECTED_FIELDS, ids)
+    draft.report(RECTIFICATION_LOG, latest.select("id", "requests_applied", "requested"))

@@ -13,6 +13,9 @@ from matchlake.sources.hobby_xml import parse_hobby_records
 
 TRACED = "_traced"
 
+# These logs are the proof of what was done for a user. They hold ids and nothing else of a person, and are kept.
+ERASURE_LOG, REQUEST_LOG = LOGS_BY_ID = ("erasure_log", "request_log")
+
 USER_ID_COLUMNS = {"from_id", "to_id", *(key.column for _, key in referrers(MODEL, USERS.name))}
 # The datasets whose column ``id`` is a user's.
 KEYED_BY_USER = (USERS.name, f"{USERS.name}_quarantine", "rectification_log")
@@ -40,6 +43,27 @@ def with_traces(name: str, rows: DataFrame, ids: DataFrame, emails: DataFrame |
     return marked.select(*rows.columns, traced.alias(TRACED))
 
 
+def email_keys_in(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """One row with the ``kept`` columns and an ``email_key`` for each e-mail that a dataset holds."""
+    parsed = parse_hobby_records(rows) if "user_xml" in rows.columns else rows
+    if not (emails := _emails(parsed)):
+        return rows.select(*kept, F.lit("").alias("email_key")).limit(0)
+    named = parsed.select(*kept, F.explode(F.array(*map(email_key, emails))).alias("email_key"))
+    return named.dropna(subset="email_key")
+
+
+def holds_unreadable(rows: DataFrame) -> Column:
+    """Whether a row of a quarantine has the text of a record that could not be read, and so could be anybody's."""
+    texts = [F.isnotnull(column) for column in RECORD_COLUMNS if column in rows.columns]
+    return any_of(texts) & F.array_contains("rules", "unreadable") if "rules" in rows.columns else F.lit(False)
+
+
+def without_unreadable_text(rows: DataFrame) -> DataFrame:
+    """The rows of a report, of which such records keep only their place and their rules."""
+    texts = [column for column in RECORD_COLUMNS if column in rows.columns]
+    return rows.withColumns({column: F.when(~holds_unreadable(rows), F.col(column)) for column in texts})
+
+
 def _user_ids(name: str, rows: DataFrame) -> list[Column]:
     columns = rows.columns
     found = [F.col(column) for column in columns if _is_user_id(name, column)]

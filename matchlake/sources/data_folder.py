@@ -73,13 +73,13 @@ class DataFolder(Mapping[str, DataFrame]):
 
     def whole_model(self) -> dict[str, DataFrame]:
         """All ten tables, with the pictures and friendships that the folder keeps apart."""
-        return {name: self[name if name in self else KEPT_APART.get(name, name)] for name in MODEL}
+        return {name: self[self._kept_as(name)] for name in MODEL}
 
     def adopt_into(self, store: Store, *names: str) -> Snapshot:
         """Make the named tables part of a store, without copying them."""
         draft = store.begin()
         for name in names:
-            draft.adopt(name, [self.path(name)])
+            draft.adopt(name, [self.path(self._kept_as(name))])
         return draft.commit("adopt")
 
     def sandbox(self, *names: str) -> Store:
@@ -88,3 +88,6 @@ class DataFolder(Mapping[str, DataFrame]):
         if names:
             self.adopt_into(store, *names)
         return store
+
+    def _kept_as(self, name: str) -> str:
+        return name if name in self else KEPT_APART.get(name, name)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.sources.data_folder import SCHEMAS
-from matchlake.storage.store import Draft, Store
+from matchlake.storage.store import Draft, Snapshot, Store
+
+# Adds a batch's changes to a draft, and may return an audit for its commit.
+Stage = Callable[[Draft, DataFrame], Callable[[Snapshot], None] | None]
 
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,9 +23,7 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
-def commit_batches(
-    stream: DataFrame, target: Store, job: str, stage: Callable[[Draft, DataFrame], None], interval: str | None
-) -> StreamingQuery:
+def commit_batches(stream: DataFrame, target: Store, job: str, stage: Stage, interval: str | None) -> StreamingQuery:
     """Let ``stage`` turn each batch into changes, and commit these together with the batch's number.
 
     After a crash Spark hands over its last batch again. If the store has that number already, it is skipped.
@@ -33,9 +34,9 @@ def commit_batches(
     def commit(batch: DataFrame, number: int) -> None:
         draft = target.begin()
         if draft.progress.get(mark, -1) < number:
-            stage(draft, batch)
+            audit = stage(draft, batch)
             draft.progress[mark] = number
-            draft.commit(job)
+            draft.commit(job, audit)
         else:
             # The batch still has to be computed, so that a stateful operator saves its state.
             batch.write.format("noop").mode("append").save()

@@ -1,22 +1,25 @@
-"""The profile load, the activity load and erasure, for records that keep arriving."""
+"""The profile load, the activity load and users' requests, for records that keep arriving."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.model import LIKES, MESSAGES, USERS, Tables
+from matchlake.model import LIKES, MESSAGES, Tables
 from matchlake.operators.frames import spread
 from matchlake.operators.merge import stamped
 from matchlake.plans.activity import stage_activity
 from matchlake.plans.profiles import PROFILE_FIELDS
+from matchlake.plans.requests import stage_requests
 from matchlake.plans.screening import SHEET_QUARANTINE, OnViolation, admit, screen_sheet
-from matchlake.privacy.erasure import stage_erasure, stage_report_erasure, users_to_erase
+from matchlake.privacy.encryption import PictureKey
+from matchlake.privacy.erasure import stage_erase_requests
 from matchlake.storage.partitions import by_key, by_time
-from matchlake.storage.store import Draft, Store
+from matchlake.storage.store import Draft, Snapshot, Store
 from matchlake.streaming.batches import commit_batches
 from matchlake.streaming.upserts import UpsertTable
 
@@ -52,20 +55,28 @@ def load_activity(documents: DataFrame, target: Store, interval: str | None = No
 
 
 def erase_users(requests: DataFrame, target: Store, interval: str | None = None) -> StreamingQuery:
-    """Erase each batch's users from all of the target's tables together.
+    """Erase each batch's users from all of the target's tables together, as the batch job does.
 
     A batch rewrites only the files that hold rows of its users. One that erases nobody writes nothing.
     """
 
-    def stage(draft: Draft, batch: DataFrame) -> None:
-        erased = users_to_erase(batch, draft[USERS.name], datetime.now(timezone.utc))
-        if not erased.isEmpty():
-            stage_erasure(draft, erased)
-        stage_report_erasure(draft, erased, batch)
+    def stage(draft: Draft, batch: DataFrame) -> Callable[[Snapshot], None]:
+        return stage_erase_requests(draft, batch, datetime.now(timezone.utc)).audit
 
     return commit_batches(requests, target, "stream_erasures", stage, interval)
 
 
+def process_requests(
+    requests: DataFrame, target: Store, interval: str | None = None, picture_key: PictureKey | None = None
+) -> StreamingQuery:
+    """Work off requests of all kinds as they arrive. Within a batch, they count in the order of their ids."""
+
+    def stage(draft: Draft, batch: DataFrame) -> Callable[[Snapshot], None] | None:
+        return stage_requests(draft, batch, datetime.now(timezone.utc), picture_key)
+
+    return commit_batches(requests, target, "stream_requests", stage, interval)
+
+
 def _stage_profiles(draft: Draft, batch: DataFrame) -> None:
     rows = admit(draft, screen_sheet(spread(batch)), SHEET_QUARANTINE, OnViolation.QUARANTINE)
     profiles = rows.select(

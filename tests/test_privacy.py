@@ -222,6 +222,24 @@ def test_a_migration_of_the_cleaned_exports_creates_no_erased_user(spark, folder
     assert "kim@x.test" in emails and "gone@x.test" not in emails
 
 
+def test_trimming_leaves_every_other_value_as_it_was_written(make_data, store):
+    rest = r'"balance":12345678901234567.89, "huge": 1e400,"note":"\u00e4 \"],{\\", "x": {"likes": [1, 2]}, "x": -0.0'
+    gone, stays = '{"liked_email": "gone@x.test"}', '{"liked_email": "u2@x.test", "score": [1.10, 1E2]}'
+    written = f' {{"likes": [{gone}], "_id": "u1@x.test", {rest}, "lik\\u0065s" : [{gone},{stays}, {gone}] }}'
+    data = make_data(
+        nutzer=[user(1), user(2)],
+        activity_docs=[(1, "a.jsonl", written), document(2, "u2@x.test", friends=["gone@x.test"])],
+        account_requests=[request(1, "erase", "gone@x.test")],
+    )
+    cleaned = scrubbing.erase_from_exports(data, data["account_requests"], store)
+    assert values(cleaned["activity_docs"], "doc_json") == [
+        f' {{ "_id": "u1@x.test", {rest}, "lik\\u0065s" : [{stays}] }}',
+        '{"_id": "u2@x.test", "friends": []}',
+    ]
+    loaded = activity.load_activity(Source(*cleaned.datasets["activity_docs"].folders), data.sandbox("nutzer"))
+    assert rows(loaded["likes"], "liker_id", "liked_nutzer_id") == [(1, 2)]
+
+
 def test_an_encrypted_picture_table_takes_uploads_only_under_its_key(spark, make_data):
     data = make_data(
         nutzer=[user(1)],
@@ -233,8 +251,8 @@ def test_an_encrypted_picture_table_takes_uploads_only_under_its_key(spark, make
     assert not {b"old", b"newer"} & {*values(loaded, "cipher_bytes")}
 
     store = data.sandbox("nutzer")
-    encryption.encrypt_picture_table(data["stored_pictures"], store, KEY)
-    for key in (None, OTHER_KEY):
+    encryption.encrypt_picture_table(data["stored_pictures"], store, encryption.PictureKey("first", KEY))
+    for key in (None, encryption.PictureKey("first", OTHER_KEY)):
         with pytest.raises(ValueError, match="does not fit"):
             pictures.load_pictures(data["account_requests"], store, key)
 
