@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.frames import spread
+from matchlake.operators.frames import literal_frame, spread
 from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.operators.windows import top_per_group
 from matchlake.storage.scratch import scratch_table
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """One row per non-null ``key``: the one with the greatest ``content``, and then the greatest other values.
+    """One row per non-null ``key``: the one with the greatest ``content``, language, source and then other values.
 
     The keys alone tell whether any repeats, so the rows of a well-formed table are not shuffled.
     """
@@ -31,7 +32,9 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     if not rows.groupBy(key).count().where("count > 1").count():
         return rows
     packed = rows.select(key, content, F.struct("*").alias("row"))
-    return packed.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row")).select("row.*")
+    named = [f"row.{column}" for column in ("lang", "source") if column in rows.columns]
+    greatest = F.max_by("row", F.struct(content, *named, F.to_json("row")))
+    return packed.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
@@ -61,6 +64,27 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     return top_per_group(likely.drop("count"), [label], ["draw"], size)
 
 
+def sample_texts(labelled: DataFrame, texts: DataFrame, per_class: int, in_all: int, max_bytes: int) -> list[Row]:
+    """(doc_id, text, label) for a sample of the (doc_id, label, draw, size), with the whole ``texts``, by id.
+
+    It has at most ``per_class`` rows of each label and ``in_all`` together. Should their sizes exceed ``max_bytes``,
+    the longest are left out.
+    """
+    drawn = sample_per_class(finish_step(labelled), "label", per_class).orderBy("place", "label").limit(in_all)
+    by_size = sorted(drawn.collect(), key=lambda row: (row.size, row.doc_id))
+    totals = accumulate(row.size for row in by_size)
+    labels = {row.doc_id: row.label for row, total in zip(by_size, totals, strict=True) if total <= max_bytes}
+    wanted = literal_frame(texts.sparkSession, [{"doc_id": doc_id} for doc_id in labels], "doc_id long")
+    found = sorted(texts.join(F.broadcast(wanted), "doc_id").select("doc_id", "text").collect())
+    return [Row(doc_id=doc_id, text=text, label=labels[doc_id]) for doc_id, text in found]
+
+
+def dealt_evenly(rows: DataFrame, column: str, groups: int, groups_per_task: int) -> GroupedData:
+    """The rows by an int column that numbers their ``groups`` from 0, in as many equally full tasks as these need."""
+    tasks = shard_count(rows.sparkSession, groups, groups_per_task)
+    return rows.repartitionById(tasks, column).groupBy(column)
+
+
 def shard_count(spark: SparkSession, items: int, items_per_shard: int) -> int:
     """Enough shards to keep each near ``items_per_shard`` at most, and to give every core one."""
     return max(math.ceil(items / items_per_shard), spark.sparkContext.defaultParallelism)

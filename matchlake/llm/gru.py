@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,18 +38,26 @@ class ByteGRU:
         """The arrays to train, in the order of their gradients."""
         return [self.inputs, self.recurrent, self.readout, self.bias]
 
-    def label(self, windows: np.ndarray) -> np.ndarray:
-        """The probability of each class at each position, by step, class and window; 0 on the padding."""
+    def label(self, windows: np.ndarray, entering: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities by step, class and window, 0 on the padding, and the states after the last step.
+
+        States go by direction, window and unit. Each direction starts in its ``entering`` state, by default zero.
+        """
         logits = np.zeros((len(windows), len(self.bias), windows.shape[1]), self.bias.dtype) + self.bias
-        for step, (state, *_) in enumerate(self._steps(_both_ways(windows))):
+        for step, (state, *_) in enumerate(self._steps(_both_ways(windows, windows), entering)):
             forward, backward = self.readout @ state.mT
             logits[step] += forward
             logits[-1 - step] += backward
-        return softmax(logits, axis=1) * (windows != PADDING)[:, None]
+        return softmax(logits, axis=1) * (windows != PADDING)[:, None], state
+
+    def approach(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The states in which the two directions, each starting afresh, reach the border between two windows."""
+        [(state, *_)] = deque(self._steps(_both_ways(before, after)), maxlen=1)
+        return state
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
         """Backpropagation through time for the mean cross-entropy of all positions against their window's class."""
-        symbols = _both_ways(windows)
+        symbols = _both_ways(windows, windows)
         states, resets, updates, proposals, recalled = map(np.stack, zip(*self._steps(symbols)))
         outputs = self.readout @ states.mT
         errors = softmax(outputs[:, 0] + outputs[::-1, 1] + self.bias, axis=1)
@@ -78,9 +87,10 @@ class ByteGRU:
         by_symbol[:, PADDING::_SYMBOLS] = 0
         return [by_symbol, by_recurrent, (directed @ states).sum(axis=0), errors.sum(axis=(0, 2))[:, None]]
 
-    def _steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _steps(self, symbols: np.ndarray, state: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """After each step, the states of both directions and the intermediate values that led to them."""
-        state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
+        if state is None:
+            state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
         for symbol in symbols:
             given, product = self.inputs.take(symbol, axis=1), state @ self.recurrent
             reset, update = 0.5 + 0.5 * _softsign(given[:2] + product[:2])
@@ -89,9 +99,9 @@ class ByteGRU:
             yield state, reset, update, proposal, product[2]
 
 
-def cut_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Ranges of ``data`` as the padded columns of a matrix."""
-    steps = np.arange(sizes.max())[:, None]
+def cut_windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, height: int = 0) -> np.ndarray:
+    """Ranges of ``data`` as the columns of a matrix, padded to the longest or to ``height``."""
+    steps = np.arange(height or sizes.max())[:, None]
     return np.where(steps < sizes, data.take(starts + steps, mode="clip"), np.int64(PADDING))
 
 
@@ -104,5 +114,5 @@ def _slope(squashed: np.ndarray) -> np.ndarray:
     return np.square(1 - np.abs(squashed))
 
 
-def _both_ways(windows: np.ndarray) -> np.ndarray:
-    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1)
+def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    return np.stack([forward, backward[::-1] + _SYMBOLS], axis=1)

@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import bounds_of, expand, map_text_blocks, utf8_of
-from matchlake.llm.corpus import one_per_id, sample_per_class, texts_of
+from matchlake.llm.corpus import sample_texts, texts_of
 from matchlake.llm.gru import ByteGRU, cut_windows
 from matchlake.llm.training import Adam
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 16_000
 EXAMPLES_PER_LANGUAGE = 1000
-EXCERPT_CHARACTERS = 512
+MAX_SAMPLE_BYTES = 16 * 1024 * 1024
 HIDDEN_UNITS = 8
 TRAINING_STEPS = 300
-WINDOW_BYTES = 256
 
 _TRAINING_WINDOWS, _TRAINING_BYTES = 96, 64
 _LEARNING_RATE = 0.04
-_WINDOWS_AT_ONCE = 512
+_LANE_BYTES, _RUN_UP_BYTES = 1024, 192
+_PROBABILITIES_AT_ONCE = 2 * 1024 * 1024
+_RUN_UPS_AT_ONCE = 1024
+# States that differ by no more than a few rounding errors count as equal.
+_SAME_STATE = 1e-6
 
 
 class LanguageModel(NamedTuple):
@@ -40,26 +43,23 @@ def train_language_model(
     documents: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     examples_per_language: int = EXAMPLES_PER_LANGUAGE,
+    max_sample_bytes: int = MAX_SAMPLE_BYTES,
     hidden: int = HIDDEN_UNITS,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, ignoring documents without a language or without a letter.
 
-    The network is fitted on a seeded sample of at most ``examples_per_language`` documents per language and
-    ``max_examples`` in all. Each gives an excerpt of ``EXCERPT_CHARACTERS`` from a seeded place, so the sample's
-    size is bounded too. The model does not depend on how the rows are partitioned.
+    The network is fitted on a seeded sample of whole texts: at most ``examples_per_language`` per language, and
+    ``max_examples`` and ``max_sample_bytes`` in all, for which the longest are left out. The model does not depend on
+    how the rows are partitioned.
     """
-    labelled = one_per_id(documents).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int")
-    excerpts = labelled.select(
-        F.col("lang").cast("string"), draw.alias("draw"), F.substring("text", start, EXCERPT_CHARACTERS).alias("text")
-    )
-    drawn = sample_per_class(excerpts, "lang", examples_per_language)
-    sample = drawn.orderBy("place", "lang").limit(max_examples).collect()
-
-    languages, classes = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
+    texts = texts_of(documents, F.col("lang").cast("string").alias("label"))
+    draw, size = F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.octet_length("text").alias("size")
+    labelled = texts.where(r"label IS NOT NULL AND text RLIKE r'\p{L}'").select("doc_id", "label", draw, size)
+    sample = sample_texts(labelled, texts, examples_per_language, max_examples, max_sample_bytes)
+
+    languages, classes = np.unique(np.array([row.label for row in sample], object), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteGRU(max(len(languages), 1), hidden, random)
     if len(languages) > 1:
@@ -70,32 +70,53 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score): the language with the highest mean probability over all bytes, and that mean.
 
-    The network reads a whole text as consecutive windows of ``WINDOW_BYTES``, so a very long text costs no more
-    per byte than a short one. Ties go to the first language by name. A null text, one without a letter, and any
-    text under a model that knows no language is ``und`` with the score 0. Rows without an id are left out, and
-    rows that share one count once.
+    Both directions carry their state through the whole text. Ties go to the first language by name. A null text, one
+    without a letter, and any text under a model that knows no language is ``und`` with the score 0. Rows without an id
+    are left out, and rows that share one count once.
     """
     schema = "doc_id long, lang_pred string, score double"
     return map_text_blocks(texts_of(documents), partial(_identify, model), schema)
 
 
 def pooled_probabilities(network: ByteGRU, texts: list[bytes]) -> np.ndarray:
-    """Per text and class, the mean of the probabilities at all its positions; 0 for an empty text."""
+    """Per text and class, the mean of the probabilities at all its positions; 0 for an empty text.
+
+    A long text is cut into lanes that advance together. The states in which a lane is entered are first estimated by a
+    run-up. A lane whose neighbour then hands over another state is read again from that, until all agree, so the result
+    is that of one unbroken pass.
+    """
     data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([len(text) for text in texts])
-    text, number = expand(-(-lengths // WINDOW_BYTES))
-    starts = bounds_of(lengths)[text] + number * WINDOW_BYTES
-    sizes = np.minimum(lengths[text] - number * WINDOW_BYTES, WINDOW_BYTES)
+    text, number = expand(-(-lengths // _LANE_BYTES))
+    starts = bounds_of(lengths)[text] + number * _LANE_BYTES
+    sizes, later = np.minimum(lengths[text] - number * _LANE_BYTES, _LANE_BYTES), np.flatnonzero(number)
+
+    entering, leaving, handed = np.zeros((3, 2, len(text), network.inputs.shape[-1]), network.inputs.dtype)
+    for some in _in_turns(later, _RUN_UPS_AT_ONCE):
+        before = cut_windows(data, starts[some] - _RUN_UP_BYTES, sizes[some - 1], _RUN_UP_BYTES)
+        after = cut_windows(data, starts[some], sizes[some], _RUN_UP_BYTES)
+        entering[0, some], entering[1, some - 1] = network.approach(before, after)
+
+    sums, unsettled = np.zeros((len(text), len(network.bias))), np.arange(len(text))
+    while len(unsettled):
+        by_size = unsettled[np.argsort(sizes[unsettled], kind="stable")]
+        for some in _in_turns(by_size, _PROBABILITIES_AT_ONCE // (_LANE_BYTES * len(network.bias)) + 1):
+            labels, leaving[:, some] = network.label(cut_windows(data, starts[some], sizes[some]), entering[:, some])
+            sums[some] = labels.sum(axis=0, dtype=float).T
+        handed[0, later], handed[1, later - 1] = leaving[0, later - 1], leaving[1, later]
+        unsettled = np.flatnonzero(np.abs(handed - entering).max(axis=(0, 2)) > _SAME_STATE)
+        entering[:, unsettled] = handed[:, unsettled]
 
     totals = np.zeros((len(texts), len(network.bias)))
-    by_size = np.argsort(sizes, kind="stable")
-    for first in range(0, len(by_size), _WINDOWS_AT_ONCE):
-        some = by_size[first : first + _WINDOWS_AT_ONCE]
-        np.add.at(totals, text[some], network.label(cut_windows(data, starts[some], sizes[some])).sum(axis=0).T)
+    np.add.at(totals, text, sums)
     return (totals / np.maximum(lengths, 1)[:, None]).clip(0, 1)
 
 
+def _in_turns(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[first : first + size] for first in range(0, len(values), size)]
+
+
 def _fit(network: ByteGRU, texts: list[bytes], classes: np.ndarray, steps: int, random: np.random.Generator) -> None:
-    """Train on random windows of the texts, with every language equally likely."""
+    """Backpropagate through windows from anywhere in the texts, with every language equally likely."""
     data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([len(text) for text in texts])
     bounds, chances = bounds_of(lengths), 1 / np.bincount(classes)[classes]
     optimizer = Adam(network.parameters)

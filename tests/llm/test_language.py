@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from matchlake.llm.corpus import read_table
+from matchlake.llm.corpus import read_table, sample_texts
 from matchlake.llm.gru import PADDING, ByteGRU
 from matchlake.llm.language import identify_languages, pooled_probabilities, train_language_model
 from matchlake.llm.queries import language_id
-from tests.llm.support import DOCUMENTS, corpus, write_corpus
+from tests.llm.support import DOCUMENTS, corpus, prose, write_corpus
 from tests.support import frame, rows, values
 
 
@@ -18,7 +18,7 @@ def test_backpropagation_gives_the_slope_of_the_loss():
     windows[5:, 1] = PADDING
 
     def loss():
-        return -np.log(network.label(windows)[:, classes, np.arange(4)][windows != PADDING]).mean()
+        return -np.log(network.label(windows)[0][:, classes, np.arange(4)][windows != PADDING]).mean()
 
     for parameter, gradient in zip(network.parameters, network.gradients(windows, classes)):
         nudge, before = 1e-7 * random.normal(size=parameter.shape) * (gradient != 0), loss()
@@ -34,6 +34,42 @@ def test_a_text_is_judged_alike_beside_longer_ones():
     assert together.sum(axis=1) == pytest.approx([1, 0, 1], rel=1e-5)
 
 
+def byte_by_byte(network, text):
+    """The pooled probabilities from two plain loops over the whole text."""
+
+    def softsign(values):
+        return values / (1 + np.abs(values))
+
+    logits = np.tile(network.bias.T, (len(text), 1))
+    for direction, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            given = network.inputs[:, direction * (PADDING + 1) + text[place]]
+            recalled = state @ network.recurrent[:, direction]
+            reset, update = (1 + softsign(given[:2] + recalled[:2])) / 2
+            state = (1 - update) * state + update * softsign(given[2] + reset * recalled[2])
+            logits[place] += network.readout[direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("memory", [0, 500])
+def test_long_texts_get_the_probabilities_of_one_unbroken_pass(memory):
+    network = ByteGRU(3, 6, np.random.default_rng(1), np.float64)
+    network.inputs *= 20
+    # Nearly closed update gates make a state last for about a thousand bytes, far beyond any run-up.
+    network.inputs[1] -= memory * (network.inputs[1] != 0)
+    texts = [f"{'ä' * 700} {prose(1, 900)} {'z' * 1500}".encode(), b"x" * 1024, b"xy" * 1024 + b"z", b"short"]
+    expected = [byte_by_byte(network, text) for text in texts]
+    assert pooled_probabilities(network, texts) == pytest.approx(np.array(expected), abs=1e-6)
+
+
+def test_the_sample_holds_whole_texts_and_keeps_to_its_bytes(spark):
+    texts = corpus(spark, ["a" * 3000, "b" * 9000, "c" * 2000, "d" * 10])
+    labelled = texts.selectExpr("doc_id", "doc_id % 2 AS label", "doc_id AS draw", "length(text) AS size")
+    assert [len(row.text) for row in sample_texts(labelled, texts, 2, 9, 14_010)] == [3000, 9000, 2000, 10]
+    assert [len(row.text) for row in sample_texts(labelled, texts, 2, 9, 14_009)] == [3000, 2000, 10]
+
+
 def test_held_out_documents_get_their_language(spark, corpora):
     judged = language_id(spark, corpora["medium"]).join(read_table(spark, corpora["medium"], "documents"), "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97
