@@ -1,7 +1,10 @@
 """A text classifier that averages the vectors of character n-grams and applies a linear softmax.
 
 See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017), and Bojanowski et al., "Enriching Word
-Vectors with Subword Information" (2017).
+Vectors with Subword Information" (2017). Every n-gram has a vector, which it finds by its hash.
+
+An average would drown one passage in a long text. Overlapping spans of words are therefore judged as bags of their
+own, beside the whole text, and the bag that leans most to class 1 speaks for the text.
 """
 
 from __future__ import annotations
@@ -10,126 +13,146 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from matchlake.llm.arrays import expand
+from matchlake.llm.arrays import bounds_of, expand
 from matchlake.llm.training import Adam, softmax
-from matchlake.llm.words import LOWER_CASE, Words, chain
+from matchlake.llm.words import LOWER_CASE, Words, chain, in_pieces
 
 SUBWORD_LENGTHS = range(3, 7)
-DIMENSIONS = 8
-EPOCHS = 150
-MIN_EVIDENCE = 10.83
-MIN_RATIO = 8.0
-
-_LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 3e-5
+HASH_BITS = 20
+DIMENSIONS = 4
+SPAN_WORDS = 128
+EPOCHS = 40
+
+_FIRST_ENTRY = 0.3
+_VECTOR_RATE, _LAYER_RATE, _BIAS_RATE = 2.5, 0.02, 0.2
+# A vector moves at half its full speed if its n-gram occurs about so often in the spans that are judged wrongly.
+_CAUTION = 8.0
 # Sentence punctuation separates words. Other signs stay, since disguised spellings use them as letters.
 _TRANSLATION = LOWER_CASE.translate(bytes.maketrans(b'.,;:?"()', b" " * 8))
 
 
 class SubwordBags:
-    """Texts as bags of words, and their distinct words as bags of lower-cased character n-grams."""
+    """Texts as sequences of numbered words, and their distinct words as bags of lower-cased character n-grams."""
 
     def __init__(self, texts: Sequence[bytes]):
         words = Words(texts, _TRANSLATION)
         self.word, data, offsets = words.encode()
-        self.text = expand(words.counts)[0]
-        self.text_count, self.word_count = len(texts), len(offsets) - 1
+        self.word_counts, self.distinct_words = words.counts, len(offsets) - 1
         self._characters = np.frombuffer((" " + data.tobytes().decode().lower()).encode("utf-32-le"), "<u4")
         marked = np.diff(np.flatnonzero(self._characters == ord(" "))) + 1
-        self.sizes = self.per_text(sum(np.maximum(marked - length + 1, 0) for length in SUBWORD_LENGTHS)).clip(1)
+        self.sizes = sum(np.maximum(marked - length + 1, 0) for length in SUBWORD_LENGTHS)[self.word]
 
     def subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the words and the hashes of all n-grams. The spaces around a word mark its ends."""
-        spaces = self._characters == ord(" ")
-        word = np.cumsum(spaces, dtype=np.int32) - 1
+        """For each length, the distinct word and the vector's row of all n-grams. Spaces mark the ends of a word."""
+        word = np.cumsum(self._characters == ord(" "), dtype=np.int32) - 1
         hashes = self._characters.astype(np.uint64)
         for length in range(2, SUBWORD_LENGTHS.stop):
             hashes = chain(hashes[:-1], self._characters[length - 1 :])
             if length in SUBWORD_LENGTHS:
                 within = word[: len(hashes)] == word[length - 2 : -1]
-                yield word[: len(hashes)][within], hashes[within]
+                yield word[: len(hashes)][within], row_of(hashes[within])
+
+
+class Spans:
+    """For texts of so many words each, the ranges of words to judge: each ``whole`` text, and then its spans."""
 
-    def entries(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each n-gram that ``vocabulary`` holds, its word and its row there."""
-        index, found = pd.Index(vocabulary), []
-        for words, hashes in self.subwords():
-            rows = index.get_indexer(hashes)
-            found.append((words[rows >= 0], rows[rows >= 0]))
-        return tuple(map(np.concatenate, zip(*found)))
+    def __init__(self, word_counts: np.ndarray, sizes: np.ndarray):
+        step = SPAN_WORDS // 2
+        counts = 1 + np.where(word_counts > SPAN_WORDS, (word_counts - 1) // step, 0)
+        self._text, place = expand(counts)
+        self.whole, length = bounds_of(counts)[:-1], word_counts[self._text]
+        stops = np.where(place, np.minimum(step * (place + 1), length), length)
+        self.stops = bounds_of(word_counts)[self._text] + stops
+        self.starts = self.stops - np.where(place, SPAN_WORDS, length)
+        self.sizes = self._sums(sizes).clip(1)
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Each text's sum of one value per distinct word."""
-        return np.bincount(self.text, values[self.word], self.text_count)
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """For each range, the sum of its words' ``values`` over the number of its n-grams."""
+        return self._sums(values) / self.sizes
+
+    def highest(self, means: np.ndarray) -> np.ndarray:
+        """Each text's range with the highest mean."""
+        return np.lexsort((-means, self._text))[self.whole]
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        borders = np.stack([self.starts, self.stops], axis=1).ravel()
+        return np.add.reduceat(np.append(values, 0), borders)[::2] * (self.stops > self.starts)
 
 
 class SubwordClassifier(NamedTuple):
-    """The hashes of the n-grams that have a vector, these vectors, and the linear layer. Other vectors are zero."""
+    """The vectors of the n-grams, by their hash, and the linear layer."""
 
-    vocabulary: np.ndarray
     vectors: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of both classes for each text. A text without words is judged by the bias alone."""
-        bags = SubwordBags(texts)
-        words, rows = bags.entries(self.vocabulary)
-        # The layer is linear, so it may be applied before the average, to far fewer vectors.
-        projected = (self.vectors @ self.weights).T
-        sums = [bags.per_text(np.bincount(words, column[rows], bags.word_count)) for column in projected]
-        return softmax(np.stack(sums, axis=1) / bags.sizes[:, None] + self.bias)
+        leanings = _leanings(self.vectors, self.weights)
+        word_counts, values, sizes = np.zeros(len(texts), np.int64), [], []
+        for owners, pieces in in_pieces(texts, _TRANSLATION):
+            bags = SubwordBags(pieces)
+            np.add.at(word_counts, owners, bags.word_counts)
+            by_word = sum(np.bincount(words, leanings[rows], bags.distinct_words) for words, rows in bags.subwords())
+            values.append(by_word[bags.word])
+            sizes.append(bags.sizes)
+        spans = Spans(word_counts, np.concatenate(sizes))
+        means = spans.means(np.concatenate(values))
+        return _softmax(means[spans.highest(means)], self.bias)
 
 
 def fit_classifier(texts: Sequence[bytes], classes: np.ndarray, seed: int = 0) -> SubwordClassifier:
-    """Train the vectors and the linear layer together on the cross-entropy of texts of the classes 0 and 1.
+    """Train the vectors of all n-grams and the linear layer together on the cross-entropy of the classes 0 and 1.
 
-    The untrained model favours class 0.
+    A few words in a hundred decide a label, and ordinary gradient steps would learn the others by heart. So the vectors
+    start small and take exponentiated gradient steps (Kivinen and Warmuth, 1997), under which only those grow that
+    keep being pushed the same way. The first epochs judge only whole texts. The untrained model favours class 0.
     """
     bags = SubwordBags(texts)
-    vocabulary, leanings = _telling_subwords(bags, classes)
-    text, row, share = _shares(bags, vocabulary)
+    spans = Spans(bags.word_counts, bags.sizes)
+    words, rows = map(np.concatenate, zip(*bags.subwords()))
+    seen = np.bincount(rows, minlength=2**HASH_BITS) > 0
+    rows = (np.cumsum(seen, dtype=np.int32) - 1)[rows]
+    full_span = max(SPAN_WORDS * bags.sizes.sum() / max(len(bags.sizes), 1), 1)
+
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.01, (len(vocabulary), DIMENSIONS))
-    weights, bias = random.normal(0, 1, (DIMENSIONS, 2)), np.array([1.0, 0.0])
-    # Vectors are learned in units of their n-gram's leaning, so the decay holds back the weak ones most.
-    share = share * leanings[row]
-
-    optimizer = Adam([vectors, weights, bias])
-    for _ in range(EPOCHS if len(texts) else 0):
-        logits = [np.bincount(text, share * column[row], len(texts)) for column in (vectors @ weights).T]
-        errors = (softmax(np.stack(logits, axis=1) + bias) - np.eye(2)[classes]) / len(texts)
-        by_row = np.stack([np.bincount(row, share * column[text], len(vectors)) for column in errors.T], axis=1)
-        by_vectors, by_weights = by_row @ weights.T, vectors.T @ by_row
-        gradients = [by_vectors + _WEIGHT_DECAY * vectors, by_weights + _WEIGHT_DECAY * weights, errors.sum(axis=0)]
-        optimizer.step(gradients, _LEARNING_RATE)
-    return SubwordClassifier(vocabulary, vectors * leanings[:, None], weights, bias)
-
-
-def _telling_subwords(bags: SubwordBags, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that get a vector, and how strongly each leans to one class: its squared log ratio.
-
-    A few words in a hundred decide a label, so a vector for every n-gram would mostly learn noise. An n-gram must be
-    ``MIN_RATIO`` times as frequent in one class, with a likelihood-ratio statistic of ``MIN_EVIDENCE`` (p = 0.001).
-    """
-    pairs = np.unique(bags.text << 32 | bags.word, return_counts=True)[0]
-    texts_with = [np.bincount(pairs[classes[pairs >> 32] == c] & 0xFFFFFFFF, minlength=bags.word_count) for c in (0, 1)]
-    exposure = np.array([[counts.sum() + 1] for counts in texts_with]) / (len(pairs) + 2)
-    chosen = []
-    for words, hashes in bags.subwords():
-        numbers, distinct = pd.factorize(hashes)
-        counts = np.stack([np.bincount(numbers, per_word[words], len(distinct)) for per_word in texts_with])
-        evidence = 2 * (counts * np.log(counts.clip(1) / (counts.sum(axis=0) * exposure))).sum(axis=0)
-        leaning = np.abs(np.subtract(*np.log(counts / exposure + 1)))
-        telling = (evidence >= MIN_EVIDENCE) & (leaning >= np.log(MIN_RATIO))
-        chosen.append((distinct[telling], leaning[telling] ** 2))
-    return tuple(map(np.concatenate, zip(*chosen)))
-
-
-def _shares(bags: SubwordBags, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix that averages vectors into texts, as (text, row of the vocabulary, share of the bag)."""
-    words, rows = bags.entries(vocabulary)
-    used = pd.DataFrame({"text": bags.text, "word": bags.word}).merge(pd.DataFrame({"word": words, "row": rows}))
-    pairs, counts = np.unique(used["text"].to_numpy() << 32 | used["row"].to_numpy(), return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts / bags.sizes[pairs >> 32]
+    vectors = _FIRST_ENTRY * random.lognormal(0, 0.1, (seen.sum(), DIMENSIONS))
+    weights, bias = np.resize(np.eye(2), (DIMENSIONS, 2)), np.array([1.0, 0.0])
+    layer, offset = Adam([weights]), Adam([bias])
+    for epoch in range(EPOCHS if len(texts) else 0):
+        means = spans.means(np.bincount(words, _leanings(vectors, weights)[rows], bags.distinct_words)[bags.word])
+        chosen = spans.whole if 2 * epoch < EPOCHS else spans.highest(means)
+        # A short text weighs less, or each of its few words would count as much as a whole span of another.
+        errors = (_softmax(means[chosen], bias)[:, 1] - classes) * np.minimum(spans.sizes[chosen] / full_span, 1)
+
+        span, place = expand(spans.stops[chosen] - spans.starts[chosen])
+        inside, shares = bags.word[spans.starts[chosen][span] + place], (errors / spans.sizes[chosen])[span]
+        push, all_pushes = (
+            np.bincount(rows, np.bincount(inside, amounts, bags.distinct_words)[words], len(vectors))
+            for amounts in (shares, np.abs(shares))
+        )
+        one_push = (errors @ errors + 1e-18) / (np.abs(errors).sum() + 1e-9) / full_span
+        contrast, speed = weights[:, 1] - weights[:, 0], 1 - epoch / EPOCHS
+        layer.step([np.outer(push @ vectors, [-1, 1])], _LAYER_RATE * speed)
+        offset.step([errors.sum() * np.array([-1, 1])], _BIAS_RATE * speed)
+        steps = np.outer(push / (all_pushes + _CAUTION * one_push), contrast / np.abs(contrast).max())
+        vectors *= np.exp(-_VECTOR_RATE * speed * steps)
+
+    table = np.full((len(seen), DIMENSIONS), _FIRST_ENTRY, np.float32)
+    table[seen] = vectors
+    return SubwordClassifier(table, weights, bias)
+
+
+def row_of(hashes: np.ndarray) -> np.ndarray:
+    """The row of the vector for each hash of an n-gram."""
+    return (chain(hashes, np.uint64(0)) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+
+
+def _leanings(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How much more each vector gives to class 1 than to class 0. The layer is linear, so it may precede the mean."""
+    return vectors @ (weights[:, 1] - weights[:, 0]).astype(vectors.dtype)
+
+
+def _softmax(leanings: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return softmax(np.outer(leanings, [0, 1]) + bias)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import map_text_blocks, utf8_of
-from matchlake.llm.corpus import finish_step, one_per_id, sample_per_class, texts_of, without
+from matchlake.llm.corpus import one_per_id, sample_texts, texts_of, without
 from matchlake.llm.subword_bags import SubwordClassifier, fit_classifier
-from matchlake.operators.frames import literal_frame
 
 THRESHOLD = 0.5
 EXAMPLES_PER_CLASS = 1000
@@ -26,38 +26,31 @@ def train_toxicity_model(
     """Learn the column ``toxic`` of ``labels`` from the texts of ``documents``. Labels other than 0 and 1 are ignored.
 
     The model is fitted on a seeded sample of whole, distinct texts: at most ``examples_per_class`` of each label
-    and ``max_sample_bytes`` in all. It does not depend on how the rows are partitioned. With one label only it gives
-    every text that label, and without examples it takes every text to be clean.
+    and ``max_sample_bytes`` in all, for which the longest are left out. It does not depend on how the rows are
+    partitioned. With one label only it gives every text that label, and without examples it takes all to be clean.
     """
     known = one_per_id(labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int")), content="toxic")
     texts = texts_of(documents)
     draw, size = F.xxhash64(F.lit(seed), "text"), F.octet_length("text")
     described = texts.select("doc_id", draw.alias("draw"), size.alias("size"))
     distinct = described.join(known, "doc_id").groupBy("toxic", "draw", "size").agg(F.min("doc_id").alias("doc_id"))
-    drawn = sample_per_class(finish_step(distinct), "toxic", examples_per_class).collect()
-
-    chosen, room = [], max_sample_bytes
-    for row in sorted(drawn, key=lambda row: (row.place, row.toxic)):
-        # No text may take more than half of what is left, so one huge text cannot crowd out all others.
-        if 2 * row.size <= room:
-            chosen.append({"doc_id": row.doc_id, "toxic": row.toxic})
-            room -= row.size
-    wanted = F.broadcast(literal_frame(documents.sparkSession, chosen, "doc_id long, toxic int"))
-    sample = sorted(texts.join(wanted, "doc_id").collect())
-    return fit_classifier([row.text.encode() for row in sample], np.array([row.toxic for row in sample], int), seed)
+    labelled = distinct.withColumnRenamed("toxic", "label")
+    sample = sample_texts(labelled, texts, examples_per_class, 2 * examples_per_class, max_sample_bytes)
+    return fit_classifier([row.text.encode() for row in sample], np.array([row.label for row in sample], int), seed)
 
 
 def score_toxicity(documents: DataFrame, model: SubwordClassifier) -> DataFrame:
-    """(doc_id, score), the probability that the whole text is toxic.
+    """(doc_id, score), the probability that the whole text or its worst span of words is toxic.
 
-    A null or empty text scores as one without any telling n-gram. Rows without an id are left out, and rows that
-    share one count once.
+    A toxic passage so counts as much in a very long text as alone. A null or empty text is judged by the model's bias.
+    Rows without an id are left out, and rows that share one count once.
     """
-    return map_text_blocks(
-        texts_of(documents),
-        lambda block: {"doc_id": block["doc_id"], "score": model.probabilities(utf8_of(block["text"]))[:, 1]},
-        "doc_id long, score double",
-    )
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def score(block: pa.RecordBatch) -> dict:
+        return {"doc_id": block["doc_id"], "score": shared.value.probabilities(utf8_of(block["text"]))[:, 1]}
+
+    return map_text_blocks(texts_of(documents), score, "doc_id long, score double")
 
 
 def drop_toxic(documents: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:

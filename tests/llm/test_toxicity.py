@@ -1,22 +1,59 @@
 """The toxicity classifier on held-out labels and unseen spellings."""
 
+from functools import reduce
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matchlake.llm.corpus import in_fold, read_table
 from matchlake.llm.queries import toxicity_scores
-from matchlake.llm.subword_bags import SubwordBags, fit_classifier
+from matchlake.llm.subword_bags import HASH_BITS, SubwordBags, SubwordClassifier, fit_classifier, row_of
 from matchlake.llm.toxicity import drop_toxic, train_toxicity_model
+from matchlake.llm.words import chain
 from tests.llm.support import LABELS, corpus, prose, write_corpus
 from tests.support import frame, rows, values
 
 
 def test_a_bag_holds_the_marked_character_ngrams_of_its_words():
     bags = SubwordBags(["Äb, äb".encode(), b"", b"abcd"])
-    assert bags.sizes.tolist() == [6, 1, 10]
+    assert (bags.word_counts.tolist(), bags.sizes.tolist()) == ([2, 0, 1], [3, 3, 10])
     assert [len(set(hashes)) for _, hashes in bags.subwords()] == [2 + 4, 1 + 3, 2, 1]
 
 
+def plain_probability(model, words):
+    """The softmax of the average of the vectors of all n-grams of the words."""
+    marked = [f" {word} " for word in words]
+    ngrams = [word[at : at + size] for word in marked for size in range(3, 7) for at in range(len(word) - size + 1)]
+    hashes = [reduce(chain, np.array([[ord(sign)] for sign in ngram], np.uint64)) for ngram in ngrams]
+    logits = model.vectors[row_of(np.concatenate(hashes))].mean(axis=0) @ model.weights + model.bias
+    return np.exp(logits[1]) / np.exp(logits).sum()
+
+
+def test_a_score_is_the_highest_plain_average_of_the_text_and_its_spans():
+    random = np.random.default_rng(0)
+    model = SubwordClassifier(random.normal(0, 9, (2**HASH_BITS, 3)), random.normal(size=(3, 2)), np.array([0.3, 0.0]))
+    texts = [f"Äb {prose(size, size - 1)}" for size in (1, 50, 128, 129, 192, 333)]
+    expected = []
+    for words in (text.lower().split() for text in texts):
+        spans = [words[start : start + 128] for start in range(0, len(words) - 128, 64)]
+        expected.append(max(plain_probability(model, bag) for bag in [words, words[-128:], *spans]))
+    assert model.probabilities([text.encode() for text in texts])[:, 1] == pytest.approx(expected)
+
+
+def test_toxic_texts_are_still_caught_amid_many_clean_words(spark, corpora):
+    documents, labels = (read_table(spark, corpora["large"], name) for name in ("documents", "labels"))
+    model = train_toxicity_model(documents, labels.where(~in_fold(0, 5)))
+    held_out = documents.join(labels.where(in_fold(0, 5)), "doc_id")
+    clean, toxic = (values(held_out.where(F.col("toxic") == label), "text") for label in (0, 1))
+    filler = " ".join(" ".join(clean).split()[:10_000])
+    scores = model.probabilities([filler.encode(), *(f"{text} {filler}".encode() for text in toxic)])[:, 1]
+    assert scores[0] < 0.5 and (scores[1:] >= 0.5).mean() > 0.85
+
+    worst = toxic[scores[1:].argmax()]
+    assert model.probabilities([(f"{filler} " * 300 + worst).encode()])[0, 1] >= 0.5
+
+
 def test_unseen_misspellings_are_caught_anywhere_in_a_text():
     # The insults and their disguises are made up for the test.
     texts = [f"{prose(n, 40)} {'grumblewart' * (n % 4 == 0)}".encode() for n in range(200)]
