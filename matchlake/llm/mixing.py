@@ -18,6 +18,8 @@ from matchlake.operators.joins import broadcast_if_small, lookup
 
 LEVELS = ("domain", "lang", "source")
 
+_SPACES = r"\x20\x09-\x0D"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -60,7 +62,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     empty texts, are never taken. A null language or source is a node like any other. Rows without an id are left
     out, and rows that share one count once.
     """
-    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if tokens is None else tokens
+    size = F.regexp_count("text", F.lit(f"[^{_SPACES}]+")) if tokens is None else tokens
     measured = one_per_id(documents).select(
         "doc_id",
         _mapped("source", mixture.domains, mixture.default_domain).alias("domain"),
@@ -82,9 +84,15 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``mix_sources`` with the documents' other columns. Those of the mix replace any of the same name."""
+    """The rows of ``mix_sources`` with the documents' other columns. Those of the mix replace any of the same name.
+
+    A leaf's last text ends after its ``tokens_taken`` words, so the texts add up to the budget exactly.
+    """
     uses = mix_sources(documents, mixture).drop("lang", "source")
-    return one_per_id(documents).drop(*uses.columns[1:]).join(uses, "doc_id")
+    words = F.split("text", rf"(?<=[^{_SPACES}])(?=[{_SPACES}])")
+    start = F.array_join(F.slice(words, 1, F.col("tokens_taken").cast("int")), "")
+    text = F.when(F.col("tokens_taken") < F.col("n_tokens"), start).otherwise(F.col("text"))
+    return one_per_id(documents).drop(*uses.columns[1:]).join(uses, "doc_id").withColumn("text", text)
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:

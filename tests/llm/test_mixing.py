@@ -1,13 +1,14 @@
 """Budgets worked out by hand, and the selection against a plain loop."""
 
 import random
-from collections import Counter
+from collections import ChainMap, Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.llm.mixing import Mixture, leaf_budgets, mix_sources
+from matchlake.llm.mixing import Mixture, leaf_budgets, mix_sources, mixed_documents
 from tests.support import final_plan, frame, rows
 
 LEAVES = [
@@ -39,6 +40,36 @@ def test_budgets(spark, mixture, expected):
     assert [budgets.get(source) for _, _, source, _ in LEAVES] == expected
 
 
+def allocate(leaves, budget, mixture, depth=0):
+    """Exact budgets by plain recursion: a node that cannot fill its share is served whole, and the rest share again."""
+    if depth == 3:
+        return {leaves[0][:3]: budget}
+    nodes = {name: [leaf for leaf in leaves if leaf[depth] == name] for name in {leaf[depth] for leaf in leaves}}
+    weights = {name: [*mixture.weights.values()][depth].get(name, 1) for name in nodes}
+    shares = {name: mixture.max_epochs * sum(leaf[3] for leaf in below) for name, below in nodes.items()}
+    while scarce := [name for name in weights if shares[name] <= budget * weights[name] / sum(weights.values())]:
+        budget -= sum(shares[name] for name in scarce)
+        weights = {name: weight for name, weight in weights.items() if name not in scarce}
+    shares |= {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
+    return dict(ChainMap(*(allocate(below, shares[name], mixture, depth + 1) for name, below in nodes.items())))
+
+
+def test_budgets_of_a_random_tree_equal_a_plain_recursion(spark):
+    draw = random.Random(1)
+    leaves = [(*path, int(10 ** draw.uniform(2, 6))) for path in product("abc", "defg", "hijk") if draw.random() < 0.7]
+    mixture = Mixture(domain_weights={"a": 5}, lang_weights={"d": 9, "e": 0.1}, source_weights={"h": 3})
+    total = sum(leaf[3] for leaf in leaves)
+    found = leaf_budgets(frame(spark, "domain string, lang string, source string, available long", leaves), mixture)
+    budgets = {tuple(path): budget for *path, budget in rows(found, "domain", "lang", "source", "budget")}
+    assert budgets == pytest.approx(allocate(leaves, total, mixture), abs=3) and sum(budgets.values()) == total
+
+
+def test_an_extra_column_does_not_decide_between_rows_of_one_id(spark):
+    copies = [("z", 1, "a  b\nc", "de", "x"), ("a", 1, "a  b\nc", "en", "x")]
+    documents = frame(spark, "extra string, doc_id long, text string, lang string, source string", copies)
+    assert rows(mixed_documents(documents, Mixture(tokens=2)), "lang", "text") == [("en", "a  b")]
+
+
 def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark):
     draw = random.Random(0)
     content = [(n, "en", draw.choice(["hot"] * 8 + ["rare", None]), draw.randrange(50)) for n in range(900)]

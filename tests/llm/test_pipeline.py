@@ -34,7 +34,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert kept["line_dedup"] == clean | copies | leaked
     assert kept["near_dedup"] == clean | originals | leaked
     assert kept["decontamination"] == clean | originals
-    assert kept["mixing"].items() <= kept["decontamination"].items()
+    mixed = rows(docs, "doc_id", "text", "tokens_taken")
+    assert all(text == " ".join(kept["decontamination"][n].split()[:taken]) for n, text, taken in mixed)
     assert docs.selectExpr("sum(tokens_taken)").first()[0] == 61 * 60 + 3000
 
 
