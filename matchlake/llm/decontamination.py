@@ -99,7 +99,9 @@ def match_windows(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> Dat
     """
     slots = finish_step(_rarest_first(index, windows))
     rarest = slots.where("rarity = 1").select("term", "window_id", "offset", "size")
-    candidates = lookup(index, broadcast_if_small(rarest), "term", "inner").selectExpr(
+    # Too many windows to broadcast have to be joined by a shuffle, which the common terms' postings must stay out of.
+    proposing = prefilter(rarest.select("term"))(index)
+    candidates = lookup(proposing, broadcast_if_small(rarest), "term", "inner").selectExpr(
         "doc_id", "window_id", "position - offset AS start", "size", "0 AS distance"
     )
     # A window of one or two words has no further terms, and confirms its last one again.

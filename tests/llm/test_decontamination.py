@@ -1,8 +1,11 @@
 """Phrase and proximity matches, by hand and against brute force."""
 
+from functools import partial
+
+from matchlake.llm import decontamination
 from matchlake.llm.decontamination import build_index, drop_contaminated, find_contamination
 from tests.llm.support import BENCHMARK, corpus, prose
-from tests.support import frame, rows, values
+from tests.support import frame, rows, settings, values, work_of
 
 
 def test_the_index_holds_every_word_and_the_end_of_each_document(spark):
@@ -56,3 +59,14 @@ def test_windows_of_a_few_common_words_match_brute_force(spark):
     benchmark = frame(spark, BENCHMARK, list(enumerate(map(" ".join, items))))
     result = find_contamination(corpus(spark, [*map(" ".join, texts)]), benchmark, window=5)
     assert rows(result, "doc_id", "n_hit", "item_ids") == expected
+
+
+def test_common_postings_are_not_shuffled_when_the_windows_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda table: table)
+    monkeypatch.setattr(decontamination, "prefilter", partial(decontamination.prefilter, max_bytes=0))
+    index = build_index(corpus(spark, ["the rare word", *["the " * 1000] * 100]))
+    windows = decontamination.benchmark_windows(frame(spark, BENCHMARK, [(1, "the rare word")]))
+    found = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, lambda: found.extend(values(decontamination.match_windows(index, windows), "doc_id")))
+    assert found == [0] and work.shuffled_rows < 10_000
