@@ -15,8 +15,9 @@ from matchlake.storage.scratch import materialize
 
 # A user with more friends than this is a hub, whose friends are ranked rather than paired with each other.
 HUB_DEGREE = 100
-# A user with more hubs than this has too many subsets of them, and is paired with their friends after all.
-HUBS_PER_USER = 8
+# A user with more hubs than this has too many subsets of them, and is paired with their friends after all. So is one
+# whose hubs have fewer friends than subsets. Up to this limit, a user's cost so cannot grow with the platform.
+HUBS_PER_USER = 20
 
 
 def circles(friendships: DataFrame, users: DataFrame) -> DataFrame:
@@ -51,8 +52,9 @@ def suggest_friends(
     if hubs.isEmpty():
         scored = strangers(through(edges))
     else:
-        to_hubs = materialize(lookup(edges, hubs, "friend", "left_semi"))
-        busy = to_hubs.groupBy("user").count().where(F.col("count") > hubs_per_user)
+        to_hubs = materialize(lookup(edges, hubs, "friend", "inner"))
+        too_many = F.expr(f"count(*) > least({hubs_per_user}, log2(sum(degree))) AS too_many")
+        busy = to_hubs.groupBy("user").agg(too_many).where("too_many")
         many, few = (lookup(to_hubs, busy, "user", how) for how in ("left_semi", "left_anti"))
         ordinary = through(edges.join(to_hubs, ["user", "friend"], "left_anti"))
         paired = both_directions(through(many).select("user", "candidate"))
@@ -68,7 +70,7 @@ def best_through_hubs(to_hubs: DataFrame, known: DataFrame, count: int) -> DataF
 
     Each user is listed under every subset of their hubs, in the order of ids. Nobody ahead of a candidate in the
     list of exactly the hubs in common shares fewer. So only the head of each list matters: as many as are wanted,
-    plus as many as the user knows already.
+    plus as many as the user knows already. And once one list is that long, those of fewer hubs do not matter at all.
     """
     listed = (
         to_hubs.groupBy("user")
@@ -82,7 +84,10 @@ def best_through_hubs(to_hubs: DataFrame, known: DataFrame, count: int) -> DataF
     # Pages that double in length let a user fetch the head of a list with a few equality keys.
     depths = known.groupBy("user").agg((F.count("*") + count + 1).alias("depth"))
     pages = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth"))))
-    readers = listed.join(depths, "user").select("user", "shared", "depth", pages.alias("page"))
+    lengths = listed.groupBy("shared").count().where("count > 1")
+    options = materialize(lookup(listed, lengths, "shared", "inner").join(depths, "user"))
+    bars = options.groupBy("user").agg(F.expr("max(if(count >= depth, size(shared), 0)) AS enough"))
+    readers = options.join(bars, "user").where("size(shared) >= enough").withColumn("page", pages)
     heads = lookup(readers, ranked.withColumn("page", F.length(F.bin("rank"))), ["shared", "page"], "inner")
     return heads.where("rank <= depth").select("user", "candidate")
 

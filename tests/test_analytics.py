@@ -12,7 +12,7 @@ from matchlake.analytics.engagement import ROLES, dominant_users
 from matchlake.quality import queries as quality
 from matchlake.quality.accounts import sample_per_gender
 from matchlake.sql_files import read_sql
-from tests.support import assert_same, frame, rows, run_sql, user, values
+from tests.support import assert_same, frame, rows, run_sql, user, values, work_of
 
 
 @pytest.fixture(params=["medium", "odd", "empty"])
@@ -98,6 +98,31 @@ def test_candidates_through_hubs_grow_in_proportion_to_the_friendships(spark):
     assert candidates(8_000) < 2.5 * candidates(4_000)
 
 
+def test_users_with_many_hubs_are_not_paired_with_all_their_friends(spark):
+    def shuffled(people):
+        chance = random.Random(people)
+        links = [(hub, 20 + person, "accepted") for person in range(people) for hub in chance.sample(range(20), 9)]
+        return work_of(spark, lambda: friends.suggest_friends(frame(spark, "freundschaften", links)).count())
+
+    assert shuffled(1000).shuffled_rows < 2.5 * shuffled(500).shuffled_rows
+
+
+def test_a_profile_page_worked_out_by_hand(spark, make_data):
+    data = make_data(
+        nutzer=[user(1, vorname="Kim", ort="Graz"), user(2), user(10)],
+        hobby=[(1, "Yoga"), (2, "Angeln"), (3, "Ärzte"), (4, "Zoo")],
+        nutzer_hobby=[(1, 3), (1, 1), (1, 1), (1, 2), (1, 99)],
+        nutzer_hobby_praeferenz=[(1, 1, 50), (1, 2, 50), (1, 3, 100), (1, 4, 101), (2, 1, -1), (2, 4, -9), (2, 2, 0)],
+        stored_pictures=[(3, None, True, None, 1), (4, None, None, "", 1), *((n, b"", True, None, 1) for n in (9, 10))],
+        stored_friendships=[(1, 10, "accepted"), (2, 1, "accepted"), (1, 2, "accepted"), (1, 1, "accepted"), (2, 10)],
+    )
+    assert rows(queries.build_profile_pages(spark, data.root)) == [
+        (1, "Kim", "Graz", 9, "4|10", "2|10", "Angeln|Yoga|Ärzte", "Ärzte|Angeln|Yoga", None),
+        (2, None, None, None, None, "1", None, None, "Zoo|Yoga"),
+        (10, None, None, None, None, "1", None, None, None),
+    ]
+
+
 def test_candidates_among_large_hobby_sets_are_a_fixed_number_per_set(spark):
     def candidates(count):
         chance = random.Random(count)
