@@ -1,5 +1,8 @@
 """Boilerplate is found by its spread over sites."""
 
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from matchlake.llm.lines import Spread, boilerplate_lines, remove_boilerplate, strip_boilerplate
@@ -56,3 +59,22 @@ def test_rough_sketches_still_decide_exactly_at_the_threshold(spark):
     assert [line for line, _, _ in found] == list(range(300, 900))
     assert all(sites == line for line, sites, exact in found if exact)
     assert any(sites != line for line, sites, exact in found if not exact)
+
+
+def test_random_pages_lose_the_same_lines_as_with_plain_sets(spark):
+    draw, sites = random.Random(1), defaultdict(set)
+
+    def line():
+        return draw.choice(["", " ", "\t"]) + draw.choice(["", *[f"line {int(draw.paretovariate(0.4))}"] * 9])
+
+    pages = [(n, [line() for _ in range(draw.randrange(1, 12))], draw.choice([None, *range(300)])) for n in range(1500)]
+    for _, lines, site in pages:
+        for text in lines:
+            sites[text.strip()] |= {site} - {None}
+    expected = []
+    for number, lines, _ in pages:
+        kept = [text for text in lines if not text.strip() or len(sites[text.strip()]) < 40]
+        expected.append((number, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    content = [(number, "\n".join(lines), site) for number, lines, site in pages]
+    documents = frame(spark, "doc_id long, text string, site int", content)
+    assert rows(remove_boilerplate(documents, Spread("site", 40, sketch_bits=6))) == expected
