@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.model import Tables, referrers
 from matchlake.operators.frames import union_all
+from matchlake.operators.joins import Size, broadcast_if_small, prefilter, size_measures
 from matchlake.storage.scratch import materialize
 from matchlake.storage.tally import Tally
 
 
+class Assignment(NamedTuple):
+    """Materialized rows of (key, id, is_new), marked for broadcast if they are few, and how many are known and new."""
+
+    ids: DataFrame
+    known: int
+    new: int
+
+    def prefilter(self, column: str) -> Callable[[DataFrame], DataFrame]:
+        """A step that drops the stored rows whose ``column`` cannot hold the id of a known key."""
+        if not self.known:
+            return lambda stored: stored.where("false")
+        ids = self.ids.where("NOT is_new").select(F.col("id").alias(column))
+        return prefilter(ids, size=Size.of_numbers(ids, self.known))
+
+
 def highest_id(tables: Tables, name: str) -> int:
     """The highest id that a table holds or that any table refers to, and at least 0.
 
@@ -45,12 +62,16 @@ def number_rows(
     return placed.withColumn(name, F.col("_place") + shift).drop(*places)
 
 
-def assign_ids(mentions: DataFrame, directory: DataFrame, after: int) -> DataFrame:
-    """(key, id, is_new) for each distinct non-null value of the one-column frame ``mentions``, materialized.
+def assign_ids(mentions: DataFrame, directory: DataFrame, after: int) -> Assignment:
+    """Give an id to each distinct non-null value of the one-column frame ``mentions``.
 
     A value keeps the id that the two-column ``directory`` has for it. The others are numbered from
     ``after + 1`` in their sort order, so the same input always gives the same ids. Only these are sorted.
     """
-    keys = materialize(mentions.toDF("key").dropna().distinct().join(directory.toDF("key", "id"), "key", "left"))
-    keys = keys.withColumn("is_new", F.isnull("id"))
-    return keys.where("NOT is_new").unionByName(number_rows(keys.where("is_new"), ["key"], after=after))
+    keys = mentions.toDF("key").dropna().distinct().join(directory.toDF("key", "id"), "key", "left")
+    tally = Tally(known=F.count("id"), **size_measures(keys))
+    keys = materialize(keys, tally).withColumn("is_new", F.isnull("id"))
+    known, size = tally.figures["known"], Size(tally.figures["rows"], tally.figures["bytes"])
+    if known < size.rows:
+        keys = keys.where("NOT is_new").unionByName(number_rows(keys.where("is_new"), ["key"], after=after))
+    return Assignment(broadcast_if_small(keys, size=size), known, size.rows - known)

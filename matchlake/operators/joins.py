@@ -83,7 +83,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, s
 
 def measured(rows: DataFrame) -> tuple[DataFrame, Size]:
     """The materialized rows, and their size as taken while they were written."""
-    tally = Tally(**_measures(rows))
+    tally = Tally(**size_measures(rows))
     return materialize(rows, tally), Size(**tally.figures)
 
 
@@ -115,15 +115,16 @@ def matching(stored: DataFrame, keys: DataFrame, size: Size, max_bytes: int = MA
     return lookup(prefilter(keys, max_bytes, size)(stored), keys, keys.columns, "left_semi")
 
 
-def _size_of(table: DataFrame) -> Size:
-    return Size(*table.agg(*_measures(table).values()).first())
-
-
-def _measures(table: DataFrame) -> dict[str, Column]:
+def size_measures(table: DataFrame) -> dict[str, Column]:
+    """The aggregates that give the fields of a frame's ``Size``."""
     texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{_fixed_bytes(table)}L", *texts])
     return {"rows": F.count("*"), "bytes": F.expr(f"coalesce(sum({row_bytes}), 0)")}
 
 
+def _size_of(table: DataFrame) -> Size:
+    return Size(*table.agg(*size_measures(table).values()).first())
+
+
 def _fixed_bytes(table: DataFrame) -> int:
     return 8 * (len(table.columns) + 1)

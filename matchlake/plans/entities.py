@@ -11,37 +11,38 @@ from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
 from matchlake.model import USERS, Table
-from matchlake.operators.frames import union_all
-from matchlake.operators.ids import assign_ids
-from matchlake.operators.joins import broadcast_if_small, lookup, prefilter
+from matchlake.operators.ids import Assignment, assign_ids
+from matchlake.operators.joins import lookup
 from matchlake.operators.keys import label_directory, user_directory
 from matchlake.operators.merge import last_value, not_stored, overlay, with_defaults
 from matchlake.storage import buckets
 from matchlake.storage.store import Draft
 
+Narrowing = Callable[[DataFrame], DataFrame]
 
-def register(draft: Draft, mentions: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """Find or give out the id of each mentioned e-mail, gender label and hobby name, as (key, id, is_new).
+
+def register(draft: Draft, mentions: Mapping[Table, DataFrame]) -> dict[Table, Assignment]:
+    """Find or give out the id of each mentioned e-mail, gender label and hobby name.
 
     Unseen labels are added to their lookup table. Users are created later, by ``merge_users``.
     """
 
-    def ids_of(table: Table) -> DataFrame:
-        stored, after = draft[table.name], draft.last_id(table.name)
-        if table is USERS:
-            return assign_ids(mentions[table], user_directory(stored, among=mentions[table]), after)
-        return broadcast_if_small(assign_ids(mentions[table], label_directory(stored), after))
+    def ids_of(table: Table) -> Assignment:
+        stored = draft[table.name]
+        find = partial(user_directory, among=mentions[table]) if table is USERS else label_directory
+        directory, after = run_together(draft.spark, [partial(find, stored), partial(draft.last_id, table.name)])
+        return assign_ids(mentions[table], directory, after)
 
     ids = dict(zip(mentions, run_together(draft.spark, [partial(ids_of, table) for table in mentions]), strict=True))
     for table, assigned in ids.items():
-        if table is not USERS:
-            draft.append(table.name, assigned.where("is_new").select("id", "key").toDF(*table.columns))
+        if table is not USERS and (assigned.new or table.name not in draft):
+            draft.append(table.name, assigned.ids.where("is_new").select("id", "key").toDF(*table.columns))
     return ids
 
 
-def with_id(rows: DataFrame, ids: DataFrame, key_column: str, id_column: str) -> DataFrame:
+def with_id(rows: DataFrame, assigned: Assignment, key_column: str, id_column: str) -> DataFrame:
     """Add the id that ``register`` gave to the value of ``key_column``."""
-    return lookup(rows, ids.select("key", F.col("id").alias(id_column)), {key_column: "key"})
+    return lookup(rows, assigned.ids.select("key", F.col("id").alias(id_column)), {key_column: "key"})
 
 
 def latest_per_email(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,47 +50,41 @@ def latest_per_email(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.groupBy("email").agg(*(last_value(column, F.col("seq")) for column in columns))
 
 
-def merge_users(draft: Draft, updates: DataFrame, user_ids: DataFrame, load_time: datetime) -> None:
+def merge_users(draft: Draft, updates: DataFrame, users: Assignment, load_time: datetime) -> None:
     """Create the new users among ``updates``, and write the non-null values of the others over the stored ones.
 
     A stored user's id, e-mail and audit times never change.
     """
     columns = [column for column in updates.columns if column != "email"]
-    identified = updates.join(user_ids.withColumnRenamed("key", "email"), "email")
-    bucket_users(draft, arriving=user_ids.where("is_new"))
-    update_users(draft, identified.where("NOT is_new"), columns, user_ids.where("NOT is_new"))
-    draft.append(USERS.name, with_defaults(identified.where("is_new"), USERS, load_time))
+    identified = updates.join(users.ids.withColumnRenamed("key", "email"), "email")
+    bucket_users(draft, arriving=users.new)
+    if users.known:
+        update_users(draft, identified.where("NOT is_new"), columns, users.prefilter("id"))
+    if users.new:
+        draft.append(USERS.name, with_defaults(identified.where("is_new"), USERS, load_time))
 
 
-def bucket_users(draft: Draft, arriving: DataFrame | None = None) -> None:
-    """Deal the users into buckets by id, with room for the ``arriving`` ones, unless they lie in buckets already."""
+def bucket_users(draft: Draft, arriving: int = 0) -> None:
+    """Deal the users into buckets by id, with room for so many ``arriving`` ones, unless they lie in buckets."""
     if not draft.is_bucketed(USERS.name):
-        ids = [rows.select("id") for rows in (draft[USERS.name], arriving) if rows is not None]
-        draft.bucket(USERS.name, buckets.count_for(union_all(ids).count()))
+        draft.bucket(USERS.name, buckets.count_for(draft[USERS.name].count() + arriving))
 
 
-def update_users(draft: Draft, updates: DataFrame, columns: Sequence[str], ids: DataFrame) -> None:
-    """Write the non-null ``columns`` of ``updates`` over the stored users. ``ids`` is a stored frame with their ids.
+def update_users(draft: Draft, updates: DataFrame, columns: Sequence[str], concerned: Narrowing) -> None:
+    """Write the non-null ``columns`` of ``updates`` over the stored users with their ids.
 
-    Only the files that hold one of these users are rewritten. If the table is bucketed, the updates go to the stored
-    rows, which pass from their old files to the new ones without a shuffle.
+    Only the files in which the filter ``concerned`` leaves a user are rewritten. If the table is bucketed, the updates
+    go to the stored rows, which pass from their old files to the new ones without a shuffle.
     """
-    stored = draft.take_out(USERS.name, lambda users: prefilter(ids.select("id"))(users))
+    stored = draft.take_out(USERS.name, concerned)
     if stored is not None:
         draft.append(USERS.name, overlay(stored, updates, columns))
 
 
-def add_links(
-    draft: Draft, table: Table, links: DataFrame, rivals: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
+def add_links(draft: Draft, table: Table, links: DataFrame, rivals: Narrowing | None = None) -> None:
     """Append those ``links``, one per primary key, that the table does not hold yet.
 
     ``rivals`` narrows the stored links down to those that may equal a new one, before they are shuffled.
     """
     stored = draft[table.name]
     draft.append(table.name, not_stored(links, rivals(stored) if rivals else stored, table.primary_key))
-
-
-def of_stored_users(user_ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A ``prefilter`` for the links of those registered users who are not new. Only they can have stored links."""
-    return prefilter(user_ids.where("NOT is_new").select(F.col("id").alias("nutzer_id")))

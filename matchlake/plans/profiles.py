@@ -12,7 +12,7 @@ from matchlake.functions.genders import GENDER_SYNONYMS, Synonyms
 from matchlake.model import GENDERS, HOBBIES, INTERESTS, MASTER_DATA, RATINGS, USERS, Tables
 from matchlake.operators.keys import user_directory, with_label
 from matchlake.operators.merge import first_per_key, stamped
-from matchlake.plans.entities import add_links, latest_per_email, merge_users, of_stored_users, register, with_id
+from matchlake.plans.entities import add_links, latest_per_email, merge_users, register, with_id
 from matchlake.plans.screening import SHEET_QUARANTINE, OnViolation, accepted, admit, admit_files, screen_sheet
 from matchlake.sources.exports import Source, read_profiles
 from matchlake.storage.store import Draft, Snapshot, Store
@@ -56,7 +56,7 @@ def load_profiles(
 
     profiles = with_id(latest_per_email(rows, PROFILE_FIELDS), ids[GENDERS], "geschlecht", "geschlecht_id")
     merge_users(draft, profiles.drop("geschlecht"), ids[USERS], load_time)
-    rivals = of_stored_users(ids[USERS])
+    rivals = ids[USERS].prefilter("nutzer_id")
     if options.interests:
         interests = rows.select("email", F.explode("interests").alias("label")).distinct()
         interests = with_id(interests, ids[USERS], "email", "nutzer_id")

@@ -69,11 +69,12 @@ def stage_corrections(draft: Draft, accepted: DataFrame) -> None:
             F.struct(*stamps).alias("requested"),
         )
     )
-    updates, ids = latest, latest.select("id")
+    ids = latest.select("id")
+    updates, concerned = latest, prefilter(ids, size=Size.of_numbers(ids, size.rows))
     if RECTIFICATION_LOG in draft:
-        logged = prefilter(ids, size=Size.of_numbers(ids, size.rows))(draft[RECTIFICATION_LOG]).groupBy("id")
+        logged = concerned(draft[RECTIFICATION_LOG]).groupBy("id")
         newest = [F.max(f"requested.{name}").alias(name) for name in CORRECTED_FIELDS]
         in_time = {name: F.expr(f"if(earlier.{name} > requested.{name}, NULL, {name})") for name in CORRECTED_FIELDS}
         updates = latest.join(logged.agg(F.struct(*newest).alias("earlier")), "id", "left").withColumns(in_time)
-    update_users(draft, updates, CORRECTED_FIELDS, ids)
+    update_users(draft, updates, CORRECTED_FIELDS, concerned)
     draft.report(RECTIFICATION_LOG, latest.select("id", "requests_applied", "requested"))

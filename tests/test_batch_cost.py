@@ -80,7 +80,7 @@ def test_bucketed_users_are_merged_without_an_exchange_on_their_side(spark, buck
         before, updates = bucketed.current(), frame(spark, "id long, ort string", [(n, town) for n in ids])
         draft = bucketed.begin()
         with settings(spark, NO_HELP_FROM_SPARK):
-            update_users(draft, updates, ["ort"], updates)
+            update_users(draft, updates, ["ort"], joins.prefilter(updates.select("id")))
             plan = final_plan(draft["nutzer"])
             assert work_of(spark, partial(draft.commit, "move")).shuffled_rows == len(ids)
         assert "Bucketed: true" in plan and len(re.findall("Exchange hashpartitioning", plan)) == 1

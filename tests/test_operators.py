@@ -30,7 +30,8 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
 def test_known_values_keep_their_id_and_new_ones_follow(spark):
     mentions = frame(spark, "label string", [("b",), ("z",), (None,), ("a",), ("z",)])
     assigned = ids.assign_ids(mentions, frame(spark, "label string, id bigint", [("b", 3), ("c", 4)]), after=9)
-    assert rows(assigned) == [("a", 10, True), ("b", 3, False), ("z", 11, True)]
+    assert rows(assigned.ids) == [("a", 10, True), ("b", 3, False), ("z", 11, True)]
+    assert (assigned.known, assigned.new) == (1, 2)
 
 
 def test_dangling_ids_are_never_given_out(make_data):
