@@ -59,7 +59,7 @@ def process_requests(
     """Apply one batch, and commit the ten tables together with the outcome of each request in ``REQUEST_LOG``.
 
     A request that the log holds already is passed over, so a repeated batch changes nothing. Only the files that hold
-    a corrected or erased user are rewritten. The exports to deliver are listed in ``EXPORTS_DUE``.
+    a corrected or erased user are rewritten. ``EXPORTS_DUE`` lists the exports to deliver, until their user is erased.
     """
     draft = target.begin()
     audit = stage_requests(draft, requests, now, picture_key)

@@ -11,9 +11,7 @@ from matchlake.model import MODEL, USERS
 from matchlake.operators.frames import empty_frame, union_all
 from matchlake.operators.joins import materialize_for_join
 from matchlake.privacy import suppression
-from matchlake.privacy.erasure import ERASURE_LOG
-from matchlake.privacy.traces import LOGS_BY_ID, TRACED, email_keys_in, holds_unreadable, with_traces
-from matchlake.storage.staging import superseded_paths
+from matchlake.privacy.traces import ERASURE_LOG, LOGS_BY_ID, TRACED, email_keys_in, holds_unreadable, with_traces
 from matchlake.storage.store import Snapshot, Store
 
 
@@ -24,10 +22,10 @@ def files_with_erased_people(target: Store) -> DataFrame:
     theirs, since it cannot be searched. So does any e-mail if there is no list, and any file of a dataset that no
     version describes.
     """
-    key, current = suppression.list_key(target.begin()), target.current()
+    key, current, paths = suppression.list_key(target.begin()), target.current(), target.superseded_folders()
     found = [empty_frame(target.spark, "dataset string, file string")]
     mentions = [empty_frame(target.spark, "dataset string, file string, email_key string")]
-    for store, paths in superseded_paths(target).items():
+    for store in (target, *target.staging_areas()):
         tables = store.current()
         erased = _erased_ids(tables)
         for name, own_paths in _by_dataset(store, paths).items():
@@ -52,7 +50,8 @@ def _erased_ids(tables: Snapshot) -> DataFrame:
 
 
 def _by_dataset(store: Store, paths: list[str]) -> dict[str, list[str]]:
-    grouped = defaultdict(list)
+    grouped, data = defaultdict(list), f"{store.root}/data/"
     for path in paths:
-        grouped[path.removeprefix(f"{store.root}/data/").partition("/")[0]].append(path)
+        if path.startswith(data):
+            grouped[path.removeprefix(data).partition("/")[0]].append(path)
     return grouped

@@ -2,6 +2,7 @@
 
     <root>/data/<dataset>/<version>-<attempt>/   Parquet files, written once and never changed
     <root>/versions/<version>.json               the folders that make up each dataset in that version
+    <root>/staging/<name>/                       working copies, which are stores themselves
 
 A job writes new folders and then one version file. Readers follow only version files, so they never see
 the output of a job that failed or is still running. Appending adds a folder and rewrites nothing.
@@ -35,6 +36,7 @@ Progress = Mapping[str, int | str]
 logger = logging.getLogger(__name__)
 
 _WRITE, _PART = "_write", "_part"
+_STAGING = "staging"
 
 
 @dataclass(frozen=True)
@@ -132,23 +134,26 @@ class Store:
             draft.replace(name, rows)
         return draft.commit(job)
 
-    def superseded_folders(self, *readers: Snapshot) -> list[str]:
-        """The data folders and files that only earlier versions or failed jobs used. Deleted rows live on in them.
+    def superseded_folders(self) -> list[str]:
+        """The folders and files, here and in the staging areas, that only earlier versions or failed jobs used.
 
-        ``readers`` are versions of other stores that may still point at files of this one.
+        Deleted rows live on in them. What a store has published from a staging area is in use, whichever is asked.
         """
-        current = self.current()
-        needed = {path for used in (current, *readers) for held in used.datasets.values() for path in held.folders}
-        written = [
-            f"{self.root}/data/{name}/{attempt}"
-            for name in files.list_names(self.spark, f"{self.root}/data")
-            for attempt in files.list_names(self.spark, f"{self.root}/data/{name}")
-            # A later version's folders may belong to a job that is still running.
-            if int(attempt.removeprefix(f"{_WRITE}=").partition("-")[0]) <= current.version
-        ]
-        partly_needed = {_folder_of(path) for path in needed}.intersection(written) - needed
-        parts = [file for folder in sorted(partly_needed) for file in self._files_below(folder)]
-        return [path for path in (*written, *parts) if path not in needed and path not in partly_needed]
+        above, _, name = self.root.rpartition(f"/{_STAGING}/")
+        target = Store(self.spark, above) if above and "/" not in name else self
+        in_use = [held for store in (target, *target.staging_areas()) for held in store.current().datasets.values()]
+        needed = {path for dataset in in_use for path in dataset.folders}
+        return [path for store in (self, *self.staging_areas()) for path in store._paths_beside(needed)]
+
+    def staging_area(self, name: str) -> Store:
+        """A working copy that belongs to this store."""
+        if not name or "/" in name:
+            raise ValueError(f"{name!r} cannot name a staging area")
+        return self.child(f"{_STAGING}/{name}")
+
+    def staging_areas(self) -> list[Store]:
+        """All such working copies."""
+        return [self.staging_area(name) for name in files.list_names(self.spark, f"{self.root}/{_STAGING}")]
 
     def child(self, name: str) -> Store:
         """A store in a subfolder, for work that the readers of this one should not see yet."""
@@ -178,6 +183,19 @@ class Store:
             raise ConcurrentCommit(f"version {snapshot.version} of {self.root} exists already") from error
         logger.info("%s committed version %d of %s", job, snapshot.version, self.root)
 
+    def _paths_beside(self, needed: set[str]) -> list[str]:
+        version = self.current().version
+        written = [
+            f"{self.root}/data/{name}/{attempt}"
+            for name in files.list_names(self.spark, f"{self.root}/data")
+            for attempt in files.list_names(self.spark, f"{self.root}/data/{name}")
+            # A later version's folders may belong to a job that is still running.
+            if int(attempt.removeprefix(f"{_WRITE}=").partition("-")[0]) <= version
+        ]
+        partly_needed = {_folder_of(path) for path in needed}.intersection(written) - needed
+        parts = [file for folder in sorted(partly_needed) for file in self._files_below(folder)]
+        return [path for path in (*written, *parts) if path not in needed and path not in partly_needed]
+
     def _files_below(self, folder: str) -> Iterator[str]:
         for name in files.list_names(self.spark, folder):
             if name.startswith(f"{_PART}="):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import KeyMismatch, RulesBroken
 from matchlake.plans import activity, friendships, pictures
-from matchlake.plans.migration import Sources, apply_loads, loads, migrate
+from matchlake.plans.migration import Sources, apply_loads, loads, migrate, staging_area
 from matchlake.plans.publishing import publish
 from matchlake.plans.screening import XML_QUARANTINE, OnViolation
 from matchlake.privacy import backup, rectification
@@ -20,7 +20,6 @@ from matchlake.privacy.erasure import erase_users
 from matchlake.privacy.expiry import files_with_erased_people
 from matchlake.privacy.suppression import SUPPRESSED, SUPPRESSION_LIST, keyed_hash
 from matchlake.sources.data_folder import DataFolder
-from matchlake.storage.staging import staging_area, superseded_paths
 from matchlake.storage.store import Store
 from matchlake.streaming import loads as streams
 from matchlake.streaming.batches import arriving
@@ -124,7 +123,9 @@ def test_every_old_file_with_an_erased_person_is_listed_and_no_current_one(reloa
     assert {"likes", "messages", "nutzer_hobby", activity.ORIGINS} <= dict(listed).keys()
     assert "hobby" not in dict(listed)
 
-    superseded = {local(path) for paths in superseded_paths(reloaded.target).values() for path in paths}
+    superseded = {*map(local, reloaded.target.superseded_folders())}
+    assert all({file, file.parent} & superseded for file in files)
+    assert {*map(local, staging_area(reloaded.target).superseded_folders())} <= superseded
     assert not {path for file in reloaded.files for path in (file, file.parent)} & (files | superseded)
 
 
