@@ -52,9 +52,12 @@ def utf8_of(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def map_text_blocks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], dict | Iterator[dict]],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply ``function``, which returns columns by name, to blocks of rows with about ``block_bytes`` of ``text``.
+    """Apply ``function``, which returns or yields columns by name, to blocks with about ``block_bytes`` of ``text``.
 
     The arrays made from a text are many times its size, so memory is bounded by bytes and not by rows.
     """
@@ -63,6 +66,7 @@ def map_text_blocks(
         for batch in batches:
             blocks = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // block_bytes
             for start, stop in pairwise(np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))):
-                yield pa.record_batch(function(batch.slice(start, stop - start)))
+                result = function(batch.slice(start, stop - start))
+                yield from map(pa.record_batch, [result] if isinstance(result, dict) else result)
 
     return rows.mapInArrow(apply, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -10,26 +11,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import map_text_blocks
+from matchlake.llm.arrays import map_text_blocks, utf8_of
 from matchlake.llm.corpus import finish_step, texts_of
 from matchlake.llm.tokenizer_files import load_tokenization
+from matchlake.llm.words import PIECE_BYTES, in_pieces
 from matchlake.operators.frames import union_all
 from matchlake.operators.joins import MAX_BROADCAST_BYTES, lookup
 
 _ENTRY_BYTES = 48
 
 
-def count_tokens(documents: DataFrame, tokenizer_file: str, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def count_tokens(
+    documents: DataFrame,
+    tokenizer_file: str,
+    broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) under the local ``tokenizer_file``: JSON, ``.tiktoken`` or a SentencePiece model.
 
     Nothing is truncated, padded or added. A special token written in a text counts as its library has it: as one
     token for a JSON file, and as ordinary text for the others. A null or empty text has no bytes and no tokens.
-    Rows without an id are left out, and rows that share one count once.
+    Rows without an id are left out, and rows that share one count once. A byte-level tokenizer reads a text
+    longer than ``piece_bytes`` in portions, with the same result.
 
     The piece counts of the most frequent pre-tokens, up to ``broadcast_bytes``, are broadcast. That keeps the hot
     keys out of the shuffle through which all other pre-tokens meet their counts.
     """
-    split, count_pieces = load_tokenization(tokenizer_file)
+    whole, count_pieces, border = load_tokenization(tokenizer_file)
+    split = partial(_pre_tokens, split=whole, border=border, piece_bytes=piece_bytes)
     texts = texts_of(documents)
 
     seen = map_text_blocks(texts, partial(_block_frequencies, split), "pre_token string, frequency long")
@@ -65,19 +74,26 @@ def _most_frequent(vocabulary: DataFrame, max_bytes: int) -> DataFrame:
     return banded.where(F.col("band").isin(fitting)).select("pre_token", "pieces")
 
 
-def _block_frequencies(split: Callable, block: pa.RecordBatch) -> dict:
-    _, tokens = split(block["text"])
-    return {"pre_token": tokens.dictionary.cast(pa.string()), "frequency": np.bincount(tokens.indices.to_numpy())}
+def _pre_tokens(texts: pa.Array, split: Callable, border: re.Pattern, piece_bytes: int) -> Iterator[tuple]:
+    """What ``split`` gives for the texts, in portions of about ``piece_bytes``."""
+    for owners, pieces in in_pieces(utf8_of(texts), None, piece_bytes, border):
+        piece, tokens = split(pa.array(pieces, pa.string()))
+        yield owners[piece], tokens
 
 
-def _document_frequencies(split: Callable, block: pa.RecordBatch) -> dict:
-    text, tokens = split(block["text"])
-    pairs, frequency = np.unique(text << 32 | tokens.indices.to_numpy(), return_counts=True)
-    return {
-        "doc_id": block["doc_id"].take(pairs >> 32),
-        "pre_token": tokens.dictionary.cast(pa.string()).take(pairs & 0xFFFFFFFF),
-        "frequency": frequency,
-    }
+def _block_frequencies(split: Callable, block: pa.RecordBatch) -> Iterator[dict]:
+    for _, tokens in split(block["text"]):
+        yield {"pre_token": tokens.dictionary.cast(pa.string()), "frequency": np.bincount(tokens.indices.to_numpy())}
+
+
+def _document_frequencies(split: Callable, block: pa.RecordBatch) -> Iterator[dict]:
+    for text, tokens in split(block["text"]):
+        pairs, frequency = np.unique(text << 32 | tokens.indices.to_numpy(), return_counts=True)
+        yield {
+            "doc_id": block["doc_id"].take(pairs >> 32),
+            "pre_token": tokens.dictionary.cast(pa.string()).take(pairs & 0xFFFFFFFF),
+            "frequency": frequency,
+        }
 
 
 def _with_pieces(count_pieces: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,13 +26,18 @@ _MARKED_WORD = re.compile("▁+[^▁]*")
 _INNER_MARK = re.compile("[^▁]▁")
 # No pre-token is empty, so this one can stand for any added token.
 _ADDED_TOKEN = ""
+_END_OF_WORD, _NOWHERE = re.compile(rb"(?<=[!-~])[ \n]"), re.compile(rb"\A(?!)")
 
 
 class Tokenization(NamedTuple):
-    """``split`` gives the number of each pre-token's text, and the pre-tokens. No piece crosses their borders."""
+    """``split`` gives the number of each pre-token's text, and the pre-tokens. No piece crosses their borders.
+
+    Where ``border`` matches the bytes of a text, it can be cut without changing its pre-tokens.
+    """
 
     split: Callable[[pa.Array], tuple[np.ndarray, pa.DictionaryArray]]
     count_pieces: Callable[[str], int]
+    border: re.Pattern = _NOWHERE
 
 
 def load_tokenization(file: str) -> Tokenization:
@@ -50,7 +55,9 @@ def load_tokenization(file: str) -> Tokenization:
 def _of_bytes(tokenizer: Tokenizer) -> Tokenization:
     """The most common rule, for which whole blocks of texts are cut at once."""
     splitter = PreTokenizer(tokenizer)
-    return Tokenization(splitter.split, lambda token: len(tokenizer.encode(token, add_special_tokens=False)))
+    added = (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())
+    border = _NOWHERE if any(map(_END_OF_WORD.search, added)) else _END_OF_WORD
+    return Tokenization(splitter.split, lambda token: len(tokenizer.encode(token, add_special_tokens=False)), border)
 
 
 def _of_ranks(file: Path) -> Tokenization:
@@ -59,7 +66,7 @@ def _of_ranks(file: Path) -> Tokenization:
     uncut = Encoding(file.stem, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
     cutter = Tokenizer(BPE())
     cutter.pre_tokenizer = ByteLevel(add_prefix_space=False)
-    return Tokenization(PreTokenizer(cutter).split, lambda token: len(uncut.encode_ordinary(token)))
+    return Tokenization(PreTokenizer(cutter).split, lambda token: len(uncut.encode_ordinary(token)), _END_OF_WORD)
 
 
 def _of_own_rules(tokenizer: Tokenizer) -> Tokenization:

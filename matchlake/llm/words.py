@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,10 @@ from xxhash import xxh64_intdigest
 from matchlake.llm.arrays import BLOCK_BYTES, bounds_of, expand
 
 HASH_SEED = 42
+PIECE_BYTES = BLOCK_BYTES * 5 // 4
 
 _SPACE = ord(" ")
+_BEFORE_SPACE = re.compile(b" ")
 _LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 # Byte translations that turn ASCII white space into spaces; the second also turns A-Z into a-z.
 AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -65,27 +69,56 @@ class Words:
         return np.diff(sums, prepend=np.uint64(0))
 
 
+class Part(NamedTuple):
+    """Pieces of consecutive texts. Per piece: its text, the number there of its first word, and its ``lead_in``.
+
+    A lead-in is the words that a piece repeats from the one before it.
+    """
+
+    texts: np.ndarray
+    first: np.ndarray
+    lead_in: np.ndarray
+    pieces: list[bytes]
+    words: Words
+
+
 def in_pieces(
-    texts: Sequence[bytes], translation: bytes, size: int = 2 * BLOCK_BYTES
+    texts: Sequence[bytes], translation: bytes | None, size: int = PIECE_BYTES, border: re.Pattern = _BEFORE_SPACE
 ) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """The translated texts in groups of about ``size`` bytes: each piece's place in ``texts``, and the pieces.
 
-    A text is cut only between words, so the arrays made from a group stay small however long one text is.
+    A text is cut where ``border`` matches, so the arrays made from a group stay small however long one text is.
     """
     owners, pieces, room = [], [], size
     for place, text in enumerate(texts):
-        text, start = text.translate(translation), 0
-        while start < len(text):
-            stop = text.find(b" ", start + room) + 1 or len(text)
-            owners.append(place)
-            pieces.append(text[start:stop])
-            room, start = room - (stop - start), stop
+        text, stop = text.translate(translation), None
+        while stop != len(text):
             if room <= 0:
                 yield np.array(owners, np.int64), pieces
                 owners, pieces, room = [], [], size
+            start = stop or 0
+            stop = cut.start() if (cut := border.search(text, start + room)) else len(text)
+            owners.append(place)
+            pieces.append(text[start:stop])
+            room -= stop - start
     yield np.array(owners, np.int64), pieces
 
 
+def in_parts(
+    texts: Sequence[bytes], overlap: int, size: int = PIECE_BYTES, translation: bytes = AS_WRITTEN
+) -> Iterator[Part]:
+    """The words of the texts ``in_pieces``. A piece that goes on with a text repeats up to ``overlap`` words."""
+    unfinished, tail, seen = -1, [], 0
+    for owners, pieces in in_pieces(texts, translation, size):
+        first, lead_in = np.zeros((2, len(owners)), np.int64)
+        if owners[0] == unfinished:
+            pieces[0], first[0], lead_in[0] = b" ".join([*tail, pieces[0]]), seen - len(tail), len(tail)
+        words = Words(pieces)
+        unfinished, seen = owners[-1], first[-1] + words.counts[-1]
+        tail = pieces[-1].rsplit(maxsplit=overlap)[-overlap:] if overlap else []
+        yield Part(owners, first, lead_in, pieces, words)
+
+
 def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more element, given by its own hash, has been appended to each."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)

@@ -16,6 +16,7 @@ from matchlake.llm.pre_tokens import CONTRACTIONS, PreTokenizer
 from matchlake.llm.queries import TOKENIZER_FILE, token_counts
 from matchlake.llm.token_counts import count_tokens
 from matchlake.llm.tokenizer_files import load_tokenization
+from matchlake.llm.words import in_pieces
 from tests.llm.support import write_corpus
 from tests.support import rows
 
@@ -30,6 +31,11 @@ def tokenizer(tokenizer_dir):
     return Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
 
 
+@pytest.fixture(scope="module")
+def border(tokenizer_dir):
+    return load_tokenization(str(tokenizer_dir / TOKENIZER_FILE)).border
+
+
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"])
 def other_kind(request, tokenizer_dir):
     """A file that is no byte-level JSON, its two steps, and its library's count of a whole text."""
@@ -56,6 +62,14 @@ def test_pre_tokens_are_those_of_the_tokenizer(tokenizer, parted):
     assert list(zip(numbers.tolist(), tokens.to_pylist())) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TEXTS | st.just("<|endoftext|>"), max_size=6).map("".join), st.integers(1, 9))
+def test_the_portions_of_a_long_text_have_the_tokens_of_the_whole(tokenizer, border, text, size):
+    portions = [piece.decode() for _, pieces in in_pieces([text.encode()], None, size, border) for piece in pieces]
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    assert [token for portion in portions for token in encode(portion).ids] == encode(text).ids
+
+
 @pytest.mark.parametrize("folder, broadcast_bytes", [("small", 20_000), ("odd", 0), ("odd", 10**7)])
 def test_counts_do_not_depend_on_what_is_broadcast(spark, corpora, tokenizer, tokenizer_dir, folder, broadcast_bytes):
     documents = read_table(spark, corpora[folder], "documents")
@@ -63,13 +77,13 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, corpora, tokenizer, to
         (doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False)))
         for doc_id, text in rows(documents, "doc_id", "text")
     ]
-    assert rows(count_tokens(documents, str(tokenizer_dir / TOKENIZER_FILE), broadcast_bytes)) == expected
+    assert rows(count_tokens(documents, str(tokenizer_dir / TOKENIZER_FILE), broadcast_bytes, 5000)) == expected
 
 
 @settings(deadline=None, max_examples=600)
 @given(st.lists(TEXTS | st.sampled_from(["<|endoftext|>", "<s>", "▁", " " * 17]), max_size=5).map("".join))
 def test_the_pieces_of_other_kinds_add_up_to_those_of_the_text(other_kind, text):
-    _, (split, count_pieces), count_whole = other_kind
+    _, (split, count_pieces, _), count_whole = other_kind
     assert sum(map(count_pieces, split(pa.array([text]))[1].to_pylist())) == count_whole(text)
 
 
