@@ -9,7 +9,9 @@ route; the index compares the words themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import bounds_of, expand, lists_of, map_text_blocks, utf8_of
-from matchlake.llm.corpus import finish_step, shard_count, texts_of
+from matchlake.llm.corpus import dealt_evenly, finish_step, shard_count, texts_of
 from matchlake.llm.fm_index import FMIndex
-from matchlake.llm.words import Words, chain
+from matchlake.llm.words import PIECE_BYTES, Part, Words, chain, in_parts
 from matchlake.operators.frames import empty_frame, union_all
 from matchlake.operators.joins import lookup
 
@@ -28,11 +30,15 @@ ANCHOR_WORDS = 8
 PASSAGES_PER_SHARD = 16_384
 
 _LANES_PER_SHARD = 8
+_SHARDS_PER_TASK = 8
 _INTERVALS = "doc_id long, start int, stop int"
 
 
 def remove_repeats(
-    documents: DataFrame, window: int = WINDOW_WORDS, passages_per_shard: int = PASSAGES_PER_SHARD
+    documents: DataFrame,
+    window: int = WINDOW_WORDS,
+    passages_per_shard: int = PASSAGES_PER_SHARD,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Remove each word that lies in a run of ``window`` words which also starts earlier in the corpus.
 
@@ -40,34 +46,42 @@ def remove_repeats(
     judged on the input and compared as written. Returns per document ``doc_id``, ``n_words``, ``n_removed``,
     ``removed`` (the maximal spans of words, from 0 and without ``stop``) and ``text``, the other words joined by
     spaces. A null or empty text has no words, and a shorter text than ``window`` loses none. Rows without an id
-    are left out, and rows that share one count once, so they do not repeat each other.
+    are left out, and rows that share one count once, so they do not repeat each other. A text longer than
+    ``piece_bytes`` is read in overlapping pieces, with the same result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = texts_of(documents)
-    intervals = repeated_intervals(texts, window, passages_per_shard)
+    intervals = repeated_intervals(texts, window, passages_per_shard, piece_bytes)
     listed = intervals.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<start:int,stop:int>>, text string"
-    return map_text_blocks(texts.join(listed, "doc_id", "left"), _cut_out, schema)
+    return map_text_blocks(texts.join(listed, "doc_id", "left"), partial(_cut_out, piece_bytes=piece_bytes), schema)
 
 
-def repeated_intervals(texts: DataFrame, window: int, passages_per_shard: int) -> DataFrame:
+def repeated_intervals(texts: DataFrame, window: int, passages_per_shard: int, piece_bytes: int) -> DataFrame:
     """(doc_id, start, stop) for intervals of words, possibly overlapping, that consist of repeated windows.
 
     A frequent anchor is dealt out to several shards. The windows that come first in one of them are searched again,
     now each as its own anchor. Every such pass divides the copies of a window by thousands.
     """
+
+    def by_part(function: Callable[[pa.RecordBatch, Part], dict], overlap: int) -> Callable:
+        return lambda rows: (function(rows, part) for part in in_parts(utf8_of(rows["text"]), overlap, piece_bytes))
+
     lane_size = max(passages_per_shard // _LANES_PER_SHARD, 2)
-    anchored = map_text_blocks(texts, partial(_anchor, window=window), f"{_INTERVALS}, anchor long, uses int")
+    cut = by_part(partial(_anchor, window=window), window - 1)
+    anchored = map_text_blocks(texts, cut, f"{_INTERVALS}, anchor long, uses int")
     routed = finish_step(_route(finish_step(anchored), lane_size))
     listed = routed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "lane", "split")).alias("spans"))
     schema = "doc_id long, start int, lane long, split boolean, text string"
-    passages = map_text_blocks(texts.join(listed, "doc_id"), _quote, schema)
+    # No passage is as long as two windows, so the piece in which one ends holds all of it.
+    passages = map_text_blocks(texts.join(listed, "doc_id"), by_part(_quote, 2 * window), schema)
 
     found = [empty_frame(texts.sparkSession, _INTERVALS)]
     while count := routed.count():
-        shard = F.pmod("lane", F.lit(shard_count(texts.sparkSession, count, passages_per_shard)))
-        shards = passages.withColumn("shard", shard).drop("lane").groupBy("shard")
+        needed = shard_count(texts.sparkSession, count, passages_per_shard)
+        placed = passages.withColumn("shard", F.pmod("lane", F.lit(needed)).cast("int")).drop("lane")
+        shards = dealt_evenly(placed, "shard", needed, _SHARDS_PER_TASK)
         searched = finish_step(shards.applyInArrow(lambda rows: _search(rows, window), f"{_INTERVALS}, text string"))
         found.append(searched.where("text IS NULL").drop("text"))
         undecided = searched.where("text IS NOT NULL").selectExpr("*", "xxhash64(text) AS anchor", "1 AS uses")
@@ -84,9 +98,9 @@ def _route(passages: DataFrame, lane_size: int) -> DataFrame:
     return routed.withColumns({"lane": lane, "split": lanes > 1}).drop("anchor", "uses", "count")
 
 
-def _anchor(block: pa.RecordBatch, window: int) -> dict:
+def _anchor(block: pa.RecordBatch, part: Part, window: int) -> dict:
     """Cut texts into passages, with each window in exactly one, and count the ``uses`` of its anchor in each."""
-    words = Words(utf8_of(block["text"]))
+    words = part.words
     runs = hashes = words.hashes()
     run_words = min(ANCHOR_WORDS, window)
     for shift in range(1, run_words):
@@ -104,22 +118,23 @@ def _anchor(block: pa.RecordBatch, window: int) -> dict:
     windows = np.diff(firsts, append=len(start))
     passage, step = expand(windows + runs_per_window - 1)
     uses = np.bincount(passage[runs[places[firsts][passage] + step] == anchors[firsts][passage]])
+    starts = part.first[text[firsts]] + start[firsts]
     return {
-        **_intervals(block["doc_id"].take(text[firsts]), start[firsts], start[firsts] + windows + window - 1),
+        **_intervals(block["doc_id"].take(part.texts[text[firsts]]), starts, starts + windows + window - 1),
         "anchor": anchors[firsts].view(np.int64),
         "uses": uses.astype(np.int32),
     }
 
 
-def _quote(block: pa.RecordBatch) -> dict:
-    """One row per listed span of each text, with the words of that span."""
-    words = Words(utf8_of(block["text"]))
-    text, starts, stops = _listed_spans(block, words)
-    spans = block["spans"].flatten()
+def _quote(block: pa.RecordBatch, part: Part) -> dict:
+    """One row per listed span that ends in the part, with the words of that span."""
+    spans, piece, starts, stops = _listed_spans(block, part)
+    end = spans.field("stop").to_numpy() - part.first[piece]
+    own = (part.lead_in[piece] < end) & (end <= part.words.counts[piece])
     return {
-        "doc_id": block["doc_id"].take(text),
-        **{name: spans.field(name) for name in ("start", "lane", "split")},
-        "text": pa.array(words.phrases(starts, stops), pa.string()),
+        "doc_id": block["doc_id"].take(part.texts[piece[own]]),
+        **{name: spans.field(name).filter(own) for name in ("start", "lane", "split")},
+        "text": pa.array(part.words.phrases(starts[own], stops[own]), pa.string()),
     }
 
 
@@ -160,33 +175,41 @@ def _first_starts(passages: Words, copies: np.ndarray, window: int) -> np.ndarra
     return found
 
 
-def _cut_out(block: pa.RecordBatch) -> dict:
+def _cut_out(block: pa.RecordBatch, piece_bytes: int) -> dict:
     """Remove the listed spans from their texts."""
-    words = Words(utf8_of(block["text"]))
-    text, place = expand(words.counts)
-    _, starts, stops = _listed_spans(block, words)
-    edges = np.bincount(starts, minlength=len(text) + 1) - np.bincount(stops, minlength=len(text) + 1)
-    removed = np.cumsum(edges[:-1]) > 0
-
-    starts, stops = _runs(removed, place == 0)
-    spans = [place[starts].astype(np.int32), (place[stops - 1] + 1).astype(np.int32)]
-    word_bytes = np.diff(words.offsets)
-    kept = words.data[np.repeat(~removed, word_bytes)].tobytes()
-    cuts = bounds_of(word_bytes * ~removed)[words.bounds]
+    counts, flags, kept = np.zeros(len(block), np.int64), [], [[] for _ in range(len(block))]
+    for part in in_parts(utf8_of(block["text"]), 0, piece_bytes):
+        words, (*_, starts, stops) = part.words, _listed_spans(block, part)
+        edges = np.bincount(starts, minlength=len(words.offsets)) - np.bincount(stops, minlength=len(words.offsets))
+        removed, word_bytes = np.cumsum(edges[:-1]) > 0, np.diff(words.offsets)
+        data = words.data[np.repeat(~removed, word_bytes)].tobytes()
+        for text, (start, stop) in zip(part.texts, pairwise(bounds_of(word_bytes * ~removed)[words.bounds])):
+            kept[text].append(data[start:stop])
+        counts[part.texts] += words.counts
+        flags.append(removed)
+
+    removed, bounds = np.concatenate(flags), bounds_of(counts)
+    first_words = np.zeros(len(removed) + 1, bool)
+    first_words[bounds] = True
+    starts, stops = _runs(removed, first_words[:-1])
+    text = bounds.searchsorted(starts, "right") - 1
+    spans = [(ends - bounds[text]).astype(np.int32) for ends in (starts, stops)]
     return {
         "doc_id": block["doc_id"],
-        "n_words": words.counts,
-        "n_removed": np.diff(bounds_of(removed)[words.bounds]),
-        "removed": lists_of(pa.StructArray.from_arrays(spans, ["start", "stop"]), starts.searchsorted(words.bounds)),
-        "text": pa.array([kept[start:stop][:-1] for start, stop in zip(cuts, cuts[1:])], pa.string()),
+        "n_words": counts,
+        "n_removed": np.bincount(text, stops - starts, len(block)).astype(np.int64),
+        "removed": lists_of(pa.StructArray.from_arrays(spans, ["start", "stop"]), starts.searchsorted(bounds)),
+        "text": pa.array([b"".join(pieces)[:-1] for pieces in kept], pa.string()),
     }
 
 
-def _listed_spans(block: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of a block's ``spans``, its text, and its start and stop among the words of the block."""
-    text = expand(block["spans"].value_lengths().fill_null(0).to_numpy())[0]
-    spans = block["spans"].flatten()
-    return text, *(words.bounds[text] + spans.field(name).to_numpy() for name in ("start", "stop"))
+def _listed_spans(block: pa.RecordBatch, part: Part) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``spans`` of a part's texts, and for each its piece and the range of the part's words that it covers."""
+    listed = block["spans"].slice(part.texts[0], len(part.texts))
+    piece, spans = expand(listed.value_lengths().fill_null(0).to_numpy())[0], listed.flatten()
+    ends = (spans.field(name).to_numpy() - part.first[piece] for name in ("start", "stop"))
+    starts, stops = (part.words.bounds[piece] + end.clip(0, part.words.counts[piece]) for end in ends)
+    return spans, piece, starts, stops
 
 
 def _runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

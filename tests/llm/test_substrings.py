@@ -74,11 +74,16 @@ def test_the_first_occurrence_stays_and_nineteen_words_are_no_repeat(spark):
     ]
 
 
-@pytest.mark.parametrize("window, passages_per_shard", [(20, 16_384), (20, 96), (3, 400)])
-def test_copies_and_common_passages_match_brute_force_however_they_are_sharded(spark, window, passages_per_shard):
+@pytest.mark.parametrize("window, sizes", [(20, [16_384]), (20, [96]), (3, [400]), (20, [16_384, 50])])
+def test_copies_and_common_passages_match_brute_force_however_they_are_sharded_and_cut(spark, window, sizes):
     draw = random.Random(1)
     parts = [prose(seed, draw.randrange(1, 40), vocabulary=30) for seed in range(12)]
     texts = [" ".join([*draw.choices(parts, k=4), parts[0], prose(n, 5)]) for n in range(150)]
     texts += [texts[0]] * 60 + ["a " * 500, "a b " * 21, "a " * 20, "once " * 21, None, ""]
-    result = remove_repeats(corpus(spark, texts), window, passages_per_shard)
+    result = remove_repeats(corpus(spark, texts), window, *sizes)
     assert rows(result, "doc_id", "n_words", "n_removed", "text") == brute_force(texts, window)
+
+
+def test_a_repeat_across_many_pieces_of_one_text_is_one_span(spark):
+    result = remove_repeats(corpus(spark, ["", f"{prose(1, 900)} and {prose(1, 700)} end", None]), piece_bytes=300)
+    assert rows(result.where("n_removed > 0"), "doc_id", "removed") == [(1, [{"start": 901, "stop": 1601}])]
