@@ -8,6 +8,7 @@ A frequent n-gram so costs its shard one entry per block. N-grams are told apart
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import bounds_of, expand, flatten, lists_of, map_text_blocks, utf8_of
 from matchlake.llm.automaton import BackoffAutomaton, NGrams
-from matchlake.llm.corpus import finish_step, shard_count, texts_of
-from matchlake.llm.words import LOWER_CASE, Words, chain
+from matchlake.llm.corpus import dealt_evenly, finish_step, shard_count, texts_of
+from matchlake.llm.words import LOWER_CASE, Words, chain, in_parts
 from matchlake.operators.frames import union_all
+from matchlake.operators.ids import number_rows
+from matchlake.operators.joins import broadcast_if_small
 
 ORDER = 3
 PRIOR = 1000.0
@@ -30,11 +33,14 @@ BLOCK_BYTES = 2 * 1024 * 1024
 NGRAMS_PER_SHARD = 1_000_000
 
 _ADDED_COUNT = 0.5
+_GROUPS_PER_TASK = 4
 # The hash of the token that ends each text.
 _END = np.iinfo(np.uint64).max
-_SCORES = (
-    "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-)
+_BLOCK = """
+    doc_ids array<long>, trained array<boolean>, starts array<long>, stops array<long>,
+    texts binary, tokens long, train_tokens long
+"""
+_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_documents(
@@ -53,22 +59,31 @@ def score_documents(
     next shorter one once it has been seen ``prior`` times.
 
     A null or empty text has only the end token. Without training documents every score is 0. Rows without an id
-    are left out, and rows that share one count once.
+    are left out, and rows that share one count once. A very long text is spread over blocks, with the same result.
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")
     texts = texts_of(documents, F.coalesce(train_on, F.lit(False)).alias("trained"))
-    schema = "doc_ids array<long>, trained array<boolean>, texts binary, tokens long, train_tokens long"
-    packed = map_text_blocks(texts, _pack, schema, block_bytes)
-    blocks = finish_step(packed.withColumn("block", F.monotonically_increasing_id()))
-    tokens, train_tokens = blocks.selectExpr("zeroifnull(sum(tokens))", "zeroifnull(sum(train_tokens))").first()
+    packed = map_text_blocks(texts, partial(_pack, order=order, max_bytes=2 * block_bytes), _BLOCK, block_bytes)
+    stored = finish_step(packed.withColumn("place", F.monotonically_increasing_id()))
+    numbers = number_rows(stored.select("place"), ["place"], "block", after=-1).selectExpr("place", "int(block) block")
+    blocks = stored.join(broadcast_if_small(numbers), "place")
+    sums = ("count(*)", "zeroifnull(sum(tokens))", "zeroifnull(sum(train_tokens))")
+    block_count, tokens, train_tokens = stored.selectExpr(*sums).first()
 
     shards = shard_count(documents.sparkSession, tokens, NGRAMS_PER_SHARD)
     counts = [_corpus_counts(blocks, length, shards) for length in range(1, order + 1)]
     vocabulary = counts[0].selectExpr("zeroifnull(sum(known))").first()[0]
     score = partial(_score, order=order, prior=prior, shards=shards, total=train_tokens, vocabulary=vocabulary)
-    answered = blocks.groupBy("block").cogroup(union_all(counts).drop("known").groupBy("block"))
-    return answered.applyInArrow(lambda block, answers: score(block, answers), _SCORES)
+    asking, answering = (
+        dealt_evenly(side, "block", block_count, _GROUPS_PER_TASK) for side in (blocks, union_all(counts).drop("known"))
+    )
+    lines = asking.cogroup(answering).applyInArrow(lambda block, answers: score(block, answers), _SCORES)
+    return lines.groupBy("doc_id", "trained").agg(
+        *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        *(F.sum(name).alias(name) for name in ("base_score", "score")),
+    )
 
 
 def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
@@ -77,33 +92,41 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     ``known`` adds up to the number of distinct n-grams in training.
     """
     ask = partial(_ask, length=length, shards=shards)
-    questions = blocks.mapInArrow(ask, "block long, shard long, hashes array<long>, counts array<int>")
-    answers = questions.groupBy("shard").applyInArrow(_answer, "block long, shard long, counts array<long>, known long")
+    questions = blocks.mapInArrow(ask, "block int, shard int, hashes array<long>, counts array<int>")
+    by_shard = dealt_evenly(questions, "shard", shards, _GROUPS_PER_TASK)
+    answers = by_shard.applyInArrow(_answer, "block int, shard int, counts array<long>, known long")
     return finish_step(answers).withColumn("length", F.lit(length))
 
 
-def _pack(rows: pa.RecordBatch) -> dict:
-    """A block as one row, whose texts are compressed together as one line each."""
-    texts = [text.translate(LOWER_CASE) for text in utf8_of(rows["text"])]
-    tokens = Words(texts).counts + 1
-    everything = bounds_of([len(rows)])
-    return {
-        "doc_ids": lists_of(rows["doc_id"], everything),
-        "trained": lists_of(rows["trained"], everything),
-        "texts": [zstandard.compress(b"\n".join(texts), 1)],
-        "tokens": [tokens.sum()],
-        "train_tokens": [tokens[np.asarray(rows["trained"])].sum()],
-    }
+def _pack(rows: pa.RecordBatch, order: int, max_bytes: int) -> Iterator[dict]:
+    """A block as one row, whose texts are compressed together as one line each. A very long text takes several.
+
+    Only the tokens from ``starts`` up to ``stops`` are a line's own. Those before are the history of its first, and the
+    end token belongs to a text's last line.
+    """
+    parts = in_parts(utf8_of(rows["text"]), order - 1, max_bytes, LOWER_CASE)
+    for part, following in itertools.pairwise(itertools.chain(parts, [None])):
+        stops = part.words.counts + (part.texts != (following.texts[0] if following else -1))
+        tokens, trained = stops - part.lead_in, rows["trained"].take(part.texts)
+        lines = {"doc_ids": rows["doc_id"].take(part.texts), "trained": trained, "starts": part.lead_in, "stops": stops}
+        yield {
+            **{name: lists_of(values, bounds_of([len(values)])) for name, values in lines.items()},
+            "texts": [zstandard.compress(b"\n".join(part.pieces), 1)],
+            "tokens": [tokens.sum()],
+            "train_tokens": [tokens[np.asarray(trained)].sum()],
+        }
 
 
 class _Tokens:
-    """The tokens of a packed block, as one stream of hashes."""
+    """The tokens of the block in a table's first row, as one stream of hashes, and which of them are its ``own``."""
 
-    def __init__(self, packed: pa.Scalar):
-        words = Words(zstandard.decompress(packed.as_py()).split(b"\n"))
+    def __init__(self, block: pa.Table | pa.RecordBatch):
+        words = Words(zstandard.decompress(block["texts"][0].as_py()).split(b"\n"))
         self.counts = words.counts + 1
         self.text, self._place = expand(self.counts)
         self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
+        starts, stops = (np.repeat(block[name][0].values.to_numpy(), self.counts) for name in ("starts", "stops"))
+        self.own = (starts <= self._place) & (self._place < stops)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct hashes of the n-grams, and for each occurrence its number among them and its end.
@@ -127,16 +150,17 @@ def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, trained, texts in zip(batch["block"], batch["trained"], batch["texts"]):
-            tokens = _Tokens(texts)
+        for row, (block, trained) in enumerate(zip(batch["block"], batch["trained"])):
+            tokens = _Tokens(batch.slice(row))
             hashes, numbers, ends = tokens.ngrams(length)
-            counts = np.bincount(numbers[np.asarray(trained.values)[tokens.text[ends]]], minlength=len(hashes))
+            counted = np.asarray(trained.values)[tokens.text] & tokens.own
+            counts = np.bincount(numbers[counted[ends]], minlength=len(hashes))
             sent, owners = _by_shard(hashes, shards)
             bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
             yield pa.record_batch(
                 {
                     "block": pa.repeat(block, len(bounds) - 1),
-                    "shard": owners[bounds[:-1]],
+                    "shard": owners[bounds[:-1]].astype(np.int32),
                     "hashes": lists_of(hashes[sent].view(np.int64), bounds),
                     "counts": lists_of(counts[sent].astype(np.int32), bounds),
                 }
@@ -156,23 +180,20 @@ def _answer(questions: pa.Table) -> pa.Table:
 def _score(
     block: pa.Table, answers: pa.Table, order: int, prior: float, shards: int, total: int, vocabulary: int
 ) -> pa.Table:
-    tokens = _Tokens(block["texts"][0])
+    tokens = _Tokens(block)
     counts, _ = flatten(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
     symbols, levels = _levels(tokens, counts, order, shards)
     base = (levels[0].counts + _ADDED_COUNT) / (total + _ADDED_COUNT * (vocabulary + 1))
     automaton = BackoffAutomaton(levels, base, symbols[-1], prior)
+    per_token = {
+        "n_tokens": 1,
+        "n_known": levels[0].counts[symbols] > 0,
+        "base_score": np.log10(base)[symbols],
+        "score": automaton.traverse(symbols),
+    }
     starts = bounds_of(tokens.counts)[:-1]
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "trained": block["trained"][0].values,
-            "n_tokens": tokens.counts,
-            "n_known": np.add.reduceat(levels[0].counts[symbols] > 0, starts),
-            "train_tokens": np.full(len(starts), total),
-            "base_score": np.add.reduceat(np.log10(base)[symbols], starts),
-            "score": np.add.reduceat(automaton.traverse(symbols), starts),
-        }
-    )
+    sums = {name: np.add.reduceat(values * tokens.own, starts) for name, values in per_token.items()}
+    return pa.table({"doc_id": block["doc_ids"][0].values, "trained": block["trained"][0].values, **sums})
 
 
 def _levels(tokens: _Tokens, counts: np.ndarray, order: int, shards: int) -> tuple[np.ndarray, list[NGrams]]:

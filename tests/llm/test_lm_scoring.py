@@ -38,7 +38,7 @@ class PlainModel:
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_many_small_blocks_score_like_one_model(spark, order):
     draw = random.Random(0)
-    texts = ["UNSEEN w1 W2", None, "", *(prose(n, draw.choice([1, 2, 9, 300]), 4 + n // 9) for n in range(90))]
+    texts = ["UNSEEN w1 W2", None, "", *(prose(n, draw.choice([1, 2, 9, 300, 2500]), 4 + n // 9) for n in range(90))]
     model = PlainModel([text for doc_id, text in enumerate(texts) if doc_id % 3], order, 2.0)
     history = ("w1", "w2", "w0")[: order - 1]
     assert sum(model.probability((*history, token)) for token in [*model.vocabulary, "?"]) == pytest.approx(1)
