@@ -14,37 +14,38 @@ from pyspark.sql import functions as F
 
 from matchlake.model import MODEL, Tables
 from matchlake.operators.frames import literal_frame, union_all
+from matchlake.plans.pictures import ORIGINS as PICTURE_ORIGINS
 from matchlake.privacy.access import JSON_FORMAT
 from matchlake.privacy.encryption import key_literal
 from matchlake.privacy.erasure import stage_erase_requests
+from matchlake.privacy.rectification import RECTIFICATION_LOG
 from matchlake.privacy.safeguards import TRAVELLING_MARKS, take_over
 from matchlake.privacy.suppression import SUPPRESSION_LIST
+from matchlake.privacy.traces import ERASURE_LOG, REQUEST_LOG
 from matchlake.storage.id_marks import NUMBERED, last, raise_to
 from matchlake.storage.store import Progress, Snapshot, Store
 
 _CONTENTS = "contents"
 _CONTENTS_SCHEMA = "name string, row_count bigint, checksum decimal(38, 0)"
 _MARKS = "marks"
-_SCHEMAS = {
-    **{name: table.schema for name, table in MODEL.items()},
-    SUPPRESSION_LIST: "entry binary",
-    _MARKS: "mark string, value string",
-}
+_MARKS_SCHEMA = "mark string, value string"
+# By these, later jobs know which requests the tables reflect. They are right only beside the tables of their time.
+_LEDGERS = (REQUEST_LOG, RECTIFICATION_LOG, PICTURE_ORIGINS)
 
 
 def back_up(tables: Tables, target: Store, key: bytes) -> Snapshot:
     """Write every row of the ten tables, valid or not. The backup is complete once its contents are on record.
 
-    The suppression list, the name of the picture key and the highest ids go with them.
+    The name of the picture key, the highest ids, the suppression list and the logs that later jobs need go with them.
     """
     plain = {name: tables[name].select(*table.columns) for name, table in MODEL.items()}
-    if SUPPRESSION_LIST in tables:
-        plain[SUPPRESSION_LIST] = tables[SUPPRESSION_LIST]
-    marks = [{"mark": mark, "value": json.dumps(value)} for mark, value in _marks_of(tables).items()]
-    plain[_MARKS] = literal_frame(target.spark, marks, _SCHEMAS[_MARKS])
+    companions = {name: tables[name] for name in (SUPPRESSION_LIST, ERASURE_LOG, *_LEDGERS) if name in tables}
+    marks = {**_marks_of(tables), "schemas": {name: rows.schema.toDDL() for name, rows in companions.items()}}
+    listed = [{"mark": mark, "value": json.dumps(value)} for mark, value in marks.items()]
+    plain |= {**companions, _MARKS: literal_frame(target.spark, listed, _MARKS_SCHEMA)}
 
     draft = target.begin()
-    for name in draft.base:
+    for name in (_CONTENTS, *(f"sealed_{name}" for name in sealed_tables(draft.base))):
         draft.drop(name)
     for name, rows in plain.items():
         draft.append(f"sealed_{name}", _seal(rows, name, key))
@@ -54,7 +55,7 @@ def back_up(tables: Tables, target: Store, key: bytes) -> Snapshot:
 
 def sealed_tables(backup: Snapshot) -> Tables:
     """The encrypted rows of a backup, by table."""
-    return {name: backup[f"sealed_{name}"] for name in _SCHEMAS if f"sealed_{name}" in backup}
+    return {name.removeprefix("sealed_"): backup[name] for name in backup if name.startswith("sealed_")}
 
 
 def restore(backup: Snapshot, key: bytes, requests: DataFrame, target: Store, now: datetime) -> Snapshot:
@@ -70,12 +71,19 @@ def restore(backup: Snapshot, key: bytes, requests: DataFrame, target: Store, no
     if {*_open(backup[_CONTENTS], _CONTENTS, key, _CONTENTS_SCHEMA).collect()} != {*_contents(sealed).collect()}:
         raise ValueError("the key is wrong, or the backup is damaged")
 
+    noted = _open(sealed[_MARKS], _MARKS, key, _MARKS_SCHEMA).collect() if _MARKS in sealed else []
+    marks = {mark: json.loads(value) for mark, value in noted}
+    schemas = {name: table.schema for name, table in MODEL.items()} | marks.get("schemas", {})
+    opened = {name: _open(sealed[name], name, key, schema) for name, schema in schemas.items()}
+
     draft = target.begin()
-    opened = {name: _open(rows, name, key, _SCHEMAS[name]) for name, rows in sealed.items()}
-    for name in MODEL:
-        draft.replace(name, opened[name])
-    marks = opened[_MARKS].collect() if _MARKS in opened else []
-    take_over(draft, {mark: json.loads(value) for mark, value in marks}, opened)
+    for name in (*MODEL, *_LEDGERS):
+        draft.drop(name)
+    # An erasure log that the target still has reaches further than the backup's, and stays.
+    for name in (*MODEL, *_LEDGERS, ERASURE_LOG):
+        if name in opened and name not in draft:
+            draft.append(name, opened[name])
+    take_over(draft, marks, opened)
     return draft.commit("restore", stage_erase_requests(draft, requests, now).audit)
 
 

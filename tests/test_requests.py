@@ -9,7 +9,9 @@ import pytest
 from matchlake.model import MASTER_DATA, MODEL, referrers
 from matchlake.plans import queries
 from matchlake.plans.requests import EXPORTS_DUE, REJECTED_REQUESTS, process_backlog, process_requests
+from matchlake.privacy.backup import back_up, restore
 from matchlake.privacy.encryption import PictureKey, encrypt_picture_table, readable_pictures
+from matchlake.privacy.erasure import purge_messages
 from matchlake.privacy.traces import REQUEST_LOG
 from matchlake.sources.data_folder import KEPT_APART
 from matchlake.streaming import loads
@@ -161,3 +163,19 @@ def test_a_small_batch_rewrites_few_users_and_a_repeated_one_nothing(spark, make
     assert rows(after[REJECTED_REQUESTS], "request_id", "reason") == [(2, "unknown_friend")]
     assert values(readable_pictures(after, key), "bild_in_bytes") == [b"upload"]
     assert process_requests(batch, store, NOW, key).version == after.version
+
+
+def test_a_restored_store_remembers_what_was_done_and_what_is_due(spark, make_data, store):
+    done = [
+        request(1, "picture", "u1@x.test", picture_bytes=b"upload"),
+        request(2, "rectify", "u1@x.test", later(microseconds=1), correction={"ort": "Graz"}),
+        request(3, "erase", "u2@x.test"),
+    ]
+    data, key = make_data(nutzer=[user(1), user(2)], messages=[(1, 1, 2)], account_requests=done), b"0123456789abcdef"
+    live = process_requests(data["account_requests"], data.sandbox("nutzer", "messages"), NOW)
+    restore(back_up(live, data.sandbox(), key), key, data["account_requests"], store, NOW)
+
+    late = request(4, "rectify", "u1@x.test", correction={"ort": "Wien"})
+    after = process_requests(frame(spark, "account_requests", [*done, late]), store, NOW)
+    assert (after["bild"].count(), values(after["nutzer"], "ort"), after[REQUEST_LOG].count()) == (1, ["Graz"], 4)
+    assert after["messages"].count() == 1 and purge_messages(store, NOW)["messages"].isEmpty()
