@@ -9,16 +9,14 @@ A term is a run of ASCII letters, digits and characters beyond ASCII, with A-Z l
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +24,20 @@ from matchlake.llm.arrays import bounds_of, expand, lists_of, map_text_blocks, u
 from matchlake.llm.corpus import finish_step, one_per_id, texts_of
 from matchlake.llm.k2_treap import K2Treap, Leaders
 from matchlake.llm.words import Words, in_pieces
+from matchlake.operators.frames import empty_frame, union_all
 from matchlake.operators.ids import number_rows
-from matchlake.operators.joins import broadcast_if_small, lookup, prefilter
-from matchlake.operators.windows import top_per_group
+from matchlake.operators.joins import lookup, prefilter
+from matchlake.operators.windows import top_per_group, with_running_total
 
 RESULTS = 50
 SHARD_BYTES = 6 * 1024 * 1024
-TERMS_PER_BLOCK = 100_000
+ITEM_BLOCK_BYTES = 4 * 1024 * 1024
 
 _SHARD = "terms array<binary>, frequencies array<int>, doc_ids array<long>, treap binary"
+_FOUND = "item long, doc_id long, score long"
 _TERMS = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
 _TERMS_AT_ONCE = 1000
+_BYTES_PER_TERM = 24
 
 
 class Bm25(NamedTuple):
@@ -68,14 +69,14 @@ def build_index(documents: DataFrame, scoring: Bm25 = DEFAULT_SCORING, shard_byt
     return map_text_blocks(texts, partial(_shard, scoring=scoring, sizes=tuple(sizes)), _SHARD, shard_bytes)
 
 
-def search(index: DataFrame, items: DataFrame, k: int = RESULTS, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
+def search(index: DataFrame, items: DataFrame, k: int = RESULTS, block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
     """(item_id, rank, doc_id, score) for the ``k`` best documents of each (item_id, text), ties to the smaller id.
 
     Each of an item's terms counts once. Only scores above 0 are results, so an item with a null text or unknown terms
     gets none. Items without an id are left out, and rows that share one count once.
 
-    Items are dealt into blocks of about ``terms_per_block`` terms, and each block meets each shard. A task carries a
-    block's best results from shard to shard, so the bar that a range of documents has to reach keeps rising.
+    The items are cut into blocks of ``block_bytes``, plus at most one item, and each block is broadcast to the shards
+    in turn. A task carries the best results from shard to shard, so the bar for a range of documents keeps rising.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -83,15 +84,17 @@ def search(index: DataFrame, items: DataFrame, k: int = RESULTS, terms_per_block
     texts = items.selectExpr("item", "coalesce(string(text), '') AS text")
     asked = finish_step(_weighted(finish_step(map_text_blocks(texts, _item_terms, "item long, term binary")), index))
 
-    count = max(math.ceil(asked.count() / terms_per_block), 1)
-    listed = F.expr("to_json(sort_array(collect_list(struct(item, hex(term) AS term, weight)))) AS asked")
-    blocks = finish_step(asked.groupBy((F.col("item") % count).alias("block")).agg(listed))
-    visits = index.drop("frequencies").withColumn("block", F.expr(f"explode(sequence(0L, {count - 1}L))"))
-    found = lookup(visits, broadcast_if_small(blocks), "block", "inner").mapInArrow(
-        partial(_search_shards, k=k), "item long, doc_id long, score long"
-    )
-    best = top_per_group(found, ["item"], [F.desc("score"), "doc_id"], k)
-    return best.join(items, "item").select("item_id", F.col("place").alias("rank"), "doc_id", "score")
+    sizes = asked.groupBy("item").agg(F.sum(F.length("term") + _BYTES_PER_TERM).alias("size"), F.lit(0).alias("all"))
+    ends = with_running_total(sizes, ["all"], ["item"], F.col("size"), "end")
+    blocks = finish_step(ends.selectExpr("item", f"(end - size) div {block_bytes} AS block"))
+    found = [empty_frame(index.sparkSession, f"{_FOUND}, place int")]
+    for (block,) in blocks.select("block").distinct().collect():
+        terms = asked.join(blocks.where(F.col("block") == block), "item", "left_semi").toArrow().sort_by("item")
+        shared = index.sparkSession.sparkContext.broadcast(terms)
+        scored = index.drop("frequencies").mapInArrow(partial(_search_shards, block=shared, k=k), _FOUND)
+        found.append(finish_step(top_per_group(scored, ["item"], [F.desc("score"), "doc_id"], k)))
+        shared.destroy()
+    return union_all(found).join(items, "item").select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
 
 def _weighted(asked: DataFrame, index: DataFrame) -> DataFrame:
@@ -152,24 +155,22 @@ def _item_terms(block: pa.RecordBatch) -> dict:
     return {"item": block["item"].take(texts), "term": terms.take(rows)}
 
 
-def _search_shards(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    meetings = (dict(zip(batch.schema.names, row)) for batch in batches for row in zip(*batch.columns))
-    for listed, shards in groupby(meetings, key=lambda meeting: meeting["asked"].as_py()):
-        asked = pa.Table.from_pylist(json.loads(listed))
-        items, queries, sizes = np.unique(asked["item"].to_numpy(), return_inverse=True, return_counts=True)
-        terms = pa.array(map(bytes.fromhex, asked["term"].to_pylist()), pa.binary()).dictionary_encode()
-        weights, best = asked["weight"].to_numpy(), Leaders(len(items), k)
-        # Only so many whole items descend together that their open paths stay small.
-        turns = (bounds_of(sizes)[:-1] // _TERMS_AT_ONCE)[queries]
-        for shard in shards:
-            treap, doc_ids = K2Treap(shard["treap"].as_py()), shard["doc_ids"].values.to_numpy()
-            rows = _rows_of(terms.dictionary, shard["terms"].values)[terms.indices.to_numpy()]
+def _search_shards(batches: Iterable[pa.RecordBatch], block: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    """The best documents in all these shards for each item of a block, which has (item, term, weight) by item."""
+    items, queries, sizes = np.unique(block.value["item"].to_numpy(), return_inverse=True, return_counts=True)
+    terms, weights = block.value["term"].combine_chunks().dictionary_encode(), block.value["weight"].to_numpy()
+    best = Leaders(len(items), k)
+    # Only so many whole items descend together that their open paths stay small.
+    turns = (bounds_of(sizes)[:-1] // _TERMS_AT_ONCE)[queries]
+    for batch in batches:
+        for dictionary, doc_ids, encoded in zip(batch["terms"], batch["doc_ids"], batch["treap"], strict=True):
+            treap, rows = K2Treap(encoded.as_py()), _rows_of(terms.dictionary, dictionary.values)[terms.indices]
             for turn in np.unique(turns[rows >= 0]):
                 some = (turns == turn) & (rows >= 0)
-                treap.search(queries[some], rows[some], weights[some], doc_ids, best)
-        held = best.scores > 0
-        columns = [items[expand(held.sum(axis=1))[0]], best.ids[held], best.scores[held]]
-        yield pa.record_batch(columns, ["item", "doc_id", "score"])
+                treap.search(queries[some], rows[some], weights[some], doc_ids.values.to_numpy(), best)
+    held = best.scores > 0
+    columns = [items[expand(held.sum(axis=1))[0]], best.ids[held], best.scores[held]]
+    yield pa.record_batch(columns, ["item", "doc_id", "score"])
 
 
 def _rows_of(sought: pa.Array, dictionary: pa.Array) -> np.ndarray:

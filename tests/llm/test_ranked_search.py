@@ -67,7 +67,7 @@ def test_the_search_passes_over_ranges_that_cannot_win_and_the_treap_is_small():
     assert len(K2Treap.encode(*np.nonzero(grid), grid[grid > 0])) < 1.5 * np.count_nonzero(grid)
 
 
-@pytest.mark.parametrize(("scoring", "shard_bytes", "block"), [(Bm25(), 10**7, 10**5), (Bm25(12, 75), 900, 25)])
+@pytest.mark.parametrize(("scoring", "shard_bytes", "block"), [(Bm25(), 10**7, 10**5), (Bm25(12, 75), 900, 1000)])
 def test_results_do_not_depend_on_shards_and_blocks(spark, scoring, shard_bytes, block):
     texts = [prose(seed, 1 + seed % 70, 200) for seed in range(200)] + [prose(7, 8, 200)] * 100
     texts += [None, "", "?!", "Äpfel äpfel ÄPFEL a_b x-1\x00y 日本"]
