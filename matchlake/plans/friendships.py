@@ -13,7 +13,7 @@ from matchlake.operators.keys import PAIR, resolve_users, unordered_pair, user_d
 from matchlake.operators.merge import first_per_key, with_defaults
 from matchlake.plans.entities import add_links
 from matchlake.plans.rejections import rejected, rejection, unrejected
-from matchlake.privacy.suppression import suppress
+from matchlake.privacy.suppression import begin_load, suppress
 from matchlake.sources.activity import parse_documents
 from matchlake.sources.exports import Source, read_activity
 from matchlake.sources.requests import deliveries_of, once_each
@@ -27,7 +27,7 @@ LISTED_PAIRS = "listed_friend_pairs"
 
 def load_friendships(requests: DataFrame, target: Store) -> Snapshot:
     """Store the first valid friend request of each pair of users. Pairs that are stored already stay as they are."""
-    draft = target.begin()
+    draft = begin_load(target)
     judged = materialize(judge_friend_requests(requests, draft[USERS.name]))
     judged = suppress(draft, judged, "account_requests", owner="email", target="friend_email")
     add_links(draft, FRIENDSHIPS, first_requests(judged))
@@ -37,7 +37,7 @@ def load_friendships(requests: DataFrame, target: Store) -> Snapshot:
 
 def import_friend_lists(source: Source, target: Store, load_time: datetime) -> Snapshot:
     """Store a friendship for each pair in the documents' friend lists, and report which both sides list."""
-    draft = target.begin()
+    draft = begin_load(target)
     documents = parse_documents(read_activity(target.spark, source).records)
     entries = documents.select(
         "seq", "file_name", F.col("doc._id").alias("email"), F.explode("doc.friends").alias("friend_email")

@@ -14,7 +14,7 @@ from matchlake.operators.keys import resolve_users, user_directory
 from matchlake.operators.merge import not_stored
 from matchlake.plans.rejections import rejected, rejection, unrejected
 from matchlake.privacy.encryption import PictureKey, add_pictures, fitting_key
-from matchlake.privacy.suppression import suppress
+from matchlake.privacy.suppression import begin_load, suppress
 from matchlake.sources.requests import deliveries_of, once_each
 from matchlake.storage.scratch import materialize
 from matchlake.storage.store import Draft, Snapshot, Store
@@ -29,7 +29,7 @@ def load_pictures(requests: DataFrame, target: Store, key: PictureKey | None = N
     A stored profile picture stays; otherwise a user's first one wins. All decisions are made without the
     bytes, which then cross the network once. An encrypted picture table needs its ``key``.
     """
-    draft = target.begin()
+    draft = begin_load(target)
     key = fitting_key(draft, key)
     pictures = as_pictures(requests)
     empty = any_of(check_faults(PICTURES).values())

@@ -14,6 +14,7 @@ from matchlake.operators.keys import user_directory, with_label
 from matchlake.operators.merge import first_per_key, stamped
 from matchlake.plans.entities import add_links, latest_per_email, merge_users, register, with_id
 from matchlake.plans.screening import SHEET_QUARANTINE, OnViolation, accepted, admit, admit_files, screen_sheet
+from matchlake.privacy.suppression import begin_load
 from matchlake.sources.exports import Source, read_profiles
 from matchlake.storage.store import Draft, Snapshot, Store
 
@@ -46,7 +47,7 @@ def load_profiles(
     Users are matched by e-mail, and per field the last non-null value wins. Interests accumulate. Of a
     user's ratings of one hobby the first wins, and a stored one beats them all.
     """
-    draft = target.begin()
+    draft = begin_load(target)
     rows = admit_sheet(draft, source, on_violation, options)
 
     mentions = {USERS: rows.select("email"), GENDERS: gender_mentions(rows)}
@@ -72,7 +73,7 @@ def load_signed_ratings(source: Source, target: Store, on_violation: OnViolation
 
     This shows what a profile load with ``signed`` would add before the model is committed to it.
     """
-    draft = target.begin()
+    draft = begin_load(target)
     rows = admit_sheet(draft, source, on_violation, ProfileOptions(signed=True))
     draft.replace(SIGNED_RATINGS, first_ratings(rows))
     return draft.commit("load_signed_ratings")

@@ -28,7 +28,7 @@ from matchlake.privacy.encryption import PictureKey, fitting_key
 from matchlake.privacy.erasure import Erasure, stage_erase_requests
 from matchlake.privacy.rectification import TEXT_LIMITS, stage_corrections, tidy_correction
 from matchlake.privacy.subjects import requesters
-from matchlake.privacy.suppression import list_key
+from matchlake.privacy.suppression import begin_load
 from matchlake.privacy.traces import REQUEST_LOG
 from matchlake.sources.requests import PAYLOADS, once_each
 from matchlake.storage.scratch import scratch_table
@@ -61,7 +61,7 @@ def process_requests(
     A request that the log holds already is passed over, so a repeated batch changes nothing. Only the files that hold
     a corrected or erased user are rewritten. ``EXPORTS_DUE`` lists the exports to deliver, until their user is erased.
     """
-    draft = target.begin()
+    draft = begin_load(target)
     audit = stage_requests(draft, requests, now, picture_key)
     return draft.commit("process_requests", audit) if audit else draft.base
 
@@ -83,7 +83,6 @@ def stage_requests(
 ) -> Callable[[Snapshot], None] | None:
     """Add a batch's changes and outcomes to ``draft``, and return the audit for its commit; None if nothing is new."""
     picture_key = fitting_key(draft, picture_key)
-    list_key(draft)
     tally = Tally(requests=F.count("*"))
     batch = scratch_table(_unprocessed(requests, draft), tally)
     if not tally.figures["requests"]:

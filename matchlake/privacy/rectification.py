@@ -14,7 +14,7 @@ from matchlake.operators.merge import last_value
 from matchlake.plans.entities import bucket_users, update_users
 from matchlake.plans.rejections import rejected, rejection, unrejected
 from matchlake.plans.screening import MAX_GENDER_LENGTH
-from matchlake.privacy.suppression import suppress
+from matchlake.privacy.suppression import begin_load, suppress
 from matchlake.sources.requests import requests_of
 from matchlake.storage.scratch import materialize
 from matchlake.storage.store import Draft, Snapshot, Store
@@ -35,7 +35,7 @@ def rectify_users(requests: DataFrame, target: Store) -> Snapshot:
     Per field, the value that was requested last wins, so an old request that arrives late, even in a later run,
     cannot undo a newer correction.
     """
-    draft = target.begin()
+    draft = begin_load(target)
     corrections = requests_of(requests, "rectify").withColumn("correction", tidy_correction())
     resolved = resolve_users(corrections, user_directory(draft[USERS.name]), id="email")
     flat = resolved.select("request_id", "email", "requested_at", "correction.*", "id")

@@ -19,7 +19,7 @@ from matchlake.functions.contact import email_key
 from matchlake.model import Tables
 from matchlake.operators.joins import lookup, materialize_for_join, measured, prefilter
 from matchlake.operators.merge import not_stored
-from matchlake.storage.store import Draft, Progress
+from matchlake.storage.store import Draft, Progress, Store
 
 SUPPRESSION_LIST = "suppression_list"
 SUPPRESSED = "suppressed_records"
@@ -41,6 +41,13 @@ def list_key(draft: Draft) -> bytes | None:
     return key
 
 
+def begin_load(target: Store) -> Draft:
+    """A draft for a job that takes in e-mails. Without the list's key, it is refused before it has read anything."""
+    draft = target.begin()
+    list_key(draft)
+    return draft
+
+
 def extend_list(draft: Draft, emails: DataFrame) -> bytes | None:
     """Put a column of e-mails on the list, which is started if need be, and return its key; None without any key."""
     if draft.store.suppression_key is not None:
