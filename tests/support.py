@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
 
 import duckdb
@@ -151,18 +152,25 @@ class Work(NamedTuple):
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """Run an action, and read from the session's own record of its events what that took."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, record = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(group)
-    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    listed = [record.taskList(stage, 0, 1000) for stage in numbers]
-    stages = [[tasks.apply(place).taskMetrics().get() for place in range(tasks.size())] for tasks in listed]
-    written = sum(task.shuffleWriteMetrics().recordsWritten() for stage in stages for task in stage)
-    return Work(len(jobs), written, [[task.shuffleReadMetrics().recordsRead() for task in stage] for stage in stages])
+    """Run an action with an event log of its own, and read from that what it took."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in Path(folder, "work").read_bytes().splitlines()]
+
+    read, written = defaultdict(list), 0
+    for task in (event for event in events if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event):
+        read[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+        written += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return Work(sum(event["Event"] == "SparkListenerJobStart" for event in events), written, [*read.values()])
