@@ -9,7 +9,7 @@ own, beside the whole text, and the bag that leans most to class 1 speaks for th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +24,10 @@ DIMENSIONS = 4
 SPAN_WORDS = 128
 EPOCHS = 40
 
-_FIRST_ENTRY = 0.3
+_FIRST_ENTRY = 0.1
 _VECTOR_RATE, _LAYER_RATE, _BIAS_RATE = 2.5, 0.02, 0.2
 # A vector moves at half its full speed if its n-gram occurs about so often in the spans that are judged wrongly.
-_CAUTION = 8.0
+_CAUTION = 2.0
 # Sentence punctuation separates words. Other signs stay, since disguised spellings use them as letters.
 _TRANSLATION = LOWER_CASE.translate(bytes.maketrans(b'.,;:?"()', b" " * 8))
 
@@ -53,6 +53,10 @@ class SubwordBags:
                 within = word[: len(hashes)] == word[length - 2 : -1]
                 yield word[: len(hashes)][within], row_of(hashes[within])
 
+    def sums(self, subwords: Iterable[tuple[np.ndarray, np.ndarray]], values: np.ndarray) -> np.ndarray:
+        """For each word of the texts, the sum of the ``values`` in the rows of its ``subwords``."""
+        return sum(np.bincount(words, values[rows], self.distinct_words) for words, rows in subwords)[self.word]
+
 
 class Spans:
     """For texts of so many words each, the ranges of words to judge: each ``whole`` text, and then its spans."""
@@ -94,8 +98,7 @@ class SubwordClassifier(NamedTuple):
         for owners, pieces in in_pieces(texts, _TRANSLATION):
             bags = SubwordBags(pieces)
             np.add.at(word_counts, owners, bags.word_counts)
-            by_word = sum(np.bincount(words, leanings[rows], bags.distinct_words) for words, rows in bags.subwords())
-            values.append(by_word[bags.word])
+            values.append(bags.sums(bags.subwords(), leanings))
             sizes.append(bags.sizes)
         spans = Spans(word_counts, np.concatenate(sizes))
         means = spans.means(np.concatenate(values))
@@ -111,9 +114,11 @@ def fit_classifier(texts: Sequence[bytes], classes: np.ndarray, seed: int = 0) -
     """
     bags = SubwordBags(texts)
     spans = Spans(bags.word_counts, bags.sizes)
-    words, rows = map(np.concatenate, zip(*bags.subwords()))
-    seen = np.bincount(rows, minlength=2**HASH_BITS) > 0
-    rows = (np.cumsum(seen, dtype=np.int32) - 1)[rows]
+    # The vectors of n-grams that the texts lack get no gradient, and need not be carried through the epochs.
+    seen = np.zeros(2**HASH_BITS, bool)
+    for _, rows in bags.subwords():
+        seen[rows] = True
+    subwords = [(words, np.cumsum(seen, dtype=np.int32)[rows] - 1) for words, rows in bags.subwords()]
     full_span = max(SPAN_WORDS * bags.sizes.sum() / max(len(bags.sizes), 1), 1)
 
     random = np.random.default_rng(seed)
@@ -121,7 +126,7 @@ def fit_classifier(texts: Sequence[bytes], classes: np.ndarray, seed: int = 0) -
     weights, bias = np.resize(np.eye(2), (DIMENSIONS, 2)), np.array([1.0, 0.0])
     layer, offset = Adam([weights]), Adam([bias])
     for epoch in range(EPOCHS if len(texts) else 0):
-        means = spans.means(np.bincount(words, _leanings(vectors, weights)[rows], bags.distinct_words)[bags.word])
+        means = spans.means(bags.sums(subwords, _leanings(vectors, weights)))
         chosen = spans.whole if 2 * epoch < EPOCHS else spans.highest(means)
         # A short text weighs less, or each of its few words would count as much as a whole span of another.
         errors = (_softmax(means[chosen], bias)[:, 1] - classes) * np.minimum(spans.sizes[chosen] / full_span, 1)
@@ -129,14 +134,13 @@ def fit_classifier(texts: Sequence[bytes], classes: np.ndarray, seed: int = 0) -
         span, place = expand(spans.stops[chosen] - spans.starts[chosen])
         inside, shares = bags.word[spans.starts[chosen][span] + place], (errors / spans.sizes[chosen])[span]
         push, all_pushes = (
-            np.bincount(rows, np.bincount(inside, amounts, bags.distinct_words)[words], len(vectors))
-            for amounts in (shares, np.abs(shares))
+            sum(np.bincount(rows, by_word[words], len(vectors)) for words, rows in subwords)
+            for by_word in (np.bincount(inside, amounts, bags.distinct_words) for amounts in (shares, np.abs(shares)))
         )
-        one_push = (errors @ errors + 1e-18) / (np.abs(errors).sum() + 1e-9) / full_span
         contrast, speed = weights[:, 1] - weights[:, 0], 1 - epoch / EPOCHS
         layer.step([np.outer(push @ vectors, [-1, 1])], _LAYER_RATE * speed)
         offset.step([errors.sum() * np.array([-1, 1])], _BIAS_RATE * speed)
-        steps = np.outer(push / (all_pushes + _CAUTION * one_push), contrast / np.abs(contrast).max())
+        steps = np.outer(push / (all_pushes + _CAUTION / full_span), contrast / np.abs(contrast).max())
         vectors *= np.exp(-_VECTOR_RATE * speed * steps)
 
     table = np.full((len(seen), DIMENSIONS), _FIRST_ENTRY, np.float32)
