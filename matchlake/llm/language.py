@@ -25,8 +25,8 @@ TRAINING_STEPS = 300
 
 _TRAINING_WINDOWS, _TRAINING_BYTES = 96, 64
 _LEARNING_RATE = 0.04
-_LANE_BYTES, _RUN_UP_BYTES = 1024, 192
-_PROBABILITIES_AT_ONCE = 2 * 1024 * 1024
+_LANE_BYTES, _RUN_UP_BYTES = 2048, 512
+_PROBABILITIES_AT_ONCE = 4 * 1024 * 1024
 _RUN_UPS_AT_ONCE = 1024
 # States that differ by no more than a few rounding errors count as equal.
 _SAME_STATE = 1e-6
