@@ -30,6 +30,7 @@ MIN_COSINE = 0.95
 RECALL = 0.99
 TILE_SIZE = 256
 
+_CROWD = 8
 _DECODED_AT_ONCE = 2048
 _ROUNDING_MARGIN = 1e-9
 
@@ -80,7 +81,7 @@ def find_links(distinct: DataFrame, min_cosine: float, recall: float, tile_size:
     """
     count, width = distinct.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
     entries = shared_filters(distinct, CapFilters.design(count, width, min_cosine, recall))
-    members = cores(distinct, entries, min_cosine, tile_size)
+    members = cores(distinct, entries, min_cosine)
     compare = partial(_compare_tiles, min_cosine=min_cosine, width=width)
     verified = tile_pairs(distinct, entries, members, tile_size).mapInArrow(compare, "id long, links long, lower long")
     totals = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("lower"))
@@ -107,12 +108,12 @@ def shared_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     return finish_step(lookup(met, needed, "filter", "left_semi"))
 
 
-def cores(distinct: DataFrame, entries: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+def cores(distinct: DataFrame, entries: DataFrame, min_cosine: float) -> DataFrame:
     """(id, copies, core) for the vectors of crowded filters that lie within half the linking angle of their centre.
 
     A vector gathers around the most crowded filter that it or a fellow in one of its filters passes.
     """
-    crowded = entries.where(F.col("size") > tile_size)
+    crowded = entries.where(F.col("size") > _CROWD)
     if crowded.isEmpty():
         return empty_frame(distinct.sparkSession, "id long, copies long, core long")
     own = crowded.groupBy("id").agg(F.max(F.struct("size", "filter")).alias("fullest"))

@@ -80,7 +80,7 @@ def test_a_tight_crowd_is_not_compared_with_itself(spark):
     distinct = frame(spark, "id long, embedding array<double>", list(enumerate(crowd.tolist())))
     distinct = distinct.selectExpr("*", "1L AS copies")
     entries = shared_filters(distinct, CapFilters.design(3000, 64, 0.95, 0.999))
-    members = cores(distinct, entries, 0.95, 64)
+    members = cores(distinct, entries, 0.95)
     assert members.count() == 3000
     assert tile_pairs(distinct, entries, members, 64).isEmpty()
 
