@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake.model import LIKES, MESSAGES, RATINGS, USERS
-from matchlake.quality import queries
 from matchlake.quality.dependencies import discover_dependencies
-from tests.support import frame, rows
+from matchlake.sql_files import read_sql
+from tests.support import frame, rows, run_sql
 
 
 def brute_force(table, names, dependents, repeat_percent=1, error_percent=5):
@@ -46,11 +46,11 @@ def test_planted_dependencies_are_found_despite_noise_and_nulls(spark, repeat_pe
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_the_query_equals_brute_force(spark, folders, folder):
+def test_the_statement_that_the_query_is_held_to_equals_brute_force(folders, folder):
     expected = []
     for table in (USERS, RATINGS, LIKES, MESSAGES):
         names = [name for name in table.columns if name not in ("id", "email")]
         content = pq.read_table(f"{folders[folder]}/{table.name}.parquet").to_pylist()
         found = brute_force(content, names, {*names} - {*table.primary_key})
         expected += [(table.name, ",".join(chosen), *rest) for chosen, *rest in found]
-    assert rows(queries.discover_dependencies(spark, folders[folder])) == sorted(expected)
+    assert rows(run_sql(read_sql("discover_dependencies"), folders[folder])) == sorted(expected)

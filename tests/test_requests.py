@@ -7,17 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake.model import MASTER_DATA, MODEL, referrers
-from matchlake.plans import queries
 from matchlake.plans.requests import EXPORTS_DUE, REJECTED_REQUESTS, process_backlog, process_requests
 from matchlake.privacy.backup import back_up, restore
 from matchlake.privacy.encryption import PictureKey, encrypt_picture_table, readable_pictures
 from matchlake.privacy.erasure import purge_messages
 from matchlake.privacy.traces import REQUEST_LOG
 from matchlake.sources.data_folder import KEPT_APART
+from matchlake.sql_files import read_sql
 from matchlake.streaming import loads
 from matchlake.streaming.batches import arriving
 from tests.odd_rows import friend, later, request
-from tests.support import NOW, arrow_table, frame, rows, user, values
+from tests.support import NOW, arrow_table, frame, rows, run_sql, user, values
 
 
 class OneByOne:
@@ -116,8 +116,8 @@ def crowded_requests(count, people):
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_the_outcomes_equal_those_of_single_requests(spark, folders, folder):
-    assert rows(queries.process_account_requests(spark, folders[folder], 2)) == OneByOne(folders[folder]).log
+def test_the_statement_that_the_query_is_held_to_equals_single_requests(folders, folder):
+    assert rows(run_sql(read_sql("process_account_requests"), folders[folder])) == OneByOne(folders[folder]).log
 
 
 @pytest.mark.parametrize("batches", [1, 3])
