@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import bounds_of, expand, map_text_blocks, stars, utf8_of
 from matchlake.llm.corpus import finish_step, texts_of, without
-from matchlake.llm.words import LOWER_CASE, Words
+from matchlake.llm.words import LOWER_CASE, PIECE_BYTES, in_parts
 from matchlake.operators.graph import connected_components
 from matchlake.operators.joins import broadcast_if_small, lookup
 
@@ -35,13 +35,16 @@ _TILES_PER_BUCKET = 6
 _MAX_DEALINGS = 128
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """(doc_id, fingerprint): the bits that are set in the XXH64 of more than half of a text's shingles.
 
     Shingles are runs of words with A-Z lower-cased, joined by spaces; repeats count. A shorter text is one
-    shingle. A null text or one without words has the fingerprint 0.
+    shingle. A null text or one without words has the fingerprint 0. A very long text votes in overlapping pieces of
+    about ``piece_bytes``, with the same result.
     """
-    fingerprint = partial(_fingerprint, shingle_words=shingle_words)
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
+    fingerprint = partial(_fingerprint, shingle_words=shingle_words, piece_bytes=piece_bytes)
     return map_text_blocks(texts_of(documents), fingerprint, "doc_id long, fingerprint long")
 
 
@@ -112,20 +115,22 @@ def _buckets(count: int, radius: int, bucket_size: int) -> Column:
     return F.array(*(key + dealing * wanted for dealing, key in enumerate(keys)))
 
 
-def _fingerprint(block: pa.RecordBatch, shingle_words: int) -> dict:
-    words = Words(utf8_of(block["text"]), LOWER_CASE)
-    width = np.minimum(words.counts, shingle_words)
-    shingles = words.counts - width + (width > 0)
-    text, place = expand(shingles)
-    starts = words.bounds[text] + place
-    hashes = words.phrase_hashes(starts, starts + width[text]).view(np.int64)
-
-    filled = np.flatnonzero(shingles)
-    firsts = bounds_of(shingles)[filled]
-    fingerprint = np.zeros(len(block), np.int64)
-    for bit in range(_BITS):
-        votes = np.add.reduceat(hashes >> bit & 1, firsts)
-        fingerprint[filled] |= (2 * votes > shingles[filled]).astype(np.int64) << bit
+def _fingerprint(block: pa.RecordBatch, shingle_words: int, piece_bytes: int) -> dict:
+    leads = np.zeros((_BITS, len(block)), np.int64)
+    parts = in_parts(utf8_of(block["text"]), shingle_words - 1, piece_bytes, LOWER_CASE)
+    for part, following in pairwise(chain(parts, [None])):
+        words, width = part.words, np.minimum(part.words.counts, shingle_words)
+        whole = (part.first == 0) & (part.texts != (following.texts[0] if following else -1))
+        shingles = words.counts - width + ((width == shingle_words) | whole & (width > 0))
+        piece, place = expand(shingles)
+        starts = words.bounds[piece] + place
+        hashes = words.phrase_hashes(starts, starts + width[piece]).view(np.int64)
+
+        filled = np.flatnonzero(shingles)
+        firsts = bounds_of(shingles)[filled]
+        for bit, lead in enumerate(leads):
+            lead[part.texts[filled]] += 2 * np.add.reduceat(hashes >> bit & 1, firsts) - shingles[filled]
+    fingerprint = np.bitwise_or.reduce((leads > 0).astype(np.int64) << np.arange(_BITS)[:, None])
     return {"doc_id": block["doc_id"], "fingerprint": fingerprint}
 
 

@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 
 from matchlake.llm.corpus import read_table
 from matchlake.llm.queries import simhash_groups
-from matchlake.llm.simhash import spanning_links, tile_pairs
+from matchlake.llm.simhash import fingerprints, spanning_links, tile_pairs
+from tests.llm.support import corpus, prose
 from tests.support import frame, rows
 
 
@@ -47,6 +48,14 @@ def test_fingerprints_and_groups_match_brute_force(spark, corpora, folder):
     assert rows(simhash_groups(spark, corpora[folder])) == [(n, f"{prints[n]:016x}", groups[n]) for n in prints]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 200])
+def test_texts_cut_into_pieces_keep_their_fingerprints(spark, piece_bytes):
+    spaced = [(" " * 30).join("ABCDE"[:words]) + "\n" * 30 for words in range(6)]
+    texts = [None, "", *spaced, "x" * 500, *(prose(words, words) for words in (1, 3, 4, 5, 400))]
+    found = rows(fingerprints(corpus(spark, texts), piece_bytes=piece_bytes))
+    assert [signed % 2**64 for _, signed in found] == [*map(fingerprint, texts)]
+
+
 @pytest.mark.parametrize("radius, tile_size", [(4, 1024), (4, 4), (1, 4), (30, 16)])
 def test_no_link_of_chains_or_a_dense_cluster_is_lost(spark, radius, tile_size):
     draw, values = random.Random(0), {0, 15, 31, 2**64 - 1}
