@@ -1,9 +1,9 @@
 """Scoring documents with an n-gram language model that is counted on the corpus itself, and never pruned.
 
-Such a model is as large as the corpus, so no task holds it. The documents are packed into blocks. Each block sends
-its distinct n-grams, with its own training counts, to the shards that own them, and gets the corpus-wide counts
-back in the same order. From these it builds the part of the automaton that its texts can reach, and traverses it.
-A frequent n-gram so costs its shard one entry per block. N-grams are told apart by 64-bit hashes.
+Such a model is as large as the corpus, so no task holds it. The documents are cut into tokens once, and stored in
+blocks. Each block reports its distinct n-grams with its own training counts, and gets their corpus-wide totals back.
+From these it builds the part of the automaton that its texts can reach, and traverses it. N-grams are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,14 +15,23 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import bounds_of, expand, flatten, lists_of, map_text_blocks, utf8_of
+from matchlake.llm.arrays import bounds_of, expand, lists_of, map_text_blocks, utf8_of
 from matchlake.llm.automaton import BackoffAutomaton, NGrams
 from matchlake.llm.corpus import dealt_evenly, finish_step, shard_count, texts_of
-from matchlake.llm.words import LOWER_CASE, Words, chain, in_parts
+from matchlake.llm.corpus_counts import (
+    FAN_IN,
+    GROUPS_PER_TASK,
+    QUESTIONS,
+    Route,
+    answer_all,
+    compressed,
+    decompressed,
+    routes_between,
+)
+from matchlake.llm.words import LOWER_CASE, chain, in_parts
 from matchlake.operators.frames import union_all
 from matchlake.operators.ids import number_rows
 from matchlake.operators.joins import broadcast_if_small
@@ -33,12 +42,11 @@ BLOCK_BYTES = 2 * 1024 * 1024
 NGRAMS_PER_SHARD = 1_000_000
 
 _ADDED_COUNT = 0.5
-_GROUPS_PER_TASK = 4
 # The hash of the token that ends each text.
 _END = np.iinfo(np.uint64).max
 _BLOCK = """
-    doc_ids array<long>, trained array<boolean>, starts array<long>, stops array<long>,
-    texts binary, tokens long, train_tokens long
+    doc_ids array<long>, trained array<boolean>, sizes array<long>, starts array<long>, stops array<long>,
+    symbols binary, alphabet binary, tokens long, train_tokens long
 """
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -49,6 +57,7 @@ def score_documents(
     order: int = ORDER,
     prior: float = PRIOR,
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score all documents with a model of n-grams up to ``order``, counted on those for which ``train_on`` is true.
 
@@ -59,7 +68,8 @@ def score_documents(
     next shorter one once it has been seen ``prior`` times.
 
     A null or empty text has only the end token. Without training documents every score is 0. Rows without an id
-    are left out, and rows that share one count once. A very long text is spread over blocks, with the same result.
+    are left out, and rows that share one count once. A very long text is spread over blocks. Neither their size nor
+    ``fan_in``, the number of blocks whose counts are summed at once, changes the result.
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")
@@ -71,12 +81,12 @@ def score_documents(
     sums = ("count(*)", "zeroifnull(sum(tokens))", "zeroifnull(sum(train_tokens))")
     block_count, tokens, train_tokens = stored.selectExpr(*sums).first()
 
-    shards = shard_count(documents.sparkSession, tokens, NGRAMS_PER_SHARD)
-    counts = [_corpus_counts(blocks, length, shards) for length in range(1, order + 1)]
+    routes = [*routes_between(block_count, shard_count(documents.sparkSession, tokens, NGRAMS_PER_SHARD), fan_in)]
+    counts = [_corpus_counts(blocks, length, routes) for length in range(1, order + 1)]
     vocabulary = counts[0].selectExpr("zeroifnull(sum(known))").first()[0]
-    score = partial(_score, order=order, prior=prior, shards=shards, total=train_tokens, vocabulary=vocabulary)
+    score = partial(_score, order=order, prior=prior, route=routes[0], total=train_tokens, vocabulary=vocabulary)
     asking, answering = (
-        dealt_evenly(side, "block", block_count, _GROUPS_PER_TASK) for side in (blocks, union_all(counts).drop("known"))
+        dealt_evenly(side, "block", block_count, GROUPS_PER_TASK) for side in (blocks, union_all(counts).drop("known"))
     )
     lines = asking.cogroup(answering).applyInArrow(lambda block, answers: score(block, answers), _SCORES)
     return lines.groupBy("doc_id", "trained").agg(
@@ -86,46 +96,42 @@ def score_documents(
     )
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per block and shard, the training counts of the block's n-grams of one length, in the order of asking.
-
-    ``known`` adds up to the number of distinct n-grams in training.
-    """
-    ask = partial(_ask, length=length, shards=shards)
-    questions = blocks.mapInArrow(ask, "block int, shard int, hashes array<long>, counts array<int>")
-    by_shard = dealt_evenly(questions, "shard", shards, _GROUPS_PER_TASK)
-    answers = by_shard.applyInArrow(_answer, "block int, shard int, counts array<long>, known long")
-    return finish_step(answers).withColumn("length", F.lit(length))
+def _corpus_counts(blocks: DataFrame, length: int, routes: list[Route]) -> DataFrame:
+    """The answers, by ``block``, to what the blocks ask about their n-grams of one ``length``."""
+    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, length=length, route=routes[0]), QUESTIONS)
+    return answer_all(questions, routes).withColumnRenamed("sender", "block").withColumn("length", F.lit(length))
 
 
 def _pack(rows: pa.RecordBatch, order: int, max_bytes: int) -> Iterator[dict]:
-    """A block as one row, whose texts are compressed together as one line each. A very long text takes several.
+    """A block as one row, with a line of tokens for each text. A very long text takes several blocks.
 
-    Only the tokens from ``starts`` up to ``stops`` are a line's own. Those before are the history of its first, and the
-    end token belongs to a text's last line.
+    Tokens are stored as ``symbols``, their places among the distinct hashes in ``alphabet``. Only those from ``starts``
+    up to ``stops`` are a line's own. The ones before are its history, and the end token belongs to a text's last line.
     """
     parts = in_parts(utf8_of(rows["text"]), order - 1, max_bytes, LOWER_CASE)
     for part, following in itertools.pairwise(itertools.chain(parts, [None])):
         stops = part.words.counts + (part.texts != (following.texts[0] if following else -1))
         tokens, trained = stops - part.lead_in, rows["trained"].take(part.texts)
-        lines = {"doc_ids": rows["doc_id"].take(part.texts), "trained": trained, "starts": part.lead_in, "stops": stops}
+        lines = {"doc_ids": rows["doc_id"].take(part.texts), "trained": trained, "sizes": part.words.counts + 1}
+        lines |= {"starts": part.lead_in, "stops": stops}
+        symbols, alphabet = pd.factorize(np.insert(part.words.hashes(), part.words.bounds[1:], _END))
         yield {
             **{name: lists_of(values, bounds_of([len(values)])) for name, values in lines.items()},
-            "texts": [zstandard.compress(b"\n".join(part.pieces), 1)],
+            "symbols": [compressed(symbols)],
+            "alphabet": [alphabet.tobytes()],
             "tokens": [tokens.sum()],
             "train_tokens": [tokens[np.asarray(trained)].sum()],
         }
 
 
 class _Tokens:
-    """The tokens of the block in a table's first row, as one stream of hashes, and which of them are its ``own``."""
+    """The tokens of the block in a table's first row as one stream of ``symbols``, and which are its ``own``."""
 
     def __init__(self, block: pa.Table | pa.RecordBatch):
-        words = Words(zstandard.decompress(block["texts"][0].as_py()).split(b"\n"))
-        self.counts = words.counts + 1
-        self.text, self._place = expand(self.counts)
-        self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
-        starts, stops = (np.repeat(block[name][0].values.to_numpy(), self.counts) for name in ("starts", "stops"))
+        self.symbols, self.sizes = decompressed(block["symbols"][0].as_py()), block["sizes"][0].values.to_numpy()
+        self.text, self._place = expand(self.sizes)
+        self._alphabet = np.frombuffer(block["alphabet"][0].as_py(), np.uint64)
+        starts, stops = (np.repeat(block[name][0].values.to_numpy(), self.sizes) for name in ("starts", "stops"))
         self.own = (starts <= self._place) & (self._place < stops)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,56 +139,31 @@ class _Tokens:
 
         An end token stands before each text too, and no n-gram reaches further back than that.
         """
-        hashes = self._hashes
-        for _ in range(1, length):
-            hashes = chain(np.roll(hashes, 1), self._hashes)
         ends = np.flatnonzero(self._place >= length - 2)
+        if length == 1:
+            return self._alphabet, self.symbols, ends
+        hashes = tokens = self._alphabet[self.symbols]
+        for _ in range(1, length):
+            hashes = chain(np.roll(hashes, 1), tokens)
         numbers, distinct = pd.factorize(hashes[ends], size_hint=len(ends))
         return distinct, numbers, ends
 
 
-def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends its n-grams and gets their counts, and in that order their shards."""
-    owners = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
-    return order, owners[order].view(np.int64)
-
-
-def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterable[pa.RecordBatch], length: int, route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, (block, trained) in enumerate(zip(batch["block"], batch["trained"])):
+        for row, (block, trained) in enumerate(zip(batch["block"].to_pylist(), batch["trained"])):
             tokens = _Tokens(batch.slice(row))
             hashes, numbers, ends = tokens.ngrams(length)
             counted = np.asarray(trained.values)[tokens.text] & tokens.own
             counts = np.bincount(numbers[counted[ends]], minlength=len(hashes))
-            sent, owners = _by_shard(hashes, shards)
-            bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block, len(bounds) - 1),
-                    "shard": owners[bounds[:-1]].astype(np.int32),
-                    "hashes": lists_of(hashes[sent].view(np.int64), bounds),
-                    "counts": lists_of(counts[sent].astype(np.int32), bounds),
-                }
-            )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    hashes, bounds = flatten(questions["hashes"])
-    numbers = pd.factorize(hashes, size_hint=len(hashes))[0]
-    totals = np.bincount(numbers, flatten(questions["counts"])[0]).astype(np.int64)
-    known = np.zeros(len(questions), np.int64)
-    known[0] = np.count_nonzero(totals)
-    counts = lists_of(totals[numbers], bounds)
-    return pa.table({"block": questions["block"], "shard": questions["shard"], "counts": counts, "known": known})
+            yield from route.questions(block, hashes, counts).to_batches()
 
 
 def _score(
-    block: pa.Table, answers: pa.Table, order: int, prior: float, shards: int, total: int, vocabulary: int
+    block: pa.Table, answers: pa.Table, order: int, prior: float, route: Route, total: int, vocabulary: int
 ) -> pa.Table:
     tokens = _Tokens(block)
-    counts, _ = flatten(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
-    symbols, levels = _levels(tokens, counts, order, shards)
+    symbols, levels = tokens.symbols, [*_levels(tokens, answers, order, route)]
     base = (levels[0].counts + _ADDED_COUNT) / (total + _ADDED_COUNT * (vocabulary + 1))
     automaton = BackoffAutomaton(levels, base, symbols[-1], prior)
     per_token = {
@@ -191,22 +172,19 @@ def _score(
         "base_score": np.log10(base)[symbols],
         "score": automaton.traverse(symbols),
     }
-    starts = bounds_of(tokens.counts)[:-1]
+    starts = bounds_of(tokens.sizes)[:-1]
     sums = {name: np.add.reduceat(values * tokens.own, starts) for name, values in per_token.items()}
     return pa.table({"doc_id": block["doc_ids"][0].values, "trained": block["trained"][0].values, **sums})
 
 
-def _levels(tokens: _Tokens, counts: np.ndarray, order: int, shards: int) -> tuple[np.ndarray, list[NGrams]]:
-    """A block's tokens as symbols, and its n-grams of each length with their share of ``counts``."""
-    levels = []
-    symbols = shorter = np.zeros(len(tokens.text), np.int64)
+def _levels(tokens: _Tokens, answers: pa.Table, order: int, route: Route) -> Iterator[NGrams]:
+    """A block's n-grams of each length, with their totals."""
+    shorter = np.zeros_like(tokens.symbols)
     for length in range(1, order + 1):
         hashes, numbers, ends = tokens.ngrams(length)
-        symbols = numbers if length == 1 else symbols
-        example, own = np.empty((2, len(hashes)), np.int64)
+        totals = route.totals(hashes, answers.filter(answers["length"].to_numpy() == length))
+        example = np.empty(len(hashes), np.int64)
         example[numbers] = ends
-        own[_by_shard(hashes, shards)[0]], counts = np.split(counts, [len(hashes)])
-        levels.append(NGrams(own, symbols[example], shorter[example - 1], shorter[example]))
+        yield NGrams(totals, tokens.symbols[example], shorter[example - 1], shorter[example])
         shorter = np.zeros_like(shorter)
         shorter[ends] = numbers
-    return symbols, levels

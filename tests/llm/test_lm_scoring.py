@@ -47,6 +47,13 @@ def test_many_small_blocks_score_like_one_model(spark, order):
     assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx([*map(model.score, texts)])
 
 
+def test_counts_summed_over_several_levels_give_the_same_scores(spark):
+    texts = [None, "w1 " * 3000, *(prose(n, 200, 30) for n in range(40))]
+    model = PlainModel([text for doc_id, text in enumerate(texts) if doc_id % 3], 2, 2.0)
+    scored = score_documents(corpus(spark, texts), F.expr("doc_id % 3 > 0"), 2, 2.0, block_bytes=1500, fan_in=4)
+    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx([*map(model.score, texts)])
+
+
 def test_without_training_documents_nothing_is_known(spark):
     scored = score_documents(corpus(spark, ["a b", None]), F.lit(None).cast("boolean"))
     assert rows(scored) == [(0, False, 3, 0, 0, 0.0, 0.0), (1, False, 1, 0, 0, 0.0, 0.0)]
