@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +31,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/matchlake-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint. ``tally`` is taken on the way."""
+def materialize(rows: DataFrame, *tallies: Tally | None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint. The ``tallies`` are taken on the way."""
     _shared_folder(rows.sparkSession)
-    return (tally.watch(rows) if tally else rows).checkpoint()
+    return _stored(rows, lambda watched: watched.checkpoint(), tallies)
 
 
 def scratch_table(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
@@ -42,5 +43,19 @@ def scratch_table(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
     It is slower to write than a checkpoint, but compressed, and Spark knows its size and can prune its columns.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    (tally.watch(rows) if tally else rows).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def write(watched: DataFrame) -> DataFrame:
+        watched.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    return _stored(rows, write, [tally])
+
+
+def _stored(rows: DataFrame, write: Callable[[DataFrame], DataFrame], tallies: Iterable[Tally | None]) -> DataFrame:
+    tallies = [tally for tally in tallies if tally]
+    for tally in tallies:
+        rows = tally.watch(rows)
+    written = write(rows)
+    for tally in tallies:
+        tally.finish(lambda: written)
+    return written

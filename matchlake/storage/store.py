@@ -343,6 +343,7 @@ class Draft(Mapping[str, DataFrame]):
             rows = rows.withColumn(_PART, F.expr(rule)).hint("rebalance", _PART)
         earlier = self._kept[name].folders if name in self._kept else ()
         folder = self.store.write(name, tally.watch(rows), self.version, bucket_count)
+        tally.finish(partial(Dataset(own_schema, (folder,), rule).read, self.spark))
         return Dataset(MODEL[name].schema if name in MODEL else own_schema, (*earlier, folder), rule)
 
     def _take_out_files(self, name: str, find: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:

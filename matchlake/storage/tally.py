@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import logging
+from collections.abc import Callable
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation
 
+PATIENCE_SECONDS = 60
+
+logger = logging.getLogger(__name__)
+
 
 class Tally:
-    """Named numeric aggregates over the rows of one write."""
+    """Named numeric aggregates over the rows of one write. Afterwards ``figures`` has their values, with 0 for null."""
 
     def __init__(self, **aggregates: Column):
+        self.figures: dict[str, int] = {}
         self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         self._observation = Observation()
 
@@ -21,7 +28,19 @@ class Tally:
         """
         return rows.observe(self._observation, *self._aggregates) if self._aggregates else rows
 
-    @cached_property
-    def figures(self) -> dict[str, int]:
-        """Each aggregate's value, with 0 for null. Ask only after the write, since this waits for it."""
-        return {name: value or 0 for name, value in self._observation.get.items()} if self._aggregates else {}
+    def finish(self, written: Callable[[], DataFrame]) -> None:
+        """Take the figures of the write that has just ended.
+
+        Spark reports them through its listener bus, which drops events when it is flooded. If they do not arrive in
+        time, they are taken from the ``written`` rows instead, so a job never waits for good.
+        """
+        if not self._aggregates:
+            return
+        reported = {}
+        waiting = Thread(target=lambda: reported.update(self._observation.get), daemon=True)
+        waiting.start()
+        waiting.join(PATIENCE_SECONDS)
+        if not reported:
+            logger.warning("Spark did not report the figures of a write, so its rows are read again")
+        values = reported or written().agg(*self._aggregates).first().asDict()
+        self.figures = {name: value or 0 for name, value in values.items()}
