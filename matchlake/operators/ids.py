@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from matchlake.operators.joins import Size, broadcast_if_small, prefilter, size_
 from matchlake.storage.scratch import materialize
 from matchlake.storage.tally import Tally
 
+# Spark counts a partition's rows in so many of the lowest bits of ``monotonically_increasing_id``.
+_PLACE_BITS = 33
+
 
 class Assignment(NamedTuple):
     """Materialized rows of (key, id, is_new), marked for broadcast if they are few, and how many are known and new."""
@@ -47,17 +51,17 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows consecutively from ``after + 1``, in the given order, and materialize them.
 
-    The sort is spread over range partitions, and only one row count per partition is collected. If
-    ``order`` has no ties, the numbers do not depend on how the input is partitioned.
+    The sort is spread over range partitions. Only the row counts of those before the last are collected, so a batch
+    that fills one is not read again. If ``order`` has no ties, the numbers do not depend on the input's partitions.
     """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order).withColumns(places), tally)
-    partitions = sorted(placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect())
+    extent = Tally(last=F.max("_partition"))
+    placed = materialize(rows.orderBy(*order).withColumns(places), extent, tally)
+    last = extent.figures["last"]
+    sizes = dict(placed.where(F.col("_partition") < last).groupBy("_partition").count().collect()) if last else {}
 
-    shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
-    for partition, first_place, size in partitions:
-        shifts[partition] = after + 1 - first_place
-        after += size
+    firsts = accumulate((sizes.get(partition, 0) for partition in range(last)), initial=after + 1)
+    shifts = [first - (partition << _PLACE_BITS) for partition, first in enumerate(firsts)]
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_partition")
     return placed.withColumn(name, F.col("_place") + shift).drop(*places)
 
@@ -65,10 +69,14 @@ def number_rows(
 def assign_ids(mentions: DataFrame, directory: DataFrame, after: int) -> Assignment:
     """Give an id to each distinct non-null value of the one-column frame ``mentions``.
 
-    A value keeps the id that the two-column ``directory`` has for it. The others are numbered from
+    A value keeps the smallest id that the two-column ``directory`` has for it. The others are numbered from
     ``after + 1`` in their sort order, so the same input always gives the same ids. Only these are sorted.
+
+    Mentions and directory meet in one aggregation, which a frequent value reaches as one row per task.
     """
-    keys = mentions.toDF("key").dropna().distinct().join(directory.toDF("key", "id"), "key", "left")
+    sides = [mentions.toDF("key").dropna().withColumn("mentioned", F.lit(True)), directory.toDF("key", "id")]
+    groups = union_all(sides, fill_missing=True).groupBy("key")
+    keys = groups.agg(F.min("id").alias("id"), F.bool_or("mentioned").alias("wanted")).where("wanted").drop("wanted")
     tally = Tally(known=F.count("id"), **size_measures(keys))
     keys = materialize(keys, tally).withColumn("is_new", F.isnull("id"))
     known, size = tally.figures["known"], Size(tally.figures["rows"], tally.figures["bytes"])

@@ -13,7 +13,12 @@ PAIR = ("nutzer_id_1", "nutzer_id_2")
 
 
 def user_directory(users: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """(email, id) for each e-mail key. Where accounts share a key, the one with the smallest id answers to it.
+    """(email, id) for each e-mail key of the ``keyed_accounts``. Of those that share one, the smallest id answers."""
+    return keyed_accounts(users, among).groupBy("email").agg(F.min("id").alias("id")).where(F.col("email").isNotNull())
+
+
+def keyed_accounts(users: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """(email, id) for each account, with the key of its e-mail.
 
     Given a frame of e-mail columns as ``among``, only the users that it names are listed, or shuffled.
     """
@@ -21,7 +26,7 @@ def user_directory(users: DataFrame, among: DataFrame | None = None) -> DataFram
     if among is not None:
         named = among.select(F.explode(F.array(*among.columns)).alias("email")).distinct()
         keyed = matching(keyed, *measured(named.select(email_key("email").alias("email"))))
-    return keyed.groupBy("email").agg(F.min("id").alias("id")).where(F.col("email").isNotNull())
+    return keyed
 
 
 def resolve_users(rows: DataFrame, directory: DataFrame, **emails: str) -> DataFrame:

@@ -13,7 +13,7 @@ from matchlake.concurrency import run_together
 from matchlake.model import USERS, Table
 from matchlake.operators.ids import Assignment, assign_ids
 from matchlake.operators.joins import lookup
-from matchlake.operators.keys import label_directory, user_directory
+from matchlake.operators.keys import keyed_accounts
 from matchlake.operators.merge import last_value, not_stored, overlay, with_defaults
 from matchlake.storage import buckets
 from matchlake.storage.store import Draft
@@ -27,10 +27,12 @@ def register(draft: Draft, mentions: Mapping[Table, DataFrame]) -> dict[Table, A
     Unseen labels are added to their lookup table. Users are created later, by ``merge_users``.
     """
 
-    def ids_of(table: Table) -> Assignment:
+    def stored_keys(table: Table) -> DataFrame:
         stored = draft[table.name]
-        find = partial(user_directory, among=mentions[table]) if table is USERS else label_directory
-        directory, after = run_together(draft.spark, [partial(find, stored), partial(draft.last_id, table.name)])
+        return keyed_accounts(stored, mentions[table]) if table is USERS else stored.select(table.columns[1], "id")
+
+    def ids_of(table: Table) -> Assignment:
+        directory, after = run_together(draft.spark, [partial(stored_keys, table), partial(draft.last_id, table.name)])
         return assign_ids(mentions[table], directory, after)
 
     ids = dict(zip(mentions, run_together(draft.spark, [partial(ids_of, table) for table in mentions]), strict=True))

@@ -3,19 +3,22 @@
 import re
 from functools import partial
 from statistics import median
+from threading import Event
 
 import pytest
+from pyspark.sql import Observation
 
 from matchlake.model import USERS
 from matchlake.operators import joins, keys, salting
 from matchlake.operators.bloom import BloomFilter
+from matchlake.operators.ids import assign_ids, number_rows
 from matchlake.operators.merge import with_defaults
 from matchlake.plans import activity
 from matchlake.plans.entities import bucket_users, update_users
 from matchlake.plans.maintenance import compact
 from matchlake.plans.profiles import load_profiles
 from matchlake.plans.publishing import publish
-from matchlake.storage import buckets
+from matchlake.storage import buckets, tally
 from matchlake.storage.scratch import scratch_table
 from matchlake.storage.store import Store
 from tests.support import NOW, document, final_plan, frame, like, message, rows, settings, sheet_row, user, work_of
@@ -132,6 +135,33 @@ def test_a_size_taken_during_the_write_equals_a_measured_one_and_needs_no_job(sp
     assert work_of(spark, partial(joins.materialize_for_join, names)).jobs == work_of(spark, names.checkpoint).jobs
 
 
+def test_figures_that_spark_never_reports_are_taken_from_the_written_rows(spark, store, monkeypatch):
+    test_over = Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: test_over.wait() and {}))
+    monkeypatch.setattr(tally, "PATIENCE_SECONDS", 0.01)
+    assert joins.measured(spark.range(100))[1] == (100, 1600)
+    store.save("write", likes=frame(spark, "likes", [(3, 8)]))
+    assert store.begin().last_id("nutzer") == 8
+    test_over.set()
+
+
+def test_rows_are_counted_again_only_if_they_fill_several_partitions(spark):
+    falling = spark.range(500).selectExpr("-id AS key")
+    numbered, expected = partial(number_rows, falling, ["key"], after=10), [(key, 510 + key) for key in range(-499, 1)]
+    assert work_of(spark, numbered).jobs == work_of(spark, falling.sort("key").checkpoint).jobs
+    assert rows(numbered()) == expected
+    with settings(spark, NO_HELP_FROM_SPARK):
+        assert rows(numbered()) == expected
+
+
+def test_mentions_meet_their_stored_ids_in_one_shuffle(spark):
+    mentions = spark.range(9000).selectExpr("element_at(array('a', 'b', NULL), int(id % 3) + 1)")
+    directory = frame(spark, "label string, id long", [("a", 7), ("a", 4), ("b", 5), ("unused", 6), (None, 8)])
+    work = work_of(spark, partial(assign_ids, mentions, directory, 8))
+    assert work.jobs == 2 and work.shuffled_rows < 500
+    assert rows(assign_ids(mentions, directory, 8).ids) == [("a", 4, False), ("b", 5, False)]
+
+
 def test_ids_are_searched_only_once_after_files_were_adopted(spark, make_data, store):
     store.save("write", nutzer=frame(spark, "nutzer", [user(3)]), likes=frame(spark, "likes", [(3, 8)]))
     assert work_of(spark, partial(store.begin().last_id, "nutzer")).jobs == 0
