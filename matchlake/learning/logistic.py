@@ -15,4 +15,8 @@ def with_probability(rows: DataFrame, training: DataFrame) -> DataFrame:
     if training.isEmpty():
         return rows.withColumn("probability", F.lit(0.5))
     model = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4).fit(training)
-    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    # Only the coefficients go to the executors. The fitted model holds on to its session, which Spark cannot
+    # serialize once any job in it has observed figures during a write.
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return rows.withColumn("probability", 1 / (1 + F.exp(-margin)))
