@@ -1,33 +1,42 @@
 """Finding the minimal sets of columns that nearly determine another one, which third normal form forbids.
 
 The search climbs the lattice of column sets level by level, as in Huhtala et al., "TANE: An Efficient Algorithm for
-Discovering Functional and Approximate Dependencies" (1999). A row that is alone in its group is evidence neither for
-nor against a dependency, and stays alone when columns are added. Each level therefore starts from the rows that still
-repeat, and these soon are few. Sets of columns are written as bit masks.
+Discovering Functional and Approximate Dependencies" (1999). Rows that agree on a set of columns agree on each of them.
+So once the rows are dealt into blocks by one column, the *anchor*, any number of sets with that column can be counted
+block by block. A row is thus shuffled once per anchor and not once per candidate, and nothing is stored. Only the rows
+of a value too frequent for one block are counted by aggregations. Sets of columns are written as bit masks.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.frames import literal_frame
-from matchlake.operators.joins import measured, prefilter
-from matchlake.storage.scratch import scratch_table
+from matchlake.operators.frames import literal_frame, union_all
 
 MIN_REPEAT_SHARE = 0.01
 MAX_ERROR_SHARE = 0.05
 MAX_COLUMNS = 62
+BLOCK_ROWS = 200_000
+# Further levels are measured ahead in the same pass while they fit, since counting is cheaper than dealing again.
+CANDIDATES_PER_PASS = 2000
 
 # Text of this length or more is compared by its SHA-256 digest, which has this length.
 _DIGEST_LENGTH = 64
+_SAMPLED_PER_BLOCK = 2000
 _CANDIDATE_SCHEMA = "determinants long, dependent long"
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    **dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+}
 
 
 class Dependency(NamedTuple):
@@ -60,18 +69,19 @@ def discover_dependencies(
     names = rows.columns
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"at most {MAX_COLUMNS} columns can be searched together")
-    table = _with_plain_names(rows)
-    needed = max(math.ceil(Fraction(str(min_repeat_share)) * rows.count()), 1)
+    table, row_count = _with_plain_names(rows), rows.count()
+    needed = max(math.ceil(Fraction(str(min_repeat_share)) * row_count), 1)
     bits = [1 << place for place in range(len(names))]
     candidates = [_Candidate(one, 1 << names.index(name)) for one in bits for name in dependents]
     candidates = [candidate for candidate in candidates if candidate.determinants != candidate.dependent]
 
-    holding, repeating, sizes = {}, table.withColumn("determinants", F.lit(0).cast("long")), {0: 0}
+    holding, figures, anchors = {}, {}, _anchors(table, row_count, len(names)) if candidates else {}
     while candidates:
-        repeating = _still_repeating(repeating, sizes, {candidate.determinants for candidate in candidates}, len(names))
-        open_ones, sizes = [], Counter()
-        for candidate, (repeats, errors) in _measure(repeating, candidates, len(names)).items():
-            sizes[candidate.determinants] = max(sizes[candidate.determinants], repeats)
+        if candidates[0] not in figures:
+            figures = _measure(table, row_count, anchors, _with_levels_ahead(candidates, bits))
+        open_ones = []
+        for candidate in candidates:
+            repeats, errors = figures[candidate]
             # Adding a column never adds a repeat, so a candidate with too few has no successor either.
             if repeats >= needed and errors <= Fraction(str(max_error_share)) * repeats:
                 holding[candidate] = repeats, errors
@@ -92,37 +102,109 @@ def _with_plain_names(rows: DataFrame) -> DataFrame:
     """The rows with their columns called c0, c1 and so on, and with the mask of those that are ``filled``."""
     rows = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
     filled = " + ".join(f"if({name} IS NULL, 0L, {1 << place}L)" for place, name in enumerate(rows.columns))
+    for name, data_type in rows.dtypes:
+        if data_type in ("float", "double"):
+            # Adding zero makes one value of 0.0 and -0.0.
+            rows = rows.withColumn(name, (F.col(name) + 0).cast("string"))
+        elif data_type.startswith(("array", "struct")):
+            rows = rows.withColumn(name, F.to_json(name, _EXACT_TIMES))
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     short = {name: F.expr(f"if(octet_length({name}) < {_DIGEST_LENGTH}, {name}, sha2({name}, 256))") for name in texts}
     return rows.withColumns({"filled": F.expr(filled), **short})
 
 
-def _still_repeating(rows: DataFrame, sizes: dict[int, int], sets: set[int], width: int) -> DataFrame:
-    """For each of the ``sets``, all rows that share its values with another row, and perhaps a few that do not.
+def _anchors(table: DataFrame, row_count: int, width: int) -> dict[int, list[int]]:
+    """The place of each column, the most evenly spread first, with the hashes of its values that overfill a block.
 
-    They are drawn from those of its smallest subset in ``rows``. Only hashes are shuffled to tell them.
+    A sample tells them. It only chooses the route of the rows, never the result.
     """
-    steps = [{"determinants": min(_subsets(one), key=sizes.__getitem__), "larger": one} for one in sets]
-    steps = F.broadcast(literal_frame(rows.sparkSession, steps, "determinants long, larger long"))
-    grown = rows.join(steps, "determinants").withColumn("determinants", F.col("larger")).drop("larger")
-    determinants = F.col("determinants")
-    group = F.xxhash64(determinants, *_only(determinants, width))
-    hashed = grown.where(_has_all(determinants)).withColumn("hash", group)
-    repeated, size = measured(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    return scratch_table(prefilter(repeated, size=size)(hashed).drop("hash"))
-
-
-def _measure(rows: DataFrame, candidates: list[_Candidate], width: int) -> dict[_Candidate, tuple[int, int]]:
+    share = min(_SAMPLED_PER_BLOCK / min(BLOCK_ROWS, row_count or 1), 1.0)
+    hashes = F.array(*(F.when(F.isnotnull(f"c{at}"), F.xxhash64(f"c{at}")) for at in range(width)))
+    cells = table.sample(share, seed=0).select(F.posexplode(hashes).alias("place", "hash")).dropna()
+    count = F.col("count").cast("double")
+    frequent = F.collect_list(F.when(count > share * BLOCK_ROWS, F.col("hash")))
+    columns = cells.groupBy("place", "hash").count().groupBy("place").agg(F.sum(count * count), frequent).collect()
+    pairs, crowded = ({row[0]: row[figure] for row in columns} for figure in (1, 2))
+    ranked = sorted(range(width), key=lambda at: (bool(crowded.get(at)), pairs.get(at, 0)))
+    return {at: crowded.get(at, []) for at in ranked}
+
+
+def _with_levels_ahead(level: list[_Candidate], bits: list[int]) -> list[_Candidate]:
+    """A level's candidates, and all that may follow them on as many levels as one pass takes."""
+    chosen = [*level]
+    while (level := _successors(level, bits)) and len(chosen) + len(level) <= CANDIDATES_PER_PASS:
+        chosen += level
+    return chosen
+
+
+def _measure(
+    table: DataFrame, row_count: int, anchors: dict[int, list[int]], candidates: list[_Candidate]
+) -> dict[_Candidate, tuple[int, int]]:
     """Each candidate's repeats and rows to remove, from the values themselves and not their hashes."""
+    anchored, dealt, parts, blocks = defaultdict(list), [], [], row_count // BLOCK_ROWS + 1
+    for candidate in candidates:
+        anchored[next(at for at in anchors if candidate.determinants >> at & 1)].append(candidate)
+    for at, own in anchored.items():
+        rows, hashed = table.where(F.isnotnull(f"c{at}")), F.xxhash64(f"c{at}")
+        if anchors[at]:
+            parts.append(_count_by_aggregation(rows.where(hashed.isin(anchors[at])), own, len(anchors)))
+            rows = rows.where(~hashed.isin(anchors[at]))
+        used = sorted({f"c{place}" for candidate in own for place in _places(sum(candidate))})
+        dealt.append(rows.select((F.pmod(hashed, F.lit(blocks)) + at * blocks).alias("block"), *used))
+
+    def count(block: pa.Table) -> pa.Table:
+        return _count_block(block, pairs[block["block"][0].as_py() // blocks])
+
+    pairs = {at: sorted(map(tuple, own)) for at, own in anchored.items()}
+    groups = union_all(dealt, fill_missing=True).repartition(blocks * len(dealt), "block").groupBy("block")
+    parts.append(groups.applyInArrow(count, f"{_CANDIDATE_SCHEMA}, repeats long, errors long"))
+    totals = union_all(parts).groupBy(*_Candidate._fields).sum("repeats", "errors").collect()
+    return dict.fromkeys(candidates, (0, 0)) | {_Candidate(*row[:2]): tuple(row[2:]) for row in totals}
+
+
+def _count_by_aggregation(rows: DataFrame, candidates: list[_Candidate], width: int) -> DataFrame:
+    """The repeats and errors of each candidate's groups, however large these are."""
     listed = [candidate._asdict() for candidate in candidates]
-    paired = rows.join(F.broadcast(literal_frame(rows.sparkSession, listed, _CANDIDATE_SCHEMA)), "determinants")
+    paired = rows.crossJoin(F.broadcast(literal_frame(rows.sparkSession, listed, _CANDIDATE_SCHEMA)))
     both = F.col("determinants") + F.col("dependent")
     values = paired.where(_has_all(both)).groupBy(*_Candidate._fields, *_only(both, width)).count()
     groups = values.groupBy(*_Candidate._fields, *_only(F.col("determinants"), width)).agg(
         (F.sum("count") - 1).alias("repeats"), (F.sum("count") - F.max("count")).alias("errors")
     )
-    totals = groups.groupBy(*_Candidate._fields).sum("repeats", "errors").collect()
-    return {_Candidate(*row[:2]): tuple(row[2:]) for row in totals}
+    return groups.select(*_Candidate._fields, "repeats", "errors")
+
+
+def _count_block(block: pa.Table, pairs: list[tuple[int, int]]) -> pa.Table:
+    """The repeats and errors, in one block, of candidates that all have its anchor among their determinants."""
+    used = {at for pair in pairs for at in _places(sum(pair))}
+    codes = {at: _codes(block[f"c{at}"].combine_chunks()) for at in used}
+    size, counted, grouped_by = block.num_rows, [], None
+    for determinants, dependent in pairs:
+        if determinants != grouped_by:
+            grouped_by, (members, groups) = determinants, _repeating(codes[at] for at in _places(determinants))
+        values = codes[dependent.bit_length() - 1][members]
+        cells, counts = np.unique((groups * size + values)[values >= 0], return_counts=True)
+        starts = np.flatnonzero(np.diff(cells // size, prepend=-1))
+        compared, usual = counts.sum(), np.maximum.reduceat(counts, starts).sum()
+        counted.append((determinants, dependent, compared - len(starts), compared - usual))
+    return pa.table([*np.array(counted, np.int64).T], ["determinants", "dependent", "repeats", "errors"])
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """A number from 0 for each distinct value, and -1 for null."""
+    return values.dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _repeating(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that share all these coded values with another, and their groups. A lone row is no evidence."""
+    first, *others = columns
+    members, groups = np.arange(len(first)), np.zeros_like(first)
+    for column in (first, *others):
+        values = column[members]
+        members, groups = members[values >= 0], _codes(pa.array((groups * len(column) + values)[values >= 0]))
+        shared = np.bincount(groups)[groups] > 1
+        members, groups = members[shared], groups[shared]
+    return members, groups
 
 
 def _successors(open_ones: list[_Candidate], bits: list[int]) -> list[_Candidate]:
@@ -136,8 +218,8 @@ def _successors(open_ones: list[_Candidate], bits: list[int]) -> list[_Candidate
     return [candidate for candidate, ways in reached.items() if ways == candidate.determinants.bit_count()]
 
 
-def _subsets(mask: int) -> Iterator[int]:
-    return (mask - (1 << place) for place in range(mask.bit_length()) if mask >> place & 1)
+def _places(mask: int) -> list[int]:
+    return [place for place in range(mask.bit_length()) if mask >> place & 1]
 
 
 def _has_all(mask: Column) -> Column:

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake.model import LIKES, MESSAGES, RATINGS, USERS
+from matchlake.quality import dependencies
 from matchlake.quality.dependencies import discover_dependencies
 from matchlake.sql_files import read_sql
-from tests.support import frame, rows, run_sql
+from tests.support import frame, rows, run_sql, work_of
 
 
 def brute_force(table, names, dependents, repeat_percent=1, error_percent=5):
@@ -54,3 +55,23 @@ def test_the_statement_that_the_query_is_held_to_equals_brute_force(folders, fol
         found = brute_force(content, names, {*names} - {*table.primary_key})
         expected += [(table.name, ",".join(chosen), *rest) for chosen, *rest in found]
     assert rows(run_sql(read_sql("discover_dependencies"), folders[folder])) == sorted(expected)
+
+
+def test_a_row_is_shuffled_once_per_column_and_not_per_candidate(spark):
+    table = spark.range(20_000).selectExpr(*(f"pmod(xxhash64(id div 2, {at}), 300) AS v{at}" for at in range(5)))
+    assert work_of(spark, lambda: discover_dependencies(table, table.columns)).shuffled_rows < 6 * 20_000
+
+
+def test_values_that_overfill_a_block_are_counted_exactly_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(dependencies, "CANDIDATES_PER_PASS", 1)
+    places = spark.range(600).selectExpr("if(id % 2 = 0, 0, id % 50) AS town", "if(id < 300, 0, id % 7) AS street")
+    table = places.selectExpr("*", "nullif(town + street, 9) AS code")
+    found = discover_dependencies(table, table.columns)
+    assert found == brute_force(table.toArrow().to_pylist(), table.columns, table.columns)
+    assert (("town", "street"), "code") in [one[:2] for one in found]
+
+
+def test_signed_zeros_and_equal_lists_are_one_value(spark):
+    table = frame(spark, "size double, tags array<string>", [(0.0, ["a, b"]), (-0.0, ["a, b"]), (1.0, ["a", "b"])])
+    assert discover_dependencies(table, table.columns) == [(("size",), "tags", 3, 2, 0), (("tags",), "size", 3, 2, 0)]
