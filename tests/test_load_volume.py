@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 
 from matchlake.errors import LoadAborted
+from matchlake.operators import joins, keys
 from matchlake.plans import activity
-from tests.support import document, like, message, rows, settings, user, work_of
+from tests.support import document, final_plan, like, message, rows, settings, user, work_of
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +31,12 @@ def test_only_the_elements_that_are_held_back_travel_to_their_verdicts(spark, ma
     monkeypatch.setattr(activity, "MAX_BROADCAST_BYTES", 100)
     assert work_of(spark, partial(activity.load_activity, data.source("activity_docs"), store)).shuffled_rows < 8000
     assert rows(store.current()[activity.PENDING], "target_email", "body") == [("nobody@x.test", "Hallo")]
+
+
+def test_many_named_accounts_are_picked_without_a_shuffle(spark, monkeypatch):
+    users = spark.range(5000).selectExpr("id", "concat('U', id, '@x.test') AS email")
+    monkeypatch.setattr(keys, "measured", lambda named: (joins.measured(named)[0], joins.Size(500, 2**30)))
+    found = keys.keyed_accounts(users, among=users.where("id < 500").select("email"))
+    assert "Exchange hashpartitioning" not in final_plan(found)
+    assert rows(found.where("id < 500")) == sorted((f"u{number}@x.test", number) for number in range(500))
+    assert found.count() < 550
