@@ -10,7 +10,7 @@ from matchlake.model import MODEL
 from matchlake.operators.differences import differences
 from matchlake.operators.integrity import count_violations, violations
 from matchlake.plans import accounts, maintenance, publishing
-from tests.support import NOW, rows, user, values
+from tests.support import NOW, rows, settings, user, values, work_of
 
 VALID = {
     "geschlecht": [(1, "w")],
@@ -144,3 +144,19 @@ def test_merged_accounts_keep_one_profile_picture(make_data):
     after = accounts.merge_duplicate_accounts(data.sandbox("nutzer", "bild"))
     assert rows(after["bild"].where("ist_profilbild"), "id", "nutzer_id") == [(1, 1), (4, 3)]
     assert after["bild"].count() == 4
+
+
+@pytest.fixture
+def many_messages(spark, make_data):
+    """A valid store with 40,000 made-up messages."""
+    store = make_data(**VALID).sandbox("geschlecht", "nutzer")
+    ends = ("1 AS sending_nutzer_id", "2 AS receiving_nutzer_id")
+    rest = ("'' AS content", "timestamp_seconds(hash(id)) AS zeitstempel", "xxhash64(id) AS conversation_id")
+    store.save("fill", messages=spark.range(40_000).selectExpr("id", *ends, *rest))
+    return store
+
+
+def test_a_repair_shuffles_rows_for_their_keys_but_not_for_their_parents(spark, many_messages):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, lambda: publishing._find_faults(MODEL["messages"], many_messages.current()))
+    assert work.shuffled_rows < 41_000
