@@ -160,3 +160,11 @@ def test_a_repair_shuffles_rows_for_their_keys_but_not_for_their_parents(spark,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         work = work_of(spark, lambda: publishing._find_faults(MODEL["messages"], many_messages.current()))
     assert work.shuffled_rows < 41_000
+
+
+def test_the_check_of_a_compact_key_is_not_left_to_a_few_tasks(spark, many_messages):
+    fine = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with settings(spark, fine):
+        work = work_of(spark, lambda: publishing.require_valid(many_messages.current()))
+    fair_share = 40_000 / min(spark.sparkContext.defaultParallelism, 32)
+    assert max(map(max, work.rows_per_task)) < 1.5 * fair_share
