@@ -1,19 +1,24 @@
 """Encrypted backups of the ten tables, and restoring one without the people who have been erased since.
 
-Each row is sealed by itself with AES-GCM, bound to its table's name. Each table's row count and checksum are sealed
-too, so rows that are lost, doubled or taken from another backup are noticed.
+Rows are sealed with AES-GCM, bound to their table's name: those of a small table one by one as JSON, and those of a
+large one in compressed Arrow blocks, since setting up the cipher costs far more than a row does. Each table's row count
+and checksum are sealed too, so rows that are lost, doubled or taken from another backup are noticed.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.concurrency import run_together
 from matchlake.model import MODEL, Tables
 from matchlake.operators.frames import literal_frame, union_all
+from matchlake.operators.slices import slices
 from matchlake.plans.pictures import ORIGINS as PICTURE_ORIGINS
 from matchlake.privacy.access import JSON_FORMAT
 from matchlake.privacy.encryption import key_literal
@@ -25,6 +30,12 @@ from matchlake.privacy.traces import ERASURE_LOG, REQUEST_LOG
 from matchlake.storage.id_marks import NUMBERED, last, raise_to
 from matchlake.storage.store import Progress, Snapshot, Store
 
+# Fewer rows are sealed sooner than a Python worker starts.
+MIN_ROWS_FOR_BLOCKS = 10_000
+# Spark reads thousands of values from a Parquet file at once, so blocks stay small.
+MAX_BLOCK_BYTES = 64 * 1024
+
+_BLOCK_ROWS = "block_rows"
 _CONTENTS = "contents"
 _CONTENTS_SCHEMA = "name string, row_count bigint, checksum decimal(38, 0)"
 _MARKS = "marks"
@@ -47,17 +58,24 @@ def back_up(tables: Tables, target: Store, key: bytes) -> Snapshot:
     draft = target.begin()
     for name in (_CONTENTS, *(f"sealed_{name}" for name in sealed_tables(draft.base))):
         draft.drop(name)
-    for name, rows in plain.items():
-        draft.append(f"sealed_{name}", _seal(rows, name, key))
+    counts = run_together(target.spark, [rows.count for rows in plain.values()])
+    for (name, rows), count in zip(plain.items(), counts, strict=True):
+        seal = _seal_blocks if count >= MIN_ROWS_FOR_BLOCKS else _seal
+        draft.append(f"sealed_{name}", seal(rows, name, key))
     written = draft.commit("back_up")
     return target.save("record contents", **{_CONTENTS: _seal(_contents(sealed_tables(written)), _CONTENTS, key)})
 
 
 def sealed_tables(backup: Snapshot) -> Tables:
-    """The encrypted rows of a backup, by table."""
+    """The encrypted rows or blocks of a backup, by table."""
     return {name.removeprefix("sealed_"): backup[name] for name in backup if name.startswith("sealed_")}
 
 
+def backed_up_rows(backup: Snapshot) -> DataFrame:
+    """(table_name, rows_backed_up) for all that a backup holds."""
+    return _contents(sealed_tables(backup)).selectExpr("name AS table_name", "row_count AS rows_backed_up")
+
+
 def restore(backup: Snapshot, key: bytes, requests: DataFrame, target: Store, now: datetime) -> Snapshot:
     """Publish the backup's tables together, after erasing everyone who asked. Their rows are never written.
 
@@ -95,18 +113,49 @@ def _marks_of(tables: Tables) -> Progress:
     return marks
 
 
+def _encrypted(plain: Column, name: str, key: bytes) -> Column:
+    return F.aes_encrypt(plain, key_literal(key), F.lit("GCM"), aad=F.lit(name)).alias("sealed")
+
+
 def _seal(rows: DataFrame, name: str, key: bytes) -> DataFrame:
-    text = F.to_json(F.struct("*"), JSON_FORMAT)
-    return rows.select(F.aes_encrypt(text, key_literal(key), F.lit("GCM"), aad=F.lit(name)).alias("sealed"))
+    return rows.select(_encrypted(F.to_json(F.struct("*"), JSON_FORMAT), name, key))
+
+
+def _seal_blocks(rows: DataFrame, name: str, key: bytes) -> DataFrame:
+    if name in MODEL:
+        rows = rows.select(*(F.col(field.name).cast(field.data_type) for field in MODEL[name].fields))
+    blocks = rows.mapInArrow(_pack, f"block binary, {_BLOCK_ROWS} bigint")
+    return blocks.select(_encrypted(F.col("block"), name, key), _BLOCK_ROWS)
 
 
 def _open(rows: DataFrame, name: str, key: bytes, schema: str) -> DataFrame:
-    text = F.try_aes_decrypt("sealed", key_literal(key), F.lit("GCM"), aad=F.lit(name)).cast("string")
-    return rows.select(F.inline(F.array(F.from_json(text, schema, JSON_FORMAT))))
+    plain = F.try_aes_decrypt("sealed", key_literal(key), F.lit("GCM"), aad=F.lit(name))
+    if _BLOCK_ROWS in rows.columns:
+        return rows.select(plain.alias("block")).mapInArrow(_unpack, schema)
+    return rows.select(F.inline(F.array(F.from_json(plain.cast("string"), schema, JSON_FORMAT))))
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for rows in slices(batches, MAX_BLOCK_BYTES):
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        yield pa.RecordBatch.from_pydict({"block": [block.getvalue().to_pybytes()], _BLOCK_ROWS: [rows.num_rows]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            if not block.is_valid:
+                raise ValueError("the key is wrong, or the backup is damaged")
+            yield from pa.ipc.open_stream(block.as_py())
 
 
 def _contents(sealed: Tables) -> DataFrame:
-    checksum = F.sum(F.xxhash64("sealed").cast("decimal(38, 0)")).alias("checksum")
-    return union_all(
-        rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count"), checksum) for name, rows in sealed.items()
-    )
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        count = F.zeroifnull(F.sum(_BLOCK_ROWS)) if _BLOCK_ROWS in rows.columns else F.count("*")
+        checksum = F.sum(F.xxhash64("sealed").cast("decimal(38, 0)"))
+        return rows.agg(F.lit(name).alias("name"), count.alias("row_count"), checksum.alias("checksum"))
+
+    return union_all(of_table(name, rows) for name, rows in sealed.items())

@@ -20,7 +20,7 @@ from matchlake.plans import pictures
 from matchlake.plans.migration import Sources, apply_loads, migrate
 from matchlake.plans.profiles import PROFILE_FIELDS
 from matchlake.plans.screening import OnViolation
-from matchlake.plans.summaries import row_counts, user_overview
+from matchlake.plans.summaries import user_overview
 from matchlake.privacy import access, backup, encryption, erasure, expiry, rectification, reporting, residue, scrubbing
 from matchlake.privacy.encryption import PictureKey
 from matchlake.quality.profiling import column_figures
@@ -183,7 +183,7 @@ def backup_and_restore(spark: SparkSession, data_dir: str, key: bytes | None = N
     picture_bytes = restored["bild"].selectExpr("zeroifnull(sum(octet_length(bild_in_bytes)))").scalar()
     length = F.when(F.col("column_name") == "bild_in_bytes", picture_bytes).otherwise(F.col("total_chars"))
     figures = column_figures({name: restored[name] for name in MODEL})
-    return figures.join(row_counts(spark, MODEL, {"rows_backed_up": backup.sealed_tables(saved)}), "table_name").select(
+    return figures.join(backup.backed_up_rows(saved), "table_name").select(
         *("table_name", "column_name", "rows_backed_up", "row_count", "null_count", "distinct_count"),
         length.alias("total_length"),
     )

@@ -285,3 +285,21 @@ def test_the_reporting_copy_hides_rare_traits_and_keeps_its_pseudonyms_under_one
         (None, None, None, True, 0, 0, 0, 1, None),
     ]
     assert first == same and len({row[1] for row in first + other}) == 6
+
+
+def test_a_large_table_is_sealed_in_blocks_that_restore_exactly_and_cannot_get_lost(spark, folders, store):
+    data = DataFolder(spark, folders["odd"])
+    tables, vault, nobody = data.whole_model(), data.sandbox(), data["account_requests"].limit(0)
+    for name in ("nutzer", "messages", "bild"):
+        tables[name] = tables[name].unionByName(spark.range(1000, 13_000), allowMissingColumns=True)
+    saved = backup.back_up(tables, vault, KEY)
+    blocks = saved["sealed_messages"].count()
+    assert 1 < blocks < 100
+    assert dict(rows(backup.backed_up_rows(saved)))["messages"] == tables["messages"].count()
+
+    damaged = vault.save("lose a block", sealed_messages=saved["sealed_messages"].limit(blocks - 1))
+    for version, key in ((saved, OTHER_KEY), (damaged, KEY)):
+        with pytest.raises(ValueError, match="backup is"):
+            backup.restore(version, key, nobody, store, NOW)
+    restored = backup.restore(saved, KEY, nobody, store, NOW)
+    assert {name: rows(restored[name]) for name in MODEL} == {name: rows(tables[name]) for name in MODEL}
