@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.rules import names_where, row_key
+from matchlake.concurrency import run_together
+from matchlake.functions.rules import any_of, names_where, row_key
 from matchlake.functions.text import empty_to_null
 from matchlake.model import Table, Tables, declared
-from matchlake.operators.frames import union_all
+from matchlake.operators.frames import empty_frame, union_all
+from matchlake.operators.integrity import repeated_primary_keys
+from matchlake.operators.joins import measured, prefilter
+from matchlake.storage.store import Dataset, Snapshot
 
 
 def differences(before: Tables, after: Tables) -> DataFrame:
@@ -16,9 +23,30 @@ def differences(before: Tables, after: Tables) -> DataFrame:
 
     ``columns`` names the changed ones. No values are shown, so the result holds no personal data.
     """
+    if isinstance(before, Snapshot) and isinstance(after, Snapshot):
+        searches = [partial(_between_versions, before, after, table) for table in declared(after)]
+        return union_all(run_together(after.spark, searches))
     return union_all(_of_table(before[table.name], after[table.name], table) for table in declared(after))
 
 
+def _between_versions(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """A row in a folder that both versions hold is compared only if its key is incomplete or not its own alone."""
+    old, new = before.datasets.get(table.name), after.datasets[table.name]
+    if not old or not (shared := {*old.folders} & {*new.folders}):
+        return _of_table(before[table.name], after[table.name], table)
+
+    def read(dataset: Dataset, folders: set[str]) -> DataFrame:
+        part = replace(dataset, folders=tuple(sorted(folders)))
+        return part.read(after.spark) if folders else empty_frame(after.spark, dataset.schema)
+
+    gone, came, kept = read(old, {*old.folders} - shared), read(new, {*new.folders} - shared), read(new, shared)
+    rivals = (gone, came, repeated_primary_keys(kept, table))
+    keys, size = measured(union_all(rows.select(*table.primary_key) for rows in rivals))
+    incomplete = any_of(map(F.isnull, table.primary_key))
+    concerned = prefilter(keys, size=size)(kept.where(~incomplete)).unionByName(kept.where(incomplete))
+    return _of_table(gone.unionByName(concerned), came.unionByName(concerned), table)
+
+
 def _of_table(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     key = list(table.primary_key)
     old, new = (rows.select(*key, F.struct("*").alias(name)) for name, rows in (("old", before), ("new", after)))

@@ -271,7 +271,9 @@ def rerun_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that the three loads would add to the stored tables or change in them."""
     data = DataFolder(spark, data_dir)
-    return differences(data, apply_loads(Sources.of(data), data.sandbox(*data.stored_names()), CUTOVER, QUARANTINE))
+    store = data.sandbox(*data.stored_names())
+    before = store.current()
+    return differences(before, apply_loads(Sources.of(data), store, CUTOVER, QUARANTINE))
 
 
 def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

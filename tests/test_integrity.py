@@ -168,3 +168,15 @@ def test_the_check_of_a_compact_key_is_not_left_to_a_few_tasks(spark, many_messa
         work = work_of(spark, lambda: publishing.require_valid(many_messages.current()))
     fair_share = 40_000 / min(spark.sparkContext.defaultParallelism, 32)
     assert max(map(max, work.rows_per_task)) < 1.5 * fair_share
+
+
+def test_rows_in_files_that_two_versions_share_are_not_joined(spark, make_data, many_messages):
+    def with_more(*messages):
+        draft = many_messages.begin()
+        draft.append("messages", make_data(messages=messages)["messages"])
+        return draft.commit("add")
+
+    before, after, found = with_more((7, 1, 1), (None, 1, 1)), with_more((8, 1, 1), (50_000, 1, 1)), []
+    assert work_of(spark, lambda: found.extend(rows(differences(before, after)))).shuffled_rows < 41_000
+    assert found == rows(differences(dict(before), dict(after)))
+    assert {key for _, key, *_ in found} == {"", "7", "8", "50000"}
