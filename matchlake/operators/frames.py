@@ -42,3 +42,12 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def spread_files(scan: DataFrame) -> DataFrame:
+    """``spread`` for a plain scan, unless its files and splits keep most cores busy as they are.
+
+    Spark cuts even gigabytes into just one split per core, and these need not be shuffled whole before they are parsed.
+    """
+    busy = min(len(scan.inputFiles()), scan.rdd.getNumPartitions())
+    return scan if 2 * busy > scan.sparkSession.sparkContext.defaultParallelism else spread(scan)

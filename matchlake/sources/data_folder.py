@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.model import MODEL
-from matchlake.operators.frames import spread
+from matchlake.operators.frames import spread_files
 from matchlake.sources.activity import ACTIVITY_SCHEMA
 from matchlake.sources.exports import Source
 from matchlake.sources.hobby_xml import HOBBY_XML_SCHEMA
@@ -43,7 +43,7 @@ class DataFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return spread(rows) if name in _COSTLY_TO_PARSE else rows
+        return spread_files(rows) if name in _COSTLY_TO_PARSE else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._names

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.frames import spread
+from matchlake.operators.frames import spread_files
 from matchlake.operators.ids import number_rows
 from matchlake.operators.joins import broadcast_if_small, lookup
 from matchlake.sources.activity import ACTIVITY_SCHEMA, read_json_lines
@@ -71,7 +71,7 @@ def read_activity(spark: SparkSession, source: Source) -> Export:
 
 
 def _table(spark: SparkSession, source: Source, schema: str) -> Export:
-    return Export(spread(spark.read.schema(schema).parquet(source.path)))
+    return Export(spread_files(spark.read.schema(schema).parquet(source.path)))
 
 
 def _in_order(export: Export, file_name: str, place: str) -> Export:

@@ -7,6 +7,7 @@ import pytest
 from matchlake.errors import LoadAborted
 from matchlake.operators import joins, keys
 from matchlake.plans import activity
+from matchlake.sources.exports import Source, read_activity
 from tests.support import document, final_plan, like, message, rows, settings, user, work_of
 
 
@@ -40,3 +41,12 @@ def test_many_named_accounts_are_picked_without_a_shuffle(spark, monkeypatch):
     assert "Exchange hashpartitioning" not in final_plan(found)
     assert rows(found.where("id < 500")) == sorted((f"u{number}@x.test", number) for number in range(500))
     assert found.count() < 550
+
+
+def test_an_export_with_a_file_per_core_is_parsed_where_it_is_read(spark, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, str(tmp_path / "export")
+    lines = spark.range(10 * cores, numPartitions=cores).selectExpr("id AS seq", "'a' AS file_name", "'{}' AS doc_json")
+    lines.write.parquet(folder)
+    records = read_activity(spark, Source(folder)).records
+    assert "Exchange" not in final_plan(records)
+    assert rows(records) == rows(lines)
