@@ -19,6 +19,13 @@ from matchlake.storage.scratch import materialize
 
 LIST_SEPARATORS = "[,;]"
 
+# SQL for the types whose values can be told apart as whole numbers.
+_AS_NUMBER = {
+    **dict.fromkeys(("boolean", "int", "bigint"), "bigint({})"),
+    "date": "bigint(unix_date({}))",
+    "timestamp": "unix_micros({})",
+}
+
 
 @dataclass(frozen=True)
 class DependencyAudit:
@@ -30,17 +37,29 @@ class DependencyAudit:
 
 def column_figures(tables: Tables) -> DataFrame:
     """Row, null and distinct counts of every column, and ``total_chars`` for text. Equal copies have equal figures."""
-    cells = union_all(
-        _cells(rows, rows.columns).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
-    )
-    values = cells.groupBy("table_name", "column_name", "is_text", "value").agg(F.sum("cells").alias("cells"))
-    characters = F.zeroifnull(F.sum(F.char_length("value") * F.col("cells")))
-    return values.groupBy("table_name", "column_name").agg(
+    listed, cells = [], []
+    for name, rows in tables.items():
+        stacked = []
+        for column, data_type in rows.dtypes:
+            number = _AS_NUMBER.get(data_type, "bigint(NULL)").format(column)
+            text = "string(NULL)" if data_type in _AS_NUMBER else _as_text(rows, column)
+            stacked.append(f"{len(listed)}, {number}, {text}")
+            listed.append({"place": len(listed), "table_name": name, "column_name": column, "data_type": data_type})
+        cells.append(rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (place, number, text)"))
+
+    # Cells are grouped by their column's number, and without turning numbers into text. The names join the totals.
+    values = union_all(cells).groupBy("place", "number", "text").agg(F.count("*").alias("cells"))
+    missing = F.isnull("number") & F.isnull("text")
+    totals = values.groupBy("place").agg(
         F.sum("cells").alias("row_count"),
-        _cells_where(F.isnull("value")).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(F.max("is_text"), characters).alias("total_chars"),
+        _cells_where(missing).alias("null_count"),
+        F.count_if(~missing).alias("distinct_count"),
+        F.sum(F.char_length("text") * F.col("cells")).alias("characters"),
     )
+    schema = "place int, table_name string, column_name string, data_type string"
+    named = literal_frame(totals.sparkSession, listed, schema).join(totals, "place", "left").fillna(0)
+    total_chars = F.when(F.col("data_type") == "string", F.col("characters")).alias("total_chars")
+    return named.select("table_name", "column_name", "row_count", "null_count", "distinct_count", total_chars)
 
 
 def text_figures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,8 +8,9 @@ from matchlake.catalog import ready_made_queries
 from matchlake.operators.frames import spread
 from matchlake.plans.activity import stage_activity
 from matchlake.plans.screening import OnViolation
+from matchlake.quality.profiling import column_figures
 from matchlake.sources.data_folder import DataFolder
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows, settings
 
 QUERIES = ready_made_queries()
 
@@ -61,3 +62,11 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" in final_plan(spread(spark.range(99, numPartitions=1)))
     assert "Exchange" not in final_plan(spread(spark.range(99, numPartitions=cores + 1)))
+
+
+def test_cells_are_counted_without_their_names_and_without_becoming_text(spark):
+    table = spark.range(6).selectExpr("nullif(id % 3, 0) AS size", "if(id < 4, 'ab', NULL) AS label")
+    figures = column_figures({"full": table, "none": table.select("label").limit(0)})
+    assert not re.search(r"hashpartitioning\(table_name|as string", final_plan(figures))
+    expected = [("full", "label", 6, 2, 1, 8), ("full", "size", 6, 2, 2, None), ("none", "label", 0, 0, 0, 0)]
+    assert rows(figures) == expected
