@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.concurrency import run_together
 from matchlake.functions.contact import email_key
-from matchlake.functions.rules import exceeds
+from matchlake.functions.rules import any_of, exceeds
 from matchlake.model import FRIENDSHIPS, PICTURES, USERS, ForeignKey, OnDelete, Tables, declared
 from matchlake.operators.frames import empty_frame, union_all
 from matchlake.operators.joins import Size, lookup, materialize_for_join, prefilter
@@ -174,6 +174,7 @@ def _rows_per_erasure(erasure: Erasure) -> DataFrame:
         ends = [key for key in (ForeignKey("id", table.name), *table.foreign_keys) if key.parent == USERS.name]
         for end in ends:
             rows = lookup(rows, erasure.users.selectExpr("id", f"request_id AS by_{end.column}"), {end.column: "id"})
+        rows = rows.where(any_of(F.isnotnull(f"by_{end.column}") for end in ends))
         concerned = F.array_sort(F.array_distinct(F.array_compact(F.array(*(f"by_{end.column}" for end in ends)))))
         deleted = any(end.on_delete is OnDelete.CASCADE for end in ends)
         causes.append(rows.select(F.explode(F.slice(concerned, 1, 1) if deleted else concerned).alias("request_id")))

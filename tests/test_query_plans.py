@@ -7,7 +7,9 @@ import pytest
 from matchlake.catalog import ready_made_queries
 from matchlake.operators.frames import spread
 from matchlake.plans.activity import stage_activity
+from matchlake.plans.requests import _rows_per_erasure
 from matchlake.plans.screening import OnViolation
+from matchlake.privacy.erasure import Erasure
 from matchlake.quality.profiling import column_figures
 from matchlake.sources.data_folder import DataFolder
 from tests.support import final_plan, rows, settings
@@ -70,3 +72,11 @@ def test_cells_are_counted_without_their_names_and_without_becoming_text(spark):
     assert not re.search(r"hashpartitioning\(table_name|as string", final_plan(figures))
     expected = [("full", "label", 6, 2, 1, 8), ("full", "size", 6, 2, 2, None), ("none", "label", 0, 0, 0, 0)]
     assert rows(figures) == expected
+
+
+def test_requests_are_listed_only_for_the_rows_that_an_erasure_touches(spark):
+    likes = spark.range(100).selectExpr("id AS liker_id", "id + 1 AS liked_nutzer_id")
+    erased = spark.range(5, 7).selectExpr("id", "id * 10 AS request_id")
+    counted = _rows_per_erasure(Erasure(erased, {"likes": likes}, lambda _: None))
+    assert re.search(r"Filter \(+isnotnull\(by_liker_id#\w+\) OR isnotnull\(by_liked", final_plan(counted))
+    assert rows(counted) == [(50, 2), (60, 1)]
