@@ -8,7 +8,7 @@ from matchlake.errors import LoadAborted
 from matchlake.operators import joins, keys
 from matchlake.plans import activity
 from matchlake.sources.exports import Source, read_activity
-from tests.support import document, final_plan, like, message, rows, settings, user, work_of
+from tests.support import document, final_plan, frame, like, message, rows, settings, user, work_of
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +50,17 @@ def test_an_export_with_a_file_per_core_is_parsed_where_it_is_read(spark, tmp_pa
     records = read_activity(spark, Source(folder)).records
     assert "Exchange" not in final_plan(records)
     assert rows(records) == rows(lines)
+
+
+def test_reading_back_what_was_loaded_leaves_the_earlier_rows_where_they_are(spark):
+    history = spark.range(5000).selectExpr("id", "timestamp(NULL) AS zeitstempel")
+    ends = ("1L AS sending_nutzer_id", "2L AS receiving_nutzer_id")
+    origins = [("like", 3, 1, 1, 7, None), ("message", 3, 1, 1, 2, 9)]
+    tables = {
+        "likes": history.selectExpr("1L AS liker_id", "id AS liked_nutzer_id", "'pending' AS zustand", "zeitstempel"),
+        "messages": history.selectExpr("*", *ends, "string(id) AS content", "4L AS conversation_id"),
+        activity.ORIGINS: frame(spark, "kind string, seq long, pos int, from_id long, to_id long, id long", origins),
+    }
+    found = []
+    assert work_of(spark, lambda: found.extend(rows(activity.loaded_elements(tables)))).shuffled_rows < 100
+    assert found == [("like", 3, 1, 1, 7, "pending", None, None), ("message", 3, 1, 1, 2, "9", None, 4)]
