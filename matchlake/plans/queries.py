@@ -32,7 +32,7 @@ from matchlake.plans.migration import Sources, apply_loads, loads, migrate
 from matchlake.plans.profiles import PROFILE_FIELDS, ProfileOptions
 from matchlake.plans.requests import OUTCOME_SCHEMA, process_backlog
 from matchlake.plans.screening import OnViolation
-from matchlake.plans.summaries import elements_by_email, hobby_lists, marked_new, row_counts, user_overview
+from matchlake.plans.summaries import hobby_lists, marked_new, replayed_elements, row_counts, user_overview
 from matchlake.privacy.traces import REQUEST_LOG
 from matchlake.sources.activity import LIKE
 from matchlake.sources.data_folder import DataFolder
@@ -198,8 +198,7 @@ def replay_skipped_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = loads(Sources.of(data), store, CUTOVER, QUARANTINE)
     for name in ("load_profiles", "load_activity", "load_hobbies"):
         steps[name]()
-    after = activity.replay_pending(store)
-    return after[activity.REPLAY_LOG].drop("version").join(elements_by_email(after), ["kind", "seq", "pos"], "left")
+    return replayed_elements(activity.replay_pending(store))
 
 
 def load_friendships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from matchlake.model import GENDERS, HOBBIES, INTERESTS, LIKES, MESSAGES, OWN_HOBBIES, RATINGS, USERS, Table, Tables
 from matchlake.operators.frames import literal_frame, union_all
-from matchlake.operators.joins import with_totals
+from matchlake.operators.joins import prefilter, with_totals
 from matchlake.operators.keys import with_email, with_label
-from matchlake.plans.activity import loaded_elements
+from matchlake.plans.activity import ORIGINS, REPLAY_LOG, loaded_elements
 from matchlake.plans.profiles import PROFILE_FIELDS
 
 
@@ -45,6 +45,13 @@ def elements_by_email(tables: Tables) -> DataFrame:
     )
 
 
+def replayed_elements(tables: Tables) -> DataFrame:
+    """The outcome of each replayed element, as in ``elements_by_email`` if it is stored. No others are looked up."""
+    log, place = tables[REPLAY_LOG].drop("version"), ["kind", "seq", "pos"]
+    origins = prefilter(log.select(*place))(tables[ORIGINS])
+    return log.join(elements_by_email({**tables, ORIGINS: origins}), place, "left")
+
+
 def hobby_lists(tables: Tables) -> DataFrame:
     """(id, hobby_count, hobbies) per user with hobbies. A list is never longer than the hobby table."""
     named = with_label(tables[OWN_HOBBIES.name], tables[HOBBIES.name], "hobby_id", "hobby_name", "inner")

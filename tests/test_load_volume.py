@@ -6,9 +6,9 @@ import pytest
 
 from matchlake.errors import LoadAborted
 from matchlake.operators import joins, keys
-from matchlake.plans import activity
+from matchlake.plans import activity, queries
 from matchlake.sources.exports import Source, read_activity
-from tests.support import document, final_plan, frame, like, message, rows, settings, user, work_of
+from tests.support import document, final_plan, frame, like, message, rows, settings, sheet_row, user, work_of, xml_record
 
 
 @pytest.fixture(autouse=True)
@@ -64,3 +64,15 @@ def test_reading_back_what_was_loaded_leaves_the_earlier_rows_where_they_are(spa
     found = []
     assert work_of(spark, lambda: found.extend(rows(activity.loaded_elements(tables)))).shuffled_rows < 100
     assert found == [("like", 3, 1, 1, 7, "pending", None, None), ("message", 3, 1, 1, 2, "9", None, 4)]
+
+
+def test_the_report_of_a_replay_looks_up_only_the_replayed_elements(spark, make_data):
+    messages = [message("late@x.test", "Hallo", None), *[message("u1@x.test", "Notiz", None)] * 3000]
+    data = make_data(
+        profile_sheet=[sheet_row(1, "u1@x.test")],
+        hobby_xml=[xml_record(1, "late@x.test")],
+        activity_docs=[document(1, "u1@x.test", messages=messages)],
+    )
+    report = queries.replay_skipped_activity(spark, data.root)
+    assert work_of(spark, report.collect).shuffled_rows < 100
+    assert rows(report) == [("message", 1, 1, "stored", "u1@x.test", "late@x.test", "Hallo", None, 1)]
