@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchlake.errors import RulesBroken
 from matchlake.model import Tables
 from matchlake.operators.joins import broadcast_if_small, lookup, materialize_for_join
+from matchlake.operators.slices import slices
 from matchlake.privacy.residue import email_mentions
 from matchlake.privacy.subjects import requesters
 from matchlake.storage.scratch import materialize
@@ -24,6 +25,8 @@ CLEANING_LOG = "export_cleaning_log"
 
 # The array of a document in which a person appears in each role.
 _ARRAYS = {"friend": "friends", "liked": "likes", "receiver": "messages"}
+# Documents are held several times over while they are trimmed, so only this much is taken at once.
+_MAX_TRIM_BYTES = 1024 * 1024
 # A JSON string, or a bracket or comma outside one.
 _TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{},]')
 
@@ -59,7 +62,7 @@ def erase_from_exports(exports: Tables, requests: DataFrame, target: Store) -> S
 
 
 def _trim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, _MAX_TRIM_BYTES):
         documents = zip(batch["doc_json"].to_pylist(), batch["cuts"].to_pylist(), strict=True)
         texts = [cut_elements(text, {(_ARRAYS[cut["role"]], cut["place"]) for cut in cuts}) for text, cuts in documents]
         trimmed = batch.set_column(batch.schema.get_field_index("doc_json"), "doc_json", pa.array(texts, pa.string()))

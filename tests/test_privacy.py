@@ -1,9 +1,11 @@
 """Erasure, retention, export and encryption. All people, messages and keys are made up for the tests."""
 
 import json
+import tracemalloc
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,3 +305,16 @@ def test_a_large_table_is_sealed_in_blocks_that_restore_exactly_and_cannot_get_l
             backup.restore(version, key, nobody, store, NOW)
     restored = backup.restore(saved, KEY, nobody, store, NOW)
     assert {name: rows(restored[name]) for name in MODEL} == {name: rows(tables[name]) for name in MODEL}
+
+
+def test_trimming_holds_only_a_small_part_of_a_large_batch_in_python():
+    text, trimmed = (json.dumps({"friends": friends, "note": "x" * 100_000}) for friends in (["a@x.test"], []))
+    batch = pa.RecordBatch.from_pylist([{"doc_json": text, "cuts": [{"role": "friend", "place": 0}]}] * 300)
+    tracemalloc.start()
+    try:
+        right = sum(value.as_py() == trimmed for part in scrubbing._trim([batch]) for value in part["doc_json"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert right == 300
+    assert peak < batch.nbytes / 4
