@@ -8,7 +8,19 @@ from matchlake.errors import LoadAborted
 from matchlake.operators import joins, keys
 from matchlake.plans import activity, queries
 from matchlake.sources.exports import Source, read_activity
-from tests.support import document, final_plan, frame, like, message, rows, settings, sheet_row, user, work_of, xml_record
+from tests.support import (
+    document,
+    final_plan,
+    frame,
+    like,
+    message,
+    rows,
+    settings,
+    sheet_row,
+    user,
+    work_of,
+    xml_record,
+)
 
 
 @pytest.fixture(autouse=True)
