@@ -46,6 +46,34 @@ def test_only_the_elements_that_are_held_back_travel_to_their_verdicts(spark, ma
     assert rows(store.current()[activity.PENDING], "target_email", "body") == [("nobody@x.test", "Hallo")]
 
 
+def test_skipped_elements_reach_their_reports_without_a_shuffle(spark, make_data, monkeypatch):
+    to_nobody = [message("nobody@x.test", f"Hallo {number}") for number in range(5000)]
+    documents = [
+        document(1, "u1@x.test", likes=[like("u1@x.test"), like("u2@x.test"), like("nobody@x.test")]),
+        document(2, "stranger@x.test", messages=to_nobody),
+    ]
+    data = make_data(nutzer=[user(1), user(2)], activity_docs=documents)
+    load = partial(activity.load_activity, data.source("activity_docs"), on_violation=queries.QUARANTINE)
+    expected, store = load(data.sandbox("nutzer")), data.sandbox("nutzer")
+    monkeypatch.setattr(activity, "MAX_BROADCAST_BYTES", 1000)
+    assert work_of(spark, partial(load, store)).shuffled_rows < 1000
+    assert [expected[name].count() for name in (activity.PENDING, activity.QUARANTINE)] == [5001, 1]
+    for name in (activity.PENDING, activity.SKIPPED, activity.QUARANTINE):
+        assert store.current()[name].dtypes == expected[name].dtypes
+        assert rows(store.current()[name]) == rows(expected[name])
+
+
+def test_an_owner_is_looked_up_once_per_document(spark, make_data, monkeypatch):
+    owners = ["u1@x.test", None, " U2@x.test", "stranger@x.test"]
+    documents = [document(seq, owners[seq % 4], likes=[like("u3@x.test")] * 100) for seq in range(200)]
+    data = make_data(nutzer=[user(1), user(2), user(3)], activity_docs=documents)
+    store = data.sandbox("nutzer")
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    assert work_of(spark, partial(activity.load_activity, data.source("activity_docs"), store)).shuffled_rows < 25_000
+    assert rows(store.current()[activity.ORIGINS], "seq", "pos", "from_id", "to_id") == [(0, 1, 1, 3), (2, 1, 2, 3)]
+    assert store.current()[activity.PENDING].count() == 10_000
+
+
 def test_many_named_accounts_are_picked_without_a_shuffle(spark, monkeypatch):
     users = spark.range(5000).selectExpr("id", "concat('U', id, '@x.test') AS email")
     monkeypatch.setattr(keys, "measured", lambda named: (joins.measured(named)[0], joins.Size(500, 2**30)))
